@@ -72,14 +72,27 @@ def _kind() -> Column:
 
 
 def _with_rarity(transactions: DataFrame, matched: DataFrame) -> DataFrame:
-    """Add ``bits``: for each trait, how rare the transaction's value is among matched ones."""
+    """Add ``bits``: for each trait, how rare the transaction's value is among matched ones.
+
+    A value that never occurred is taken to be as rare as a repeat is in its trait, so an unseen
+    exact amount counts for far more than an unseen account.
+    """
     trait_values = F.explode(_traits()).alias("trait", "value")
-    examples = matched.where(is_transaction())
-    seen = materialize(examples.select(trait_values).groupBy("trait", "value").count())
-    bits = F.log2((examples.agg(F.count("*")).scalar() + 2) / (or_zero("count") + 1))
+    seen = materialize(
+        matched.where(is_transaction()).select(trait_values).groupBy("trait", "value").count()
+    )
+    count = F.col("count")
+    traits = seen.groupBy("trait").agg(
+        *named(n_examples=F.sum(count), n_repeats=F.sum(count.cast("double") * (count - 1)))
+    )
+    n_examples = or_zero("n_examples") + 2
+    unseen = F.least((or_zero("n_repeats") + 1) / n_examples, F.lit(1.0))
+    bits = F.log2(n_examples / (or_zero(count) + unseen))
+    # The broadcast has one row for each of the five traits.
     return (
         transactions.select("*", trait_values)
         .join(seen, ["trait", "value"], "left")
+        .join(F.broadcast(traits), "trait", "left")
         .groupBy(transactions.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("trait", bits))).alias("bits"))
     )

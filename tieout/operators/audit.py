@@ -22,10 +22,11 @@ def _with_weight_before(weights: DataFrame, levels: int = _LEVELS) -> DataFrame:
     the blocks' totals are the same problem again with shorter ids.
     """
     weight = F.col("weight")
-    blocked = weights.withColumn("block", F.shiftright("id", _BLOCK_BITS))
-    within = F.sum(weight).over(Window.partitionBy("block").orderBy("id")).cast(_CUMULATIVE)
+    block = Window.partitionBy("block") if levels > 1 else Window
+    within = F.sum(weight).over(block.orderBy("id")).cast(_CUMULATIVE)
     if levels == 1:
-        return blocked.select("id", weight, (within - weight).alias("before"))
+        return weights.withColumn("before", within - weight)
+    blocked = weights.withColumn("block", F.shiftright("id", _BLOCK_BITS))
     totals = blocked.groupBy("block").agg(F.sum(weight).cast(_CUMULATIVE)).toDF("id", "weight")
     starts = _with_weight_before(totals, levels - 1).select("id", "before").toDF("block", "start")
     return blocked.join(starts, "block").select(

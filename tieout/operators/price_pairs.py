@@ -4,20 +4,20 @@ Nothing is cleaned on the way: ids compare exactly, null keys match nothing, and
 repeated in both feeds stands for every combination of its rows.
 """
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import exact, or_zero
-from tieout.functions.frames import named, stack
+from tieout.functions.frames import named, present, stack
 from tieout.limits import PriceLimits
-from tieout.scaling.groups import SUM, Groups
+from tieout.scaling.groups import SUM, Groups, rows_per_task
 from tieout.schemas import PRICE, PRICE_KEY
 
 GAP_PLACES = 4
 
-_CROWDED_KEY_ROWS = 200
 _TICK = Decimal(1).scaleb(-PRICE.scale)
 _HIGHEST_PRICE = 10 ** (PRICE.precision - PRICE.scale) - _TICK
 
@@ -49,8 +49,9 @@ def tally_prices(
     A key with thousands of rows in each feed has millions of pairs. They are not listed here:
     one row stands for the ``n_pairs`` pairs of a vendor price that ``limits`` grade alike.
     """
-    quotes, loads = _sides(vendor, internal)
-    keys = Groups.measure(stack([quotes, loads]), PRICE_KEY, _CROWDED_KEY_ROWS)
+    quotes, loads = _sides(vendor, internal.where(present(*PRICE_KEY)))
+    crowded_from = math.isqrt(rows_per_task(vendor.sparkSession))
+    keys = Groups.measure(stack([quotes, loads]), PRICE_KEY, crowded_from)
     tallies = []
     if keys.hot:
         quotes, crowded_quotes = keys.split(quotes)
@@ -97,12 +98,11 @@ def _band_ends(limits: PriceLimits) -> Column:
     Some checks compare a gap with its limit as it is and others after rounding it, so each
     limit has two edges on either side of the vendor price.
     """
-    rounding = Decimal(5).scaleb(-GAP_PLACES - 1)
+    unit = Decimal(1).scaleb(-GAP_PLACES)
+    bounds = [Decimal(str(pct)) for pct in (limits.medium_pct, limits.high_pct, limits.critical_pct)]
+    bounds += [bound // unit * unit + unit / 2 for bound in bounds]
     edges = [
-        F.col("vendor_price") * exact(1 + sign * (Decimal(str(limit)) + slack) / 100)
-        for limit in (limits.medium_pct, limits.high_pct, limits.critical_pct)
-        for slack in (0, rounding)
-        for sign in (-1, 1)
+        F.col("vendor_price") * exact(1 + sign * bound / 100) for bound in bounds for sign in (-1, 1)
     ]
     up_to_edge = [F.floor(edge, PRICE.scale) for edge in edges]
     below_edge = [F.ceil(edge, PRICE.scale) - exact(_TICK) for edge in edges]

@@ -87,12 +87,10 @@ def merge_ledger_deliveries(
         old = materialize(
             join_null_safe(store.read(RECONCILIATION), deltas, _STORED_KEY, "left_semi")
         )
-        updated = materialize(_graded(_add_up(stack([old, deltas])), limits))
-        has_rows = F.col("n_rows") > 0
-        new = updated.where(has_rows)
-        changes[RECONCILIATION] = Upsert(new, _STORED_KEY, deleted=updated.where(~has_rows))
-        store.commit(changes)
-    return _differences(old, new)
+        new = materialize(_graded(_add_up(stack([old, deltas])), limits))
+        new = new.withColumn("vanished", F.col("n_rows") == 0)
+        store.commit(changes | {RECONCILIATION: Upsert(new, _STORED_KEY, delete_flag="vanished")})
+    return _differences(old, new.where(~F.col("vanished")))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -95,10 +95,10 @@ def merge_master_history(files: DataFrame, store: Store) -> DataFrame:
         versions = materialize(
             to_versions(states.select(*MASTER.columns, "valid_from"), "security_id")
         )
-        withdrawn = stored.join(versions, version_key, "left_anti")
+        gone = stored.join(versions, version_key, "left_anti").withColumn("gone", F.lit(True))
         store.commit(
             {
-                MASTER_HISTORY: Upsert(versions, version_key, deleted=withdrawn),
+                MASTER_HISTORY: Upsert(stack([versions, gone]), version_key, delete_flag="gone"),
                 MASTER_UPDATES: Upsert(updates, update_key),
                 **quarantine_change(lines),
             }

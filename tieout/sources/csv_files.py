@@ -23,6 +23,8 @@ class InputError(ValueError):
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows so that reading them back loses nothing, not even spaces or empty texts."""
+    if len(rows.columns) - len(partition_by) < 2:
+        raise ValueError("CSV needs two columns, or a null would be an empty line and get lost")
     texts = rows.select([rows[name].cast(TEXT) for name in rows.columns])
     texts.write.partitionBy(*partition_by).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False

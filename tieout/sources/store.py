@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.functions.frames import join_null_safe, stack
+from tieout.functions.frames import join_null_safe, named
 from tieout.scaling.actions import concurrently
 from tieout.sources import files
 from tieout.sources.csv_files import csv_reader, write_csv
@@ -53,15 +53,16 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Let each row replace all stored rows with its key, and remove the keys of ``deleted``.
+    """Let each row replace all stored rows with its key, which must be unique among ``rows``.
 
-    No key may occur twice in the two. Only these rows are written, however large the table is;
-    they are merged in when it is read, until ``Store.compact`` rewrites it.
+    ``delete_flag`` names an extra boolean column; where it is true, the key is removed instead.
+    Only these rows are written, however large the table is. They are merged in when it is read,
+    until ``Store.compact`` rewrites it.
     """
 
     rows: DataFrame
     key: Sequence[str]
-    deleted: DataFrame | None = None
+    delete_flag: str | None = None
 
 
 Change = Replace | Adopt | Append | Upsert
@@ -183,33 +184,39 @@ class Store:
         return dict(zip(changes, written))
 
     def _write(self, name: str, change: Change) -> _Listing:
-        if isinstance(change, Adopt):
-            adopted = [files.qualify(self.spark, path) for path in change.paths]
-            return _Listing(change.schema.jsonValue(), folders=adopted)
-        rows, version = change.rows, self._version + 1
+        version = self._version + 1
         folder = f"{self.root}/{name}/{version:010d}-{uuid4().hex[:8]}"
-        if isinstance(change, Replace):
-            if change.file_format == "csv":
-                write_csv(rows, folder, change.partition_by)
-            else:
-                rows.write.parquet(folder, partitionBy=list(change.partition_by))
-            return _Listing(rows.schema.jsonValue(), change.file_format, [folder])
-
-        table = self._tables.get(name, _Listing(rows.schema.jsonValue()))
-        key = list(change.key) if isinstance(change, Upsert) else []
-        stored_columns = StructType.fromJson(table.schema).simpleString()
-        if rows.schema.simpleString() != stored_columns or table.file_format != "parquet":
-            raise ValueError(f"these rows do not fit {name}: {table.file_format} {stored_columns}")
+        match change:
+            case Adopt(paths, schema):
+                adopted = [files.qualify(self.spark, path) for path in paths]
+                return _Listing(schema.jsonValue(), folders=adopted)
+            case Replace(rows, "csv", partition_by):
+                write_csv(rows, folder, partition_by)
+                return _Listing(rows.schema.jsonValue(), "csv", [folder])
+            case Replace(rows, _, partition_by):
+                rows.write.partitionBy(*partition_by).parquet(folder)
+                return _Listing(rows.schema.jsonValue(), folders=[folder])
+            case Append(rows):
+                table = self._extensible(name, rows.schema, key=[])
+                rows.write.parquet(folder)
+                return replace(table, folders=[*table.folders, folder])
+            case Upsert(rows, key, flag):
+                columns = [column for column in rows.columns if column != flag]
+                table = self._extensible(name, rows.select(columns).schema, list(key))
+                deleted = F.col(flag).eqNullSafe(True) if flag else F.lit(False)
+                marks = named(_version=F.lit(version).cast("long"), _deleted=deleted)
+                rows.select(*columns, *marks).write.parquet(folder)
+                return replace(table, key=list(key), upserts=[*table.upserts, folder])
+
+    def _extensible(self, name: str, schema: StructType, key: list[str]) -> _Listing:
+        """The listing to add rows to, which is a new one if the table does not exist yet."""
+        table = self._tables.get(name, _Listing(schema.jsonValue()))
+        stored = StructType.fromJson(table.schema).simpleString()
+        if schema.simpleString() != stored or table.file_format != "parquet":
+            raise ValueError(f"these rows do not fit {name}, which is {table.file_format} {stored}")
         if table.upserts and key != table.key:
             raise ValueError(f"{name} has upserts by {table.key}; compact the store first")
-        if isinstance(change, Append):
-            rows.write.parquet(folder)
-            return replace(table, folders=[*table.folders, folder])
-        logged = [rows.withColumn("_deleted", F.lit(False))]
-        if change.deleted is not None:
-            logged.append(change.deleted.select(*key, F.lit(True).alias("_deleted")))
-        stack(logged).withColumn("_version", F.lit(version).cast("long")).write.parquet(folder)
-        return replace(table, key=key, upserts=[*table.upserts, folder])
+        return table
 
     def _listing(self, name: str) -> _Listing:
         if name not in self._tables:

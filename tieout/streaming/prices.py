@@ -11,7 +11,7 @@ from tieout.operators.price_checks import OK, move_flag, move_percent, with_seve
 from tieout.scaling.actions import persisted
 from tieout.schemas import PRICE_KEY
 from tieout.sources.store import Store, Upsert
-from tieout.streaming.sinks import Commit, ensure_tables, write_batches
+from tieout.streaming.sinks import Commit, ensure_tables, maintain_table, write_batches
 
 PRICE_ALERTS = "price_alerts"
 LATEST_MOVES = "latest_moves"
@@ -29,15 +29,11 @@ def start_price_alerts(
     A late or corrected price in either feed regrades its alert or clears it.
     """
     graded = with_severity(standing_closes(vendor, internal), limits)
-    is_fine = F.col("severity") == OK
 
-    def process(closes: DataFrame, commit: Commit) -> None:
-        with persisted(closes):
-            change = Upsert(closes.where(~is_fine), PRICE_KEY, deleted=closes.where(is_fine))
-            commit({PRICE_ALERTS: change})
+    def change_of(closes: DataFrame) -> Upsert:
+        return Upsert(closes.withColumn("cleared", F.col("severity") == OK), PRICE_KEY, "cleared")
 
-    ensure_tables(store, {PRICE_ALERTS: graded})
-    return write_batches(graded, store, PRICE_ALERTS, process, interval)
+    return maintain_table(graded, store, PRICE_ALERTS, change_of, interval)
 
 
 def _latest_moves(vendor: DataFrame, limits: PriceLimits) -> DataFrame:
