@@ -1,14 +1,12 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
 import importlib
-import inspect
 
 import pytest
 
 from tests.odd_tables import odd_rows
 from tests.support import assert_matches_sql, write_tables
-
-AREAS = "pricing ledger matching budget reporting loading merges streams insights".split()
+from tieout.queries.catalog import all_queries
 
 WITH_PLANS_FOR_HOT_KEYS = {
     "price_coverage",
@@ -30,13 +28,10 @@ WITH_PLANS_FOR_HOT_KEYS = {
 
 
 def cases(only=None):
-    for area in AREAS:
-        module = importlib.import_module(f"tieout.queries.{area}")
-        statements = vars(importlib.import_module(f"tieout.queries.{area}_sql"))
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            is_stated = query.__module__ == module.__name__ and name.upper() in statements
-            if is_stated and (only is None or name in only):
-                yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in all_queries().items():
+        statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+        if statement and (only is None or name in only):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.fixture(scope="module")

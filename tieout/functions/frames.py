@@ -1,7 +1,7 @@
 """Small idioms on whole rows and DataFrames."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,11 @@ def named(**expressions: Column) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def map_of(entries: Mapping[object, Column]) -> Column:
+    """A map column with literal keys."""
+    return F.create_map(*[part for key, value in entries.items() for part in (F.lit(key), value)])
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

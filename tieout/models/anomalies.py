@@ -9,80 +9,83 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
-from tieout.functions.frames import join_null_safe, named
+from tieout.functions.frames import map_of, named
 from tieout.functions.grading import first_match
 from tieout.functions.words import distinct_words
 from tieout.operators.ledger_items import posted_amount
 from tieout.sources.scratch import materialize
 
-ASPECTS = ("amount", "day", "description")
-
 # Every account is credited with this many average postings, so a small one is not all surprises.
 _PRIOR_POSTINGS = 20
 
 
+def _account() -> Column:
+    """A short join key for the account, under which postings without one form an account too."""
+    return F.xxhash64("account_id").alias("account")
+
+
 def _aspects() -> dict[str, Column]:
     size = F.abs(or_zero("debit")) + F.abs(or_zero("credit"))
-    half_decade = F.floor(F.log10(size + 1) * 2)
-    values = (half_decade, F.dayofweek("entry_date"), F.col("description"))
     return {
-        aspect: F.coalesce(value.cast("string"), F.lit(""))
-        for aspect, value in zip(ASPECTS, values)
+        "amount": F.floor(F.log10(size + 1) * 2).cast("string"),
+        "day": F.dayofweek("entry_date").cast("string"),
+        "description": F.col("description"),
     }
 
 
-def _surprises(postings: DataFrame) -> DataFrame:
-    """The mean surprise of the terms of each value that an account shows in an aspect."""
-    values = F.map_from_arrays(F.lit(list(ASPECTS)), F.array(*_aspects().values()))
-    usage = materialize(
-        postings.select("account_id", F.explode(values).alias("aspect", "value"))
-        .groupBy("account_id", "aspect", "value")
-        .count()
+def _term_uses(postings: DataFrame) -> DataFrame:
+    """Each ``term`` of each ``value`` that an account shows, as hashes, with the value's count."""
+    aspect, text = F.col("aspect"), F.col("text")
+    terms = F.when(aspect == "description", distinct_words(text)).otherwise(F.array(text))
+    return (
+        postings.select(_account(), F.explode(map_of(_aspects())).alias("aspect", "text"))
+        .groupBy("account", aspect, text)
+        .agg(*named(count=F.count("*"), value=F.xxhash64(aspect, text)))
+        .select("account", aspect, "value", "count", F.explode(terms).alias("term"))
+        .withColumn("term", F.xxhash64(aspect, "term"))
     )
-    value = F.col("value")
-    terms = F.when(F.col("aspect") == "description", distinct_words(value)).otherwise(F.array(value))
-    uses = usage.withColumn("term", F.explode(terms))
+
+
+def _surprises(uses: DataFrame) -> DataFrame:
+    """The mean surprise of the terms of each value that an account shows."""
 
     def tally(rows: DataFrame, name: str, *keys: str) -> DataFrame:
         return materialize(rows.groupBy(*keys).agg(F.sum("count").alias(name)))
 
-    accounts = tally(usage.where(F.col("aspect") == "day"), "n_account", "account_id")
-    in_account = tally(uses, "count", "account_id", "aspect", "term")
-    in_ledger = tally(in_account, "n_term", "aspect", "term")
+    accounts = tally(uses.where(F.col("aspect") == "day"), "n_account", "account")
+    in_account = tally(uses, "count", "account", "term")
     ledger_share = F.col("n_term") / accounts.agg(F.sum("n_account")).scalar()
-    share = (F.col("count") - 1 + _PRIOR_POSTINGS * ledger_share) / (
-        F.col("n_account") - 1 + _PRIOR_POSTINGS
-    )
-    term_surprises = (
-        join_null_safe(in_account, accounts, ["account_id"], "inner")
-        .join(in_ledger, ["aspect", "term"])
-        .select("account_id", "aspect", "term", F.log2(1 / share).alias("surprise"))
+    others = F.col("n_account") - 1 + _PRIOR_POSTINGS
+    others_with_term = F.col("count") - 1 + _PRIOR_POSTINGS * ledger_share
+    terms = (
+        in_account.join(accounts, "account")
+        .join(tally(in_account, "n_term", "term"), "term")
+        .select("account", "term", F.log2(others / others_with_term).alias("surprise"))
     )
     return (
-        join_null_safe(uses, term_surprises, ["account_id", "aspect", "term"], "inner")
-        .groupBy("account_id", "aspect", "value")
+        uses.join(terms, ["account", "term"])
+        .groupBy("account", "aspect", "value")
         .agg(F.round(F.avg("surprise"), 4).alias("surprise"))
     )
 
 
 def posting_anomaly_scores(postings: DataFrame) -> DataFrame:
     """Every posting with a score per aspect, their sum, and the aspect that stands out most."""
-    surprises = materialize(_surprises(postings))
-    shown = ("gl_id", "entry_date", "account_id")
-    values = {f"{aspect}_value": value for aspect, value in _aspects().items()}
-    scored = postings.select(*shown, *named(amount=posted_amount(), **values))
-    # The description goes first, so that its text is shuffled only once.
-    for aspect in reversed(ASPECTS):
-        key = ["account_id", f"{aspect}_value"]
-        lookup = surprises.where(F.col("aspect") == aspect).select("account_id", "value", "surprise")
-        scored = join_null_safe(scored, lookup.toDF(*key, f"{aspect}_score"), key, "left")
-
-    scores = {aspect.upper(): F.col(f"{aspect}_score") for aspect in ASPECTS}
+    surprises = materialize(_surprises(materialize(_term_uses(postings))))
+    shown = ("gl_id", "entry_date", "account_id", "amount")
+    values = {f"{name}_value": F.xxhash64(F.lit(name), text) for name, text in _aspects().items()}
+    scored = postings.withColumn("amount", posted_amount()).select(*shown, _account(), *named(**values))
+    scores = {}
+    for aspect in _aspects():
+        key, score = ["account", f"{aspect}_value"], f"{aspect}_score"
+        known = surprises.where(F.col("aspect") == aspect).select("account", "value", "surprise")
+        scored = scored.join(known.toDF(*key, score), key, "left")
+        scores[aspect.upper()] = F.col(score)
+
     highest = F.greatest(*scores.values())
+    main_aspect = first_match((score == highest, name) for name, score in scores.items())
     return scored.select(
         *shown,
-        "amount",
         *scores.values(),
-        F.round(sum(scores.values()), 4).alias("anomaly_score"),
-        first_match((score == highest, name) for name, score in scores.items()).alias("main_aspect"),
+        *named(anomaly_score=F.round(sum(scores.values()), 4), main_aspect=main_aspect),
     )

@@ -11,19 +11,20 @@ day score alike except for their descriptions, so the best few of each such bloc
 best few overall, and the ranking is exactly that of scoring every pair.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import or_zero
-from tieout.functions.frames import join_null_safe, named, present
-from tieout.functions.words import distinct_words
-from tieout.operators.ledger_items import (
-    MATCH_KEY,
-    TRANSACTION_TYPES,
-    is_posting,
-    is_transaction,
-    ledger_items,
+from tieout.functions.frames import join_null_safe, map_of, named, present
+from tieout.models.evidence import (
+    item_traits,
+    learn_lags,
+    transaction_kind,
+    with_rarity,
+    with_wording,
 )
+from tieout.operators.ledger_items import MATCH_KEY, is_posting, is_transaction, ledger_items
 from tieout.operators.matching import ONE_TO_ONE, UNMATCHED, match_waterfall
 from tieout.sources.scratch import materialize
 
@@ -36,119 +37,64 @@ LIKENESSES = {
     "OTHER SECURITY": ("account", "amount"),
     "OTHER ACCOUNT": ("security", "amount"),
 }
-_KINDS = (*TRANSACTION_TYPES, "OTHER")
-
-
-def _traits() -> Column:
-    """A map of an item's traits. Amounts are of one size if they agree to about a tenth."""
-    amount = F.col("amount")
-    traits = {
-        "account": F.col("account_id"),
-        "security": F.col("security_id"),
-        "amount": amount.cast("string"),
-        "digits": F.btrim(F.translate(amount.cast("string"), "-.", ""), F.lit("0")),
-        "size": F.concat(F.signum(amount), F.lit("/"), F.round(F.log(F.abs(amount)) * 10)),
-    }
-    return F.map_from_arrays(F.lit(list(traits)), F.array(*traits.values()))
+_TRANSACTION = ("txn_id", *MATCH_KEY)
 
 
-def _blocks(bits: Column | None = None) -> Column:
-    """One row per likeness: the ``block`` of values to share and, given ``bits``, their worth."""
-    entries = []
-    for precedence, (likeness, traits) in enumerate(LIKENESSES.items()):
-        values = F.array(*[F.col("traits")[trait] for trait in traits])
-        fields = named(
-            likeness=F.lit(likeness), block=F.when(~F.exists(values, F.isnull), F.to_json(values))
+def _in_blocks(items: DataFrame) -> DataFrame:
+    """Each dated item once per ``likeness``, with the ``block`` of items that are alike in it."""
+    traits = F.col("traits")
+    blocks = {
+        likeness: F.when(
+            present(*[f"traits.{name}" for name in shared]),
+            F.xxhash64(F.lit(likeness), *[traits[name] for name in shared]),
         )
-        if bits is not None:
-            fields += named(precedence=F.lit(precedence), shared_bits=sum(bits[t] for t in traits))
-        entries.append(F.struct(*fields))
-    return F.inline(F.array(*entries))
-
-
-def _kind() -> Column:
-    spelled = F.upper(F.trim("text"))
-    return F.when(spelled.isin(*TRANSACTION_TYPES), spelled).otherwise(_KINDS[-1])
-
-
-def _with_rarity(transactions: DataFrame, matched: DataFrame) -> DataFrame:
-    """Add ``bits``: for each trait, how rare the transaction's value is among matched ones.
-
-    A value that never occurred is taken to be as rare as a repeat is in its trait, so an unseen
-    exact amount counts for far more than an unseen account.
-    """
-    trait_values = F.explode(_traits()).alias("trait", "value")
-    seen = materialize(
-        matched.where(is_transaction()).select(trait_values).groupBy("trait", "value").count()
-    )
-    count = F.col("count")
-    traits = seen.groupBy("trait").agg(
-        *named(n_examples=F.sum(count), n_repeats=F.sum(count.cast("double") * (count - 1)))
-    )
-    n_examples = or_zero("n_examples") + 2
-    unseen = F.least((or_zero("n_repeats") + 1) / n_examples, F.lit(1.0))
-    bits = F.log2(n_examples / (or_zero(count) + unseen))
-    # The broadcast has one row for each of the five traits.
+        for likeness, shared in LIKENESSES.items()
+    }
     return (
-        transactions.select("*", trait_values)
-        .join(seen, ["trait", "value"], "left")
-        .join(F.broadcast(traits), "trait", "left")
-        .groupBy(transactions.columns)
-        .agg(F.map_from_entries(F.collect_list(F.struct("trait", bits))).alias("bits"))
+        items.withColumn("traits", F.struct(*named(**item_traits())))
+        .select(*items.columns, F.posexplode(map_of(blocks)).alias("precedence", "likeness", "block"))
+        .where(present("item_date", "block"))
     )
 
 
-def _lag_bits(items: DataFrame, max_days: int) -> dict[int, float]:
-    """The log share of each lag among lone transactions with one posting of equal values."""
-    booked_on, posted_on = (
-        F.max(F.when(side, F.col("item_date"))) for side in (is_transaction(), is_posting())
-    )
-    lags = range(-max_days, max_days + 1)
-    shares = [(F.count_if(F.col("lag") == lag) + 1) / (F.count("*") + len(lags)) for lag in lags]
-    learned = (
-        items.where(present(*MATCH_KEY))
-        .groupBy("account_id", "security_id", "amount")
-        .agg(*named(n_items=F.count("*"), lag=F.datediff(posted_on, booked_on)))
-        .where((F.col("n_items") == 2) & (F.abs("lag") <= max_days))
-        .agg(*[F.log2(share) for share in shares])
-    )
-    return dict(zip(lags, learned.first()))
+def _period(day: Column, max_days: int) -> Column:
+    """Periods so long that the days within reach of a transaction touch at most two."""
+    return F.floor(F.unix_date(day) / (2 * max_days + 1))
 
 
-def _with_wording(postings: DataFrame, matched: DataFrame) -> DataFrame:
-    """Each posting once per ``kind`` of transaction, with the mean evidence of its words for it."""
-    examples = materialize(
-        matched.groupBy(*MATCH_KEY, "turn")
-        .agg(
-            F.max(F.when(is_transaction(), _kind())).alias("kind"),
-            F.max(F.when(is_posting(), F.col("text"))).alias("text"),
-        )
-        .groupBy("kind", "text")
-        .count()
-    )
-    per_kind = {kind: or_zero(F.sum(F.when(F.col("kind") == kind, F.col("count")))) for kind in _KINDS}
-    totals = examples.agg(*per_kind.values()).first()
-    priors = {kind: (n + 1) / (sum(totals) + len(_KINDS)) for kind, n in zip(_KINDS, totals)}
-    word = F.explode(distinct_words(F.col("text"))).alias("word")
-    lifts = {
-        kind: F.log2((n / priors[kind] + 1) / (F.sum("count") + 1)) for kind, n in per_kind.items()
-    }
-    words = materialize(examples.select("*", word).groupBy("word").agg(*named(**lifts)))
+def _probes(sought: DataFrame, matched: DataFrame, max_days: int) -> DataFrame:
+    """Where to look for each transaction's posting, and what finding one there would be worth."""
+    worth = {name: sum(F.col("rarity")[trait] for trait in LIKENESSES[name]) for name in LIKENESSES}
+    reach = [_period(F.date_add("item_date", days), max_days) for days in (-max_days, max_days)]
     return (
-        postings.select("*", word)
-        .withColumn("text", F.md5("text"))
-        .join(words, "word", "left")
-        .groupBy(postings.columns)
-        .agg(*[F.round(or_zero(F.avg(kind)), 4).alias(kind) for kind in _KINDS])
-        .unpivot(postings.columns, list(_KINDS), "kind", "wording_bits")
+        _in_blocks(with_rarity(sought, matched))
+        .withColumn("shared_bits", map_of(worth)[F.col("likeness")])
+        .withColumn("period", F.explode(F.sequence(*reach)))
+        .drop("rarity")
     )
 
 
-def _leaders(rows: DataFrame, by: list[str], score: str, top: int) -> DataFrame:
-    ranking = Window.partitionBy(by).orderBy(F.desc(score), "gl_id")
+def _leaders(rows: DataFrame, by: Sequence[str], score: str, top: int) -> DataFrame:
+    ranking = Window.partitionBy(*by).orderBy(F.desc(score), "gl_id")
     return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
 
 
+def _best_offers(postings: DataFrame, probes: DataFrame, top: int, max_days: int) -> DataFrame:
+    """The ``top`` postings of each block and day, for each kind of transaction that looks there."""
+    shelf = ("block", "period", "kind", "entry_date")
+    offer = F.struct(*named(wording_bits=F.col("wording")[F.col("kind")], gl_amount=F.col("amount")))
+    offers = (
+        _in_blocks(postings)
+        .withColumn("period", _period(F.col("item_date"), max_days))
+        .withColumnsRenamed({"item_id": "gl_id", "item_date": "entry_date"})
+        .join(probes.select("block", "period", "kind").distinct(), ["block", "period"])
+        .groupBy(*shelf, "gl_id")
+        .agg(F.max(offer).alias("offer"))
+        .select(*shelf, "gl_id", "offer.*")
+    )
+    return _leaders(offers, shelf, "wording_bits", top).drop("place")
+
+
 def match_suggestions(
     transactions: DataFrame, postings: DataFrame, top: int = 3, max_days: int = 5
 ) -> DataFrame:
@@ -158,44 +104,28 @@ def match_suggestions(
     A transaction without any such posting gets one row with no suggestion.
     """
     items = materialize(match_waterfall(ledger_items(transactions, postings, with_text=True)))
-    matched = items.where(F.col("rule") == ONE_TO_ONE)
-    left = items.where(F.col("rule") == UNMATCHED)
-    transaction = ["txn_id", *MATCH_KEY]
+    matched, left = (items.where(F.col("rule") == rule) for rule in (ONE_TO_ONE, UNMATCHED))
     sought = (
         left.where(is_transaction())
         .groupBy(F.col("item_id").alias("txn_id"), *MATCH_KEY)
-        .agg(F.min(_kind()).alias("kind"))
+        .agg(F.min(transaction_kind()).alias("kind"))
     )
-    candidates = left.where(is_posting()).select("item_id", *MATCH_KEY, "text")
+    probes = materialize(_probes(sought, matched, max_days))
+    offered = with_wording(left.where(is_posting()).select("item_id", *MATCH_KEY, "text"), matched)
 
-    block = ["likeness", "block", "entry_date", "kind"]
-    offers = (
-        _with_wording(candidates, matched)
-        .withColumn("traits", _traits())
-        .select("*", _blocks())
-        .withColumnsRenamed({"item_id": "gl_id", "item_date": "entry_date"})
-        .where(present(*block))
-        .groupBy(*block, "gl_id")
-        .agg(F.max(F.struct("wording_bits", F.col("amount").alias("gl_amount"))).alias("best"))
-        .select(*block, "gl_id", "best.*")
-    )
-    lags = [
-        F.struct(*named(lag_days=F.lit(lag), lag_bits=F.lit(bits)))
-        for lag, bits in _lag_bits(items, max_days).items()
-    ]
-    score = F.round(F.round(F.col("shared_bits") + F.col("lag_bits"), 4) + F.col("wording_bits"), 4)
-    suggestion = F.struct(score.alias("score"), -F.col("precedence"), "likeness", "lag_days", "gl_amount")
+    lag_bits = map_of({lag: F.lit(bits) for lag, bits in learn_lags(items, max_days).items()})
+    block_bits = F.round(F.col("shared_bits") + lag_bits[F.col("lag_days")], 4)
+    score = F.round(block_bits + F.col("wording_bits"), 4).alias("score")
+    reading = F.struct(score, -F.col("precedence"), "likeness", "lag_days", "gl_amount")
     scored = (
-        _with_rarity(sought, matched)
-        .withColumn("traits", _traits())
-        .select(*transaction, "kind", _blocks(F.col("bits")))
-        .select("*", F.inline(F.array(*lags)))
-        .withColumn("entry_date", F.date_add("item_date", "lag_days"))
-        .join(materialize(_leaders(offers, block, "wording_bits", top)), block)
-        .groupBy(*transaction, "gl_id")
-        .agg(F.max(suggestion).alias("best"))
-        .select(*transaction, "gl_id", "best.*")
+        probes.join(_best_offers(offered, probes, top, max_days), ["block", "period", "kind"])
+        .withColumn("lag_days", F.datediff("entry_date", "item_date"))
+        .where(F.abs("lag_days") <= max_days)
+        .groupBy(*_TRANSACTION, "gl_id")
+        .agg(F.max(reading).alias("best"))
+        .select(*_TRANSACTION, "gl_id", "best.*")
     )
-    return join_null_safe(sought, _leaders(scored, transaction, "score", top), transaction, "left").select(
-        *transaction, "place", "gl_id", "gl_amount", "lag_days", "likeness", "score"
+    ranked = _leaders(scored, _TRANSACTION, "score", top)
+    return join_null_safe(sought, ranked, _TRANSACTION, "left").select(
+        *_TRANSACTION, "place", "gl_id", "gl_amount", "lag_days", "likeness", "score"
     )

@@ -6,32 +6,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import exact, or_zero
+from tieout.functions.frames import named
+from tieout.scaling.groups import SUM, Groups
 from tieout.schemas import MONEY_DIFFERENCE
+from tieout.sources.scratch import materialize
 
-_CUMULATIVE = "decimal(28,2)"
+# Ids that differ only in this many low bits form a block, whose weights in cents fit in a long.
+_BLOCK_BITS = 15
 
-# Three levels of 22 bits cover a 64-bit id, with at most 4 million rows in any one window.
-_BLOCK_BITS = 22
-_LEVELS = 3
 
+def _weights(postings: DataFrame) -> DataFrame:
+    """Each posting's weight in ``cents``, with its block and the running total ``in_block``."""
+    cents = ((F.abs(or_zero("debit")) + F.abs(or_zero("credit"))) * 100).cast("long")
+    return (
+        postings.groupBy("gl_id")
+        .agg(F.max(cents).alias("cents"))
+        .withColumn("block", F.shiftright("gl_id", _BLOCK_BITS))
+        .withColumn("in_block", F.sum("cents").over(Window.partitionBy("block").orderBy("gl_id")))
+    )
 
-def _with_weight_before(weights: DataFrame, levels: int = _LEVELS) -> DataFrame:
-    """Add to each unique ``id`` the summed ``weight`` of all lower ids, as ``before``.
 
-    Ids that share their high bits form a block. Each block is summed in a window of its own, and
-    the blocks' totals are the same problem again with shorter ids.
-    """
-    weight = F.col("weight")
-    block = Window.partitionBy("block") if levels > 1 else Window
-    within = F.sum(weight).over(block.orderBy("id")).cast(_CUMULATIVE)
-    if levels == 1:
-        return weights.withColumn("before", within - weight)
-    blocked = weights.withColumn("block", F.shiftright("id", _BLOCK_BITS))
-    totals = blocked.groupBy("block").agg(F.sum(weight).cast(_CUMULATIVE)).toDF("id", "weight")
-    starts = _with_weight_before(totals, levels - 1).select("id", "before").toDF("block", "start")
-    return blocked.join(starts, "block").select(
-        "id", weight, (F.col("start") + within - weight).alias("before")
+def _block_starts(weights: DataFrame) -> DataFrame:
+    """The cents ``before`` each block. Only the blocks' totals are added up across the ledger."""
+    blocks = weights.groupBy("block").agg(
+        *named(total=F.sum("cents").cast("decimal(20,0)"), ledger=F.lit(0))
+    )
+    starts = Groups.measure(blocks, ["ledger"]).with_preceding(
+        blocks, ["block"], "before", SUM, F.col("total")
     )
+    return starts.select("block", or_zero("before").alias("before"))
 
 
 def audit_sample(
@@ -42,22 +45,23 @@ def audit_sample(
     A posting weighs its debit plus its credit, unsigned, so larger ones are likelier to be drawn
     and one of ``interval`` or more is certain. The same ledger always gives the same sample.
     """
-    if not 0 < start <= interval:
-        raise ValueError(f"start must lie above 0 and within the interval {interval}, not {start}")
+    if not 0 < start <= interval or start * 100 % 1 or interval * 100 % 1:
+        raise ValueError(f"need whole cents with 0 < start <= interval, not {start} and {interval}")
+    step, lead = int(interval * 100), int((interval - start) * 100)
 
     def points_up_to(position: Column) -> Column:
-        return F.call_function("div", position + exact(interval - start), exact(interval))
+        return F.call_function("div", F.col("phase") + position, F.lit(step))
 
-    weight = F.max(F.abs(or_zero("debit")) + F.abs(or_zero("credit"))).cast(MONEY_DIFFERENCE)
-    weights = postings.groupBy(F.col("gl_id").alias("id")).agg(weight.alias("weight"))
-    cumulative = (F.col("before") + F.col("weight")).cast(_CUMULATIVE)
+    weights = materialize(_weights(postings))
+    phase = ((F.col("before") + lead) % step).cast("long")
+    cents, in_block, cent = F.col("cents"), F.col("in_block"), exact("0.01")
     return (
-        _with_weight_before(weights)
+        weights.join(_block_starts(weights).withColumn("phase", phase), "block")
         .select(
-            F.col("id").alias("gl_id"),
-            "weight",
-            cumulative.alias("cumulative_weight"),
-            (points_up_to(cumulative) - points_up_to(F.col("before"))).alias("n_hits"),
+            "gl_id",
+            (cents * cent).cast(MONEY_DIFFERENCE).alias("weight"),
+            ((F.col("before") + in_block) * cent).cast("decimal(28,2)").alias("cumulative_weight"),
+            (points_up_to(in_block) - points_up_to(in_block - cents)).alias("n_hits"),
         )
         .where(F.col("n_hits") > 0)
     )

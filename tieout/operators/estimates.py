@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.frames import named, present
+from tieout.functions.frames import map_of, named, present
 from tieout.operators.ledger import two_sided_gap
 from tieout.operators.price_checks import price_gap
 
@@ -56,11 +56,8 @@ def active_counts_approx(transactions: DataFrame) -> DataFrame:
         "n_securities": F.xxhash64("security_id"),
         "n_holdings": F.xxhash64("account_id", "security_id"),
     }
-    periods = F.create_map(
-        *(F.lit("DAY"), F.col("txn_date")),
-        *(F.lit("MONTH"), F.trunc("txn_date", "month")),
-        *(F.lit("ALL"), F.lit(None)),
-    )
+    day = F.col("txn_date")
+    periods = map_of({"DAY": day, "MONTH": F.trunc(day, "month"), "ALL": F.lit(None)})
     sketches = {name: F.theta_sketch_agg(key, _SKETCH_BITS) for name, key in counted.items()}
     estimates = {
         name: F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)) for name in counted

@@ -27,13 +27,13 @@ UNMATCHED = "UNMATCHED"
 
 def duplicate_items(items: DataFrame) -> DataFrame:
     """Equal items on one side. With ``n_ids`` of 1 it is one item that was sent again."""
+    key = ("side", *MATCH_KEY)
     return (
-        items.groupBy("side", *MATCH_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            *named(n_ids=F.count_distinct("item_id"), first_id=F.min("item_id")),
-        )
+        Groups.measure(items, key)
+        .with_totals(items, copies=F.count("*"))
         .where(F.col("copies") > 1)
+        .groupBy(*key, "copies")
+        .agg(*named(n_ids=F.count_distinct("item_id"), first_id=F.min("item_id")))
     )
 
 
@@ -42,25 +42,28 @@ def _with_turn(items: DataFrame, equals: Groups) -> DataFrame:
     return equals.subdivide(items, "side").with_row_number(items, ["item_id"], "turn")
 
 
-def match_items(items: DataFrame) -> DataFrame:
-    """Every item once, beside its partner if it has one. Items with a null value never pair."""
-    equals = Groups.measure(items, MATCH_KEY)
+def _side_by_side(items: DataFrame, equals: Groups) -> DataFrame:
     kept_apart = F.when(~present(*MATCH_KEY), F.col("side"))
-    status = first_match(
-        [(F.col("gl_id").isNull(), "TRANSACTION ONLY"), (F.col("txn_id").isNull(), "GL ONLY")],
-        "MATCHED",
-    )
     return (
-        _with_turn(equals.colocate(items), equals)
+        _with_turn(items, equals)
         .groupBy(*MATCH_KEY, "turn", kept_apart)
         .agg(
             F.max(F.when(is_transaction(), F.col("item_id"))).alias("txn_id"),
             F.max(F.when(is_posting(), F.col("item_id"))).alias("gl_id"),
         )
-        .select(*MATCH_KEY, "txn_id", "gl_id", status.alias("status"))
     )
 
 
+def match_items(items: DataFrame) -> DataFrame:
+    """Every item once, beside its partner if it has one. Items with a null value never pair."""
+    status = first_match(
+        [(F.col("gl_id").isNull(), "TRANSACTION ONLY"), (F.col("txn_id").isNull(), "GL ONLY")],
+        "MATCHED",
+    )
+    pairs = Groups.measure(items, MATCH_KEY).apply(items, _side_by_side)
+    return pairs.select(*MATCH_KEY, "txn_id", "gl_id", status.alias("status"))
+
+
 def _side_counts(among: Column) -> dict[str, Column]:
     return {
         "n_booked": F.count_if(among & is_transaction()),
@@ -68,31 +71,31 @@ def _side_counts(among: Column) -> dict[str, Column]:
     }
 
 
-def _match_one_to_one(items: DataFrame, equals: Groups) -> DataFrame:
+def _clear_equal_items(items: DataFrame, equals: Groups) -> DataFrame:
     """Add ``turn``, and a ``rule`` that is null unless the item has a partner."""
     counted = equals.with_totals(_with_turn(items, equals), **_side_counts(present(*MATCH_KEY)))
     paired = F.col("turn") <= F.least("n_booked", "n_posted")
     return counted.select(*items.columns, "turn", F.when(paired, ONE_TO_ONE).alias("rule"))
 
 
-def _match_totals(items: DataFrame, groups: Groups, rule: str) -> DataFrame:
+def _clear_equal_totals(items: DataFrame, groups: Groups, rule: str) -> DataFrame:
     """Give ``rule`` to a group's open items if both sides have some, with equal totals."""
     is_open = F.col("rule").isNull() & present(*groups.keys, "amount")
     summed = groups.with_totals(
         items, gap=F.sum(F.when(is_open, gap_share())), **_side_counts(is_open)
     )
     clears = is_open & (F.least("n_booked", "n_posted") > 0) & (F.col("gap") == 0)
-    return summed.withColumn("rule", F.when(clears, rule).otherwise(F.col("rule"))).select(
-        items.columns
-    )
+    return summed.withColumn("rule", F.coalesce("rule", F.when(clears, rule))).select(items.columns)
+
 
+def _clear_securities(items: DataFrame, securities: Groups) -> DataFrame:
+    items = securities.subdivide(items, "amount").apply(items, _clear_equal_items)
+    return _clear_equal_totals(items, securities, SECURITY_TOTAL)
 
-def _run_passes(items: DataFrame, days: Groups) -> DataFrame:
-    securities = days.subdivide(items, "security_id")
-    equals = securities.subdivide(items, "amount")
-    coarsest = next((groups for groups in (days, securities) if not groups.hot), equals)
-    items = _match_one_to_one(coarsest.colocate(items), equals)
-    return _match_totals(_match_totals(items, securities, SECURITY_TOTAL), days, DAY_TOTAL)
+
+def _clear_days(items: DataFrame, days: Groups) -> DataFrame:
+    items = days.subdivide(items, "security_id").apply(items, _clear_securities)
+    return _clear_equal_totals(items, days, DAY_TOTAL)
 
 
 def match_waterfall(items: DataFrame) -> DataFrame:
@@ -102,13 +105,7 @@ def match_waterfall(items: DataFrame) -> DataFrame:
     security, as with split postings, or for the whole day, as with netted ones. All three passes
     share one shuffle, except for account days that are too large for a task.
     """
-    days = Groups.measure(items, ACCOUNT_DAY)
-    if days.hot:
-        ordinary, hot = days.split(items)
-        ruled = stack([_run_passes(ordinary, Groups(ACCOUNT_DAY)), _run_passes(hot, days)])
-    else:
-        ruled = _run_passes(items, days)
-    return ruled.withColumn("rule", F.coalesce("rule", F.lit(UNMATCHED)))
+    return Groups.measure(items, ACCOUNT_DAY).apply(items, _clear_days).fillna({"rule": UNMATCHED})
 
 
 def posting_error_causes(items: DataFrame, max_days_late: int = 5) -> DataFrame:
@@ -117,10 +114,8 @@ def posting_error_causes(items: DataFrame, max_days_late: int = 5) -> DataFrame:
     Only the existence of a fitting posting is looked up, so no pairs are formed.
     """
     items = items.where(present(*MATCH_KEY))
-    equals = Groups.measure(items, MATCH_KEY)
-    unpaired = materialize(
-        _match_one_to_one(equals.colocate(items), equals).where(F.col("rule").isNull())
-    )
+    ruled = Groups.measure(items, MATCH_KEY).apply(items, _clear_equal_items)
+    unpaired = materialize(ruled.where(F.col("rule").isNull()))
     postings = unpaired.where(is_posting())
     due_dates = F.array(*[F.date_sub("item_date", days + 1) for days in range(max_days_late)])
     # For each cause, in order of precedence: the transactions that a posting would explain.

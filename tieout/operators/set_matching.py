@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import money_sum
-from tieout.functions.frames import join_null_safe, named, present, stack
+from tieout.functions.frames import join_null_safe, map_of, named, present, stack
 from tieout.functions.kernels import balance_days
 from tieout.operators.ledger_items import (
     ACCOUNT_DAY,
@@ -99,7 +99,7 @@ def _pair_lots(
         .withColumnRenamed("lot_id", "item_id")
     )
     pairs = pair_nearest(lots, Groups.measure(lots, [*scope, "amount"]), max_days)
-    ends = F.create_map(F.lit(TRANSACTION), "txn_id", F.lit(POSTING), "gl_id")
+    ends = map_of({TRANSACTION: F.col("txn_id"), POSTING: F.col("gl_id")})
     matches = pairs.select("*", F.explode(ends).alias("side", "lot_id")).select(
         *scope,
         "side",

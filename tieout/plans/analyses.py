@@ -6,6 +6,7 @@ from tieout.functions.periods import MonthOrder
 from tieout.limits import BudgetLimits, LedgerLimits, PriceLimits
 from tieout.operators import budget, ledger, price_checks
 from tieout.operators.price_pairs import pair_prices
+from tieout.plans.loading import stored_table, stored_tables
 from tieout.plans.publishing import publish
 from tieout.scaling.actions import persisted
 from tieout.schemas import BUDGET, INTERNAL, MASTER, POSTINGS, TRANSACTIONS, VENDOR
@@ -16,8 +17,8 @@ def run_price_qa(
     tables: Store, results: Store, limits: PriceLimits = PriceLimits(), file_format: str = "parquet"
 ) -> None:
     """Publish coverage, missing prices, exceptions, the daily summary and large moves."""
-    vendor, master = tables.read(VENDOR.name), tables.read(MASTER.name)
-    with persisted(pair_prices(vendor, tables.read(INTERNAL.name)).drop("source")) as pairs:
+    vendor, internal, master = stored_tables(tables, VENDOR, INTERNAL, MASTER)
+    with persisted(pair_prices(vendor, internal).drop("source")) as pairs:
         datasets = {
             "price_coverage": price_checks.price_coverage(pairs, ordered=True),
             "missing_prices": price_checks.missing_prices(pairs, master, ordered=True),
@@ -39,9 +40,10 @@ def run_ledger_recon(
 
     Each table is read and summed only once.
     """
+    transactions, postings = stored_tables(tables, TRANSACTIONS, POSTINGS)
     with (
-        persisted(ledger.txn_daily_totals(tables.read(TRANSACTIONS.name))) as txn_totals,
-        persisted(ledger.gl_daily_totals(tables.read(POSTINGS.name))) as gl_totals,
+        persisted(ledger.txn_daily_totals(transactions)) as txn_totals,
+        persisted(ledger.gl_daily_totals(postings)) as gl_totals,
         persisted(ledger.cells_of_totals(txn_totals, gl_totals)) as cells,
     ):
         datasets = {
@@ -66,7 +68,7 @@ def run_budget_analysis(
     The two datasets whose values depend on the order of months say so in their names when it is
     label order, so that nobody takes them for a calendar year to date.
     """
-    lines = tables.read(BUDGET.name)
+    lines = stored_table(tables, BUDGET)
     suffix = "_label_order" if MonthOrder(month_order) is MonthOrder.LABEL else ""
     datasets = {
         "budget_variance": budget.budget_variance(lines, limits, ordered=True),

@@ -14,7 +14,7 @@ from tieout.operators.ledger import ledger_cells, ledger_report
 from tieout.operators.price_checks import price_detail, price_report_summary, with_severity
 from tieout.operators.price_pairs import pair_prices
 from tieout.operators.reporting import dashboard, exception_queue, run_totals, tag_highlights
-from tieout.plans.loading import refresh_tables
+from tieout.plans.loading import refresh_tables, stored_tables
 from tieout.plans.publishing import publish
 from tieout.scaling.actions import persisted
 from tieout.schemas import BUDGET, INTERNAL, MASTER, POSTINGS, TRANSACTIONS, VENDOR
@@ -78,9 +78,9 @@ def run_end_of_day(
 
 def write_report(tables: Store, report: Store, settings: ReportSettings = ReportSettings()) -> None:
     """Publish the report's five parts, sorted, with a colour beside every flagged value."""
-    master, budget = tables.read(MASTER.name), tables.read(BUDGET.name)
-    pairs = pair_prices(tables.read(VENDOR.name), tables.read(INTERNAL.name)).drop("source")
-    cells = ledger_cells(tables.read(TRANSACTIONS.name), tables.read(POSTINGS.name))
+    master, budget = stored_tables(tables, MASTER, BUDGET)
+    pairs = pair_prices(*stored_tables(tables, VENDOR, INTERNAL)).where("in_vendor").drop("source")
+    cells = ledger_cells(*stored_tables(tables, TRANSACTIONS, POSTINGS))
     with persisted(pairs), persisted(cells):
         parts = {
             PRICING_SUMMARY: price_report_summary(pairs, settings.prices, ordered=True),
@@ -104,12 +104,13 @@ def write_exception_queue(
     tables: Store, results: Store, settings: ReportSettings = ReportSettings(signed=False)
 ) -> None:
     """Publish everything that the report flags as one work list, with a folder for each area."""
-    pairs = pair_prices(tables.read(VENDOR.name), tables.read(INTERNAL.name))
-    cells = ledger_cells(tables.read(TRANSACTIONS.name), tables.read(POSTINGS.name))
+    master, budget = stored_tables(tables, MASTER, BUDGET)
+    pairs = pair_prices(*stored_tables(tables, VENDOR, INTERNAL))
+    cells = ledger_cells(*stored_tables(tables, TRANSACTIONS, POSTINGS))
     queue = exception_queue(
-        price_detail(pairs, tables.read(MASTER.name), settings.prices, signed=settings.signed),
+        price_detail(pairs, master, settings.prices, signed=settings.signed),
         ledger_report(cells, settings.ledger),
-        budget_report(tables.read(BUDGET.name), settings.budget),
+        budget_report(budget, settings.budget),
     )
     results.commit({EXCEPTION_QUEUE: Replace(queue, settings.file_format, partition_by=["area"])})
 

@@ -17,9 +17,22 @@ from tieout.sources.store import Adopt, Replace, Store
 REFUSED_SUFFIX = "_refused"
 
 
+def stored_table(store: Store, table: Table) -> DataFrame:
+    """A stored input table under its declared types, also if it was loaded with inferred ones."""
+    rows = store.read(table.name)
+    if rows.schema == table.schema:
+        return rows
+    return rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
+
+
+def stored_tables(store: Store, *tables: Table) -> list[DataFrame]:
+    """Several stored input tables, in the order given."""
+    return [stored_table(store, table) for table in tables]
+
+
 def stored_inputs(store: Store) -> dict[str, DataFrame]:
     """The six stored input tables by name."""
-    return {table.name: store.read(table.name) for table in INPUT_TABLES}
+    return {table.name: stored_table(store, table) for table in INPUT_TABLES}
 
 
 def adopt_tables(data_dir: str, store: Store, *tables: Table) -> None:
@@ -38,7 +51,7 @@ def load_inferred(inputs: CsvFolder, store: Store) -> DataFrame:
     """Replace the six tables with CSV inputs under inferred types, and describe the result."""
     loaded = concurrently(store.spark, inputs.read_inferred, INPUT_TABLES)
     refresh_tables({table.name: rows for table, rows in zip(INPUT_TABLES, loaded)}, store)
-    return stack(_describe_columns(name, rows) for name, rows in stored_inputs(store).items())
+    return stack(_describe_columns(table.name, store.read(table.name)) for table in INPUT_TABLES)
 
 
 def _describe_columns(table_name: str, rows: DataFrame) -> DataFrame:

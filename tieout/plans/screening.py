@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.frames import named, stack
 from tieout.operators.ledger_items import POSTING, TRANSACTION
 from tieout.operators.quality import check_postings, check_transactions
+from tieout.plans.loading import stored_table
 from tieout.scaling.actions import persisted
 from tieout.schemas import INPUT_TABLES, POSTINGS, TRANSACTIONS
 from tieout.sources.deliveries import accepted_rows, file_outcomes, parse_lines, quarantined_lines
@@ -38,7 +39,7 @@ def screen_ledger(store: Store) -> DataFrame:
     fails = F.size("failed_rules") > 0
     changes = {}
     for table, check in sides.values():
-        checked = check(store.read(table.name))
+        checked = check(stored_table(store, table))
         changes[f"{table.name}_passed"] = Replace(checked.where(~fails).select(table.columns))
         changes[f"{table.name}_quarantined"] = Replace(checked.where(fails))
     store.commit(changes)

@@ -7,7 +7,7 @@ tasks. Both plans give the same rows, so the measurement affects speed and never
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -44,10 +44,14 @@ MIN = Fold(F.min, F.least)
 
 @dataclass(frozen=True)
 class Groups:
-    """Grouping columns, with the hashes of the key values that are too big for one task."""
+    """Grouping columns, with the hashes of the key values that are too big for one task.
+
+    ``colocated`` says that the rows have already been shuffled by these keys or coarser ones.
+    """
 
     keys: tuple[str, ...]
     hot: tuple[int, ...] = ()
+    colocated: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> Self:
@@ -71,16 +75,25 @@ class Groups:
     def subdivide(self, rows: DataFrame, *more_keys: str) -> Self:
         """Groups by further columns. Nothing is measured unless a group here is hot."""
         keys = (*self.keys, *more_keys)
-        return self.measure(rows, keys) if self.hot else type(self)(keys)
+        return self.measure(rows, keys) if self.hot else replace(self, keys=keys)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and those of hot groups."""
         is_hot = F.xxhash64(*self.keys).isin(*self.hot)
         return rows.where(~is_hot), rows.where(is_hot)
 
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Shuffle once for all later steps on these keys or finer ones, if no group is hot."""
-        return rows if self.hot else rows.repartition(*self.keys)
+    def apply(self, rows: DataFrame, steps: Callable[[DataFrame, Self], DataFrame]) -> DataFrame:
+        """Run several steps that each work within these groups or within finer ones.
+
+        Ordinary groups are shuffled once for all steps. Hot groups go through the steps apart,
+        from a written copy, since their plans read them more than once.
+        """
+        if self.colocated:
+            return steps(rows, self)
+        if not self.hot:
+            return steps(rows.repartition(*self.keys), replace(self, colocated=True))
+        ordinary, hot = self.split(rows)
+        return stack([replace(self, hot=()).apply(ordinary, steps), steps(materialize(hot), self)])
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's whole group."""
@@ -89,6 +102,7 @@ class Groups:
         if not self.hot:
             return rows.withColumns(windowed)
         ordinary, hot = self.split(rows)
+        hot = materialize(hot)
         totals = F.broadcast(hot.groupBy(*self.keys).agg(*named(**aggregates)))
         return stack(
             [ordinary.withColumns(windowed), join_null_safe(hot, totals, self.keys, "inner")]

@@ -1,19 +1,19 @@
 """Delivered CSV files, held one per row with their whole text, and validated line by line.
 
 A bad file or line never stops the others: it gets a reason, and the caller sets it aside.
-Everything here is a column expression, so parsing needs no shuffle and no Python worker.
+Validation is made of column expressions, and a long file's lines are spread over many tasks.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tieout.functions.csv_text import parse_value, plain_amount, split_fields
 from tieout.functions.frames import named
 from tieout.functions.grading import first_match
-from tieout.schemas import INPUT_TABLES, TEXT, Table
+from tieout.schemas import INPUT_TABLES, TEXT, TIMESTAMP, Table
 
 LOADED = "LOADED"
 UNKNOWN_FILE = "UNKNOWN FILE"
@@ -24,7 +24,25 @@ BAD_VALUE = "BAD VALUE"
 ARRIVAL = ("received_at", "file_id", "line_no")
 LINE_KEY = ("file_id", "line_no")
 
-_LINE_END = r"\r?\n"
+_LINES_PER_PIECE = 10_000
+
+
+def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under a folder as rows of ``feed_files``, received when they were last written.
+
+    Spark skips files of zero bytes. Bytes that are not UTF-8 become replacement characters.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast(TIMESTAMP).alias("received_at"),
+        F.make_valid_utf8(F.col("content").cast(TEXT)).alias("content"),
+    )
+
+
+def _text() -> Column:
+    return F.replace("content", F.lit("\r\n"), F.lit("\n"))
 
 
 def _per_table(value: Callable[[Table], Column]) -> Column:
@@ -34,7 +52,7 @@ def _per_table(value: Callable[[Table], Column]) -> Column:
 
 
 def _with_status(files: DataFrame) -> DataFrame:
-    header = F.regexp_replace(F.split("content", _LINE_END, 2)[0], "\\A\ufeff", "")
+    header = F.regexp_replace(F.substring_index(_text(), "\n", 1), "\\A\ufeff", "")
     names, expected = F.col("names"), F.col("expected")
     return files.withColumns(
         {
@@ -89,7 +107,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         "received_at",
         "status",
         F.size("expected").alias("n_columns"),
-        F.posexplode(F.split("content", _LINE_END)).alias("position", "line"),
+        F.posexplode(F.split(_text(), "\n")).alias("position", "line"),
     )
     loaded = F.col("status") == LOADED
     well_formed = loaded & (F.size("fields") == F.col("n_columns"))
@@ -103,6 +121,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
     return (
         lines.where((F.col("position") == 0) | (F.col("line") != ""))
+        .repartition("file_id", F.floor(F.col("position") / _LINES_PER_PIECE))
         .withColumns({"line_no": F.col("position") + 1, "fields": split_fields(F.col("line"))})
         .withColumn("bad_values", F.when(well_formed & _is_record(), _per_table(_bad_values)))
         .withColumn("reason", reason)
