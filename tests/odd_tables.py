@@ -89,7 +89,7 @@ def _files(chance):
             lines = [_line(chance, table) for _ in range(chance.randrange(25))]
             files.append(delivery(0, table, *lines, received_at=chance.choice(times))[1:])
         name, received_at, content = files[-1]
-        headers = [header, "﻿" + header, header + "\r", '"' + header.replace(",", '",', 1)]
+        headers = [header, "\ufeff" + header, header + "\r", '"' + header.replace(",", '",', 1)]
         headers += ["", header.upper(), header + ",note", header + '"', "\n" + header]
         headers += [",".join(table.columns[1:]), ",".join(reversed(table.columns))]
         files += [(name, received_at, content.replace(header, other, 1)) for other in headers]
@@ -111,9 +111,9 @@ def odd_rows(seed=0):
         for security in "ABC"
         for number in range(50, 120)
     ]
+    classes = {"A": "Bond", "B": None, "b": "bond", "é": "", "": "Bond"}
     return tables | {
-        MASTER.name: [(key, chance.choice(TEXTS), kind, None, "") for key, kind in
-                      [("A", "Bond"), ("B", None), ("b", "bond"), ("é", ""), ("", "Bond")]],
+        MASTER.name: [(key, chance.choice(TEXTS), classes[key], None, "") for key in classes],
         VARIANCE_LIMITS.name: [("Rent", 10, 5), ("Travel", None, 0), ("", "0.01", None)],
         FEED_FILES.name: _files(chance),
     }

@@ -43,8 +43,11 @@ def _typed(value, data_type):
 def arrow_table(table, columns, rows):
     """Rows of the named columns under a table's schema. A date may be given as its ``day``."""
     records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    typed = [{c.name: _typed(record.get(c.name), c.dataType) for c in table.schema} for record in records]
-    return pa.Table.from_pylist(typed, to_arrow_schema(table.schema))
+    typed = {
+        column.name: [_typed(record.get(column.name), column.dataType) for record in records]
+        for column in table.schema
+    }
+    return pa.Table.from_pydict(typed, to_arrow_schema(table.schema))
 
 
 def build_table(spark, table, columns="", *rows):
@@ -99,7 +102,10 @@ def run_sql(data_dir, statement):
 
 
 def assert_matches_sql(frame, data_dir, statement):
-    """The frame has the statement's columns and rows. Only doubles may differ, and barely."""
+    """Check that the frame has the statement's columns and rows, and return how many rows.
+
+    Only doubles may differ, and barely.
+    """
     columns, expected = run_sql(data_dir, statement)
     assert frame.columns == columns
     actual = [tuple(row) for row in frame.collect()]
@@ -114,3 +120,4 @@ def assert_matches_sql(frame, data_dir, statement):
         doubles = {part(row, False): part(row, True) for row in expected}
         for row in actual:
             assert part(row, True) == pytest.approx(doubles[part(row, False)], 1e-7, 1e-6), row
+    return len(actual)

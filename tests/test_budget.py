@@ -51,7 +51,12 @@ def test_cumulative_totals_restart_only_in_calendar_order(make):
     lines = by_month(make, {"Dec-24": (1, 0), "Jan-25": (2, 0), "Apr-25": (4, 0), "JAN-25": (8, 0)})
     calendar, label = (budget.budget_ytd(lines, order, ordered=True) for order in MonthOrder)
     assert values(calendar, "month ytd_budget") == [("Dec-24", 1), ("Jan-25", 2), ("Apr-25", 6)]
-    assert values(label, "month ytd_budget") == [("Apr-25", 4), ("Dec-24", 5), ("JAN-25", 13), ("Jan-25", 15)]
+    assert values(label, "month ytd_budget") == [
+        ("Apr-25", 4),
+        ("Dec-24", 5),
+        ("JAN-25", 13),
+        ("Jan-25", 15),
+    ]
 
 
 def test_the_trend_depends_on_the_order_of_months(make):
@@ -79,7 +84,8 @@ def test_unset_category_limits_fall_back_to_the_defaults(make):
 def test_pace_projects_the_reported_months(make):
     lines = by_month(make, {"Jan-25": (10, 30), "Feb-25": (10, "0.01"), "Mar-25": (10, None)})
     pace = budget_outlook.budget_pace(lines)
-    assert values(pace, "projected_spend over_pace exhausted_month") == [(Decimal("45.02"), True, 2)]
+    assert values(pace, "projected_spend over_pace") == [(Decimal("45.02"), True)]
+    assert values(pace, "exhausted_month") == [2]
 
 
 def test_tied_overspenders_rank_by_name(make):

@@ -1,5 +1,7 @@
 """The command line, from files on disk to published results."""
 
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -22,7 +24,8 @@ def write_files(folder, records):
     folder.mkdir(parents=True)
     for table in INPUT_TABLES:
         if table.name in records:
-            (folder / table.file_name).write_text(f"{','.join(table.columns)}\n{records[table.name]}\n")
+            header = ",".join(table.columns)
+            (folder / table.file_name).write_text(f"{header}\n{records[table.name]}\n")
 
 
 @pytest.fixture
@@ -39,7 +42,10 @@ def tieout(spark, tmp_path, capsys):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda folder, name, columns: values(Store(spark, f"{tmp_path}/{folder}").read(name), columns)
+    def read(folder, name, columns):
+        return values(Store(spark, f"{tmp_path}/{folder}").read(name), columns)
+
+    return read
 
 
 def test_end_of_day_prints_its_totals(tieout):
@@ -58,7 +64,7 @@ def test_analyses_run_on_either_kind_of_load(tieout, stored, load):
     tieout("exception-queue @store @results")
     assert stored("results", "price_exceptions", "severity") == ["HIGH — REVIEW TODAY"]
     assert stored("results", "break_aging", "break_amount days_outstanding") == [(60, 3)]
-    assert [str(value) for value in stored("results", "budget_variance", "variance_amount")] == ["15.01"]
+    assert stored("results", "budget_variance", "variance_amount") == [Decimal("15.01")]
     assert len(tieout("show @results").splitlines()) == 16
 
 

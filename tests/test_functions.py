@@ -35,8 +35,8 @@ def near_ties(digits, scale, tie_unit):
         divisor = chance.choice([chance.randrange(1, 10**digits), tie_unit * 4])
         on_tie = divisor * (2 * chance.randrange(40) + 1) // tie_unit
         for dividend in (on_tie - 1, on_tie, on_tie + 1):
-            signs = chance.choice([1, -1]), chance.choice([1, -1])
-            yield tuple(Decimal(n * sign).scaleb(-scale) for n, sign in zip((dividend, divisor), signs))
+            signed = [units * chance.choice([1, -1]) for units in (dividend, divisor)]
+            yield tuple(Decimal(units).scaleb(-scale) for units in signed)
 
 
 def test_percent_of_prices_rounds_exactly(spark):

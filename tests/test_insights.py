@@ -75,14 +75,15 @@ def test_break_quantiles_lie_at_their_ranks(spark, any_dir):
 
 def test_small_distinct_counts_are_exact(spark, any_dir):
     statement = """
-        SELECT ['DAY', '', 'MONTH', 'ALL'][grouping(txn_date, month) + 1], coalesce(txn_date, month),
-               count(*), count(DISTINCT account_id), count(DISTINCT security_id),
-               count(DISTINCT (account_id, security_id))
+        SELECT ['DAY', '', 'MONTH', 'ALL'][grouping(txn_date, month) + 1],
+               coalesce(txn_date, month), count(*), count(DISTINCT account_id),
+               count(DISTINCT security_id), count(DISTINCT (account_id, security_id))
         FROM (SELECT *, date_trunc('month', txn_date)::DATE AS month FROM trade_transactions)
         WHERE txn_date IS NOT NULL AND account_id IS NOT NULL AND security_id IS NOT NULL
         GROUP BY ROLLUP (month, txn_date) HAVING count(*) > 0
     """
-    assert bag(insights.active_counts_approx(spark, any_dir)) == Counter(run_sql(any_dir, statement)[1])
+    estimates = insights.active_counts_approx(spark, any_dir)
+    assert bag(estimates) == Counter(run_sql(any_dir, statement)[1])
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
@@ -108,14 +109,15 @@ def test_every_later_cell_gets_a_risk(spark, any_dir):
 
 
 def test_risk_ranks_unseen_breaks_without_reading_later_postings(spark, sample_dir):
-    scored = insights.break_risk_model(spark, sample_dir).orderBy("txn_date", "account_id").toPandas()
+    items = read_items(spark, sample_dir)
+    scored = break_risk_model(items, RISK_CUTOFF).orderBy("txn_date", "account_id").toPandas()
     broken, risk = scored.is_broken.to_numpy(), scored.risk.to_numpy()
     assert (risk[broken, None] > risk[None, ~broken]).mean() >= 0.7
     cells = run_sql(sample_dir, BOOKED_CELLS)[1]
     base_rate = np.mean([is_broken for when, _, is_broken in cells if when < RISK_CUTOFF])
     assert np.mean((risk - broken) ** 2) < 0.95 * np.mean((base_rate - broken) ** 2)
 
-    known = read_items(spark, sample_dir).where(is_transaction() | (F.col("item_date") < RISK_CUTOFF))
+    known = items.where(is_transaction() | (F.col("item_date") < RISK_CUTOFF))
     blind = break_risk_model(known, RISK_CUTOFF).orderBy("txn_date", "account_id")
     assert values(blind, "risk") == pytest.approx(list(risk), abs=1e-6)
 
@@ -194,7 +196,8 @@ def test_a_posting_is_judged_against_its_own_account(make):
     ]
     postings = make(POSTINGS, "gl_id entry_date account_id debit description", *rows)
     ranked = posting_anomaly_scores(postings).orderBy(F.desc("anomaly_score"), "gl_id").collect()
-    assert [(row.gl_id, row.main_aspect) for row in ranked[:3]] == [(1, "AMOUNT"), (2, "DAY"), (3, "DESCRIPTION")]
+    assert [row.gl_id for row in ranked[:3]] == [1, 2, 3]
+    assert [row.main_aspect for row in ranked[:3]] == ["AMOUNT", "DAY", "DESCRIPTION"]
     assert ranked[0].amount_score == pytest.approx(-math.log2(20 * 101 / 203 / 122), abs=1e-4)
 
 
@@ -248,11 +251,10 @@ def test_descriptions_decide_between_otherwise_equal_postings(make):
 
 
 def test_every_unmatched_transaction_is_answered(spark, any_dir):
-    statement = f"SELECT item_id FROM ({MATCH_WATERFALL}) WHERE rule = 'UNMATCHED' AND side = '{{}}'"
-    sought, offered = (
-        {item_id for (item_id,) in run_sql(any_dir, statement.format(side))[1]}
-        for side in ("TRANSACTION", "GL")
-    )
+    statement = f"SELECT side, item_id FROM ({MATCH_WATERFALL}) WHERE rule = 'UNMATCHED'"
+    left = run_sql(any_dir, statement)[1]
+    sought = {item_id for side, item_id in left if side == "TRANSACTION"}
+    offered = {item_id for side, item_id in left if side == "GL"}
     rows = insights.match_suggestions(spark, any_dir).collect()
     assert {row.txn_id for row in rows} == sought
     assert {row.gl_id for row in rows} <= offered | {None}

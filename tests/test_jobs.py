@@ -143,4 +143,5 @@ def test_the_work_list_has_a_folder_per_area(spark, sample_dir, store):
     adopt_tables(sample_dir, store, *INPUT_TABLES)
     end_of_day.write_exception_queue(store, store)
     folder = local_path(store.folders(end_of_day.EXCEPTION_QUEUE)[0])
-    assert {path.name for path in folder.glob("area=*")} == {"area=PRICE", "area=LEDGER", "area=BUDGET"}
+    areas = {path.name for path in folder.glob("area=*")}
+    assert areas == {"area=PRICE", "area=LEDGER", "area=BUDGET"}

@@ -32,7 +32,8 @@ def test_a_value_exactly_three_deviations_out_stays():
 @given(dated_items, dated_items)
 def test_pairing_takes_candidates_in_order(booked, posted):
     expected = {}
-    for distance, txn, gl in sorted((abs(booked[t] - posted[g]), t, g) for t, g in product(booked, posted)):
+    candidates = [(abs(booked[t] - posted[g]), t, g) for t, g in product(booked, posted)]
+    for distance, txn, gl in sorted(candidates):
         if distance <= 5 and txn not in expected and gl not in expected.values():
             expected[txn] = gl
     pairs = pair_by_distance(booked.items(), posted.items(), range(6))

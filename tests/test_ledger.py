@@ -2,8 +2,6 @@
 
 from decimal import Decimal
 
-import pytest
-
 from tests.support import GL, TXN, day, values
 from tieout.limits import LedgerLimits
 from tieout.operators import breaks, ledger
@@ -75,7 +73,8 @@ def test_null_accounts_never_meet(make):
 
 def test_ages_on_the_limits(make):
     cells = ledger.ledger_cells(*with_gaps(make, {20 - age: 1 for age in (-1, 2, 3, 5, 6)}))
-    assert values(ledger.break_aging(cells, day(20), ordered=True), "days_outstanding aging_status") == [
+    aged = ledger.break_aging(cells, day(20), ordered=True)
+    assert values(aged, "days_outstanding aging_status") == [
         (6, "AGED — ESCALATE"),
         (5, "AGING — PRIORITY"),
         (3, "AGING — PRIORITY"),
@@ -95,7 +94,8 @@ def test_an_episode_ends_only_at_exactly_zero(make):
 def test_differences_roll_over_skipped_months(make):
     items = ledger_items(*with_gaps(make, {-80: 5, 1: -2, 2: 0}))
     statement = breaks.month_end_rollforward(items).orderBy("month_start")
-    assert values(statement, "opening_difference closing_difference break_days") == [(0, 5, 1), (5, 3, 1)]
+    assert values(statement, "opening_difference closing_difference") == [(0, 5), (5, 3)]
+    assert values(statement, "break_days") == [1, 1]
 
 
 def test_offsetting_accounts_cluster_through_chains(make):

@@ -39,7 +39,7 @@ def test_every_value_survives_a_trip_through_csv(spark, odd, tmp_path):
 
 
 def test_a_spreadsheet_export_loads_by_column_name(spark, tmp_path):
-    text = '﻿category,note,actual_amount,budget_amount,department,month\r\n'
+    text = "\ufeffcategory,note,actual_amount,budget_amount,department,month\r\n"
     text += '"Rent","x","120.5","","Ops","Jan-25"\r\n'
     (tmp_path / "plan.csv").write_bytes(text.encode())
     folder = CsvFolder(spark, str(tmp_path), {BUDGET.name: "plan.csv"})
@@ -65,7 +65,7 @@ def test_a_bad_amount_fails_the_load_instead_of_becoming_null(inputs, tmp_path,
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_setup_keeps_the_first_row_of_each_key(spark, inputs, store, tmp_path, configure, multiline):
+def test_setup_keeps_each_keys_first_row(spark, inputs, store, tmp_path, configure, multiline):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     lines = [f"2025-03-03,{'AB'[n % 2]},{500 - n},feed" for n in range(400)] + [",A,1,feed"] * 2
     (tmp_path / VENDOR.file_name).write_text("\n".join([",".join(VENDOR.columns), *lines]))
@@ -81,7 +81,7 @@ def test_setup_keeps_the_first_row_of_each_key(spark, inputs, store, tmp_path, c
 def test_inferred_types_lose_no_value(spark, odd, store, tmp_path):
     folder = CsvFolder(spark, str(tmp_path))
     folder.export(odd)
-    described = {(row.tbl, row.column_name): row for row in loading.load_inferred(folder, store).collect()}
+    described = {row[:2]: row for row in loading.load_inferred(folder, store).collect()}
     for table in INPUT_TABLES:
         rows = odd[table.name].collect()
         for number, column in enumerate(table.schema):

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.odd_tables import odd_rows
-from tests.support import GL, TXN, bag, values
+from tests.support import GL, TXN, bag, day, values
 from tieout.operators import matching
 from tieout.operators.ledger_items import ITEM_COLUMNS, ledger_items
 from tieout.operators.nearest_matching import match_items_nearest
+from tieout.operators.open_items import open_item_aging, reversal_pairs
 from tieout.operators.set_matching import many_to_many_match
 from tieout.scaling.groups import TASK_ROWS_SETTING
 from tieout.schemas import POSTINGS, TRANSACTIONS
@@ -35,7 +36,8 @@ def items_of(make, booked, posted):
 def test_equal_items_pair_in_order_of_id(make):
     booked = [(9, 1, "A", 5), (3, 1, "A", 5), (7, 1, "A", 5), (1, 1, None, 5)]
     posted = [(20, 1, "A", 5), (10, 1, "A", 5), (2, 1, None, 5)]
-    assert set(values(matching.match_items(items_of(make, booked, posted)), "txn_id gl_id status")) == {
+    pairs = matching.match_items(items_of(make, booked, posted))
+    assert set(values(pairs, "txn_id gl_id status")) == {
         (3, 10, "MATCHED"),
         (7, 20, "MATCHED"),
         (9, None, "TRANSACTION ONLY"),
@@ -49,8 +51,8 @@ def test_each_pass_sees_only_what_the_last_left(make):
     booked = [(1, 1, "A", 5), (2, 1, "A", 9), (3, 1, "B", 2), (4, 1, "C", 4), (5, 1, "C", None)]
     posted = [(11, 1, "A", 5), (12, 1, "A", 6), (13, 1, "A", 3), (14, 1, None, 6), (15, 2, "A", 0)]
     rules = defaultdict(set)
-    for item_id, rule in values(matching.match_waterfall(items_of(make, booked, posted)), "item_id rule"):
-        rules[rule].add(item_id)
+    for item in matching.match_waterfall(items_of(make, booked, posted)).collect():
+        rules[item.rule].add(item.item_id)
     assert rules == {
         "ONE TO ONE": {1, 11},
         "SECURITY TOTAL": {2, 12, 13},
@@ -140,3 +142,45 @@ def test_every_set_balances_and_every_leftover_appears_once(sides):
         assert booked and posted and sum(booked) == sum(posted)
         assert (max(dates) - min(dates)).days <= 5
         assert len({(member.account_id, member.rule) for member in members}) == 1
+
+
+def test_a_reversal_cancels_the_double_and_not_the_matched_posting(make):
+    posted = [(1, 1, "A", 5), (2, 1, "A", 5), (3, 4, "A", -5), (4, 5, "A", -5), (5, 16, "A", 5)]
+    pairs = reversal_pairs(items_of(make, [(9, 1, "A", 5)], posted))
+    assert values(pairs) == [("X", "A", 5, 2, day(1), 3, day(4))]
+
+
+def test_reversals_equal_listing_all_candidates(sides):
+    items, earliest = ledger_items(*sides), defaultdict(dict)
+    left = matching.match_waterfall(items).where("rule = 'UNMATCHED' AND side = 'GL'").dropna()
+    for row in left.orderBy("item_date").collect():
+        earliest[row.account_id, row.security_id, row.amount].setdefault(row.item_id, row.item_date)
+
+    expected = Counter()
+    for (account, security, amount), debits in earliest.items():
+        credits = earliest.get((account, security, -amount), {}) if amount > 0 else {}
+        candidates = [(abs(debits[d] - credits[c]).days, d, c) for d in debits for c in credits]
+        for days, debit, credit in sorted(candidates):
+            if days <= 10 and debit in debits and credit in credits:
+                ends = debit, debits.pop(debit), credit, credits.pop(credit)
+                expected[account, security, amount, *ends] += 1
+    assert bag(reversal_pairs(items)) == expected
+
+
+def test_only_items_that_never_cleared_grow_old(make):
+    booked = [(1, 1, "A", 5), (2, 1, "A", 7), (3, 19, "A", -2), (4, None, "A", 1)]
+    aged = open_item_aging(items_of(make, booked, [(1, 3, "A", 5), (2, 9, "B", 3)]), day(20))
+    assert set(values(aged.drop("account_id"))) == {
+        ("AGED — ESCALATE", 1, 1, 4, 10, day(1)),
+        ("RECENT", 1, 0, -2, 2, day(19)),
+        ("UNDATED", 1, 0, 1, 1, None),
+    }
+
+
+def test_open_items_explain_each_accounts_whole_difference(sides):
+    items, unexplained = ledger_items(*sides), defaultdict(int)
+    for side, account, amount in values(items, "side account_id amount"):
+        unexplained[account] += (amount or 0) * (1 if side == "TRANSACTION" else -1)
+    for account, net_amount in values(open_item_aging(items, day(20)), "account_id net_amount"):
+        unexplained[account] -= net_amount
+    assert not any(unexplained.values())

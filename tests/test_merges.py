@@ -37,7 +37,7 @@ def test_a_backfill_fills_only_holes_and_only_once(make, store):
     internal = make(INTERNAL, PRICE, (1, "A", 99), (1, "A", None), (2, "A", None), (2, "A", None))
     refresh_tables({VENDOR.name: vendor, INTERNAL.name: internal}, store)
     filled = merges.backfill_missing_prices(store, datetime(2025, 3, 22))
-    assert sorted(values(filled, "price_date action")) == [(day(2), "UPDATED"), (day(3), "INSERTED")]
+    assert bag(filled, "price_date action") == {(day(2), "UPDATED"): 1, (day(3), "INSERTED"): 1}
     assert merges.backfill_missing_prices(store, datetime(2025, 3, 23)).isEmpty()
     assert bag(store.read(INTERNAL.name), "close_price") == {99: 1, None: 1, 10: 2}
 

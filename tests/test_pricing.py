@@ -76,12 +76,14 @@ def test_an_absent_row_differs_from_a_null_price(make, master):
         "MISSING IN INTERNAL",
         "MATCHED",
     ]
-    assert values(checks.missing_prices(pairs, master, ordered=True), "price_date") == [day(1), day(4)]
+    missing = checks.missing_prices(pairs, master, ordered=True)
+    assert values(missing, "price_date") == [day(1), day(4)]
 
 
 def test_unknown_securities_are_graded_but_not_escalated(make, master):
     pairs = pairs_of(make, [100], [200], security="a")
-    assert values(checks.price_detail(pairs, master), "security_name severity") == [(None, "CRITICAL")]
+    detail = checks.price_detail(pairs, master)
+    assert values(detail, "security_name severity") == [(None, "CRITICAL")]
     assert checks.price_exceptions(pairs, master).isEmpty()
 
 
@@ -133,7 +135,8 @@ def test_moves_span_gaps_and_come_largest_first(make, master):
 @pytest.mark.parametrize("limit", [Decimal("0.2"), Decimal(5)])
 def test_moves_among_many_restatements_match_a_row_by_row_walk(make, master, limit):
     chance = random.Random(3)
-    rows = sorted((chance.randint(1, 3), Decimal(chance.randint(-900, 3000)) / 100) for _ in range(900))
+    prices = [Decimal(chance.randint(-900, 3000)) / 100 for _ in range(900)]
+    rows = sorted((chance.randint(1, 3), price) for price in prices)
     expected = [
         (day(number), before, price)
         for (_, before), (number, price) in zip(rows, rows[1:])

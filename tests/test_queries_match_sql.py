@@ -1,69 +1,65 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.odd_tables import odd_rows
 from tests.support import assert_matches_sql, write_tables
 from tieout.queries.catalog import all_queries
+from tieout.scaling.groups import TASK_ROWS_SETTING
 
-WITH_PLANS_FOR_HOT_KEYS = {
-    "price_coverage",
-    "missing_prices",
-    "price_exceptions",
-    "price_detail",
-    "price_daily_summary",
-    "price_quality_rollup",
-    "dashboard",
-    "tag_highlights",
-    "price_qa_run",
-    "match_items",
-    "match_waterfall",
-    "posting_error_causes",
-    "break_drilldown",
-    "misposting_clusters",
-    "master_history",
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := vars(importlib.import_module(f"{query.__module__}_sql")).get(name.upper()))
 }
+WITH_PLANS_FOR_HOT_KEYS = """
+    price_coverage missing_prices price_exceptions price_detail price_daily_summary
+    price_quality_rollup dashboard tag_highlights price_qa_run duplicate_items match_items
+    match_waterfall posting_error_causes break_drilldown misposting_clusters audit_sample
+    master_history
+""".split()
 
-
-def cases(only=None):
-    for name, query in all_queries().items():
-        statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
-        if statement and (only is None or name in only):
-            yield pytest.param(query, statement, id=name)
+CASES = [(tables, name) for tables in ("realistic", "odd", "empty") for name in STATEMENTS]
+CASES += [("hot", name) for name in WITH_PLANS_FOR_HOT_KEYS]
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+def setups(spark, sample_dir, tmp_path_factory):
+    """The session and the data folder for each kind of tables."""
+    odd_dir = write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+    abroad, tiny_tasks = spark.newSession(), spark.newSession()
+    # Timestamps have no zone, so a session zone with a clock change must make no difference.
+    abroad.conf.set("spark.sql.session.timeZone", "America/New_York")
+    tiny_tasks.conf.set(TASK_ROWS_SETTING, 6)
+    return {
+        "realistic": (spark, sample_dir),
+        "odd": (abroad, odd_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
+        "hot": (tiny_tasks, odd_dir),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize(("query", "statement"), list(cases()))
-def test_on_realistic_tables(spark, sample_dir, query, statement):
-    result = query(spark, sample_dir)
-    assert not result.isEmpty()
-    assert_matches_sql(result, sample_dir, statement)
-
-
-@pytest.mark.parametrize(("query", "statement"), list(cases()))
-def test_on_odd_tables(spark, odd_dir, configure, query, statement):
-    # Timestamps have no zone, so a session zone with a clock change must make no difference.
-    configure("spark.sql.session.timeZone", "America/New_York")
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+def comparisons(request, setups):
+    """The selected cases, running side by side since none of them is large enough to fill Spark."""
 
+    def compare(tables, name):
+        session, data_dir = setups[tables]
+        return assert_matches_sql(QUERIES[name](session, data_dir), data_dir, STATEMENTS[name])
 
-@pytest.mark.parametrize(("query", "statement"), list(cases()))
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, statement)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize(("query", "statement"), list(cases(WITH_PLANS_FOR_HOT_KEYS)))
-def test_with_hot_keys(spark, odd_dir, query, statement):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    n_rows = comparisons[case].result()
+    if case[0] == "realistic":
+        assert n_rows > 0

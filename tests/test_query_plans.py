@@ -54,7 +54,9 @@ def test_the_reconciliation_never_reads_descriptions(plan_of):
     assert not re.search("description|txn_type|security_id", plan_of("ledger_report"))
 
 
-@pytest.mark.parametrize("name", ["missing_prices", "price_exceptions", "price_detail", "break_aging"])
+@pytest.mark.parametrize(
+    "name", ["missing_prices", "price_exceptions", "price_detail", "break_aging"]
+)
 def test_outer_joins_narrow_to_what_a_check_needs(plan_of, name):
     assert "FullOuter" not in plan_of(name)
 

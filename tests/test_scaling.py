@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -37,7 +38,8 @@ def test_small_tables_have_no_hot_groups(uneven):
 
 
 def test_totals_do_not_depend_on_the_plan(uneven, both_plans):
-    plain, split = (g.with_totals(uneven, size=F.count("*"), top=F.max("value")) for g in both_plans)
+    totals = {"size": F.count("*"), "top": F.max("value")}
+    plain, split = (groups.with_totals(uneven, **totals) for groups in both_plans)
     assert bag(plain) == bag(split)
 
 
@@ -88,6 +90,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scratch_folder_takes_only_itself_away(spark):
+    kept = materialize(spark.range(5))
+    with scratch_folder(spark) as folder:
+        spark.range(5).write.parquet(f"{folder}/rows")
+    assert not Path(folder).exists() and kept.count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -11,11 +11,19 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_tables import odd_rows
 from tests.support import PRICE, arrow_table, assert_matches_sql, values, write_tables
 from tieout.queries import streams_sql as sql
-from tieout.schemas import BUDGET, FEED_FILES, INPUT_TABLES, INTERNAL, POSTINGS, TRANSACTIONS, VENDOR
+from tieout.schemas import (
+    BUDGET,
+    FEED_FILES,
+    INPUT_TABLES,
+    INTERNAL,
+    POSTINGS,
+    TRANSACTIONS,
+    VENDOR,
+)
 from tieout.sources import files
 from tieout.sources.parquet import read_table
 from tieout.sources.store import Store
-from tieout.streaming import budget, ingest, ledger, prices
+from tieout.streaming import budget, ingest, ledger, prices, sinks
 from tieout.streaming.feeds import replay, watch_folder
 
 JOBS = {
@@ -96,7 +104,8 @@ def test_stops_around_a_commit_lose_and_double_nothing(spark, landing, tmp_path,
 
 
 def test_an_alert_is_raised_regraded_and_cleared(landing, store):
-    query = prices.start_price_alerts(*landing.streams(VENDOR, INTERNAL), store, interval="1 second")
+    feeds = landing.streams(VENDOR, INTERNAL)
+    query = prices.start_price_alerts(*feeds, store, interval="1 second")
 
     def alerts_after(table, columns, row):
         landing.drop(table, columns, row)
@@ -121,7 +130,12 @@ def test_a_file_written_long_ago_is_still_picked_up(landing, store):
     assert values(store.read(prices.LATEST_MOVES), "prev_close current_price") == [(100, 200)]
 
 
-def test_a_replay_arrives_in_several_batches(spark, sample_dir, store):
-    stream = replay(read_table(spark, sample_dir, BUDGET), BUDGET, n_batches=4)
+def test_a_replay_comes_in_batches_that_are_compacted(
+    spark, sample_dir, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sinks, "UPSERTS_BEFORE_COMPACTION", 3)
+    stream = replay(read_table(spark, sample_dir, BUDGET), BUDGET, str(tmp_path), n_batches=4)
     budget.start_budget_monitor(stream, store).awaitTermination()
     assert store.last_batch(budget.BUDGET_MONITOR) == 3
+    assert len(store.folders(budget.BUDGET_MONITOR)) == 2
+    assert_matches_sql(store.read(budget.BUDGET_MONITOR), sample_dir, sql.STREAM_BUDGET_MONITOR)

@@ -1,44 +1,43 @@
 """Finance controls on Spark. Every job is one command; add --help to a command for its options."""
 
-import inspect
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError
+from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
-from typing import TypeVar
-
-from pyspark.sql import DataFrame, SparkSession
 
+from tieout import commands
+from tieout.commands import ALL_LIMITS
 from tieout.functions.periods import MonthOrder
 from tieout.limits import BudgetLimits, LedgerLimits, PriceLimits
-from tieout.operators.quality import control_totals
-from tieout.plans import analyses, end_of_day, incremental_recon, loading, merges, screening
 from tieout.queries.catalog import all_queries
-from tieout.schemas import BUDGET, FEED_FILES, INPUT_TABLES, INTERNAL, POSTINGS, TRANSACTIONS, VENDOR
+from tieout.schemas import INPUT_TABLES
 from tieout.session import session_builder
-from tieout.sources.csv_files import CsvFolder
-from tieout.sources.deliveries import read_delivery_folder
-from tieout.sources.parquet import read_inputs
-from tieout.sources.store import FILE_FORMATS, Replace, Store
-from tieout.streaming import budget, ingest, ledger, prices
-from tieout.streaming.feeds import watch_folder
-
-Limits = TypeVar("Limits", PriceLimits, LedgerLimits, BudgetLimits)
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
+from tieout.sources.store import FILE_FORMATS
 
-_ALL_LIMITS = (PriceLimits, LedgerLimits, BudgetLimits)
 _SHOWN_ROWS = 40
 
-# Each stream's start function, the tables that it reads, and the limits that it takes.
-_STREAMS = {
-    "files": (ingest.start_file_ingest, [FEED_FILES], []),
-    "price-alerts": (prices.start_price_alerts, [VENDOR, INTERNAL], [PriceLimits]),
-    "latest-moves": (prices.start_latest_moves, [VENDOR], [PriceLimits]),
-    "ledger-recon": (ledger.start_ledger_recon, [TRANSACTIONS, POSTINGS], [LedgerLimits]),
-    "dedup": (ledger.start_transaction_dedup, [TRANSACTIONS], []),
-    "budget-monitor": (budget.start_budget_monitor, [BUDGET], [BudgetLimits]),
+# Each command's function, the folders that it takes in order, and the limits that it offers.
+_COMMANDS = {
+    "end-of-day": (commands.end_of_day, ["input", "output"], ALL_LIMITS),
+    "setup-tables": (commands.setup_tables, ["input", "store"], []),
+    "load-inferred": (commands.load_inferred, ["input", "store"], []),
+    "refresh-tables": (commands.refresh_tables, ["data", "store"], []),
+    "price-qa": (commands.price_qa, ["store", "results"], [PriceLimits]),
+    "ledger-recon": (commands.ledger_recon, ["store", "results"], [LedgerLimits]),
+    "budget-analysis": (commands.budget_analysis, ["store", "results"], [BudgetLimits]),
+    "exception-queue": (commands.exception_queue, ["store", "results"], ALL_LIMITS),
+    "screen-ledger": (commands.screen_ledger, ["store"], []),
+    "load-deliveries": (commands.load_deliveries, ["deliveries", "staging"], []),
+    "merge-prices": (commands.merge_prices, ["deliveries", "store"], []),
+    "merge-master": (commands.merge_master, ["deliveries", "store"], []),
+    "merge-ledger": (commands.merge_ledger, ["deliveries", "store"], [LedgerLimits]),
+    "backfill": (commands.backfill, ["store"], []),
+    "stream": (commands.stream, ["landing", "store"], ALL_LIMITS),
+    "query": (commands.query, ["data", "results"], []),
+    "show": (commands.show, ["store"], []),
+    "compact": (commands.compact, ["store"], []),
 }
 
 _FOLDERS = {
@@ -48,146 +47,11 @@ _FOLDERS = {
     "store": "folder of the stored tables",
     "results": "folder to publish in",
     "deliveries": "folder of delivered CSV files, in any subfolders",
+    "staging": "folder for the delivered rows, apart from the stored tables",
     "landing": "folder with one subfolder of arriving Parquet files per table",
 }
 
 
-def _limits(args: Namespace, kind: type[Limits]) -> Limits:
-    return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
-
-
-def _report_settings(args: Namespace, signed: bool) -> end_of_day.ReportSettings:
-    limits = [_limits(args, kind) for kind in _ALL_LIMITS]
-    return end_of_day.ReportSettings(*limits, signed=signed, file_format=args.format)
-
-
-def _csv_inputs(spark: SparkSession, args: Namespace) -> CsvFolder:
-    return CsvFolder(spark, args.input, dict(args.file), multiline=not args.single_line)
-
-
-def _stores(spark: SparkSession, args: Namespace) -> tuple[Store, Store]:
-    return Store(spark, args.store), Store(spark, args.results)
-
-
-def _end_of_day(spark: SparkSession, args: Namespace) -> None:
-    """Load the six CSV inputs and publish the five-part report."""
-    settings = _report_settings(args, signed=not args.flag_low_prices)
-    run = end_of_day.run_end_of_day(_csv_inputs(spark, args), args.output, settings)
-    _print_tables(run.report)
-    for name, count in run.totals.items():
-        print(f"{name}: {count}")
-
-
-def _setup_tables(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Import the six CSV inputs with their declared types and keys."""
-    return loading.setup_tables(_csv_inputs(spark, args), Store(spark, args.store))
-
-
-def _load_inferred(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Import the six CSV inputs with inferred types."""
-    return loading.load_inferred(_csv_inputs(spark, args), Store(spark, args.store))
-
-
-def _refresh_tables(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the six stored tables with a copy of Parquet inputs."""
-    store = Store(spark, args.store)
-    loading.refresh_tables(read_inputs(spark, args.data), store)
-    return control_totals(loading.stored_inputs(store))
-
-
-def _price_qa(spark: SparkSession, args: Namespace) -> None:
-    """Publish the five price checks."""
-    analyses.run_price_qa(*_stores(spark, args), _limits(args, PriceLimits), args.format)
-
-
-def _ledger_recon(spark: SparkSession, args: Namespace) -> None:
-    """Publish the five results of the ledger reconciliation."""
-    limits = _limits(args, LedgerLimits)
-    analyses.run_ledger_recon(*_stores(spark, args), args.as_of, limits, args.format)
-
-
-def _budget_analysis(spark: SparkSession, args: Namespace) -> None:
-    """Publish the five budget analyses."""
-    limits = _limits(args, BudgetLimits)
-    analyses.run_budget_analysis(*_stores(spark, args), args.month_order, limits, args.format)
-
-
-def _exception_queue(spark: SparkSession, args: Namespace) -> None:
-    """Publish one work list of everything that is flagged."""
-    end_of_day.write_exception_queue(*_stores(spark, args), _report_settings(args, signed=False))
-
-
-def _screen_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Split the stored transactions and postings into passed and quarantined rows."""
-    return screening.screen_ledger(Store(spark, args.store))
-
-
-def _load_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Validate delivered files into typed tables and a quarantine of their own."""
-    files = read_delivery_folder(spark, args.deliveries)
-    return screening.load_deliveries(files, Store(spark, args.results))
-
-
-def _merge_prices(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge delivered vendor prices into the stored ones."""
-    files = read_delivery_folder(spark, args.deliveries)
-    return merges.upsert_vendor_prices(files, Store(spark, args.store))
-
-
-def _merge_master(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add delivered security updates to the history of the master."""
-    files = read_delivery_folder(spark, args.deliveries)
-    return merges.merge_master_history(files, Store(spark, args.store))
-
-
-def _merge_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge delivered transactions and postings, and update the stored reconciliation."""
-    files, store = read_delivery_folder(spark, args.deliveries), Store(spark, args.store)
-    return incremental_recon.merge_ledger_deliveries(files, store, _limits(args, LedgerLimits))
-
-
-def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load the prices that the internal system missed from the vendor's."""
-    return merges.backfill_missing_prices(Store(spark, args.store), args.run_time)
-
-
-def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job until it has caught up, or for good with --interval."""
-    start, tables, kinds = _STREAMS[args.job]
-    feeds = [watch_folder(spark, f"{args.landing}/{table.name}", table) for table in tables]
-    limits = [_limits(args, kind) for kind in kinds]
-    start(*feeds, Store(spark, args.store), *limits, interval=args.interval).awaitTermination()
-
-
-def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one query with its default limits, and publish its result."""
-    results = Store(spark, args.results)
-    results.commit({args.name: Replace(all_queries()[args.name](spark, args.data), args.format)})
-    return results.read(args.name)
-
-
-def _show(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """List a store's tables with their folders, or show the first rows of one."""
-    store = Store(spark, args.store)
-    if args.table:
-        return store.read(args.table)
-    _print_tables(store)
-    return None
-
-
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite tables that have gathered changes, and list the folders no longer in use."""
-    store = Store(spark, args.store)
-    store.compact()
-    for folder in store.superseded_folders():
-        print(folder)
-
-
-def _print_tables(store: Store) -> None:
-    for name in store.names:
-        print(f"{name}: {' '.join(store.folders(name))}")
-
-
 def _decimal(text: str) -> Decimal:
     try:
         return Decimal(text)
@@ -203,70 +67,69 @@ def _renamed_file(text: str) -> tuple[str, str]:
     return table, file_name
 
 
-def _add_options(command: ArgumentParser, folders: Sequence[str], limits: Sequence[type]) -> None:
+def _add_folders(command: ArgumentParser, folders: Sequence[str]) -> None:
     for folder in folders:
         command.add_argument(folder, help=_FOLDERS[folder])
     if "input" in folders:
         command.add_argument(
-            "--file", type=_renamed_file, action="append", default=[], metavar="TABLE=FILE"
+            "--file",
+            type=_renamed_file,
+            action="append",
+            default=[],
+            metavar="TABLE=FILE",
+            help="read a table from a file of another name",
         )
         command.add_argument(
             "--single-line", action="store_true", help="no text spans lines, so split large files"
         )
-    for kind in limits:
-        group = command.add_argument_group(kind.__doc__)
-        for field in fields(kind):
-            group.add_argument(
-                f"--{field.name.replace('_', '-')}",
-                type=_decimal if field.type is Decimal else field.type,
-                default=field.default,
-                metavar=str(field.default),
-            )
-
+    if "output" in folders or "results" in folders:
+        command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+
+
+def _add_limits(command: ArgumentParser, kind: type) -> None:
+    group = command.add_argument_group("limits", kind.__doc__)
+    for field in fields(kind):
+        group.add_argument(
+            f"--{field.name.replace('_', '-')}",
+            type=_decimal if field.type is Decimal else field.type,
+            default=field.default,
+            metavar="N",
+            help="default: %(default)s",
+        )
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands. It leaves the function to call in ``command``."""
-    parser = ArgumentParser(prog="tieout", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Command, folders: str, *limits: type, publishes: bool = False) -> ArgumentParser:
-        name, summary = run.__name__.strip("_").replace("_", "-"), inspect.getdoc(run)
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(command=run)
-        _add_options(command, folders.split(), limits)
-        if publishes:
-            command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
-        return command
-
-    add(_end_of_day, "input output", *_ALL_LIMITS, publishes=True).add_argument(
+def _add_own_options(parsers: dict[str, ArgumentParser]) -> None:
+    parsers["end-of-day"].add_argument(
         "--flag-low-prices", action="store_true", help="grade price gaps in both directions"
     )
-    add(_setup_tables, "input store")
-    add(_load_inferred, "input store")
-    add(_refresh_tables, "data store")
-    add(_price_qa, "store results", PriceLimits, publishes=True)
-    add(_ledger_recon, "store results", LedgerLimits, publishes=True).add_argument(
+    parsers["ledger-recon"].add_argument(
         "--as-of", type=date.fromisoformat, required=True, help="the date to age breaks to"
     )
-    add(_budget_analysis, "store results", BudgetLimits, publishes=True).add_argument(
+    parsers["budget-analysis"].add_argument(
         "--month-order", type=MonthOrder, choices=list(MonthOrder), default=MonthOrder.LABEL
     )
-    add(_exception_queue, "store results", *_ALL_LIMITS, publishes=True)
-    add(_screen_ledger, "store")
-    add(_load_deliveries, "deliveries results")
-    add(_merge_prices, "deliveries store")
-    add(_merge_master, "deliveries store")
-    add(_merge_ledger, "deliveries store", LedgerLimits)
-    add(_backfill, "store").add_argument(
+    parsers["backfill"].add_argument(
         "--run-time", type=datetime.fromisoformat, required=True, help="the load time to record"
     )
-    add(_stream, "landing store", *_ALL_LIMITS).add_argument("--job", choices=_STREAMS, required=True)
-    commands.choices["stream"].add_argument("--interval", help="such as '1 minute'")
-    add(_query, "data results", publishes=True).add_argument(
+    parsers["stream"].add_argument("--job", choices=commands.STREAMS, required=True)
+    parsers["stream"].add_argument("--interval", help="such as '1 minute'")
+    parsers["query"].add_argument(
         "--name", choices=all_queries(), metavar="QUERY", required=True, help="one of %(choices)s"
     )
-    add(_show, "store").add_argument("table", nargs="?")
-    add(_compact, "store")
+    parsers["show"].add_argument("table", nargs="?")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. It leaves the function to call in ``command``."""
+    parser = ArgumentParser(prog="tieout", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, folders, limits) in _COMMANDS.items():
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(command=run)
+        _add_folders(command, folders)
+        for kind in limits:
+            _add_limits(command, kind)
+    _add_own_options(subparsers.choices)
     return parser
 
 

@@ -29,8 +29,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def sorted_if(ordered: bool, rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort only on request, since a global sort costs one more shuffle."""
-    return rows.orderBy(*order) if ordered else rows
+    """Sort only on request, since a global sort costs one more shuffle.
+
+    Ties are broken by the task that a row comes from, or they would all go to a single task.
+    """
+    return rows.orderBy(*order, F.spark_partition_id()) if ordered else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -72,9 +72,9 @@ def _surprises(uses: DataFrame) -> DataFrame:
 def posting_anomaly_scores(postings: DataFrame) -> DataFrame:
     """Every posting with a score per aspect, their sum, and the aspect that stands out most."""
     surprises = materialize(_surprises(materialize(_term_uses(postings))))
-    shown = ("gl_id", "entry_date", "account_id", "amount")
+    shown = ("gl_id", "entry_date", "account_id")
     values = {f"{name}_value": F.xxhash64(F.lit(name), text) for name, text in _aspects().items()}
-    scored = postings.withColumn("amount", posted_amount()).select(*shown, _account(), *named(**values))
+    scored = postings.select(*shown, _account(), *named(amount=posted_amount(), **values))
     scores = {}
     for aspect in _aspects():
         key, score = ["account", f"{aspect}_value"], f"{aspect}_score"
@@ -86,6 +86,7 @@ def posting_anomaly_scores(postings: DataFrame) -> DataFrame:
     main_aspect = first_match((score == highest, name) for name, score in scores.items())
     return scored.select(
         *shown,
+        "amount",
         *scores.values(),
         *named(anomaly_score=F.round(sum(scores.values()), 4), main_aspect=main_aspect),
     )

@@ -52,8 +52,9 @@ def _in_blocks(items: DataFrame) -> DataFrame:
     }
     return (
         items.withColumn("traits", F.struct(*named(**item_traits())))
-        .select(*items.columns, F.posexplode(map_of(blocks)).alias("precedence", "likeness", "block"))
+        .select("*", F.posexplode(map_of(blocks)).alias("precedence", "likeness", "block"))
         .where(present("item_date", "block"))
+        .drop("traits")
     )
 
 
@@ -82,7 +83,8 @@ def _leaders(rows: DataFrame, by: Sequence[str], score: str, top: int) -> DataFr
 def _best_offers(postings: DataFrame, probes: DataFrame, top: int, max_days: int) -> DataFrame:
     """The ``top`` postings of each block and day, for each kind of transaction that looks there."""
     shelf = ("block", "period", "kind", "entry_date")
-    offer = F.struct(*named(wording_bits=F.col("wording")[F.col("kind")], gl_amount=F.col("amount")))
+    wording_bits = F.col("wording")[F.col("kind")]
+    offer = F.struct(*named(wording_bits=wording_bits, gl_amount=F.col("amount")))
     offers = (
         _in_blocks(postings)
         .withColumn("period", _period(F.col("item_date"), max_days))

@@ -155,18 +155,22 @@ def break_summary(
     return sorted_if(ordered, summary, "recon_date")
 
 
+def aging_status(age: Column, limits: LedgerLimits) -> Column:
+    """How urgent something is that has been open for ``age`` days."""
+    return first_match([(age > limits.aged_days, AGED), (age > limits.aging_days, AGING)], RECENT)
+
+
 def break_aging(
     cells: DataFrame, as_of: date, limits: LedgerLimits = LedgerLimits(), *, ordered: bool = False
 ) -> DataFrame:
     """Two-sided breaks with their age in calendar days on ``as_of``; negative for later ones."""
     age, size = F.col("days_outstanding"), F.abs("break_amount")
-    urgency = [(age > limits.aged_days, AGED), (age > limits.aging_days, AGING)]
     breaks = (
         cells.where(two_sided_gap().isNotNull())
         .select(*CELL, *_both_flows())
         .where(size > exact(limits.tolerance))
         .withColumn("days_outstanding", F.datediff(F.lit(as_of), "recon_date"))
-        .withColumn("aging_status", first_match(urgency, RECENT))
+        .withColumn("aging_status", aging_status(age, limits))
     )
     return sorted_if(ordered, breaks, age.desc(), size.desc(), "account_id")
 

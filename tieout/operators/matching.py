@@ -125,9 +125,12 @@ def posting_error_causes(items: DataFrame, max_days_late: int = 5) -> DataFrame:
         "WRONG SIDE": postings.withColumn("amount", -F.col("amount")).select(*MATCH_KEY),
         "OTHER AMOUNT": postings.select(*ACCOUNT_DAY, "security_id"),
     }
+    clues = materialize(
+        stack(keys.distinct().withColumn(cause, F.lit(cause)) for cause, keys in explained.items())
+    )
     transactions = unpaired.where(is_transaction())
     for cause, keys in explained.items():
-        found = keys.distinct().withColumn(cause, F.lit(cause))
+        found = clues.where(present(cause)).select(*keys.columns, cause)
         transactions = transactions.join(found, keys.columns, "left")
     return transactions.select(
         F.col("item_id").alias("txn_id"),

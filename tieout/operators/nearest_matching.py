@@ -66,9 +66,9 @@ def pair_nearest(items: DataFrame, groups: Groups, max_days: int) -> DataFrame:
         sized = materialize(
             groups.with_totals(items, group_size=F.count("*"), posting=F.max(_item(is_posting())))
         )
-        remaining = range(distance, max_days + 1)
+        small = sized.where(size.between(3, task_rows))
         pairs.append(_pair_couples(sized.where(size == 2), groups.keys, max_days))
-        pairs.append(_pair_in_tasks(sized.where(size.between(3, task_rows)), groups.keys, remaining))
+        pairs.append(_pair_in_tasks(small, groups.keys, range(distance, max_days + 1)))
 
         large = sized.where(size > max(task_rows, 2)).select(items.columns)
         if large.isEmpty():

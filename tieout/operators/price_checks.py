@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import exact, exceeds_percent, percent
-from tieout.functions.frames import named, sorted_if
+from tieout.functions.frames import sorted_if
 from tieout.functions.grading import first_match, label_rank
 from tieout.limits import PriceLimits
 from tieout.operators.price_pairs import GAP_PLACES

@@ -99,11 +99,11 @@ def _band_ends(limits: PriceLimits) -> Column:
     limit has two edges on either side of the vendor price.
     """
     unit = Decimal(1).scaleb(-GAP_PLACES)
-    bounds = [Decimal(str(pct)) for pct in (limits.medium_pct, limits.high_pct, limits.critical_pct)]
+    percentages = (limits.medium_pct, limits.high_pct, limits.critical_pct)
+    bounds = [Decimal(str(limit)) for limit in percentages]
     bounds += [bound // unit * unit + unit / 2 for bound in bounds]
-    edges = [
-        F.col("vendor_price") * exact(1 + sign * bound / 100) for bound in bounds for sign in (-1, 1)
-    ]
+    factors = [1 + sign * bound / 100 for bound in bounds for sign in (-1, 1)]
+    edges = [F.col("vendor_price") * exact(factor) for factor in factors]
     up_to_edge = [F.floor(edge, PRICE.scale) for edge in edges]
     below_edge = [F.ceil(edge, PRICE.scale) - exact(_TICK) for edge in edges]
     ends = [end.try_cast(PRICE) for end in (*up_to_edge, *below_edge, exact(_HIGHEST_PRICE))]

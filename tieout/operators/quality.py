@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import exact, or_zero
 from tieout.functions.frames import named, present, stack
 from tieout.functions.grading import all_matches
+from tieout.functions.periods import month_start
 from tieout.operators.ledger_items import SELL, TRANSACTION_TYPES, posted_amount
 from tieout.schemas import (
     BUDGET,
@@ -17,6 +18,7 @@ from tieout.schemas import (
     INTERNAL,
     MASTER,
     POSTINGS,
+    PRICE_KEY,
     TRANSACTIONS,
     VENDOR,
     Table,
@@ -134,3 +136,37 @@ def check_postings(postings: DataFrame) -> DataFrame:
         "BOTH SIDES": (debit != 0) & (credit != 0),
     }
     return postings.withColumn("failed_rules", all_matches(rules))
+
+
+def price_row_checks(vendor: DataFrame, internal: DataFrame) -> DataFrame:
+    """One row per price and rule that it fails.
+
+    No gap is measured against a vendor price of zero or less, and a row without its key meets
+    no other row, so such prices can slip through the daily checks.
+    """
+    close = F.col("close_price")
+    rules = {
+        "MISSING KEY": ~present(*PRICE_KEY),
+        "NO PRICE": close.isNull(),
+        "NOT POSITIVE": close <= 0,
+        "LOADED EARLY": F.col("loaded_at").cast(DATE) < F.col("price_date"),
+    }
+    feeds = {"VENDOR": vendor, "INTERNAL": internal}
+    prices = stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+    return prices.select("feed", *PRICE_KEY, close, F.explode(all_matches(rules)).alias("rule"))
+
+
+def budget_row_checks(budget: DataFrame) -> DataFrame:
+    """One row per budget line and rule that it fails.
+
+    Spend without a budget has no percentage and so is never graded, and a line with an
+    unreadable month drops out of every calendar view. This is where they show.
+    """
+    planned = F.col("budget_amount")
+    rules = {
+        "UNREADABLE MONTH": month_start(F.col("month")).isNull(),
+        "MISSING FIELD": ~present("department", "category", "budget_amount"),
+        "UNBUDGETED SPEND": (or_zero(planned) == 0) & (F.col("actual_amount") > 0),
+        "NEGATIVE BUDGET": planned < 0,
+    }
+    return budget.select("*", F.explode(all_matches(rules)).alias("rule"))

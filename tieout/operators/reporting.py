@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import money_sum, or_zero
-from tieout.functions.frames import named, present, sorted_if, stack
+from tieout.functions.frames import map_of, named, present, sorted_if, stack
 from tieout.functions.grading import highlight, label_rank
 from tieout.operators.budget import MATERIAL
 from tieout.operators.ledger import REPORT_STATUSES
@@ -64,7 +64,8 @@ def run_totals(checks: DataFrame) -> DataFrame:
 
 def tag_highlights(report: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_highlight``, the colour to show each value in, for the named columns."""
-    return report.select("*", *[highlight(F.col(name)).alias(f"{name}_highlight") for name in columns])
+    colours = [highlight(F.col(name)).alias(f"{name}_highlight") for name in columns]
+    return report.select("*", *colours)
 
 
 def count_highlights(
@@ -74,18 +75,16 @@ def count_highlights(
 
     ``weight`` names a column that says how many report rows a row stands for.
     """
-    tags = [
-        F.struct(
-            *named(column_name=F.lit(name), value=F.col(name), highlight=F.col(f"{name}_highlight"))
-        )
+    tags = {
+        name: F.struct(*named(value=F.col(name), highlight=F.col(f"{name}_highlight")))
         for name in columns
-    ]
+    }
     n_rows = F.sum(weight) if weight else F.count("*")
     return (
-        tag_highlights(report.groupBy(*columns).agg(n_rows.alias("n_rows")), columns)
-        .select(F.inline(F.array(*tags)), "n_rows")
-        .groupBy("column_name", "value", "highlight")
-        .agg(F.sum("n_rows").alias("n_rows"))
+        tag_highlights(report, columns)
+        .select("*", F.explode(map_of(tags)).alias("column_name", "tag"))
+        .groupBy("column_name", "tag.value", "tag.highlight")
+        .agg(n_rows.alias("n_rows"))
     )
 
 

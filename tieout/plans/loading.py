@@ -76,7 +76,8 @@ def setup_tables(inputs: CsvFolder, store: Store) -> DataFrame:
     imports = concurrently(store.spark, lambda table: _import_keyed(inputs, table), INPUT_TABLES)
     refresh_tables({name: rows for parts in imports for name, rows in parts.items()}, store)
     refused = {table.name: store.read(table.name + REFUSED_SUFFIX) for table in INPUT_TABLES}
-    return row_counts(stored_inputs(store)).join(row_counts(refused).toDF("tbl", "n_refused"), "tbl")
+    n_refused = row_counts(refused).withColumnRenamed("n_rows", "n_refused")
+    return row_counts(stored_inputs(store)).join(n_refused, "tbl")
 
 
 def _import_keyed(inputs: CsvFolder, table: Table) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from tieout.functions.frames import named, stack
 from tieout.sources.store import Replace, Store
 
 
-def publish(results: Store, datasets: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
+def publish(results: Store, datasets: Mapping[str, DataFrame], file_format: str) -> None:
     """Replace the named datasets all at once, as Parquet or CSV.
 
     A sorted dataset is written in parallel and keeps its order: read its part files by name.

@@ -18,7 +18,9 @@ FILE_OUTCOMES = "file_outcomes"
 
 def route_lines(lines: DataFrame) -> dict[str, DataFrame]:
     """Parsed lines by where they belong: one of the six typed tables, or the quarantine."""
-    typed = {table.name: accepted_rows(lines, table).select(table.columns) for table in INPUT_TABLES}
+    typed = {
+        table.name: accepted_rows(lines, table).select(table.columns) for table in INPUT_TABLES
+    }
     return typed | {QUARANTINE: quarantined_lines(lines)}
 
 

@@ -1,5 +1,7 @@
 """What the queries start from, given a data folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +45,7 @@ def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_store(spark: SparkSession) -> Store:
     """An empty store that lasts as long as the application."""
-    return Store(spark, scratch_folder(spark))
+    return Store(spark, scratch_folder(spark).path)
 
 
 def store_of(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
@@ -53,8 +55,10 @@ def store_of(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     return store
 
 
-def exported_csv(spark: SparkSession, data_dir: str) -> CsvFolder:
+@contextmanager
+def exported_csv(spark: SparkSession, data_dir: str) -> Iterator[CsvFolder]:
     """The six input tables, unchanged, in the CSV form that the loading jobs take."""
-    inputs = CsvFolder(spark, scratch_folder(spark))
-    inputs.export(read_inputs(spark, data_dir))
-    return inputs
+    with scratch_folder(spark) as folder:
+        inputs = CsvFolder(spark, folder)
+        inputs.export(read_inputs(spark, data_dir))
+        yield inputs

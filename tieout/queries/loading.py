@@ -5,19 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.operators import quality
 from tieout.plans import loading, screening
 from tieout.queries.inputs import exported_csv, new_store, store_of
-from tieout.schemas import FEED_FILES, POSTINGS, TRANSACTIONS
+from tieout.schemas import BUDGET, FEED_FILES, INTERNAL, POSTINGS, TRANSACTIONS, VENDOR
 from tieout.sources import deliveries
-from tieout.sources.parquet import read_inputs, read_table
+from tieout.sources.parquet import read_inputs, read_table, read_tables
 
 
 def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the six tables from CSV under their keys, and count stored and refused rows."""
-    return loading.setup_tables(exported_csv(spark, data_dir), new_store(spark))
+    with exported_csv(spark, data_dir) as inputs:
+        return loading.setup_tables(inputs, new_store(spark))
 
 
 def load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the six tables from CSV with inferred types, and show what each column became."""
-    return loading.load_inferred(exported_csv(spark, data_dir), new_store(spark))
+    with exported_csv(spark, data_dir) as inputs:
+        return loading.load_inferred(inputs, new_store(spark))
 
 
 def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,16 @@ def ledger_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.screen_ledger(store_of(spark, data_dir, TRANSACTIONS, POSTINGS))
 
 
+def price_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of either feed that are incomplete or impossible, and so escape the comparison."""
+    return quality.price_row_checks(*read_tables(spark, data_dir, VENDOR, INTERNAL))
+
+
+def budget_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget lines that the variance analysis cannot grade or date, such as unbudgeted spend."""
+    return quality.budget_row_checks(read_table(spark, data_dir, BUDGET))
+
+
 def load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into typed tables and a quarantine, and give each outcome."""
     return screening.load_deliveries(read_table(spark, data_dir, FEED_FILES), new_store(spark))

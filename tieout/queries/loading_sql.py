@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import DecimalType
 
+from tieout.queries.budget_sql import LINES
 from tieout.schemas import INPUT_TABLES, Table
 
 _DECLARED_COLUMNS = ", ".join(
@@ -170,6 +171,29 @@ UNION ALL SELECT 'GL', gl_id, 'WRONG SIGN' FROM gl_entries WHERE debit < 0 OR cr
 UNION ALL SELECT 'GL', gl_id, 'BOTH SIDES' FROM gl_entries WHERE debit <> 0 AND credit <> 0
 """
 
+PRICE_ROW_CHECKS = """
+SELECT feed, price_date, security_id, close_price, unnest(
+    if(price_date IS NULL OR security_id IS NULL, ['MISSING KEY'], [])
+    || if(close_price IS NULL, ['NO PRICE'], [])
+    || if(close_price <= 0, ['NOT POSITIVE'], [])
+    || if(loaded_at < price_date, ['LOADED EARLY'], [])
+) AS rule
+FROM (
+    SELECT 'VENDOR' AS feed, * FROM vendor_prices
+    UNION ALL BY NAME SELECT 'INTERNAL' AS feed, * FROM internal_prices
+)
+"""
+
+BUDGET_ROW_CHECKS = f"""
+SELECT month, department, budget AS budget_amount, actual AS actual_amount, category, unnest(
+    if(month_start IS NULL, ['UNREADABLE MONTH'], [])
+    || if(department IS NULL OR category IS NULL OR budget IS NULL, ['MISSING FIELD'], [])
+    || if(ifnull(budget, 0) = 0 AND actual > 0, ['UNBUDGETED SPEND'], [])
+    || if(budget < 0, ['NEGATIVE BUDGET'], [])
+) AS rule
+FROM {LINES}
+"""
+
 LOAD_TYPED = f"""
 WITH {PARSED_FEED}
 SELECT file_id, file_name, status, n_accepted, n_lines - n_accepted AS n_rejected FROM outcomes

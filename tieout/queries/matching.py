@@ -1,9 +1,11 @@
 """Matching transactions to ledger postings item by item."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import matching, nearest_matching, set_matching
-from tieout.queries.inputs import read_items
+from tieout.operators import matching, nearest_matching, open_items, set_matching
+from tieout.queries.inputs import AGING_DATE, read_items
 from tieout.schemas import POSTINGS, TRANSACTIONS
 from tieout.sources.parquet import read_tables
 
@@ -43,3 +45,13 @@ def match_items_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 def many_to_many_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftover items, cleared by sets on nearby days whose totals agree."""
     return set_matching.many_to_many_match(read_items(spark, data_dir))
+
+
+def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched postings that undo each other within ten days, and so need no more work."""
+    return open_items.reversal_pairs(read_items(spark, data_dir))
+
+
+def open_item_aging(spark: SparkSession, data_dir: str, as_of: date = AGING_DATE) -> DataFrame:
+    """What each account still has open after all matching, by age on ``as_of``."""
+    return open_items.open_item_aging(read_items(spark, data_dir), as_of)

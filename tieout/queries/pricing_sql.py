@@ -21,7 +21,8 @@ ANY_CLOSES = """(
 )"""
 
 CLOSES = f"""(
-    SELECT *, lag(price_date) OVER history AS prev_date, lag(vendor_price) OVER history AS prev_close,
+    SELECT *, lag(price_date) OVER history AS prev_date,
+           lag(vendor_price) OVER history AS prev_close,
            (vendor_price - prev_close) * 100 / prev_close AS return_pct
     FROM {ANY_CLOSES} WHERE vendor_price > 0
     WINDOW history AS (PARTITION BY security_id ORDER BY price_date)

@@ -21,7 +21,8 @@ from tieout.sources.scratch import scratch_folder
 
 def end_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the day from CSV inputs to the report, and count what each part holds."""
-    run = daily.run_end_of_day(exported_csv(spark, data_dir), scratch_folder(spark))
+    with exported_csv(spark, data_dir) as inputs:
+        run = daily.run_end_of_day(inputs, scratch_folder(spark).path)
     return daily.report_contents(run.report)
 
 

@@ -9,6 +9,7 @@ from tieout.queries.inputs import new_store
 from tieout.scaling.actions import concurrently
 from tieout.schemas import BUDGET, FEED_FILES, INTERNAL, POSTINGS, TRANSACTIONS, VENDOR, Table
 from tieout.sources.parquet import read_table
+from tieout.sources.scratch import scratch_folder
 from tieout.sources.store import Store
 from tieout.streaming import budget, ingest, ledger, prices
 from tieout.streaming.feeds import replay
@@ -17,11 +18,12 @@ from tieout.streaming.feeds import replay
 def _caught_up(
     spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: Table
 ) -> Store:
-    streams = concurrently(
-        spark, lambda table: replay(read_table(spark, data_dir, table), table), tables
-    )
     store = new_store(spark)
-    start(*streams, store).awaitTermination()
+    with scratch_folder(spark) as landing:
+        streams = concurrently(
+            spark, lambda table: replay(read_table(spark, data_dir, table), table, landing), tables
+        )
+        start(*streams, store).awaitTermination()
     return store
 
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.sources import files
+from tieout.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,9 +19,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that every executor can reach. It lasts as long as the application."""
-    return files.create_temporary_folder(spark, _shared_folder(spark), "tieout")
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that every executor can reach."""
+    return TemporaryFolder(spark, _shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,6 +31,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     them only if they are small, and is otherwise a plain shuffle join whose skew it can split.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{scratch_folder(spark).path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

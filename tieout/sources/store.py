@@ -75,6 +75,7 @@ class _Listing:
     schema: dict
     file_format: str = "parquet"
     folders: list[str] = field(default_factory=list)
+    partitioned: bool = False
     key: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     version: int = 0
@@ -151,9 +152,18 @@ class Store:
         written = self._write_all(changes)
         self._record({name: replace(written[name], version=version) for name in written}, batches)
 
-    def compact(self) -> None:
-        """Rewrite the tables that have gathered appends or upserts, so that they read fast."""
-        scattered = [name for name in self.names if len(self.folders(name)) > 1]
+    def compact(self, min_upserts: int = 0) -> None:
+        """Rewrite the tables that have gathered appends or upserts, so that they read fast.
+
+        With ``min_upserts``, only those that have gathered at least so many upserts.
+        """
+        scattered = [
+            name
+            for name, table in self._tables.items()
+            if len(self.folders(name)) > 1 and len(table.upserts) >= min_upserts
+        ]
+        if not scattered:
+            return
         written = self._write_all({name: Replace(self.read(name)) for name in scattered})
         self._record(
             {name: replace(written[name], version=self.changed_at(name)) for name in written}
@@ -190,12 +200,12 @@ class Store:
             case Adopt(paths, schema):
                 adopted = [files.qualify(self.spark, path) for path in paths]
                 return _Listing(schema.jsonValue(), folders=adopted)
-            case Replace(rows, "csv", partition_by):
-                write_csv(rows, folder, partition_by)
-                return _Listing(rows.schema.jsonValue(), "csv", [folder])
-            case Replace(rows, _, partition_by):
-                rows.write.partitionBy(*partition_by).parquet(folder)
-                return _Listing(rows.schema.jsonValue(), folders=[folder])
+            case Replace(rows, file_format, partition_by):
+                if file_format == "csv":
+                    write_csv(rows, folder, partition_by)
+                else:
+                    rows.write.partitionBy(*partition_by).parquet(folder)
+                return _Listing(rows.schema.jsonValue(), file_format, [folder], bool(partition_by))
             case Append(rows):
                 table = self._extensible(name, rows.schema, key=[])
                 rows.write.parquet(folder)
@@ -212,8 +222,10 @@ class Store:
         """The listing to add rows to, which is a new one if the table does not exist yet."""
         table = self._tables.get(name, _Listing(schema.jsonValue()))
         stored = StructType.fromJson(table.schema).simpleString()
-        if schema.simpleString() != stored or table.file_format != "parquet":
-            raise ValueError(f"these rows do not fit {name}, which is {table.file_format} {stored}")
+        if schema.simpleString() != stored:
+            raise ValueError(f"these rows do not fit {name}, which is {stored}")
+        if table.file_format != "parquet" or table.partitioned:
+            raise ValueError(f"{name} is CSV or partitioned, and can only be replaced")
         if table.upserts and key != table.key:
             raise ValueError(f"{name} has upserts by {table.key}; compact the store first")
         return table

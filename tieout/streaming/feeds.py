@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.schemas import Table
-from tieout.sources.scratch import scratch_folder
 
 
 def watch_folder(
@@ -17,10 +16,13 @@ def watch_folder(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def replay(rows: DataFrame, table: Table, n_batches: int = 3) -> DataFrame:
-    """Stream the rows of a finished table in several batches, to backfill or rehearse a job."""
+def replay(rows: DataFrame, table: Table, folder: str, n_batches: int = 3) -> DataFrame:
+    """Stream the rows of a finished table in several batches, to backfill or rehearse a job.
+
+    A file cannot be split over batches, so the rows are first copied to ``folder`` in parts.
+    """
     spark = rows.sparkSession
-    landing = f"{scratch_folder(spark)}/{table.name}"
+    landing = f"{folder}/{table.name}"
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(landing)
     n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
     return watch_folder(spark, landing, table, max(math.ceil(n_files / n_batches), 1))

@@ -8,7 +8,6 @@ from tieout.functions.frames import stack
 from tieout.limits import PriceLimits
 from tieout.operators.closes import standing_closes, vendor_closes
 from tieout.operators.price_checks import OK, move_flag, move_percent, with_severity
-from tieout.scaling.actions import persisted
 from tieout.schemas import PRICE_KEY
 from tieout.sources.store import Store, Upsert
 from tieout.streaming.sinks import Commit, ensure_tables, maintain_table, write_batches

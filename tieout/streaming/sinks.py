@@ -17,6 +17,9 @@ from tieout.sources.store import Adopt, Change, Store
 
 Commit = Callable[[Mapping[str, Change]], None]
 
+# Readers merge all of a table's upserts, so a stream must not let them pile up for ever.
+UPSERTS_BEFORE_COMPACTION = 100
+
 
 def write_batches(
     stream: DataFrame,
@@ -30,6 +33,7 @@ def write_batches(
     def on_batch(batch: DataFrame, number: int) -> None:
         if number > store.last_batch(name):
             process(batch, partial(store.commit, batches={name: number}))
+            store.compact(min_upserts=UPSERTS_BEFORE_COMPACTION)
         else:
             # The store has this batch already, but Spark's own state advances only if it is read.
             batch.write.format("noop").mode("append").save()
