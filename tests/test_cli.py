@@ -111,3 +111,9 @@ def test_parquet_inputs_can_be_queried_and_stored(tieout, sample_dir):
 def test_mistakes_end_with_a_plain_reason(tieout, line, reason):
     with pytest.raises(SystemExit, match=reason):
         tieout(line)
+
+
+def test_a_bad_value_ends_with_its_file_and_column(tieout, tmp_path):
+    write_files(tmp_path / "bad", RECORDS | {"vendor_prices": "2025-03-03,A,$5,feed"})
+    with pytest.raises(SystemExit, match=r"vendor_prices.csv: close_price .* but is \$5"):
+        tieout("end-of-day @bad @out")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import values
-from tieout.functions.amounts import percent, rounded_quotient
+from tieout.functions.amounts import percent, rounded_quotient, sum_amounts
 from tieout.functions.csv_text import parse_value, plain_amount, split_fields
 from tieout.functions.grading import highlight
 from tieout.functions.periods import month_start
@@ -54,6 +54,13 @@ def test_quotient_of_wide_totals_rounds_exactly(spark):
         assert result == round_half_away(Fraction(part) * 100 / Fraction(whole), 1)
 
 
+def test_sums_stay_exact_far_beyond_the_range_of_a_long(spark):
+    largest = Decimal("999999999999.99")
+    rows = spark.range(300_000).withColumns({"a": F.lit(largest), "b": F.lit(None).cast(MONEY)})
+    sums = rows.agg(sum_amounts("a"), sum_amounts(-rows.a), sum_amounts("b"))
+    assert values(sums) == [(largest * 300_000, -largest * 300_000, None)]
+
+
 def test_only_exact_month_labels_name_a_month(spark):
     expected = {"Jan-25": date(2025, 1, 1), "Dec-99": date(2099, 12, 1), "May-00": date(2000, 5, 1)}
     expected |= dict.fromkeys(["JAN-25", " Feb-25", "Jan-25\n", "Sept-24", "Jan-2025", "", None])

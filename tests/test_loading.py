@@ -1,5 +1,7 @@
 """CSV inputs and delivered files. The damaged files here are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -9,7 +11,7 @@ from tieout.plans import loading, screening
 from tieout.queries import loading as queries
 from tieout.schemas import BUDGET, INPUT_TABLES, MASTER, POSTINGS, TEXT, TRANSACTIONS, VENDOR
 from tieout.sources import deliveries
-from tieout.sources.csv_files import CsvFolder, InputError
+from tieout.sources.csv_files import CsvFolder, InputError, write_csv
 from tieout.sources.parquet import read_inputs
 from tieout.sources.store import Replace
 
@@ -38,6 +40,15 @@ def test_every_value_survives_a_trip_through_csv(spark, odd, tmp_path):
         assert bag(loaded) == bag(odd[name])
 
 
+def test_any_mix_of_awkward_characters_survives_csv(spark, make, tmp_path):
+    alphabet = 'a ,"\\\n\r\t#\0\ufeff\u2028'
+    texts = ["".join(mix) for length in range(4) for mix in product(alphabet, repeat=length)]
+    lines = make(BUDGET, "month category", *[(text, text) for text in [None, *texts]])
+    folder = CsvFolder(spark, str(tmp_path))
+    write_csv(lines, folder.path(BUDGET))
+    assert bag(folder.read_typed(BUDGET)) == bag(lines)
+
+
 def test_a_spreadsheet_export_loads_by_column_name(spark, tmp_path):
     text = "\ufeffcategory,note,actual_amount,budget_amount,department,month\r\n"
     text += '"Rent","x","120.5","","Ops","Jan-25"\r\n'

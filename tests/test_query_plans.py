@@ -29,8 +29,8 @@ def plan_of(spark, sample_dir, configure, capsys):
         ("match_waterfall", 1),
         ("duplicate_items", 1),
         ("rejected_values", 1),
-        ("ledger_report", 2),
-        ("break_aging", 2),
+        ("ledger_report", 1),
+        ("break_aging", 1),
         ("break_episodes", 2),
         ("price_coverage", 2),
         ("stale_prices", 2),

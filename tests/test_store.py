@@ -1,5 +1,7 @@
 """Stored tables change atomically and keep what earlier readers see."""
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -42,6 +44,8 @@ def test_upserts_replace_delete_and_restore_keys(store, rows):
     upsert(("b", None), (None, 2), ("d", 0))
     expected = {("a", 3): 1, ("b", None): 1, ("c", 1): 2, (None, 2): 1}
     assert bag(store.read("t")) == expected
+    some_keys = rows(("c", 0), ("d", 0), (None, 0)).select("key")
+    assert bag(store.read("t", keys=some_keys)) == {("c", 1): 2, (None, 2): 1}
 
     store.compact()
     assert bag(store.read("t")) == expected
@@ -60,6 +64,13 @@ def test_superseded_folders_are_listed_but_left_alone(store, rows):
     assert store.read("t").count() == 2
 
 
+def test_a_copied_store_stands_on_its_own(spark, store, rows, tmp_path):
+    store.commit({"t": Replace(rows(("a", 1)))})
+    copy = Store(spark, str(shutil.copytree(local_path(store.root), tmp_path / "copy")))
+    assert all("/copy/" in path for path in copy.read("t").inputFiles())
+    assert values(copy.read("t")) == [("a", 1)] and copy.superseded_folders() == []
+
+
 def test_adopted_files_are_never_written_to(store, rows, tmp_path):
     source = rows(("a", 1))
     source.write.parquet(str(tmp_path / "source"))

@@ -7,6 +7,8 @@ from dataclasses import fields
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import SparkRuntimeException
+
 from tieout import commands
 from tieout.commands import ALL_LIMITS
 from tieout.functions.periods import MonthOrder
@@ -138,7 +140,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         result = args.command(session_builder().getOrCreate(), args)
-    except (ValueError, LookupError) as problem:
+    except (ValueError, LookupError, SparkRuntimeException) as problem:
         sys.exit(f"tieout: {problem}")
     if result is not None:
         result.show(_SHOWN_ROWS, truncate=False)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.schemas import MONEY_TOTAL
 
+_LOW_BITS = 24
+
 
 def exact(number: Decimal | int | float | str) -> Column:
     """A decimal literal. A float is taken as written, so it cannot turn a comparison inexact."""
@@ -18,9 +20,26 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum of an amount, null if it has no values."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+def to_cents(amount: Column) -> Column:
+    """A single row's amount in whole cents."""
+    return (amount * 100).cast("long")
+
+
+def sum_amounts(amount: Column | str) -> Column:
+    """The exact sum of single rows' amounts, null if there is no value.
+
+    Spark adds longs much faster than wide decimals. The high and the low bits of the cents are
+    summed apart, which leaves room for half a trillion rows of any size in one group.
+    """
+    cents = to_cents(F.col(amount) if isinstance(amount, str) else amount)
+    high = F.sum(F.shiftright(cents, _LOW_BITS))
+    low = F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
+    return ((high * exact(2**_LOW_BITS) + low) * exact("0.01")).cast(MONEY_TOTAL)
+
+
+def sum_totals(total: Column | str) -> Column:
+    """The exact sum of values that are sums themselves, null if there is no value."""
+    return F.sum(total).cast(MONEY_TOTAL)
 
 
 def percent(part: Column, whole: Column, places: int) -> Column:
@@ -35,7 +54,7 @@ def percent(part: Column, whole: Column, places: int) -> Column:
 def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """The quotient of two totals, rounded half away from zero exactly once.
 
-    Spark rounds a wide quotient to a few places by itself, which can turn a near tie into a
+    Spark keeps only a few places of a wide quotient, and its rounding can turn a near tie into a
     tie. Taking off the remainder first truncates instead, and that never changes the outcome.
     """
     shifted = dividend * 10 ** (places + 1)

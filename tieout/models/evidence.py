@@ -7,7 +7,7 @@ their ``text`` and ``turn``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import or_zero
+from tieout.functions.amounts import or_zero, to_cents
 from tieout.functions.frames import map_of, named, present
 from tieout.functions.words import distinct_words
 from tieout.operators.ledger_items import MATCH_KEY, TRANSACTION_TYPES, is_posting, is_transaction
@@ -29,7 +29,7 @@ def item_traits() -> dict[str, Column]:
     ``digits`` ignores an amount's sign and decimal point. ``size`` is a band about a tenth wide.
     """
     amount = F.col("amount")
-    cents = (F.abs(amount) * 100).cast("long")
+    cents = to_cents(F.abs(amount))
     values = {
         "account": F.col("account_id"),
         "security": F.col("security_id"),

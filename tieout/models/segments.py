@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.frames import present
+from tieout.scaling.actions import concurrently
 from tieout.sources.scratch import materialize
 
 _NEGLIGIBLE_SPREAD = 1e-12
 
 
-def account_segments(transactions: DataFrame, n_segments: int = 5, seed: int = 0) -> DataFrame:
+def account_segments(transactions: DataFrame, n_segments: int = 5, n_starts: int = 3) -> DataFrame:
     """Each account's activity and its ``segment``, numbered from the least to the most active.
 
     Accounts are clustered with k-means on how often they trade, how large their amounts are and
-    how many are outflows, each standardised so that the three weigh the same.
+    how many are outflows, each standardised so that the three weigh the same. The tightest of
+    ``n_starts`` clusterings is kept.
     """
     n_txns = F.count("*")
     accounts = materialize(
@@ -38,7 +40,12 @@ def account_segments(transactions: DataFrame, n_segments: int = 5, seed: int = 0
         return accounts.withColumn("segment", F.lit(0))
 
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    models = concurrently(
+        points.sparkSession,
+        lambda seed: KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.01).fit(points),
+        range(n_starts),
+    )
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     segments = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import money_sum, or_zero
+from tieout.functions.amounts import or_zero, sum_amounts
 from tieout.functions.frames import present
 from tieout.operators.budget import LINE, in_calendar
 from tieout.sources.scratch import materialize
@@ -23,8 +23,8 @@ def _lines(budget: DataFrame) -> DataFrame:
         budget.where(present("department", "category") & (F.col("budget_amount") > 0))
         .groupBy(*LINE)
         .agg(
-            money_sum("budget_amount").alias("budget"),
-            F.when(fully_reported, money_sum("actual_amount")).alias("actual"),
+            sum_amounts("budget_amount").alias("budget"),
+            F.when(fully_reported, sum_amounts("actual_amount")).alias("actual"),
         )
     )
     return in_calendar(lines).withColumn("season", F.month("month_start"))

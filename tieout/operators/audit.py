@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import exact, or_zero
+from tieout.functions.amounts import exact, or_zero, to_cents
 from tieout.functions.frames import named
 from tieout.scaling.groups import SUM, Groups
 from tieout.schemas import MONEY_DIFFERENCE
@@ -17,7 +17,7 @@ _BLOCK_BITS = 15
 
 def _weights(postings: DataFrame) -> DataFrame:
     """Each posting's weight in ``cents``, with its block and the running total ``in_block``."""
-    cents = ((F.abs(or_zero("debit")) + F.abs(or_zero("credit"))) * 100).cast("long")
+    cents = to_cents(F.abs(or_zero("debit")) + F.abs(or_zero("credit")))
     return (
         postings.groupBy("gl_id")
         .agg(F.max(cents).alias("cents"))

@@ -7,7 +7,7 @@ and a null amount counts as 0.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import exact, money_sum
+from tieout.functions.amounts import exact, sum_totals
 from tieout.functions.frames import present
 from tieout.limits import LedgerLimits
 from tieout.operators.ledger import two_sided_gap
@@ -75,7 +75,7 @@ def month_end_rollforward(items: DataFrame) -> DataFrame:
         _daily_gaps(items)
         .groupBy("account_id", F.trunc("item_date", "month").alias("month_start"))
         .agg(
-            *[money_sum(name).alias(name) for name in ("txn_flow", "gl_flow", "gap")],
+            *[sum_totals(name).alias(name) for name in ("txn_flow", "gl_flow", "gap")],
             F.count_if(F.col("gap") != 0).alias("break_days"),
         )
         .withColumn("closing_difference", F.sum("gap").over(so_far).cast(MONEY_TOTAL))

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import exact, exceeds_percent, money_sum, percent, rounded_quotient
+from tieout.functions.amounts import exact, exceeds_percent, percent, rounded_quotient, sum_amounts
 from tieout.functions.frames import named, sorted_if
 from tieout.functions.grading import first_match
 from tieout.functions.periods import MonthOrder, month_position, month_start
@@ -104,14 +104,18 @@ def budget_custom_limits(
     )
 
 
-def _variance_totals() -> list[Column]:
-    """A group's totals. Its variance covers only the lines that have both amounts."""
-    planned, variance = money_sum("budget_amount"), money_sum(line_variance())
-    return named(
-        total_budget=planned,
-        total_actual=money_sum("actual_amount"),
-        total_variance=variance,
-        variance_pct=rounded_quotient(variance * 100, planned, 1).cast(_VARIANCE_PERCENT),
+def _variance_totals(budget: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:
+    """Each group's totals. Its variance covers only the lines that have both amounts."""
+    totals = {
+        "total_budget": sum_amounts("budget_amount"),
+        "total_actual": sum_amounts("actual_amount"),
+        "total_variance": sum_amounts(line_variance()),
+    }
+    share = rounded_quotient(F.col("total_variance") * 100, F.col("total_budget"), 1)
+    return (
+        budget.groupBy(*by)
+        .agg(*named(**totals, **counts))
+        .select(*by, *totals, share.cast(_VARIANCE_PERCENT).alias("variance_pct"), *counts)
     )
 
 
@@ -122,10 +126,11 @@ def department_variance(
 
     Any month label counts; ``month_order`` only decides the order of the report.
     """
-    totals = budget.groupBy("month", "department").agg(
-        *_variance_totals(),
-        F.count_if(line_variance() > 0).alias("categories_over_budget"),
-        F.count_if(line_variance() <= 0).alias("categories_under_budget"),
+    totals = _variance_totals(
+        budget,
+        ["month", "department"],
+        categories_over_budget=F.count_if(line_variance() > 0),
+        categories_under_budget=F.count_if(line_variance() <= 0),
     )
     position = month_position(F.col("month"), month_order)
     return sorted_if(ordered, totals, position, "month", F.desc("total_variance"), "department")
@@ -136,10 +141,11 @@ def category_variance(
 ) -> DataFrame:
     """Each category's totals, the departments that have it, and its lines that overran."""
     overran = line_variance() * 100 > F.col("budget_amount") * exact(limits.overrun_pct)
-    totals = budget.groupBy("category").agg(
-        *_variance_totals(),
-        F.count_distinct("department").alias("departments_affected"),
-        F.count_if(overran).alias("instances_over_10pct"),
+    totals = _variance_totals(
+        budget,
+        ["category"],
+        departments_affected=F.count_distinct("department"),
+        instances_over_10pct=F.count_if(overran),
     )
     return sorted_if(ordered, totals, F.abs("total_variance").desc(), "category")
 
@@ -168,7 +174,8 @@ def budget_ytd(
     In calendar order the totals restart every year. In label order they never do.
     """
     monthly = budget.groupBy("month", "department").agg(
-        *named(monthly_budget=money_sum("budget_amount"), monthly_actual=money_sum("actual_amount"))
+        sum_amounts("budget_amount").alias("monthly_budget"),
+        sum_amounts("actual_amount").alias("monthly_actual"),
     )
     so_far = Window.partitionBy("department", "cycle").orderBy("position")
     running = {
@@ -187,7 +194,7 @@ def variance_trend(
     budget: DataFrame, month_order: MonthOrder = MonthOrder.CALENDAR, *, ordered: bool = False
 ) -> DataFrame:
     """Each month's totals, and whether its variance fell or rose against the month before."""
-    monthly = budget.groupBy("month").agg(*_variance_totals())
+    monthly = _variance_totals(budget, ["month"])
     variance, change = F.col("variance"), F.col("variance_change_vs_prior_month")
     # The window has no partition, but sees only one row per month.
     previous = F.lag(variance).over(Window.orderBy("position"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import money_sum, or_zero, rounded_quotient
+from tieout.functions.amounts import or_zero, rounded_quotient, sum_amounts, sum_totals
 from tieout.functions.frames import named, present
 from tieout.operators.budget import LINE, in_calendar, line_variance
 from tieout.schemas import MONEY_TOTAL
@@ -26,8 +26,8 @@ def budget_subtotals(budget: DataFrame) -> DataFrame:
         .groupingSets([finest, finest[:2], finest[:1]], *finest)
         .agg(
             level.alias("level"),
-            or_zero(money_sum(planned)).alias("total_budget"),
-            or_zero(money_sum(spent)).alias("total_actual"),
+            or_zero(sum_totals(planned)).alias("total_budget"),
+            or_zero(sum_totals(spent)).alias("total_actual"),
         )
         .select(
             "level",
@@ -55,14 +55,14 @@ def budget_pace(budget: DataFrame) -> DataFrame:
         in_calendar(budget)
         .groupBy(*department_year, "month_start")
         .agg(
-            or_zero(money_sum("budget_amount")).alias("planned"),
-            or_zero(money_sum("actual_amount")).alias("spent"),
+            or_zero(sum_amounts("budget_amount")).alias("planned"),
+            or_zero(sum_amounts("actual_amount")).alias("spent"),
             (F.count("actual_amount") > 0).alias("reported"),
         )
         .withColumn("exhausted_month", F.when(exhausted, F.month("month_start")))
         .groupBy(department_year)
         .agg(
-            *named(year_budget=money_sum("planned"), spent=money_sum("spent")),
+            *named(year_budget=sum_totals("planned"), spent=sum_totals("spent")),
             F.count("*").cast("int").alias("months_planned"),
             F.count_if("reported").cast("int").alias("months_reported"),
             F.min("exhausted_month").alias("first_exhausted"),
@@ -84,10 +84,10 @@ def top_overspenders(budget: DataFrame, top: int = 10) -> DataFrame:
     return (
         budget.where(present(*LINE, "budget_amount", "actual_amount"))
         .groupBy(*LINE)
-        .agg(money_sum(line_variance()).alias("variance"))
+        .agg(sum_amounts(line_variance()).alias("variance"))
         .groupBy("month", "department")
         .agg(
-            money_sum("variance").alias("overspend"),
+            sum_totals("variance").alias("overspend"),
             F.min_by("category", F.struct(-F.col("variance"), "category")).alias("top_category"),
             F.max("variance").alias("top_category_overspend"),
         )

@@ -17,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import exact, money_sum, or_zero
-from tieout.functions.frames import named, sorted_if
+from tieout.functions.amounts import exact, or_zero, sum_amounts, sum_totals
+from tieout.functions.frames import named, present, sorted_if, stack
 from tieout.functions.grading import first_match
 from tieout.limits import LedgerLimits
 from tieout.operators.ledger_items import BUY, COUPON, DIVIDEND, SELL
@@ -55,44 +55,55 @@ def txn_daily_totals(transactions: DataFrame, *, ordered: bool = False) -> DataF
     """Each account's buys, sells and income per day. The net flow also covers other types."""
 
     def total_of(*types: str) -> Column:
-        return money_sum(F.when(F.col("txn_type").isin(*types), F.col("amount")).otherwise(0))
+        return sum_amounts(F.when(F.col("txn_type").isin(*types), F.col("amount")).otherwise(0))
 
     totals = transactions.groupBy("txn_date", "account_id").agg(
         F.count("*").alias("trade_count"),
-        *named(total_buys=total_of(BUY), total_sells=total_of(SELL)),
-        *named(income=total_of(DIVIDEND, COUPON), net_flow=money_sum("amount")),
+        total_of(BUY).alias("total_buys"),
+        total_of(SELL).alias("total_sells"),
+        total_of(DIVIDEND, COUPON).alias("income"),
+        sum_amounts("amount").alias("net_flow"),
     )
     return sorted_if(ordered, totals, "txn_date", "account_id")
 
 
-def net_gl_flow() -> Column:
+def _net_gl_flow() -> Column:
     """Summed debits minus summed credits; null if either column has no value in the group."""
-    return (F.sum("debit") - F.sum("credit")).cast(MONEY_TOTAL)
+    return (sum_amounts("debit") - sum_amounts("credit")).cast(MONEY_TOTAL)
 
 
 def gl_daily_totals(postings: DataFrame, *, ordered: bool = False) -> DataFrame:
     """Each account's debits, credits and net flow per day."""
     totals = postings.groupBy("entry_date", "account_id").agg(
         F.count("*").alias("gl_entry_count"),
-        *named(total_debits=money_sum("debit"), total_credits=money_sum("credit")),
-        net_gl_flow().alias("net_gl_flow"),
+        sum_amounts("debit").alias("total_debits"),
+        sum_amounts("credit").alias("total_credits"),
+        _net_gl_flow().alias("net_gl_flow"),
     )
     return sorted_if(ordered, totals, "entry_date", "account_id")
 
 
-def cells_of_totals(txn_totals: DataFrame, gl_totals: DataFrame) -> DataFrame:
-    """``ledger_cells`` from daily totals that are already at hand."""
-    booked = txn_totals.select("txn_date", "account_id", "net_flow").toDF(*CELL, "txn_flow")
-    posted = gl_totals.select("entry_date", "account_id", "net_gl_flow").toDF(*CELL, "gl_flow")
-    return booked.join(posted, list(CELL), "full")
-
-
 def ledger_cells(transactions: DataFrame, postings: DataFrame) -> DataFrame:
     """``txn_flow`` and ``gl_flow`` of every cell of either side. Null keys never meet.
 
-    Each side is summed before it is shuffled, so a busy account is as cheap as a quiet one.
+    Both sides go into a single aggregation. That needs one shuffle and no join, makes a busy
+    account as cheap as a quiet one, and also runs on streams.
     """
-    return cells_of_totals(txn_daily_totals(transactions), gl_daily_totals(postings))
+    booked = transactions.withColumns({"recon_date": F.col("txn_date"), "booked": F.lit(True)})
+    posted = postings.withColumns({"recon_date": F.col("entry_date"), "booked": F.lit(False)})
+    return (
+        stack([booked, posted])
+        .groupBy(*CELL, (F.col("booked") & ~present(*CELL)).alias("kept_apart"))
+        .agg(*named(txn_flow=sum_amounts("amount"), gl_flow=_net_gl_flow()))
+        .drop("kept_apart")
+    )
+
+
+def cells_of_totals(txn_totals: DataFrame, gl_totals: DataFrame) -> DataFrame:
+    """The same cells from daily totals that are already at hand."""
+    booked = txn_totals.select("txn_date", "account_id", "net_flow").toDF(*CELL, "txn_flow")
+    posted = gl_totals.select("entry_date", "account_id", "net_gl_flow").toDF(*CELL, "gl_flow")
+    return booked.join(posted, list(CELL), "full")
 
 
 def two_sided_gap() -> Column:
@@ -150,7 +161,7 @@ def break_summary(
     summary = cells.groupBy("recon_date").agg(
         F.count("*").alias("total_accounts"),
         *named(reconciled=F.count_if(balanced), breaks=F.count_if(~balanced)),
-        or_zero(money_sum(F.when(~balanced, F.abs(_gap())))).alias("total_break_amount"),
+        or_zero(sum_totals(F.when(~balanced, F.abs(_gap())))).alias("total_break_amount"),
     )
     return sorted_if(ordered, summary, "recon_date")
 
@@ -166,8 +177,7 @@ def break_aging(
     """Two-sided breaks with their age in calendar days on ``as_of``; negative for later ones."""
     age, size = F.col("days_outstanding"), F.abs("break_amount")
     breaks = (
-        cells.where(two_sided_gap().isNotNull())
-        .select(*CELL, *_both_flows())
+        cells.select(*CELL, *_both_flows())
         .where(size > exact(limits.tolerance))
         .withColumn("days_outstanding", F.datediff(F.lit(as_of), "recon_date"))
         .withColumn("aging_status", aging_status(age, limits))
@@ -179,7 +189,7 @@ def account_balances(cells: DataFrame, limits: LedgerLimits = LedgerLimits()) ->
     """Each account's total on both sides, and the number of its cells that did not reconcile."""
     flagged = _status(limits, REPORT_STATUSES) != REPORT_STATUSES.reconciled
     return cells.groupBy("account_id").agg(
-        or_zero(money_sum("txn_flow")).alias("txn_balance"),
-        or_zero(money_sum("gl_flow")).alias("gl_balance"),
-        *named(difference=money_sum(_gap()), flagged_days=F.count_if(flagged)),
+        or_zero(sum_totals("txn_flow")).alias("txn_balance"),
+        or_zero(sum_totals("gl_flow")).alias("gl_balance"),
+        *named(difference=sum_totals(_gap()), flagged_days=F.count_if(flagged)),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import money_sum, or_zero
+from tieout.functions.amounts import or_zero, sum_amounts
 from tieout.functions.frames import named
 from tieout.schemas import MONEY_DIFFERENCE
 
@@ -61,8 +61,8 @@ def is_posting() -> Column:
 def side_flows() -> list[Column]:
     """The aggregates ``txn_flow`` and ``gl_flow`` of a group of items; 0 for an absent side."""
     return named(
-        txn_flow=or_zero(money_sum(F.when(is_transaction(), F.col("amount")))),
-        gl_flow=or_zero(money_sum(F.when(is_posting(), F.col("amount")))),
+        txn_flow=or_zero(sum_amounts(F.when(is_transaction(), F.col("amount")))),
+        gl_flow=or_zero(sum_amounts(F.when(is_posting(), F.col("amount")))),
     )
 
 

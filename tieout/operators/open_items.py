@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import money_sum, or_zero
+from tieout.functions.amounts import or_zero, sum_amounts
 from tieout.functions.frames import named, present
 from tieout.limits import LedgerLimits
 from tieout.operators.ledger import aging_status
@@ -63,8 +63,8 @@ def open_item_aging(
         .agg(
             F.count_if(is_transaction()).alias("n_transactions"),
             F.count_if(is_posting()).alias("n_postings"),
-            or_zero(money_sum(gap_share())).alias("net_amount"),
-            or_zero(money_sum(F.abs("amount"))).alias("gross_amount"),
+            or_zero(sum_amounts(gap_share())).alias("net_amount"),
+            or_zero(sum_amounts(F.abs("amount"))).alias("gross_amount"),
             F.min("item_date").alias("oldest_date"),
         )
     )

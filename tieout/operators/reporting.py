@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import money_sum, or_zero
+from tieout.functions.amounts import sum_totals, or_zero
 from tieout.functions.frames import map_of, named, present, sorted_if, stack
 from tieout.functions.grading import highlight, label_rank
 from tieout.operators.budget import MATERIAL
@@ -147,7 +147,7 @@ def daily_control_scorecard(price_summary: DataFrame, break_summary: DataFrame)
         .groupBy("control_date")
         .agg(
             *[or_zero(F.sum(name)).alias(name) for name in counts],
-            or_zero(money_sum("total_break_amount")).alias("break_amount"),
+            or_zero(sum_totals("total_break_amount")).alias("break_amount"),
         )
         .withColumns({f"{name}_7d": F.sum(name).over(week) for name in ("price_issues", "breaks")})
     )

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import money_sum
+from tieout.functions.amounts import sum_amounts
 from tieout.functions.frames import join_null_safe, map_of, named, present, stack
 from tieout.functions.kernels import balance_days
 from tieout.operators.ledger_items import (
@@ -95,7 +95,7 @@ def _pair_lots(
     lots = (
         members.where(eligible)
         .groupBy(*lot_key, "item_date")
-        .agg(money_sum("amount").alias("amount"))
+        .agg(sum_amounts("amount").alias("amount"))
         .withColumnRenamed("lot_id", "item_id")
     )
     pairs = pair_nearest(lots, Groups.measure(lots, [*scope, "amount"]), max_days)
@@ -135,7 +135,7 @@ def _balance_lots(items: DataFrame, max_days: int, scope: Sequence[str]) -> Data
     matches = (
         members.where(eligible)
         .groupBy(lot_key)
-        .agg(money_sum("amount").alias("total"))
+        .agg(sum_amounts("amount").alias("total"))
         .groupBy(*scope)
         .agg(
             F.collect_list(F.when(is_transaction(), lot)).alias("booked"),

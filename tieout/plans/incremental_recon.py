@@ -8,8 +8,8 @@ without reading its other items, however many they are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import money_sum, or_zero
-from tieout.functions.frames import join_null_safe, named, present, stack
+from tieout.functions.amounts import sum_totals, or_zero
+from tieout.functions.frames import named, present, stack
 from tieout.limits import LedgerLimits
 from tieout.operators.changes import last_delivered
 from tieout.operators.ledger import CELL, ledger_report
@@ -43,7 +43,7 @@ def _contributions(rows: DataFrame, table: Table, sign: int) -> DataFrame:
 def _add_up(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy(*_STORED_KEY).agg(
         *[or_zero(F.sum(name)).alias(name) for name in _COUNTS],
-        *[money_sum(name).alias(name) for name in _AMOUNTS],
+        *[sum_totals(name).alias(name) for name in _AMOUNTS],
     )
 
 
@@ -79,14 +79,12 @@ def merge_ledger_deliveries(
         changes, movements = quarantine_change(lines), []
         for table in _SIDES:
             winners = materialize(last_delivered(accepted_rows(lines, table), table.key))
-            replaced = store.read(table.name).join(winners, list(table.key), "left_semi")
+            replaced = store.read(table.name, keys=winners.select(*table.key))
             movements += [_contributions(winners, table, 1), _contributions(replaced, table, -1)]
             changes[table.name] = Upsert(winners.select(table.columns), table.key)
 
         deltas = materialize(_add_up(stack(movements)))
-        old = materialize(
-            join_null_safe(store.read(RECONCILIATION), deltas, _STORED_KEY, "left_semi")
-        )
+        old = materialize(store.read(RECONCILIATION, keys=deltas.select(*_STORED_KEY)))
         new = materialize(_graded(_add_up(stack([old, deltas])), limits))
         new = new.withColumn("vanished", F.col("n_rows") == 0)
         store.commit(changes | {RECONCILIATION: Upsert(new, _STORED_KEY, delete_flag="vanished")})

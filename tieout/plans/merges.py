@@ -35,15 +35,16 @@ def upsert_vendor_prices(files: DataFrame, store: Store) -> DataFrame:
 
     Returns the merged table with each row's ``origin``: ``INSERTED``, ``REPLACED`` or ``KEPT``.
     """
-    key, before = list(PRICE_KEY), store.read(VENDOR.name)
+    key = list(PRICE_KEY)
     with persisted(parse_lines(files_for(files, VENDOR))) as lines:
         winners = materialize(last_delivered(accepted_rows(lines, VENDOR), key))
+        replaced = store.read(VENDOR.name, keys=winners.select(key))
         change = Upsert(winners.select(VENDOR.columns), key)
         store.commit({VENDOR.name: change, **quarantine_change(lines)})
 
-    replaced = before.join(winners, key, "left_semi").select(*key, F.lit(True).alias("was_stored"))
+    sightings = stack([winners.select(key), replaced.select(*key, F.lit(True).alias("was_stored"))])
     origin = F.when(F.bool_or("was_stored"), "REPLACED").otherwise("INSERTED").alias("origin")
-    origins = materialize(stack([winners.select(key), replaced]).groupBy(key).agg(origin))
+    origins = materialize(sightings.groupBy(key).agg(origin))
     return store.read(VENDOR.name).join(origins, key, "left").fillna({"origin": "KEPT"})
 
 
@@ -80,10 +81,10 @@ def merge_master_history(files: DataFrame, store: Store) -> DataFrame:
     with persisted(parse_lines(files_for(files, MASTER))) as lines:
         delivered = materialize(last_delivered(accepted_rows(lines, MASTER), update_key))
         touched = delivered.select("security_id").distinct()
-        stored = store.read(MASTER_HISTORY).join(touched, "security_id", "left_semi")
+        stored = store.read(MASTER_HISTORY, keys=touched)
         updates = delivered
         if MASTER_UPDATES in store:
-            logged = store.read(MASTER_UPDATES).join(touched, "security_id", "left_semi")
+            logged = store.read(MASTER_UPDATES, keys=touched)
             updates = materialize(last_delivered(stack([delivered, logged]), update_key))
 
         states = stack(

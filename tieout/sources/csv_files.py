@@ -16,6 +16,9 @@ from tieout.sources import files
 # contains (two Unicode noncharacters), a quoted empty field stays an empty text.
 _NULL_MARKER = "\ufdd0\ufdd1"
 
+# Quotes are escaped by doubling. Left unset, the second option would swallow NUL characters.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 class InputError(ValueError):
     """An input is missing or does not have the declared columns."""
@@ -27,7 +30,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
         raise ValueError("CSV needs two columns, or a null would be an empty line and get lost")
     texts = rows.select([rows[name].cast(TEXT) for name in rows.columns])
     texts.write.partitionBy(*partition_by).csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING
     )
 
 
@@ -36,11 +39,11 @@ def csv_reader(spark: SparkSession, *, multiline: bool = True) -> DataFrameReade
     return spark.read.format("csv").options(
         header=True,
         enforceSchema=False,
-        escape='"',
         multiLine=multiline,
         nullValue=_NULL_MARKER,
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
+        **_QUOTING,
     )
 
 

@@ -112,22 +112,31 @@ class Store:
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie."""
         table = self._listing(name)
-        return table.folders + table.upserts
+        return self._locate(table.folders + table.upserts)
 
     def changed_at(self, name: str) -> int:
         """The number of the commit that last changed a table's rows."""
         return self._listing(name).version
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows. Later commits do not affect the DataFrame."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """A table's current rows. Later commits do not affect the DataFrame.
+
+        ``keys`` holds some or all key columns. Only the rows that it lists are then read, and
+        they are picked out before any upserts are merged in.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else join_null_safe(rows, keys, keys.columns, "left_semi")
+
         table = self._listing(name)
         schema = StructType.fromJson(table.schema)
         reader = csv_reader(self.spark) if table.file_format == "csv" else self.spark.read
-        rows = reader.load(table.folders, table.file_format, schema).select(schema.names)
+        loaded = reader.load(self._locate(table.folders), table.file_format, schema)
+        rows = wanted(loaded.select(schema.names))
         if not table.upserts:
             return rows
         logged = StructType(list(schema)).add("_version", "long").add("_deleted", "boolean")
-        upserts = self.spark.read.schema(logged).parquet(*table.upserts)
+        upserts = wanted(self.spark.read.schema(logged).parquet(*self._locate(table.upserts)))
         untouched = join_null_safe(rows, upserts.select(table.key), table.key, "left_anti")
         if len(table.upserts) > 1:
             latest = F.max_by(F.struct("*"), "_version").alias("latest")
@@ -195,27 +204,28 @@ class Store:
 
     def _write(self, name: str, change: Change) -> _Listing:
         version = self._version + 1
-        folder = f"{self.root}/{name}/{version:010d}-{uuid4().hex[:8]}"
+        folder = f"{name}/{version:010d}-{uuid4().hex[:8]}"
+        path = f"{self.root}/{folder}"
         match change:
             case Adopt(paths, schema):
-                adopted = [files.qualify(self.spark, path) for path in paths]
+                adopted = [files.qualify(self.spark, source) for source in paths]
                 return _Listing(schema.jsonValue(), folders=adopted)
             case Replace(rows, file_format, partition_by):
                 if file_format == "csv":
-                    write_csv(rows, folder, partition_by)
+                    write_csv(rows, path, partition_by)
                 else:
-                    rows.write.partitionBy(*partition_by).parquet(folder)
+                    rows.write.partitionBy(*partition_by).parquet(path)
                 return _Listing(rows.schema.jsonValue(), file_format, [folder], bool(partition_by))
             case Append(rows):
                 table = self._extensible(name, rows.schema, key=[])
-                rows.write.parquet(folder)
+                rows.write.parquet(path)
                 return replace(table, folders=[*table.folders, folder])
             case Upsert(rows, key, flag):
                 columns = [column for column in rows.columns if column != flag]
                 table = self._extensible(name, rows.select(columns).schema, list(key))
                 deleted = F.col(flag).eqNullSafe(True) if flag else F.lit(False)
                 marks = named(_version=F.lit(version).cast("long"), _deleted=deleted)
-                rows.select(*columns, *marks).write.parquet(folder)
+                rows.select(*columns, *marks).write.parquet(path)
                 return replace(table, key=list(key), upserts=[*table.upserts, folder])
 
     def _extensible(self, name: str, schema: StructType, key: list[str]) -> _Listing:
@@ -235,5 +245,9 @@ class Store:
             raise LookupError(f"there is no table {name} in {self.root}")
         return self._tables[name]
 
+    def _locate(self, folders: list[str]) -> list[str]:
+        """Own folders are listed relative to the root, so a store can be moved or copied."""
+        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.functions.amounts import money_sum
+from tieout.functions.amounts import sum_amounts
 from tieout.functions.frames import present
 from tieout.limits import BudgetLimits
 from tieout.operators.budget import materiality
@@ -33,8 +33,8 @@ def start_budget_monitor(
         .groupBy(*key)
         .agg(
             F.count("*").alias("n_lines"),
-            money_sum("budget_amount").alias("total_budget"),
-            money_sum("actual_amount").alias("total_actual"),
+            sum_amounts("budget_amount").alias("total_budget"),
+            sum_amounts("actual_amount").alias("total_actual"),
         )
         .withColumn("variance", (F.col("total_actual") - planned).cast(MONEY_TOTAL))
         .withColumn("materiality", grade)

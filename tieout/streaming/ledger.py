@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.functions.amounts import money_sum
-from tieout.functions.frames import named, present, stack
+from tieout.functions.frames import present
 from tieout.limits import LedgerLimits
-from tieout.operators.ledger import CELL, ledger_report, net_gl_flow
+from tieout.operators.ledger import CELL, ledger_cells, ledger_report
 from tieout.sources.store import Append, Store, Upsert
 from tieout.streaming.sinks import maintain_table
 
@@ -27,17 +26,7 @@ def start_ledger_recon(
     Both feeds go into one running sum per cell, so the state holds no items, and a late posting
     clears its break whenever it comes.
     """
-    entries = [
-        transactions.withColumnRenamed("txn_date", "recon_date"),
-        postings.withColumnRenamed("entry_date", "recon_date"),
-    ]
-    cells = (
-        stack(entries)
-        .where(present(*CELL))
-        .groupBy(*CELL)
-        .agg(*named(txn_flow=money_sum("amount"), gl_flow=net_gl_flow()))
-    )
-    report = ledger_report(cells, limits)
+    report = ledger_report(ledger_cells(transactions, postings).where(present(*CELL)), limits)
     return maintain_table(
         report, store, LIVE_RECONCILIATION, lambda changed: Upsert(changed, CELL), interval
     )

@@ -69,8 +69,7 @@ def start_latest_moves(
     """
 
     def process(batch: DataFrame, commit: Commit) -> None:
-        securities = batch.select("security_id").distinct()
-        known = store.read(LATEST_MOVES).join(securities, "security_id", "left_semi")
+        known = store.read(LATEST_MOVES, keys=batch.select("security_id").distinct())
         closes = [
             known.select(day, "security_id", price).toDF(*PRICE_KEY, "close_price")
             for day, price in (("price_date", "current_price"), ("prev_date", "prev_close"))
