@@ -122,6 +122,20 @@ def test_tallies_count_like_pairs_at_every_band_edge(make, limits):
     assert tallies.count() < 100 < pairs.count() / 10
 
 
+def test_a_trillion_pairs_of_copies_are_checked_without_being_listed(spark, make, master):
+    def flooded(table, *other_prices):
+        copy = [F.lit(day(1)), F.lit("A"), F.lit(Decimal(100)), F.lit(None)]
+        others = make(table, PRICE, *[(1, "A", price) for price in other_prices])
+        return others.union(spark.range(10**6).select(copy))
+
+    vendor, internal = flooded(VENDOR), flooded(INTERNAL, 200, None)
+    pairs = pair_prices(vendor, internal)
+    assert checks.price_exceptions(pairs, master).count() == 10**6
+    assert checks.missing_prices(pairs, master).count() == 10**6
+    summary = checks.price_daily_summary(tally_prices(vendor, internal))
+    assert values(summary, "total_securities critical_issues") == [(10**12 + 2 * 10**6, 10**6)]
+
+
 def test_moves_span_gaps_and_come_largest_first(make, master):
     vendor = closes(make, VENDOR, 100, ..., ..., 106, "111.3", 50, 0, 10, None, 99)
     moves = checks.price_moves(vendor, master, ordered=True)

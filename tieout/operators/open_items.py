@@ -31,11 +31,12 @@ def reversal_pairs(items: DataFrame, max_days: int = 10) -> DataFrame:
     a credit of one account, security and amount pair one to one, closest dates first.
     """
     amount, keys = F.col("amount"), ("account_id", "security_id", "amount")
-    debits_first = F.when(amount > 0, TRANSACTION).otherwise(POSTING)
+    # The matcher pairs two sides, so debits stand in for its transactions.
+    side = F.when(amount > 0, TRANSACTION).otherwise(POSTING)
     postings = materialize(
         match_waterfall(items)
         .where(is_posting() & (F.col("rule") == UNMATCHED) & present(*MATCH_KEY) & (amount != 0))
-        .withColumns({"side": debits_first, "amount": F.abs(amount)})
+        .withColumns({"side": side, "amount": F.abs(amount)})
         .groupBy(*keys, "side", "item_id")
         .agg(F.min("item_date").alias("item_date"))
     )

@@ -30,6 +30,11 @@ def _sides(vendor: DataFrame, internal: DataFrame) -> tuple[DataFrame, DataFrame
     )
 
 
+def _crowded_keys(prices: DataFrame) -> Groups:
+    """Keys with so many rows that their pairs, not just the rows, could overload a task."""
+    return Groups.measure(prices, PRICE_KEY, math.isqrt(rows_per_task(prices.sparkSession)))
+
+
 def pair_prices(vendor: DataFrame, internal: DataFrame) -> DataFrame:
     """One row per pair of a vendor and an internal row, and per unpaired row of either feed.
 
@@ -37,7 +42,7 @@ def pair_prices(vendor: DataFrame, internal: DataFrame) -> DataFrame:
     ``n_pairs`` is 1. Spark narrows the join by itself for checks that need a side to be there.
     """
     quotes, loads = _sides(vendor, internal)
-    keys = Groups.measure(stack([quotes, loads]), PRICE_KEY)
+    keys = _crowded_keys(stack([quotes, loads]))
     return keys.full_join(quotes, loads).withColumn("n_pairs", F.lit(1).cast("long"))
 
 
@@ -50,8 +55,8 @@ def tally_prices(
     one row stands for the ``n_pairs`` pairs of a vendor price that ``limits`` grade alike.
     """
     quotes, loads = _sides(vendor, internal.where(present(*PRICE_KEY)))
-    crowded_from = math.isqrt(rows_per_task(vendor.sparkSession))
-    keys = Groups.measure(stack([quotes, loads]), PRICE_KEY, crowded_from)
+    # A key that is busy only in the vendor's feed is left to Spark, which can split that side.
+    keys = _crowded_keys(loads)
     tallies = []
     if keys.hot:
         quotes, crowded_quotes = keys.split(quotes)

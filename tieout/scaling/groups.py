@@ -148,7 +148,7 @@ class Groups:
         if not self.hot:
             return rows.withColumn(name, number)
         ordinary, hot = self.split(rows)
-        distinct = hot.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        distinct = _merge_copies(hot, "_copies")
         placed = self.with_preceding(distinct, order, "_before", SUM, F.col("_copies"))
         before = or_zero("_before")
         numbered = explode_range(placed, before + 1, before + F.col("_copies"), name)
@@ -157,18 +157,21 @@ class Groups:
     def full_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """A full outer join on the keys, in which null keys match nothing.
 
-        Hot keys meet in an inner join, which adaptive execution can split on both sides. Their
-        unmatched rows are found against the other side's hot keys, which are few.
+        Hot keys meet in an inner join, which adaptive execution can split on both sides. Exact
+        copies join as one row and multiply only afterwards, so a later filter can drop them all
+        at once. Unmatched rows are found against the other side's hot keys, which are few.
         """
         keys = list(self.keys)
         if not self.hot:
             return left.join(right, keys, "full")
         left, hot_left = self.split(left)
         right, hot_right = self.split(right)
+        distinct = _merge_copies(hot_left, "_left").join(_merge_copies(hot_right, "_right"), keys)
+        copies = explode_range(distinct, F.lit(1), F.col("_left") * F.col("_right"), "_copy")
         return stack(
             [
                 left.join(right, keys, "full"),
-                hot_left.join(hot_right, keys),
+                copies.drop("_left", "_right", "_copy"),
                 hot_left.join(F.broadcast(hot_right.select(keys).distinct()), keys, "left_anti"),
                 hot_right.join(F.broadcast(hot_left.select(keys).distinct()), keys, "left_anti"),
             ]
@@ -187,6 +190,10 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     )
 
 
+def _merge_copies(rows: DataFrame, counter: str) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias(counter))
+
+
 def _counts_above(rows: DataFrame, value: Column, limit: int) -> dict[int, int]:
     return dict(rows.groupBy(value).count().where(F.col("count") > limit).collect())
 
