@@ -110,6 +110,7 @@ def test_nearest_matching_is_exact_in_groups_too_large_for_a_task(make, configur
             [(1, 1, "A", 10), (0, 2, "A", 99), (2, 3, "A", 25)],
             [(3, 2, "A", 15), (4, 5, "A", 20), (0, 5, "B", 1)],
         ),
+        ("OTHER SECURITY", [(1, 1, "A", 7), (0, 1, "B", 50)], [(2, 1, "a", 7), (0, 1, "A", 9)]),
         ("NET POSTING", [(1, 1, "A", 3), (2, 1, "B", 4)], [(3, 2, None, 7), (0, 2, None, 50)]),
         (
             "ACCOUNT DAYS",

@@ -46,22 +46,25 @@ def many_to_many_match(items: DataFrame, max_days: int = 5) -> DataFrame:
         one transaction and a day's postings of its security
     ``SECURITY DAYS``
         any days' transactions and any days' postings of a security
+    ``OTHER SECURITY``
+        one transaction and one posting, of which a security is missing or different
     ``NET POSTING``
-        a day's transactions and one posting that names no security
+        a day's transactions and one posting
     ``ACCOUNT DAYS``
         any days' transactions and any days' postings of the account
 
-    What none of them clears is ``UNMATCHED`` and has no ``match_id``.
+    What none of them clears is ``UNMATCHED`` and has no ``match_id``. Each further day doubles the
+    combinations to try, and the chance matches among them, so keep ``max_days`` small.
     """
-    nets_only = is_transaction() | F.col("security_id").isNull()
     rules = {
         "SAME AMOUNT": partial(_pair_lots, scope=_HOLDING, single=F.lit(True)),
         "SPLIT POSTING": partial(_pair_lots, scope=_HOLDING, single=is_transaction()),
         "SECURITY DAYS": partial(_balance_lots, scope=_HOLDING),
-        "NET POSTING": partial(_pair_lots, scope=_ACCOUNT, single=is_posting(), among=nets_only),
+        "OTHER SECURITY": partial(_pair_lots, scope=_ACCOUNT, single=F.lit(True)),
+        "NET POSTING": partial(_pair_lots, scope=_ACCOUNT, single=is_posting()),
         "ACCOUNT DAYS": partial(_balance_lots, scope=_ACCOUNT),
     }
-    left = materialize(match_waterfall(items).where(F.col("rule") == UNMATCHED))
+    left = _leftovers(items)
     cleared = []
     for rule, find_matches in rules.items():
         tried = materialize(find_matches(left, max_days))
@@ -75,17 +78,16 @@ def many_to_many_match(items: DataFrame, max_days: int = 5) -> DataFrame:
     return stack([*cleared, left.select(*ITEM_COLUMNS, "rule")])
 
 
-def _pair_lots(
-    items: DataFrame,
-    max_days: int,
-    scope: Sequence[str],
-    single: Column,
-    among: Column | None = None,
-) -> DataFrame:
+def _leftovers(items: DataFrame) -> DataFrame:
+    """What the waterfall leaves, with a ``turn`` among the equal amounts of its account's day."""
+    left = materialize(match_waterfall(items).where(F.col("rule") == UNMATCHED).drop("turn"))
+    equal_amounts = Groups.measure(left, ["side", *ACCOUNT_DAY, "amount"])
+    return materialize(equal_amounts.with_row_number(left, ["item_id", "security_id"], "turn"))
+
+
+def _pair_lots(items: DataFrame, max_days: int, scope: Sequence[str], single: Column) -> DataFrame:
     """Add a ``match`` where two lots are equal. An item that is ``single`` is a lot by itself."""
     eligible = present(*ACCOUNT_DAY, *scope, "amount")
-    if among is not None:
-        eligible &= among
     # Day and turn tell equal items apart even where their ids repeat, and put earlier days first.
     day_bits = F.shiftleft(F.unix_date("item_date").cast("long"), _TURN_BITS)
     lot_id = F.when(eligible, day_bits + F.when(single, F.col("turn")).otherwise(0))

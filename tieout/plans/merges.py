@@ -33,6 +33,7 @@ def quarantine_change(lines: DataFrame) -> dict[str, Upsert]:
 def upsert_vendor_prices(files: DataFrame, store: Store) -> DataFrame:
     """Let the last delivered price of each key replace all stored rows of that key.
 
+    Files are ordered within a run; a later run always overrides an earlier one.
     Returns the merged table with each row's ``origin``: ``INSERTED``, ``REPLACED`` or ``KEPT``.
     """
     key = list(PRICE_KEY)

@@ -195,6 +195,7 @@ def _merge_copies(rows: DataFrame, counter: str) -> DataFrame:
 
 
 def _counts_above(rows: DataFrame, value: Column, limit: int) -> dict[int, int]:
+    """Collects at most ``_COUNTERS`` pairs of numbers, however many rows there are."""
     return dict(rows.groupBy(value).count().where(F.col("count") > limit).collect())
 
 

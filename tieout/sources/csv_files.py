@@ -63,7 +63,7 @@ class CsvFolder:
 
     def path(self, table: Table) -> str:
         """Where a table's input lies."""
-        return f"{self.folder}/{self.file_names.get(table.name, table.file_name)}"
+        return f"{self.folder.rstrip('/')}/{self.file_names.get(table.name, table.file_name)}"
 
     def export(self, tables: Mapping[str, DataFrame]) -> None:
         """Write the six tables into the folder, which must not hold them yet."""
