@@ -7,8 +7,10 @@ import pytest
 
 from tests.odd_tables import odd_rows
 from tests.support import GL, TXN, bag, day, values
+from tieout.functions.frames import stack
 from tieout.operators import matching
 from tieout.operators.ledger_items import ITEM_COLUMNS, ledger_items
+from tieout.operators.matching import UNMATCHED
 from tieout.operators.nearest_matching import match_items_nearest
 from tieout.operators.open_items import open_item_aging, reversal_pairs
 from tieout.operators.set_matching import many_to_many_match
@@ -25,11 +27,11 @@ def sides(request, spark, make, sample_dir):
     return [make(t, " ".join(t.columns), *rows.get(t.name, [])) for t in (TRANSACTIONS, POSTINGS)]
 
 
-def items_of(make, booked, posted):
+def items_of(make, booked, posted, account="X"):
     """Items of one account from ``(id, day, security, amount)``."""
     return ledger_items(
-        make(TRANSACTIONS, TXN, *[(n, on, "X", held, amount) for n, on, held, amount in booked]),
-        make(POSTINGS, GL, *[(n, on, "X", held, amount, 0) for n, on, held, amount in posted]),
+        make(TRANSACTIONS, TXN, *[(*item[:2], account, *item[2:]) for item in booked]),
+        make(POSTINGS, GL, *[(*item[:2], account, *item[2:], 0) for item in posted]),
     )
 
 
@@ -100,32 +102,32 @@ def test_nearest_matching_is_exact_in_groups_too_large_for_a_task(make, configur
     assert bag(match_items_nearest(*sides)) == nearest_by_listing_candidates(*sides)
 
 
-@pytest.mark.parametrize(
-    ("rule", "booked", "posted"),
-    [
-        ("SAME AMOUNT", [(1, 1, "A", 7), (0, 1, "A", 50)], [(2, 6, "A", 7), (0, 8, "A", 50)]),
-        ("SPLIT POSTING", [(1, 1, "A", 7), (0, 1, "A", 50)], [(2, 3, "A", 3), (3, 3, "A", 4)]),
-        (
-            "SECURITY DAYS",
-            [(1, 1, "A", 10), (0, 2, "A", 99), (2, 3, "A", 25)],
-            [(3, 2, "A", 15), (4, 5, "A", 20), (0, 5, "B", 1)],
-        ),
-        ("OTHER SECURITY", [(1, 1, "A", 7), (0, 1, "B", 50)], [(2, 1, "a", 7), (0, 1, "A", 9)]),
-        ("NET POSTING", [(1, 1, "A", 3), (2, 1, "B", 4)], [(3, 2, None, 7), (0, 2, None, 50)]),
-        (
-            "ACCOUNT DAYS",
-            [(1, 1, "A", 3), (2, 2, "B", 9), (0, 3, "A", 99)],
-            [(3, 4, None, 7), (4, 6, "C", 5)],
-        ),
-    ],
-)
-def test_planted_sets_are_found_among_noise(make, rule, booked, posted):
-    """Items with the id 0 are the noise."""
-    result = many_to_many_match(items_of(make, booked, posted)).collect()
-    assert len(result) == len(booked + posted)
-    assert {(row.rule, row.match_id) for row in result if row.item_id == 0} == {("UNMATCHED", None)}
-    assert {row.rule for row in result if row.item_id} == {rule}
-    assert len({row.match_id for row in result if row.item_id}) == 1
+# For each rule, transactions and postings that only it can clear. Items with the id 0 are noise.
+PLANTED_SETS = {
+    "SAME AMOUNT": ([(1, 1, "A", 7), (0, 1, "A", 50)], [(2, 6, "A", 7), (0, 8, "A", 50)]),
+    "SPLIT POSTING": ([(1, 1, "A", 7), (0, 1, "A", 50)], [(2, 3, "A", 3), (3, 3, "A", 4)]),
+    "SECURITY DAYS": (
+        [(1, 1, "A", 10), (0, 2, "A", 99), (2, 3, "A", 25)],
+        [(3, 2, "A", 15), (4, 5, "A", 20), (0, 5, "B", 1)],
+    ),
+    "OTHER SECURITY": ([(1, 1, "A", 7), (0, 1, "B", 50)], [(2, 1, "a", 7), (0, 1, "A", 9)]),
+    "NET POSTING": ([(1, 1, "A", 3), (2, 1, "B", 4)], [(3, 2, None, 7), (0, 2, None, 50)]),
+    "ACCOUNT DAYS": (
+        [(1, 1, "A", 3), (2, 2, "B", 9), (0, 3, "A", 99)],
+        [(3, 4, None, 7), (4, 6, "C", 5)],
+    ),
+}
+
+
+def test_planted_sets_are_found_among_noise(make):
+    items = stack(items_of(make, *planted, account=rule) for rule, planted in PLANTED_SETS.items())
+    result = many_to_many_match(items).collect()
+    for rule, (booked, posted) in PLANTED_SETS.items():
+        rows = [row for row in result if row.account_id == rule]
+        assert len(rows) == len(booked + posted)
+        assert {(row.rule, row.match_id) for row in rows if not row.item_id} == {(UNMATCHED, None)}
+        assert {row.rule for row in rows if row.item_id} == {rule}
+        assert len({row.match_id for row in rows if row.item_id}) == 1
 
 
 def test_every_set_balances_and_every_leftover_appears_once(sides):

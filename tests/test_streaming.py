@@ -55,9 +55,9 @@ class Landing:
         return self.root / table.name
 
     def drop(self, table, columns, *rows):
-        path = self.folder(table) / f"{next(self.numbers)}.parquet"
-        pq.write_table(arrow_table(table, columns, rows), path)
-        return path
+        hidden = self.folder(table) / ".incoming"
+        pq.write_table(arrow_table(table, columns, rows), hidden)
+        return hidden.rename(hidden.with_name(f"{next(self.numbers)}.parquet"))
 
     def streams(self, *tables):
         return [watch_folder(self.spark, str(self.folder(table)), table) for table in tables]
@@ -109,6 +109,8 @@ def test_an_alert_is_raised_regraded_and_cleared(landing, store):
 
     def alerts_after(table, columns, row):
         landing.drop(table, columns, row)
+        # The first wait may end on a look at the folder that began before the file was there.
+        query.processAllAvailable()
         query.processAllAvailable()
         return values(store.read(prices.PRICE_ALERTS), "severity")
 
