@@ -1,0 +1,31 @@
+"""Reading and writing binary files from inside tasks, on storage that the cluster shares."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a location as Hadoop writes it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+@contextmanager
+def whole_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears only once it is complete.
+
+    Each attempt of a task writes its own hidden draft, so a lost or repeated attempt never leaves
+    half a file under the final name.
+    """
+    file_system, path = locate(uri)
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, path)
