@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tieout.llm.expressions import or_empty
@@ -68,25 +69,13 @@ def decode_documents(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids
     list decodes to null. A tokenizer that defines no decoder has its tokens joined by spaces.
     """
     tokenizer = Tokenizer.from_str(read_tokenizer(tokenizer_file))
-    shared = rows.sparkSession.sparkContext.broadcast((tokenizer.get_vocab(), tokenizer.decoder))
+    spellings = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+    shared = rows.sparkSession.sparkContext.broadcast((pa.array(spellings), tokenizer.decoder))
 
     @F.arrow_udf("string")
-    def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, decoder = shared.value
-        known, spellings = pa.array(vocabulary.values(), pa.int32()), pa.array(vocabulary.keys())
-        for batch in batches:
-            for some in slices(batch, np.diff(batch.offsets), _IDS_DECODED_AT_ONCE):
-                found = pc.index_in(some.flatten(), known)
-                n_found = offsets_of(found.is_valid().to_numpy(zero_copy_only=False))
-                edges = n_found[offsets_of(some.value_lengths().fill_null(0).to_numpy())]
-                tokens = pa.LargeListArray.from_arrays(
-                    edges, spellings.take(found.drop_null()), mask=some.is_null()
-                )
-                if decoder is None:
-                    yield pc.binary_join(tokens, " ")
-                else:
-                    texts = [decoder.decode(one.as_py()) if one.is_valid else None for one in tokens]
-                    yield pa.array(texts, pa.string())
+    def bpe_decode(lists: pa.Array) -> pa.Array:
+        portions = slices(lists, np.diff(lists.offsets), _IDS_DECODED_AT_ONCE)
+        return pa.concat_arrays([_decode(some, *shared.value) for some in portions])
 
     return rows.withColumn("decoded", bpe_decode(F.col(ids).cast("array<int>")))
 
@@ -253,6 +242,19 @@ def _pairs_inside_tokens(
     return number, joinable
 
 
+def _decode(lists: pa.ListArray, spellings: pa.Array, decoder: Decoder | None) -> pa.Array:
+    ids = lists.flatten()
+    in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
+    spelt = spellings.take(pc.if_else(in_range, ids, None))
+    n_spelt = offsets_of(spelt.is_valid().to_numpy(zero_copy_only=False))
+    edges = n_spelt[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+    tokens = pa.LargeListArray.from_arrays(edges, spelt.drop_null(), mask=lists.is_null())
+    if decoder is None:
+        return pc.binary_join(tokens, " ")
+    texts = [decoder.decode(one.as_py()) if one.is_valid else None for one in tokens]
+    return pa.array(texts, pa.string())
+
+
 def _require_byte_level_bpe(parsed: dict) -> None:
     model = parsed["model"]
     model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")

@@ -43,7 +43,7 @@ class LanguageSettings:
     feature_bits: int = 16
     centroids_per_language: int = 4
     sample_per_language: int = 1000
-    min_closeness: float = 0.35
+    min_closeness: float = 0.3
 
 
 class LanguageModel(NamedTuple):
