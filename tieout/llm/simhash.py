@@ -144,7 +144,8 @@ def _deal_into_cells(fingerprints: DataFrame, settings: SimHashSettings) -> Data
     """
     n_sets, value = settings.max_bits + 1, F.col("fingerprint")
     varying = F.bit_or(value).bitwiseXOR(F.bit_and(value))
-    pending, settled = fingerprints.select(F.lit(0).cast("long").alias("cell"), value), []
+    # All start in cell 0. A literal there would turn the first join below into a nested loop.
+    pending, settled = fingerprints.select(value.bitwiseAND(0).alias("cell"), value), []
     while True:
         crowded = materialize(
             pending.groupBy("cell")

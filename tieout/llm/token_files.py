@@ -24,9 +24,9 @@ from tieout.llm.pieces import (
     slices,
     splits_between_words,
 )
-from tieout.llm.task_files import locate, whole_file
 from tieout.llm.token_format import TokenFile, bits_per_id, write_token_file
 from tieout.sources import files
+from tieout.sources.task_files import locate, whole_file
 
 _MANIFEST_FIELDS = ("part", "first_doc_id", "last_doc_id", "n_documents", "n_tokens")
 _MANIFEST_TYPE = ", ".join(f"{name} long" for name in _MANIFEST_FIELDS)

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tieout.llm.expressions import or_empty, record
-from tieout.llm.task_files import locate, whole_file
 from tieout.sources import files
+from tieout.sources.task_files import locate, whole_file
 
 ALLOW, BLOCK = "allow", "block"
 
