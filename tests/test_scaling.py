@@ -22,9 +22,13 @@ def uneven(spark):
     return spark.createDataFrame(rows, "key string, n int, value int")
 
 
-@pytest.fixture
-def both_plans(uneven, tiny_tasks):
-    return Groups(("key",)), Groups.measure(uneven, ["key"])
+@pytest.fixture(params=["listed", "stored"])
+def both_plans(request, uneven, tiny_tasks, monkeypatch):
+    if request.param == "stored":
+        monkeypatch.setattr("tieout.scaling.groups.MAX_LISTED_GROUPS", 1)
+    measured = Groups.measure(uneven, ["key"])
+    assert bool(measured.listed) == (request.param == "listed")
+    return Groups(("key",)), measured
 
 
 def test_only_groups_over_the_limit_are_hot(uneven, both_plans):
@@ -34,7 +38,13 @@ def test_only_groups_over_the_limit_are_hot(uneven, both_plans):
 
 
 def test_small_tables_have_no_hot_groups(uneven):
-    assert Groups.measure(uneven, ["key"]).hot == ()
+    assert not Groups.measure(uneven, ["key"]).hot
+
+
+def test_a_group_stays_hot_however_large_the_table(spark):
+    rows = spark.range(22_000_000).select(F.greatest("id", F.lit(3_999)).alias("key"))
+    _, hot = Groups.measure(rows, ["key"], min_rows=316).split(rows)
+    assert bag(hot) == {3_999: 4_000}
 
 
 def test_totals_do_not_depend_on_the_plan(uneven, both_plans):

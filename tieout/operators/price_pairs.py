@@ -61,13 +61,13 @@ def tally_prices(
     if keys.hot:
         quotes, crowded_quotes = keys.split(quotes)
         loads, crowded_loads = keys.split(loads)
-        tallies = _tally_crowded_keys(crowded_quotes, crowded_loads, limits)
+        tallies = _tally_crowded_keys(crowded_quotes, crowded_loads, keys, limits)
     pairs = quotes.join(loads, list(PRICE_KEY), "left")
     return stack([pairs.withColumn("n_pairs", F.lit(1).cast("long")), *tallies])
 
 
 def _tally_crowded_keys(
-    quotes: DataFrame, loads: DataFrame, limits: PriceLimits
+    quotes: DataFrame, loads: DataFrame, keys: Groups, limits: PriceLimits
 ) -> list[DataFrame]:
     """Count pairs by sorting: how many internal prices lie up to each band's upper end."""
     quote_columns = quotes.columns
@@ -75,7 +75,7 @@ def _tally_crowded_keys(
     quotes = quotes.groupBy(quote_columns).agg(F.count("*").alias("copies"))
 
     unpriced = loads.groupBy(*PRICE_KEY).agg(F.count_if(price.isNull()).alias("n_unpriced"))
-    missing = quotes.join(F.broadcast(unpriced), list(PRICE_KEY), "left").select(
+    missing = quotes.join(keys.broadcast_if_few(unpriced), list(PRICE_KEY), "left").select(
         *quote_columns, (copies * F.coalesce("n_unpriced", F.lit(1))).alias("n_pairs")
     )
 

@@ -20,9 +20,11 @@ from tieout.sources.scratch import materialize
 TASK_ROWS_SETTING = "spark.tieout.groupRowsPerTask"
 _DEFAULT_TASK_ROWS = 100_000
 
-# A hot group holds over 1/4096 of the rows, so there are never more than 4096 of them.
-_MAX_HOT_GROUPS = 4096
-_COUNTERS = 4 * _MAX_HOT_GROUPS
+# Up to so many hot groups are listed in the plan itself, and rows per group are broadcast.
+MAX_LISTED_GROUPS = 4096
+_COUNTERS = 4 * MAX_LISTED_GROUPS
+# Where sizes are estimated, a group that is just hot is expected to be drawn so many times.
+_DRAWS_PER_HOT_GROUP = 64
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -46,31 +48,49 @@ MIN = Fold(F.min, F.least)
 class Groups:
     """Grouping columns, with the hashes of the key values that are too big for one task.
 
-    ``colocated`` says that the rows have already been shuffled by these keys or coarser ones.
+    A few such hashes are ``listed``. If there are more, they are ``stored`` in a DataFrame and
+    nothing is broadcast. ``colocated`` says that the rows have already been shuffled by these
+    keys or coarser ones.
     """
 
     keys: tuple[str, ...]
-    hot: tuple[int, ...] = ()
+    listed: tuple[int, ...] = ()
+    stored: DataFrame | None = None
     colocated: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> Self:
-        """Find the hot groups of ``rows``. This runs a Spark job.
+        """Find the groups of over ``min_rows`` rows, however large the table. This runs Spark jobs.
 
         Keys are first counted in a fixed number of shared counters. A counter is at least as
-        large as any of its groups, so only the keys of large counters are counted one by one.
+        large as any of its groups, so only the keys of large counters are counted one by one. If
+        those are too many to shuffle cheaply, their sizes are estimated from random draws, which
+        miss a group of twice the limit less than once in a billion times.
         The result also serves any subset or aggregate of ``rows``, whose groups are no larger.
         """
         keys = tuple(keys)
         min_rows = min_rows or rows_per_task(rows.sparkSession)
         key_hash = F.xxhash64(*keys)
         counter = F.pmod(key_hash, F.lit(_COUNTERS))
-        counts = _counts_above(rows, counter, min_rows)
-        limit = max(min_rows, sum(counts.values()) // _MAX_HOT_GROUPS)
-        suspects = [number for number, count in counts.items() if count > limit]
-        if not suspects:
+        counts = dict(_counts_above(rows, counter, min_rows).collect())
+        if not counts:
             return cls(keys)
-        return cls(keys, tuple(_counts_above(rows.where(counter.isin(suspects)), key_hash, limit)))
+        suspects = rows.select(key_hash.alias("_hot"), counter.alias("counter")).where(
+            f"counter IN ({', '.join(map(str, counts))})"
+        )
+        if sum(counts.values()) > MAX_LISTED_GROUPS * min_rows and min_rows > _DRAWS_PER_HOT_GROUP:
+            suspects = suspects.sample(_DRAWS_PER_HOT_GROUP / min_rows, seed=0)
+            min_rows = _DRAWS_PER_HOT_GROUP
+        hot = materialize(_counts_above(suspects, F.col("_hot"), min_rows).drop("count"))
+        first = hot.head(MAX_LISTED_GROUPS + 1)
+        if len(first) > MAX_LISTED_GROUPS:
+            return cls(keys, stored=hot)
+        return cls(keys, listed=tuple(key for (key,) in first))
+
+    @property
+    def hot(self) -> bool:
+        """Whether any group is too big for one task."""
+        return bool(self.listed) or self.stored is not None
 
     def subdivide(self, rows: DataFrame, *more_keys: str) -> Self:
         """Groups by further columns. Nothing is measured unless a group here is hot."""
@@ -79,9 +99,17 @@ class Groups:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and those of hot groups."""
-        is_hot = F.xxhash64(*self.keys).isin(*self.hot)
+        key_hash = F.xxhash64(*self.keys)
+        if self.stored is not None:
+            same = key_hash == F.col("_hot")
+            return rows.join(self.stored, same, "anti"), rows.join(self.stored, same, "semi")
+        is_hot = key_hash.isin(*self.listed)
         return rows.where(~is_hot), rows.where(is_hot)
 
+    def broadcast_if_few(self, per_hot_group: DataFrame) -> DataFrame:
+        """Broadcast rows that are about one per hot group, if those groups are known to be few."""
+        return F.broadcast(per_hot_group) if self.stored is None else per_hot_group
+
     def apply(self, rows: DataFrame, steps: Callable[[DataFrame, Self], DataFrame]) -> DataFrame:
         """Run several steps that each work within these groups or within finer ones.
 
@@ -93,7 +121,7 @@ class Groups:
         if not self.hot:
             return steps(rows.repartition(*self.keys), replace(self, colocated=True))
         ordinary, hot = self.split(rows)
-        return stack([replace(self, hot=()).apply(ordinary, steps), steps(materialize(hot), self)])
+        return stack([Groups(self.keys).apply(ordinary, steps), steps(materialize(hot), self)])
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's whole group."""
@@ -103,7 +131,7 @@ class Groups:
             return rows.withColumns(windowed)
         ordinary, hot = self.split(rows)
         hot = materialize(hot)
-        totals = F.broadcast(hot.groupBy(*self.keys).agg(*named(**aggregates)))
+        totals = self.broadcast_if_few(hot.groupBy(*self.keys).agg(*named(**aggregates)))
         return stack(
             [ordinary.withColumns(windowed), join_null_safe(hot, totals, self.keys, "inner")]
         )
@@ -134,7 +162,7 @@ class Groups:
         within = fold.aggregate(value).over(_earlier(range_keys, order))
         # There is at most one start per shuffle partition plus one per hot group.
         folded = (
-            join_null_safe(ranged, F.broadcast(starts), range_keys, "inner")
+            join_null_safe(ranged, self.broadcast_if_few(starts), range_keys, "inner")
             .withColumn(name, fold.combine(F.col("_carried"), within))
             .drop("_range", "_carried")
         )
@@ -159,7 +187,7 @@ class Groups:
 
         Hot keys meet in an inner join, which adaptive execution can split on both sides. Exact
         copies join as one row and multiply only afterwards, so a later filter can drop them all
-        at once. Unmatched rows are found against the other side's hot keys, which are few.
+        at once. Unmatched rows are found against the other side's distinct hot keys.
         """
         keys = list(self.keys)
         if not self.hot:
@@ -168,14 +196,12 @@ class Groups:
         right, hot_right = self.split(right)
         distinct = _merge_copies(hot_left, "_left").join(_merge_copies(hot_right, "_right"), keys)
         copies = explode_range(distinct, F.lit(1), F.col("_left") * F.col("_right"), "_copy")
-        return stack(
-            [
-                left.join(right, keys, "full"),
-                copies.drop("_left", "_right", "_copy"),
-                hot_left.join(F.broadcast(hot_right.select(keys).distinct()), keys, "left_anti"),
-                hot_right.join(F.broadcast(hot_left.select(keys).distinct()), keys, "left_anti"),
-            ]
-        )
+        unmatched = [
+            own.join(self.broadcast_if_few(other.select(keys).distinct()), keys, "left_anti")
+            for own, other in ((hot_left, hot_right), (hot_right, hot_left))
+        ]
+        matched = copies.drop("_left", "_right", "_copy")
+        return stack([left.join(right, keys, "full"), matched, *unmatched])
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -194,9 +220,8 @@ def _merge_copies(rows: DataFrame, counter: str) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias(counter))
 
 
-def _counts_above(rows: DataFrame, value: Column, limit: int) -> dict[int, int]:
-    """Collects at most ``_COUNTERS`` pairs of numbers, however many rows there are."""
-    return dict(rows.groupBy(value).count().where(F.col("count") > limit).collect())
+def _counts_above(rows: DataFrame, value: Column, limit: int) -> DataFrame:
+    return rows.groupBy(value).count().where(F.col("count") > limit)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
