@@ -1,5 +1,6 @@
 """The sequential helpers, against their definitions written out naively."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 from statistics import mean, pvariance
@@ -7,7 +8,7 @@ from statistics import mean, pvariance
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tieout.functions.kernels import balance_days, clip_outliers, pair_by_distance
+from tieout.functions.kernels import balance_days, clip_outliers, pair_by_distance, split_amounts
 
 thorough = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 dated_items = st.dictionaries(st.integers(0, 60), st.integers(0, 12), max_size=15)
@@ -56,3 +57,21 @@ def test_balanced_days_are_sound_and_leave_nothing_to_find(booked, posted):
             left -= set(used)
     subsets = [[s for n in range(1, 5) for s in combinations(left, n)] for left in free]
     assert not any(balances(*match) for match in product(*subsets))
+
+
+@thorough
+@given(st.lists(st.integers(-5, 25), max_size=9), st.lists(st.integers(-5, 12), max_size=12))
+def test_splits_are_sound_and_leave_nothing_to_find(booked, posted):
+    left, taken = (Counter(booked), Counter(posted)), ([], [])
+    for *amounts, times in split_amounts(*left):
+        sides = [list(own.elements()) for own in amounts]
+        assert sum(sides[0]) == sum(sides[1]) and sorted(map(len, sides)) in (
+            [1, 2], [1, 3], [1, 4]
+        )
+        for so_far, own in zip(taken, sides):
+            so_far += own * times
+    for given_amounts, so_far, rest in zip((booked, posted), taken, left):
+        assert sorted([*so_far, *rest.elements()]) == sorted(given_amounts)
+    for singles, parts in (left, left[::-1]):
+        sums = {sum(some) for size in (2, 3, 4) for some in combinations(parts.elements(), size)}
+        assert not sums & set(singles.elements())

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -9,11 +10,12 @@ from tests.odd_tables import odd_rows
 from tests.support import GL, TXN, bag, day, values
 from tieout.functions.frames import stack
 from tieout.operators import matching
+from tieout.operators.clearing_rules import clearing_rules
 from tieout.operators.ledger_items import ITEM_COLUMNS, ledger_items
 from tieout.operators.matching import UNMATCHED
 from tieout.operators.nearest_matching import match_items_nearest
-from tieout.operators.open_items import open_item_aging, reversal_pairs
-from tieout.operators.set_matching import many_to_many_match
+from tieout.operators.open_items import clear_items, open_item_aging, reversal_pairs
+from tieout.operators.set_matching import clear_leftovers, many_to_many_match
 from tieout.scaling.groups import TASK_ROWS_SETTING
 from tieout.schemas import POSTINGS, TRANSACTIONS
 from tieout.sources.parquet import read_tables
@@ -104,8 +106,9 @@ def test_nearest_matching_is_exact_in_groups_too_large_for_a_task(make, configur
 
 # For each rule, transactions and postings that only it can clear. Items with the id 0 are noise.
 PLANTED_SETS = {
-    "SAME AMOUNT": ([(1, 1, "A", 7), (0, 1, "A", 50)], [(2, 6, "A", 7), (0, 8, "A", 50)]),
+    "LATE": ([(1, 1, "A", 7), (0, 1, "A", 50)], [(2, 6, "A", 7), (0, 8, "A", 50)]),
     "SPLIT POSTING": ([(1, 1, "A", 7), (0, 1, "A", 50)], [(2, 3, "A", 3), (3, 3, "A", 4)]),
+    "PART OF DAY": ([(1, 1, "A", 700)], [(2, 3, "A", 300), (3, 3, "A", 400), (0, 3, "A", 55)]),
     "SECURITY DAYS": (
         [(1, 1, "A", 10), (0, 2, "A", 99), (2, 3, "A", 25)],
         [(3, 2, "A", 15), (4, 5, "A", 20), (0, 5, "B", 1)],
@@ -145,6 +148,55 @@ def test_every_set_balances_and_every_leftover_appears_once(sides):
         assert booked and posted and sum(booked) == sum(posted)
         assert (max(dates) - min(dates)).days <= 5
         assert len({(member.account_id, member.rule) for member in members}) == 1
+    assert splits_among(result.where("rule = 'UNMATCHED'").drop("match_id").dropna()) == []
+
+
+def splits_among(open_items):
+    """Every item that equals two to four of the other side's on one nearby day."""
+    lots = defaultdict(lambda: defaultdict(list))
+    for row in open_items.collect():
+        lots[row.account_id, row.security_id][row.side, row.item_date].append(row.amount)
+    return [
+        (holding, single)
+        for holding, own in lots.items()
+        for (side, date), singles in own.items()
+        for (other_side, other_date), parts in own.items()
+        if side != other_side and abs(date - other_date).days <= 5
+        for single in singles
+        if any(sum(some) == single for size in (2, 3, 4) for some in combinations(parts, size))
+    ]
+
+
+def test_part_of_a_day_clears_on_either_side_and_in_a_large_lot(make):
+    strays = [(0, 1, "A", 10_007 * n * n) for n in range(1, 150)]
+    booked = [(1, 1, "A", 300), (2, 1, "A", 400), (3, 1, "A", -9), (4, 1, "A", 2), *strays]
+    cleared = many_to_many_match(items_of(make, booked, [(5, 2, "A", 693), (0, 2, "A", 55)]))
+    assert bag(cleared, "item_id rule") == {(0, UNMATCHED): 150} | {
+        (item_id, "PART OF DAY"): 1 for item_id in range(1, 6)
+    }
+
+
+def test_accounts_too_large_for_a_task_clear_the_same_sets(make, configure):
+    chance = random.Random(3)
+
+    def side(amounts):
+        places = [
+            (chance.randint(1, 60), chance.randint(1, 25), chance.choice([*"AAB", None]))
+            for _ in range(60)
+        ]
+        return [(*place, chance.choice(amounts)) for place in places]
+
+    booked, posted = side(range(-9, 40)), side(range(-9, 15))
+    booked += [(7, 40, "C", 9)] * 20
+    posted += [(7, 41, "C", 3)] * 50
+    for offset, planted in enumerate(PLANTED_SETS.values(), 3):
+        for own, more in zip((booked, posted), planted):
+            own += [(item_id, number + 20 * offset, *rest) for item_id, number, *rest in more]
+    items = stack([items_of(make, booked, posted), items_of(make, *PLANTED_SETS["LATE"], "Y")])
+    in_one_task = bag(clear_leftovers(items, clearing_rules()))
+    configure(TASK_ROWS_SETTING, 100)
+    assert bag(clear_leftovers(items, clearing_rules())) == in_one_task
+    assert {row[-2] for row in in_one_task} == {UNMATCHED, "REVERSED", *PLANTED_SETS}
 
 
 def test_a_reversal_cancels_the_double_and_not_the_matched_posting(make):
@@ -153,21 +205,70 @@ def test_a_reversal_cancels_the_double_and_not_the_matched_posting(make):
     assert values(pairs) == [("X", "A", 5, 2, day(1), 3, day(4))]
 
 
+def test_late_postings_are_no_reversal_and_reversals_are_not_aged(make):
+    booked = [(1, 1, "A", 100), (2, 2, "A", -100)]
+    late, net_entry = [(1, 2, "A", 100), (2, 3, "A", -100)], [(3, 1, None, 8), (4, 9, None, -8)]
+    repeated_ids = [(5, 1, "B", 6), (5, 1, "B", 6), (6, 2, "B", -6), (6, 4, "B", -6)]
+    items = items_of(make, booked, late + net_entry + repeated_ids)
+    assert bag(reversal_pairs(items), "security_id debit_id credit_id credit_date") == {
+        (None, 3, 4, day(9)): 1,
+        ("B", 5, 6, day(2)): 1,
+        ("B", 5, 6, day(4)): 1,
+    }
+    assert open_item_aging(items, day(20)).isEmpty()
+
+
+def take_nearest(ones, others, max_days):
+    """Pair rows by listing all candidates, and remove the pairs from both lists."""
+    candidates = [
+        (abs(a.item_date - b.item_date).days, a[1:3], b[1:3], a, b) for a in ones for b in others
+    ]
+    for days, *_, one, other in sorted(candidates, key=lambda candidate: candidate[:3]):
+        if days <= max_days and one in ones and other in others:
+            ones.remove(one)
+            others.remove(other)
+            yield one, other
+
+
 def test_reversals_equal_listing_all_candidates(sides):
-    items, earliest = ledger_items(*sides), defaultdict(dict)
-    left = matching.match_waterfall(items).where("rule = 'UNMATCHED' AND side = 'GL'").dropna()
-    for row in left.orderBy("item_date").collect():
-        earliest[row.account_id, row.security_id, row.amount].setdefault(row.item_id, row.item_date)
-
-    expected = Counter()
-    for (account, security, amount), debits in earliest.items():
-        credits = earliest.get((account, security, -amount), {}) if amount > 0 else {}
-        candidates = [(abs(debits[d] - credits[c]).days, d, c) for d in debits for c in credits]
-        for days, debit, credit in sorted(candidates):
-            if days <= 10 and debit in debits and credit in credits:
-                ends = debit, debits.pop(debit), credit, credits.pop(credit)
-                expected[account, security, amount, *ends] += 1
+    items, equal = ledger_items(*sides), defaultdict(lambda: ([], []))
+    left = matching.match_waterfall(items).where("rule = 'UNMATCHED'").select(*ITEM_COLUMNS)
+    for row in left.dropna(subset=["item_date", "account_id", "amount"]).collect():
+        equal[row.account_id, row.security_id, row.amount][row.side == "GL"].append(row)
+
+    late = [
+        pair for key, own in equal.items() if key[1] is not None for pair in take_nearest(*own, 5)
+    ]
+    expected = Counter(
+        (account, security, amount, *debit[1:3], *credit[1:3])
+        for (account, security, amount), (_, debits) in list(equal.items())
+        if amount > 0
+        for debit, credit in take_nearest(debits, equal[account, security, -amount][1], 10)
+    )
     assert bag(reversal_pairs(items)) == expected
+    rules = bag(many_to_many_match(items), "rule")
+    assert (rules["LATE"], rules["REVERSED"]) == (2 * len(late), 2 * expected.total())
+
+
+def test_every_item_is_cleared_by_something_or_aged(make):
+    booked = [(1, 1, "A", 5), (2, 1, "B", 7), (3, 1, "C", 9), (4, 17, "D", 1), (5, None, "D", 1)]
+    posted = [(1, 1, "A", 5), (2, 2, "B", 7), (3, 3, "C", 4), (3, 3, "C", 5)]
+    posted += [(6, 1, "E", 2), (6, 9, "E", -2)]
+    rows = clear_items(items_of(make, booked, posted), day(20))
+    assert bag(rows, "item_id rule set_rule aging_status") == {
+        (1, "ONE TO ONE", None, None): 2,
+        (2, "LATE", None, None): 2,
+        (3, "LEFTOVER", "SPLIT POSTING", None): 3,
+        (4, "LEFTOVER", None, "AGING — PRIORITY"): 1,
+        (5, "LEFTOVER", None, "UNDATED"): 1,
+        (6, "REVERSED", None, None): 2,
+    }
+    links = set(values(rows, "item_id pair_id set_id"))
+    assert sorted((n, bool(pair), bool(group)) for n, pair, group in links if pair or group) == [
+        (2, True, False),
+        (3, False, True),
+        (6, True, False),
+    ]
 
 
 def test_only_items_that_never_cleared_grow_old(make):

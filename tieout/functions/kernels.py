@@ -1,18 +1,21 @@
-"""The three sequential steps that column expressions cannot state.
+"""The few sequential steps that column expressions cannot state.
 
-Each works on one small group that Spark has already formed, from inside a pandas UDF.
+Each works on one small group that Spark has already formed, from inside a vectorised UDF.
 """
 
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement, islice
 
 from pyspark import cloudpickle
 
 # Send these functions along with the tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SPLIT_SIZES = (2, 3, 4)
+_PAIRS_AT_ONCE = 500_000
+
 
 def clip_outliers(values: Sequence[int], deviations: int) -> tuple[int, int, int, int]:
     """Discard values over ``deviations`` population standard deviations from the mean, repeatedly.
@@ -56,6 +59,46 @@ def pair_by_distance(
         free = still_free
 
 
+def lags_nearest_first(max_days: int) -> list[int]:
+    """Days by which postings may trail their transactions: 0, 1, -1, 2, -2 and so on."""
+    return sorted(range(-max_days, max_days + 1), key=lambda lag: (abs(lag), -lag))
+
+
+def split_amounts(booked: Counter, posted: Counter) -> Iterator[tuple[Counter, Counter, int]]:
+    """Take out every set in which one amount of a side equals two to four of the other.
+
+    Both sides count their items by amount, so copies cost nothing, and are reduced in place.
+    Yields the booked and the posted amounts of one set, and how many such sets were taken.
+    Smaller sets go first, then those with a single transaction, then lower amounts.
+    """
+    for size in SPLIT_SIZES:
+        yield from _splits(booked, posted, size)
+        for single, parts, times in _splits(posted, booked, size):
+            yield parts, single, times
+
+
+def _splits(singles: Counter, parts: Counter, size: int) -> Iterator[tuple[Counter, Counter, int]]:
+    """Two of the parts are looked up by their sum, so only the others have to be tried."""
+    if parts.total() < size or not singles.total():
+        return
+    pairs = combinations_with_replacement(sorted(+parts), 2)
+    while some_pairs := list(islice(pairs, _PAIRS_AT_ONCE)):
+        by_sum = defaultdict(list)
+        for pair in some_pairs:
+            by_sum[sum(pair)].append(pair)
+        for target in sorted(+singles):
+            for others in combinations_with_replacement(sorted(+parts), size - 2):
+                for pair in by_sum.get(target - sum(others), ()):
+                    needed = Counter(others + pair)
+                    n_sets = min(parts[one] // n for one, n in needed.items())
+                    if times := min(singles[target], n_sets):
+                        singles[target] -= times
+                        parts.subtract({one: n * times for one, n in needed.items()})
+                        yield Counter([target]), needed, times
+                if not singles[target]:
+                    break
+
+
 def balance_days(
     booked: dict[int, int], posted: dict[int, int], max_days: int
 ) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:

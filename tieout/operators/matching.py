@@ -22,7 +22,7 @@ from tieout.schemas import MONEY
 from tieout.sources.scratch import materialize
 
 ONE_TO_ONE, SECURITY_TOTAL, DAY_TOTAL = "ONE TO ONE", "SECURITY TOTAL", "DAY TOTAL"
-UNMATCHED = "UNMATCHED"
+MATCHED, UNMATCHED = "MATCHED", "UNMATCHED"
 
 
 def duplicate_items(items: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def match_items(items: DataFrame) -> DataFrame:
     """Every item once, beside its partner if it has one. Items with a null value never pair."""
     status = first_match(
         [(F.col("gl_id").isNull(), "TRANSACTION ONLY"), (F.col("txn_id").isNull(), "GL ONLY")],
-        "MATCHED",
+        MATCHED,
     )
     pairs = Groups.measure(items, MATCH_KEY).apply(items, _side_by_side)
     return pairs.select(*MATCH_KEY, "txn_id", "gl_id", status.alias("status"))

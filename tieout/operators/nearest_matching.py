@@ -21,14 +21,27 @@ from tieout.sources.scratch import materialize
 _PAIRS = "array<struct<txn_id: long, txn_day: int, gl_id: long, gl_day: int>>"
 
 
-def _unambiguous(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row per id, leaving out the ids whose rows are not all exact copies."""
-    row = F.struct(*[name for name in rows.columns if name != id_column])
+def _unambiguous(transactions: DataFrame, postings: DataFrame) -> DataFrame:
+    """One item per id, leaving out the ids whose rows are not all exact copies.
+
+    Columns that matching does not need, such as descriptions, are shuffled only as a digest.
+    """
+
+    def digested(rows: DataFrame, text: str) -> DataFrame:
+        row = F.struct(*[F.col(name).cast("string") for name in rows.columns])
+        return rows.withColumn(text, F.xxhash64(F.to_json(row)))
+
+    items = ledger_items(
+        digested(transactions, "txn_type"), digested(postings, "description"), with_text=True
+    )
+    # Two versions decide an id, and Spark keeps no more of them in a task before it shuffles.
+    versions = Window.partitionBy("side", "item_id").orderBy("text")
     return (
-        rows.groupBy(id_column)
-        .agg(*named(lowest=F.min(row), highest=F.max(row)))
-        .where(F.col("lowest") == F.col("highest"))
-        .select(id_column, "lowest.*")
+        items.distinct()
+        .withColumn("version", F.row_number().over(versions))
+        .where(F.col("version") <= 2)
+        .withColumn("rival", F.lead("version").over(versions))
+        .where((F.col("version") == 1) & F.col("rival").isNull())
     )
 
 
@@ -42,8 +55,8 @@ def match_items_nearest(
     keys = ("account_id", "security_id", "amount")
     complete = present(*MATCH_KEY)
     groups = Groups.measure(ledger_items(transactions, postings).where(complete), keys)
-    items = ledger_items(_unambiguous(transactions, "txn_id"), _unambiguous(postings, "gl_id"))
-    return pair_nearest(items.where(complete), groups, max_days).select(
+    items = _unambiguous(transactions, postings).where(complete)
+    return pair_nearest(items, groups, max_days).select(
         "txn_id",
         "gl_id",
         "account_id",
@@ -74,7 +87,7 @@ def pair_nearest(items: DataFrame, groups: Groups, max_days: int) -> DataFrame:
         if large.isEmpty():
             break
         # Large groups are paired one distance at a time, which may leave them small enough.
-        found = _pair_in_blocks(large, groups.keys, distance)
+        found = materialize(_pair_at_distance(large, groups.keys, distance))
         pairs.append(found)
         items = materialize(_unpaired(large, found, groups.keys))
         groups = Groups.measure(items, groups.keys)
@@ -114,47 +127,94 @@ def _numbered(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(Groups.measure(items, keys).with_row_number(items, ["item_id"], "number"))
 
 
-def _pair_in_blocks(items: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
+def _pair_at_distance(items: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
     """The pairs exactly ``distance`` days apart in groups that are too large for a task.
 
-    Transactions are cut into blocks by id. A day's postings are always taken in id order, so all
-    that a block needs to know is how many of them earlier blocks took. All blocks run in parallel
-    on a guess of those counts, and their results become the next guess. The first block is right
-    at once and every pass settles at least one more, so an unchanged guess is the exact answer.
+    Where a day's transactions and a day's postings can only meet each other, the nth pairs with
+    the nth. Only days that compete for a partner need the passes of ``_pair_in_blocks``.
     """
-    block_rows = max(rows_per_task(items.sparkSession) // 3, 1)
-    queue = [*keys, "day"]
-    transactions = _numbered(items.where(is_transaction()), keys).withColumn(
-        "block", F.expr(f"(number - 1) DIV {block_rows}")
+    days = items.select(*keys, "side", "day").distinct()
+    booked = days.where(is_transaction()).select(
+        *keys, *named(txn_day=F.col("day"), gl_day=F.explode(_within_reach(distance)))
     )
-    postings = _numbered(items.where(is_posting()), queue)
-    within_reach = F.array(*[F.col("day") + lag for lag in {-distance, distance}])
-    demand = (
-        transactions.withColumn("day", F.explode(within_reach))
-        .groupBy(*queue, "block")
-        .agg(F.count("*").alias("wanted"))
+    posted = days.where(is_posting()).select(*keys, F.col("day").alias("gl_day"))
+    n_links = [F.count("*").over(Window.partitionBy(*keys, day)) for day in ("txn_day", "gl_day")]
+    links = materialize(
+        booked.join(posted, [*keys, "gl_day"]).withColumn("contested", F.greatest(*n_links) > 1)
     )
-    earlier_blocks = (
-        Window.partitionBy(queue).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def items_of(some_links: DataFrame) -> list[DataFrame]:
+        return [
+            items.where(side).join(some_links.withColumnRenamed(day, "day"), [*keys, "day"], "semi")
+            for side, day in ((is_transaction(), "txn_day"), (is_posting(), "gl_day"))
+        ]
+
+    exclusive, contested = links.where("NOT contested"), links.where("contested")
+    ranked = _numbered(stack(items_of(exclusive)), [*keys, "side", "day"])
+
+    def ranked_side(side: Column, prefix: str) -> DataFrame:
+        names = {"item_id": f"{prefix}_id", "day": f"{prefix}_day"}
+        return ranked.where(side).withColumnsRenamed(names).drop("side")
+
+    pairs = (
+        ranked_side(is_transaction(), "txn")
+        .join(exclusive, [*keys, "txn_day"])
+        .join(ranked_side(is_posting(), "gl"), [*keys, "gl_day", "number"])
+        .drop("contested", "number")
     )
+    if contested.isEmpty():
+        return pairs
+    return stack([pairs, _pair_in_blocks(*items_of(contested), keys, distance)])
 
-    def gone_after(taken: str) -> Column:
-        return or_zero(F.sum(taken).over(earlier_blocks))
 
-    guess = materialize(demand.withColumn("gone", gone_after("wanted")))
-    while True:
-        gone = F.col("gone")
+def _within_reach(distance: int) -> Column:
+    return F.array(*[F.col("day") + lag for lag in {-distance, distance}])
+
+
+def _pair_in_blocks(
+    transactions: DataFrame, postings: DataFrame, keys: Sequence[str], distance: int
+) -> DataFrame:
+    """Pair transactions that can choose between two days, or whose postings can.
+
+    Transactions are cut into blocks by id. A day's postings are always taken in id order, so all
+    that a block needs to know is how many of them earlier blocks took. Blocks run in parallel on
+    a guess of those counts, and their results become the next guess. Only blocks whose guess has
+    changed run again. The first block is right at once and every pass settles at least one more,
+    so an unchanged guess is the exact answer. Passes write only counts; pairs are made at the end.
+    """
+    block_rows = max(rows_per_task(transactions.sparkSession) // 3, 1)
+    queue, block = [*keys, "day"], [*keys, "block"]
+    transactions = _numbered(transactions, keys).withColumn(
+        "block", F.expr(f"(number - 1) DIV {block_rows}")
+    )
+    postings = _numbered(postings, queue)
+    gone, taken = F.col("gone"), F.col("taken")
+
+    def pairs_under(guess: DataFrame) -> DataFrame:
         offered = explode_range(guess, gone + 1, gone + F.col("wanted"), "number")
-        blocks = stack([transactions, offered.join(postings, [*queue, "number"])])
-        pairs = materialize(_pair_in_tasks(blocks, [*keys, "block"], [distance]))
-        taken = pairs.groupBy(*keys, F.col("gl_day").alias("day"), "block").count()
-        guess = materialize(
-            guess.join(taken, [*queue, "block"], "left").select(
-                *demand.columns, *named(gone=gone_after("count"), guessed=gone)
-            )
-        )
-        if guess.where(gone != F.col("guessed")).isEmpty():
-            return pairs.drop("block")
+        booked = transactions.join(guess, block, "semi")
+        posted = offered.join(postings, [*queue, "number"])
+        return _pair_in_tasks(stack([booked, posted]), block, [distance])
+
+    def next_guess(counts: DataFrame) -> DataFrame:
+        taken_before = F.sum(taken).over(Window.partitionBy(queue).orderBy("block")) - taken
+        now_gone = F.least(taken_before, F.col("queued"))
+        changed = counts.withColumns({"gone": now_gone, "stale": ~now_gone.eqNullSafe(gone)})
+        any_changed = F.max("stale").over(Window.partitionBy(block))
+        return materialize(changed.withColumn("stale", any_changed))
+
+    guess = next_guess(
+        transactions.withColumn("day", F.explode(_within_reach(distance)))
+        .groupBy(*queue, "block")
+        .agg(*named(wanted=F.count("*"), taken=F.count("*"), gone=F.lit(None).cast("long")))
+        .join(postings.groupBy(queue).agg(F.count("*").alias("queued")), queue)
+    )
+    while not (stale := guess.where("stale")).isEmpty():
+        counts = pairs_under(stale).groupBy(*block, F.col("gl_day").alias("day")).count()
+        now_taken = F.when(F.col("stale"), or_zero("count")).otherwise(taken)
+        recounted = guess.join(counts, [*block, "day"], "left").withColumn("taken", now_taken)
+        guess = next_guess(recounted.drop("count"))
+    return pairs_under(guess).drop("block")
 
 
 def _unpaired(items: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,66 +1,64 @@
-"""Working down the items that matching leaves. ``items`` is the result of ``ledger_items``."""
+"""Working down the items that matching leaves. ``items`` is the result of ``ledger_items``.
+
+All results here follow one order: same-day matches, late postings, reversals, sets, and aging.
+So no item is both matched and reversed, and nothing that has cleared is aged.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, sum_amounts
-from tieout.functions.frames import named, present
+from tieout.functions.frames import named, stack
 from tieout.limits import LedgerLimits
+from tieout.operators.clearing_rules import LATE, REVERSED, clearing_rules
 from tieout.operators.ledger import aging_status
-from tieout.operators.ledger_items import (
-    MATCH_KEY,
-    POSTING,
-    TRANSACTION,
-    gap_share,
-    is_posting,
-    is_transaction,
-)
+from tieout.operators.ledger_items import gap_share, is_posting, is_transaction
 from tieout.operators.matching import UNMATCHED, match_waterfall
-from tieout.operators.nearest_matching import pair_nearest
-from tieout.operators.set_matching import many_to_many_match
-from tieout.scaling.groups import Groups
+from tieout.operators.set_matching import clear_leftovers, leftovers, many_to_many_match
 from tieout.sources.scratch import materialize
 
+LEFTOVER = "LEFTOVER"
+
 
 def reversal_pairs(items: DataFrame, max_days: int = 10) -> DataFrame:
-    """Unmatched postings that undo each other, such as a double posting and its reversal.
+    """Postings of no transaction that undo each other, such as a double posting and its reversal.
 
-    They show as two breaks, on their two days, although nothing is left to correct. A debit and
-    a credit of one account, security and amount pair one to one, closest dates first.
+    They show as two breaks, on their two days, although nothing is left to correct. Postings that
+    are merely late are matched first. Then a debit and a credit of one account, security and
+    amount pair one to one, closest dates first. Postings without a security pair among themselves,
+    and rows that repeat an id each count.
     """
-    amount, keys = F.col("amount"), ("account_id", "security_id", "amount")
-    # The matcher pairs two sides, so debits stand in for its transactions.
-    side = F.when(amount > 0, TRANSACTION).otherwise(POSTING)
-    postings = materialize(
-        match_waterfall(items)
-        .where(is_posting() & (F.col("rule") == UNMATCHED) & present(*MATCH_KEY) & (amount != 0))
-        .withColumns({"side": side, "amount": F.abs(amount)})
-        .groupBy(*keys, "side", "item_id")
-        .agg(F.min("item_date").alias("item_date"))
-    )
-    return pair_nearest(postings, Groups.measure(postings, keys), max_days).select(
-        *keys,
-        *named(debit_id=F.col("txn_id"), debit_date=F.date_from_unix_date("txn_day")),
-        *named(credit_id=F.col("gl_id"), credit_date=F.date_from_unix_date("gl_day")),
+    all_rules = clearing_rules(reversal_days=max_days)
+    rules = [rule for rule in all_rules if rule.name in (LATE, REVERSED)]
+    amount = F.col("amount")
+    legs = {
+        f"{leg}_{field}": F.max(F.when(is_leg, F.col(f"item_{field}")))
+        for leg, is_leg in (("debit", amount > 0), ("credit", amount < 0))
+        for field in ("id", "date")
+    }
+    return (
+        clear_leftovers(leftovers(items), rules)
+        .where(F.col("rule") == REVERSED)
+        .groupBy("account_id", "security_id", F.abs(amount).alias("amount"), "match_id")
+        .agg(*named(**legs))
+        .drop("match_id")
     )
 
 
 def open_item_aging(
     items: DataFrame, as_of: date, limits: LedgerLimits = LedgerLimits()
 ) -> DataFrame:
-    """Each account's items that no matching rule clears, counted and summed by age on ``as_of``.
+    """Each account's items that no rule clears, counted and summed by age on ``as_of``.
 
     ``break_aging`` keeps ageing a day's break even after a late posting has made up for it. Here
-    late, split and netted postings clear first, so only what still needs work grows old.
+    late, reversed, split and netted postings clear first, so only what still needs work grows old.
     """
-    age = F.datediff(F.lit(as_of), "item_date")
-    status = F.when(age.isNull(), "UNDATED").otherwise(aging_status(age, limits))
     return (
         many_to_many_match(items)
         .where(F.col("rule") == UNMATCHED)
-        .groupBy("account_id", status.alias("aging_status"))
+        .groupBy("account_id", _item_aging(as_of, limits).alias("aging_status"))
         .agg(
             F.count_if(is_transaction()).alias("n_transactions"),
             F.count_if(is_posting()).alias("n_postings"),
@@ -69,3 +67,28 @@ def open_item_aging(
             F.min("item_date").alias("oldest_date"),
         )
     )
+
+
+def clear_items(items: DataFrame, as_of: date, limits: LedgerLimits = LedgerLimits()) -> DataFrame:
+    """Every item with what cleared it, or else with its ``aging_status`` on ``as_of``.
+
+    ``rule`` is that of the waterfall, ``LATE``, ``REVERSED``, or ``LEFTOVER`` for the rest. The two
+    items of a late or reversed pair share a ``pair_id``. Leftovers that clear together share a
+    ``set_id``, and ``set_rule`` says how they were found.
+    """
+    ruled, rule = materialize(match_waterfall(items).drop("turn")), F.col("rule")
+    left = clear_leftovers(ruled.where(rule == UNMATCHED).drop("rule"), clearing_rules())
+    paired = rule.isin(LATE, REVERSED)
+    outcome = named(
+        rule=F.when(paired, rule).otherwise(LEFTOVER),
+        pair_id=F.when(paired, F.col("match_id")),
+        set_id=F.when(~paired, F.col("match_id")),
+        set_rule=F.when(~paired & (rule != UNMATCHED), rule),
+        aging_status=F.when(rule == UNMATCHED, _item_aging(as_of, limits)),
+    )
+    return stack([ruled.where(rule != UNMATCHED), left.select(*items.columns, *outcome)])
+
+
+def _item_aging(as_of: date, limits: LedgerLimits) -> Column:
+    age = F.datediff(F.lit(as_of), "item_date")
+    return F.when(age.isNull(), "UNDATED").otherwise(aging_status(age, limits))

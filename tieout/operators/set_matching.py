@@ -1,150 +1,83 @@
-"""Clearing what same-day matching leaves, by sets of items on nearby days with equal totals.
-
-Among a few dozen arbitrary amounts some subsets nearly always agree by chance, and such a match
-would hide a real break. Sets are therefore built the way postings arise: from single items and
-from lots, a lot being all that one side has left on one day. Lots may be of any size, and every
-combination of the lots within the allowed days is tried.
-"""
+"""Clearing what same-day matching leaves: late postings, reversals, then sets with equal totals."""
 
 from collections.abc import Sequence
-from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import sum_amounts
-from tieout.functions.frames import join_null_safe, map_of, named, present, stack
-from tieout.functions.kernels import balance_days
-from tieout.operators.ledger_items import (
-    ACCOUNT_DAY,
-    ITEM_COLUMNS,
-    POSTING,
-    TRANSACTION,
-    is_posting,
-    is_transaction,
-)
+from tieout.functions.amounts import to_cents
+from tieout.functions.frames import named, present, stack
+from tieout.operators.clearing_rules import REVERSED, Item, Rule, clear_account, clearing_rules
+from tieout.operators.ledger_items import ACCOUNT_DAY
 from tieout.operators.matching import UNMATCHED, match_waterfall
-from tieout.operators.nearest_matching import pair_nearest
+from tieout.operators.staged_clearing import clear_in_stages
 from tieout.scaling.groups import Groups
 from tieout.sources.scratch import materialize
 
-_ACCOUNT = ("account_id",)
-_HOLDING = ("account_id", "security_id")
-_TURN_BITS = 40
-
 
 def many_to_many_match(items: DataFrame, max_days: int = 5) -> DataFrame:
     """Each item that the waterfall leaves, with the ``rule`` and ``match_id`` that clear it.
 
     The items of one match share an account, lie at most ``max_days`` apart, and have the same
-    total on both sides. The rules run from the most to the least specific:
-
-    ``SAME AMOUNT``
-        one transaction and one posting of a security
-    ``SPLIT POSTING``
-        one transaction and a day's postings of its security
-    ``SECURITY DAYS``
-        any days' transactions and any days' postings of a security
-    ``OTHER SECURITY``
-        one transaction and one posting, of which a security is missing or different
-    ``NET POSTING``
-        a day's transactions and one posting
-    ``ACCOUNT DAYS``
-        any days' transactions and any days' postings of the account
-
-    What none of them clears is ``UNMATCHED`` and has no ``match_id``. Each further day doubles the
-    combinations to try, and the chance matches among them, so keep ``max_days`` small.
+    total on both sides; ``clearing_rules`` describes the rules. Postings that undo each other are
+    ``REVERSED`` and what nothing clears is ``UNMATCHED``. Neither has a ``match_id``.
     """
-    rules = {
-        "SAME AMOUNT": partial(_pair_lots, scope=_HOLDING, single=F.lit(True)),
-        "SPLIT POSTING": partial(_pair_lots, scope=_HOLDING, single=is_transaction()),
-        "SECURITY DAYS": partial(_balance_lots, scope=_HOLDING),
-        "OTHER SECURITY": partial(_pair_lots, scope=_ACCOUNT, single=F.lit(True)),
-        "NET POSTING": partial(_pair_lots, scope=_ACCOUNT, single=is_posting()),
-        "ACCOUNT DAYS": partial(_balance_lots, scope=_ACCOUNT),
-    }
-    left = _leftovers(items)
-    cleared = []
-    for rule, find_matches in rules.items():
-        tried = materialize(find_matches(left, max_days))
-        match_id = F.md5(F.to_json(F.struct(F.lit(rule), "match")))
-        cleared.append(
-            tried.where(present("match")).select(
-                *ITEM_COLUMNS, *named(rule=F.lit(rule), match_id=match_id)
-            )
-        )
-        left = tried.where(~present("match")).drop("match")
-    return stack([*cleared, left.select(*ITEM_COLUMNS, "rule")])
-
-
-def _leftovers(items: DataFrame) -> DataFrame:
-    """What the waterfall leaves, with a ``turn`` among the equal amounts of its account's day."""
-    left = materialize(match_waterfall(items).where(F.col("rule") == UNMATCHED).drop("turn"))
-    equal_amounts = Groups.measure(left, ["side", *ACCOUNT_DAY, "amount"])
-    return materialize(equal_amounts.with_row_number(left, ["item_id", "security_id"], "turn"))
-
-
-def _pair_lots(items: DataFrame, max_days: int, scope: Sequence[str], single: Column) -> DataFrame:
-    """Add a ``match`` where two lots are equal. An item that is ``single`` is a lot by itself."""
-    eligible = present(*ACCOUNT_DAY, *scope, "amount")
-    # Day and turn tell equal items apart even where their ids repeat, and put earlier days first.
-    day_bits = F.shiftleft(F.unix_date("item_date").cast("long"), _TURN_BITS)
-    lot_id = F.when(eligible, day_bits + F.when(single, F.col("turn")).otherwise(0))
-    single_amount = F.when(single, F.col("amount"))
-    lot_key = [*scope, "side", "lot_id", "single_amount"]
-    members = items.withColumns({"lot_id": lot_id, "single_amount": single_amount})
-    lots = (
-        members.where(eligible)
-        .groupBy(*lot_key, "item_date")
-        .agg(sum_amounts("amount").alias("amount"))
-        .withColumnRenamed("lot_id", "item_id")
-    )
-    pairs = pair_nearest(lots, Groups.measure(lots, [*scope, "amount"]), max_days)
-    ends = map_of({TRANSACTION: F.col("txn_id"), POSTING: F.col("gl_id")})
-    matches = pairs.select("*", F.explode(ends).alias("side", "lot_id")).select(
-        *scope,
-        "side",
-        "lot_id",
-        *named(single_amount=single_amount, match=F.struct(*scope, "amount", "txn_id")),
+    cleared = clear_leftovers(leftovers(items), clearing_rules(max_days))
+    return cleared.withColumn("match_id", F.when(F.col("rule") != REVERSED, F.col("match_id")))
+
+
+def leftovers(items: DataFrame) -> DataFrame:
+    """The items that the waterfall leaves, written to the shared folder."""
+    left = match_waterfall(items).where(F.col("rule") == UNMATCHED)
+    return materialize(left.select(items.columns))
+
+
+def clear_leftovers(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The items, which are read several times, with their ``rule`` and ``match_id``.
+
+    An item without a date, account or amount stays ``UNMATCHED``. Every row is an item of its
+    own, also if its id repeats. The items are shuffled once, by account, and all rules run there.
+    Only accounts too large for a task take a plan for each rule, which gives the same rows.
+    """
+    complete = present(*ACCOUNT_DAY, "amount")
+    order = ["item_id", *(name for name in items.columns if name != "item_id")]
+
+    def clear(rows: DataFrame, accounts: Groups) -> DataFrame:
+        numbered = accounts.with_row_number(rows, order, "number")
+        if accounts.colocated:
+            return _clear_in_tasks(numbered, rules)
+        return clear_in_stages(materialize(numbered), rules)
+
+    eligible = items.where(complete)
+    cleared = Groups.measure(eligible, ["account_id"]).apply(eligible, clear)
+    match_id = F.when(present("lead"), F.md5(F.to_json(F.struct("account_id", "lead"))))
+    return stack([cleared, items.where(~complete)]).select(
+        *items.columns, *named(rule=F.coalesce("rule", F.lit(UNMATCHED)), match_id=match_id)
     )
-    return join_null_safe(members, matches, lot_key, "left").drop("lot_id", "single_amount")
-
-
-def _balance_lots(items: DataFrame, max_days: int, scope: Sequence[str]) -> DataFrame:
-    """Add a ``match`` where sets of lots are equal. A scope has at most two lots a day."""
-    sides = (TRANSACTION, POSTING)
-
-    @F.pandas_udf("array<struct<match_no: int, side: string, day: int>>")
-    def balance(booked: pd.Series, posted: pd.Series) -> pd.Series:
-        in_cents = [
-            side.map(lambda lots: {lot["day"]: int(lot["total"] * 100) for lot in lots})
-            for side in (booked, posted)
-        ]
-        return pd.Series(
-            [
-                (number, side, day)
-                for number, match in enumerate(balance_days(*lots, max_days))
-                for side, days in zip(sides, match)
-                for day in days
-            ]
-            for lots in zip(*in_cents)
-        )
-
-    eligible = present(*ACCOUNT_DAY, *scope, "amount")
-    members = items.withColumn("day", F.when(eligible, F.unix_date("item_date")))
-    lot_key, lot = [*scope, "side", "day"], F.struct("day", "total")
-    matches = (
-        members.where(eligible)
-        .groupBy(lot_key)
-        .agg(sum_amounts("amount").alias("total"))
-        .groupBy(*scope)
-        .agg(
-            F.collect_list(F.when(is_transaction(), lot)).alias("booked"),
-            F.collect_list(F.when(is_posting(), lot)).alias("posted"),
-        )
-        .where(F.least(F.size("booked"), F.size("posted")) > 0)
-        .select(*scope, F.inline(balance("booked", "posted")))
-        .select(*lot_key, F.struct(*scope, "match_no").alias("match"))
+
+
+def _clear_in_tasks(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    outcome_lists = pa.list_(pa.struct({"rule": pa.string(), "lead": pa.int64()}))
+
+    def outcomes(account: pa.ListScalar) -> list[tuple[str, int] | None]:
+        own = [Item(**item) for item in account.as_py()]
+        cleared = clear_account(own, rules)
+        return [cleared.get(item.number) for item in own]
+
+    @F.arrow_udf("array<struct<rule: string, lead: long>>")
+    def clear_accounts(accounts: pa.Array) -> pa.Array:
+        return pa.array([outcomes(account) for account in accounts], outcome_lists)
+
+    def essentials(row: Column) -> Column:
+        derived = named(day=F.unix_date(row["item_date"]), cents=to_cents(row["amount"]))
+        kept = [row[name].alias(name) for name in ("number", "side", "security_id")]
+        return F.struct(*kept, *derived)
+
+    return (
+        items.groupBy("account_id")
+        .agg(F.collect_list(F.struct(*items.columns)).alias("item"))
+        .withColumn("outcome", clear_accounts(F.transform("item", essentials)))
+        .select(F.inline(F.arrays_zip("item", "outcome")))
+        .select("item.*", "outcome.*")
     )
-    return members.join(matches, lot_key, "left").drop("day")
