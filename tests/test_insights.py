@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,16 +14,18 @@ from tests.odd_tables import odd_rows
 from tests.support import LINE, bag, day, run_sql, values, write_tables
 from tieout.models.anomalies import posting_anomaly_scores
 from tieout.models.break_risk import break_risk_model
+from tieout.models.evidence import item_traits
 from tieout.models.segments import account_segments
 from tieout.models.spend import spend_forecast
-from tieout.models.suggestions import match_suggestions
+from tieout.models.suggestions import LIKENESSES, match_suggestions
 from tieout.operators.estimates import QUANTILES, active_counts_approx
-from tieout.operators.ledger_items import is_transaction
+from tieout.operators.ledger_items import is_posting, is_transaction, ledger_items
+from tieout.operators.set_matching import leftovers
 from tieout.queries import insights
 from tieout.queries.common_sql import ITEMS
 from tieout.queries.inputs import RISK_CUTOFF, read_items
 from tieout.queries.ledger_sql import LEDGER_RECON
-from tieout.queries.matching_sql import MATCH_WATERFALL
+from tieout.queries.matching import many_to_many_match
 from tieout.queries.pricing_sql import COMPARISONS
 from tieout.schemas import BUDGET, POSTINGS, TRANSACTIONS
 from tieout.sources.parquet import read_table
@@ -198,7 +201,21 @@ def test_a_posting_is_judged_against_its_own_account(make):
     ranked = posting_anomaly_scores(postings).orderBy(F.desc("anomaly_score"), "gl_id").collect()
     assert [row.gl_id for row in ranked[:3]] == [1, 2, 3]
     assert [row.main_aspect for row in ranked[:3]] == ["AMOUNT", "DAY", "DESCRIPTION"]
-    assert ranked[0].amount_score == pytest.approx(-math.log2(20 * 101 / 203 / 122), abs=1e-4)
+    assert ranked[1].day_score == pytest.approx(-math.log2(20 * 101 / 203 / 122), abs=1e-4)
+
+
+def test_amounts_score_by_distance_and_side_whatever_other_accounts_hold(make):
+    own = [(n, "X", 50, 0) for n in range(4, 104)] + [(1, "X", 10**6, 0), (2, "X", 100, 0)]
+    own += [(3, "X", 0, 50)]
+
+    def scores(*others):
+        postings = make(POSTINGS, "gl_id account_id debit credit", *own, *others)
+        scored = posting_anomaly_scores(postings).where("gl_id <= 4").orderBy("gl_id")
+        return values(scored, "anomaly_score")
+
+    million, hundred, lone_credit, usual = alone = scores()
+    assert million > hundred > usual and lone_credit > usual + 6
+    assert scores(*[(n, "Y", 10**6, 0) for n in range(200, 400)]) == alone
 
 
 def test_suggestions_recover_postings_that_were_damaged_on_purpose(make):
@@ -223,17 +240,32 @@ def test_suggestions_recover_postings_that_were_damaged_on_purpose(make):
         make(TRANSACTIONS, "txn_id txn_date account_id security_id amount txn_type", *booked),
         make(POSTINGS, " ".join(POSTINGS.columns), *posted),
     )
-    suggested = match_suggestions(*sides, top=2)
+    suggested = match_suggestions(*sides, top=2, rules=())
     best = dict(values(suggested.where("place = 1"), "txn_id gl_id"))
     assert len(best) == 180 and sum(txn == gl for txn, gl in best.items()) >= 178
+    # Postings that are only late, with or without their security, clear before any is suggested.
+    unsettled = {number for number in range(180) if number % 6 not in (0, 5)}
+    assert set(values(match_suggestions(*sides), "txn_id")) == unsettled
 
 
-def test_the_best_suggestions_are_those_of_ranking_every_pair(make):
+def test_keeping_the_best_of_each_block_loses_no_best_suggestion(make):
     rows = odd_rows()
     sides = [make(t, " ".join(t.columns), *rows[t.name]) for t in (TRANSACTIONS, POSTINGS)]
-    everything = match_suggestions(*sides, top=10_000)
+    everything = match_suggestions(*sides, top=10_000, rules=())
     assert everything.agg(F.max("place")).first()[0] > 20
-    assert bag(match_suggestions(*sides, top=2)) == bag(everything.where("ifnull(place, 1) <= 2"))
+    best = match_suggestions(*sides, top=2, rules=())
+    assert bag(best) == bag(everything.where("ifnull(place, 1) <= 2"))
+
+    left = leftovers(ledger_items(*sides)).withColumns(item_traits()).dropna(subset="item_date")
+    booked, posted = (left.where(side).collect() for side in (is_transaction(), is_posting()))
+    every_pair = {
+        (txn.item_id, gl.item_id)
+        for txn, gl in product(booked, posted)
+        for traits in LIKENESSES.values()
+        if abs(txn.item_date - gl.item_date).days <= 5
+        and all(txn[name] is not None and txn[name] == gl[name] for name in traits)
+    }
+    assert set(values(everything.dropna(subset="gl_id"), "txn_id gl_id")) == every_pair
 
 
 def test_descriptions_decide_between_otherwise_equal_postings(make):
@@ -246,13 +278,13 @@ def test_descriptions_decide_between_otherwise_equal_postings(make):
     suggested = match_suggestions(
         make(TRANSACTIONS, columns, *booked),
         make(POSTINGS, "gl_id entry_date account_id security_id debit description", *posted),
+        rules=(),
     )
     assert set(values(suggested, "txn_id place gl_id")) == {(1, 1, 2), (1, 2, 1), (2, None, None)}
 
 
 def test_every_unmatched_transaction_is_answered(spark, any_dir):
-    statement = f"SELECT side, item_id FROM ({MATCH_WATERFALL}) WHERE rule = 'UNMATCHED'"
-    left = run_sql(any_dir, statement)[1]
+    left = values(many_to_many_match(spark, any_dir).where("rule = 'UNMATCHED'"), "side item_id")
     sought = {item_id for side, item_id in left if side == "TRANSACTION"}
     offered = {item_id for side, item_id in left if side == "GL"}
     rows = insights.match_suggestions(spark, any_dir).collect()

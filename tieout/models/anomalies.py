@@ -1,8 +1,11 @@
 """Scoring postings by how unlike the rest of their account they are, to direct journal review.
 
-A posting has three aspects: the size of its amount, its day of the week and its description.
-Each is read as a set of terms. A term's surprise is minus the binary logarithm of the share of
-the account's other postings that have it, so a score of 10 means about one in a thousand.
+A posting has three aspects, each scored in bits, so that 10 means about one in a thousand.
+
+Its amount is held against the account alone: how far its size lies from the account's median, in
+units of the account's own spread and on a logarithmic scale, and how rare its side is there.
+Its day of the week and its description are read as sets of terms. A term's surprise is minus the
+binary logarithm of the share of the account's other postings that have it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +20,14 @@ from tieout.sources.scratch import materialize
 
 # Every account is credited with this many average postings, so a small one is not all surprises.
 _PRIOR_POSTINGS = 20
+# Likewise it is credited with a few postings of a wide spread, in natural logarithms of the size.
+_PRIOR_SIZES, _PRIOR_SPREAD = 2, 1.5
+# Even in an account of equal amounts, a few percent more or less is no surprise.
+_MIN_SPREAD = 0.1
+# Sizes have heavy tails, like Student's t with so many degrees of freedom.
+_TAIL = 4
+# The middle half of a normal distribution is so many standard deviations wide.
+_QUARTILE_RANGE = 1.349
 
 
 def _account() -> Column:
@@ -25,12 +36,33 @@ def _account() -> Column:
 
 
 def _aspects() -> dict[str, Column]:
-    size = F.abs(or_zero("debit")) + F.abs(or_zero("credit"))
-    return {
-        "amount": F.floor(F.log10(size + 1) * 2).cast("string"),
-        "day": F.dayofweek("entry_date").cast("string"),
-        "description": F.col("description"),
-    }
+    return {"day": F.dayofweek("entry_date").cast("string"), "description": F.col("description")}
+
+
+def _size() -> Column:
+    return F.log1p(F.abs(or_zero("debit")) + F.abs(or_zero("credit")))
+
+
+def _amount_habits(postings: DataFrame) -> DataFrame:
+    """Each account's quartiles of size, and how many of its postings are credits.
+
+    Sizes are rounded to a percent, so the exact quartiles need at most a few thousand counters.
+    """
+    return postings.groupBy(_account()).agg(
+        F.percentile(F.round(_size(), 2), [0.25, 0.5, 0.75]).alias("quartiles"),
+        *named(n_postings=F.count("*"), n_credits=F.count_if(posted_amount() < 0)),
+    )
+
+
+def _amount_surprise() -> Column:
+    low, median, high = (F.col("quartiles")[at] for at in range(3))
+    n_postings, n_credits = F.col("n_postings"), F.col("n_credits")
+    own_variance = n_postings * ((high - low) / _QUARTILE_RANGE) ** 2
+    variance = (own_variance + _PRIOR_SIZES * _PRIOR_SPREAD**2) / (n_postings + _PRIOR_SIZES)
+    distance = (F.col("size") - median) ** 2 / (variance + _MIN_SPREAD**2)
+    n_on_side = F.when(F.col("amount") < 0, n_credits).otherwise(n_postings - n_credits)
+    size_bits = (_TAIL + 1) / 2 * F.log2(1 + distance / _TAIL)
+    return F.round(size_bits + F.log2(n_postings / n_on_side), 4)
 
 
 def _term_uses(postings: DataFrame) -> DataFrame:
@@ -74,8 +106,12 @@ def posting_anomaly_scores(postings: DataFrame) -> DataFrame:
     surprises = materialize(_surprises(materialize(_term_uses(postings))))
     shown = ("gl_id", "entry_date", "account_id")
     values = {f"{name}_value": F.xxhash64(F.lit(name), text) for name, text in _aspects().items()}
-    scored = postings.select(*shown, _account(), *named(amount=posted_amount(), **values))
-    scores = {}
+    scored = (
+        postings.select(*shown, _account(), *named(amount=posted_amount(), size=_size(), **values))
+        .join(materialize(_amount_habits(postings)), "account")
+        .withColumn("amount_score", _amount_surprise())
+    )
+    scores = {"AMOUNT": F.col("amount_score")}
     for aspect in _aspects():
         key, score = ["account", f"{aspect}_value"], f"{aspect}_score"
         known = surprises.where(F.col("aspect") == aspect).select("account", "value", "surprise")

@@ -24,8 +24,10 @@ from tieout.models.evidence import (
     with_rarity,
     with_wording,
 )
+from tieout.operators.clearing_rules import Rule, clearing_rules
 from tieout.operators.ledger_items import MATCH_KEY, is_posting, is_transaction, ledger_items
 from tieout.operators.matching import ONE_TO_ONE, UNMATCHED, match_waterfall
+from tieout.operators.set_matching import clear_leftovers
 from tieout.sources.scratch import materialize
 
 # The ways in which a posting can resemble a transaction, with the traits that they then share.
@@ -98,15 +100,22 @@ def _best_offers(postings: DataFrame, probes: DataFrame, top: int, max_days: int
 
 
 def match_suggestions(
-    transactions: DataFrame, postings: DataFrame, top: int = 3, max_days: int = 5
+    transactions: DataFrame,
+    postings: DataFrame,
+    top: int = 3,
+    max_days: int = 5,
+    rules: Sequence[Rule] = tuple(clearing_rules()),
 ) -> DataFrame:
     """The ``top`` unmatched postings for each unmatched transaction, best first.
 
+    Items that the waterfall or one of the ``rules`` clears are settled and take no part.
     A posting is considered if it is dated within ``max_days`` and shows one of ``LIKENESSES``.
     A transaction without any such posting gets one row with no suggestion.
     """
     items = materialize(match_waterfall(ledger_items(transactions, postings, with_text=True)))
-    matched, left = (items.where(F.col("rule") == rule) for rule in (ONE_TO_ONE, UNMATCHED))
+    matched, is_open = items.where(F.col("rule") == ONE_TO_ONE), F.col("rule") == UNMATCHED
+    cleared = clear_leftovers(items.where(is_open).drop("turn", "rule"), rules)
+    left = materialize(cleared.where(is_open))
     sought = (
         left.where(is_transaction())
         .groupBy(F.col("item_id").alias("txn_id"), *MATCH_KEY)
