@@ -68,7 +68,8 @@ def test_analyses_run_on_either_kind_of_load(tieout, stored, load):
     assert len(tieout("show @results").splitlines()) == 16
 
 
-def test_deliveries_are_merged_from_a_folder(tieout, stored, tmp_path):
+@pytest.mark.parametrize("load", ["setup-tables", "load-inferred"])
+def test_deliveries_are_merged_from_a_folder(tieout, stored, tmp_path, load):
     corrections = {
         "securities_master": "A,Renamed,Bond,USD,",
         "vendor_prices": "2025-03-04,A,101,feed",
@@ -76,8 +77,11 @@ def test_deliveries_are_merged_from_a_folder(tieout, stored, tmp_path):
     }
     write_files(tmp_path / "new" / "monday", corrections)
     (tmp_path / "new" / "empty (1).csv").write_text("\n")
-    tieout("setup-tables @in @store")
+    (tmp_path / "new" / "internal_prices.csv").touch()
+    tieout(f"{load} @in @store")
     assert "empty (1).csv" in tieout("load-deliveries @new @staging")
+    quarantined = stored("staging", "quarantined_lines", "file_name reason")
+    assert ("internal_prices.csv", "BAD HEADER") in quarantined
     assert "REPLACED" in tieout("merge-prices @new @store")
     assert "Renamed" in tieout("merge-master @new @store")
     assert "RECONCILED" in tieout("merge-ledger @new @store")
@@ -85,6 +89,48 @@ def test_deliveries_are_merged_from_a_folder(tieout, stored, tmp_path):
     tieout("screen-ledger @store")
     assert "vendor_prices" in tieout("compact @store")
     assert stored("store", "gl_entries_passed", "debit") == [100]
+    assert stored("store", "merged_prices", "close_price origin") == [(101, "REPLACED")]
+    assert stored("store", "backfilled_prices", "close_price action") == [(101, "INSERTED")]
+
+
+def test_changed_cells_outlast_their_preview_and_a_rerun(tieout, stored, tmp_path):
+    postings = "\n".join(f"{n},2025-03-05,N{n},A,1,0," for n in range(10, 70))
+    write_files(tmp_path / "new", {"gl_entries": postings})
+    tieout("setup-tables @in @store")
+    assert tieout("merge-ledger @new @store").count("NO TRANSACTIONS") == 40
+    tieout("merge-ledger @new @store")
+    assert tieout("show @store changed_cells --rows 100").count("NO TRANSACTIONS") == 60
+
+
+def test_reviewers_get_their_report_and_open_items(tieout, stored, tmp_path):
+    def published(dataset, columns):
+        rows = pq.read_table(tmp_path / "report" / "current" / dataset, columns=columns.split())
+        return [tuple(row.values()) for row in rows.to_pylist()]
+
+    (tmp_path / "limits.csv").write_text("category,notable_pct,material_pct\nRent,,12\n")
+    tieout("setup-tables @in @store")
+    tieout("review-report @store @report --high-pct 2 --category-limits @limits.csv")
+    assert published("Summary", "difference flagged_items highlight") == [(60, 2, "FFFF00")]
+    assert published("Pricing", "severity") == [("HIGH — REVIEW TODAY",)]
+    assert published("Variance", "materiality") == [("MATERIAL",)]
+    tieout("review-report @store @report")
+    assert published("Variance", "materiality") == [("NOTABLE",)]
+    tieout("clear-items @store @items --as-of 2025-03-07")
+    assert stored("items", "open_items", "aging_status") == ["AGING — PRIORITY"] * 2
+
+
+def test_a_cleaned_folder_loads_where_the_original_does_not(tieout, stored, tmp_path):
+    write_files(tmp_path / "bad", RECORDS | {"vendor_prices": "2025-03-03,A,$97,feed"})
+    assert "REPAIRED" in tieout("clean-folder @bad @diagnosis --format csv")
+    assert stored("diagnosis", "failure_log", "path raw_value") == [("vendor_prices.csv", "$97")]
+    (copies,) = (tmp_path / "diagnosis" / "cleaned").iterdir()
+    assert "pricing_issues: 0" in tieout(f"end-of-day {copies} @out")
+    assert "GL Breaks" in tieout("catch-up @in @out/tables")
+
+
+def test_a_query_takes_the_users_dates_and_limits(tieout, stored, sample_dir):
+    tieout(f"query {sample_dir} @results --name break_aging --as-of 2025-06-01 --aged-days 999")
+    assert set(stored("results", "break_aging", "aging_status")) == {"AGING — PRIORITY"}
 
 
 def test_a_stream_catches_up_and_ends(tieout, stored, tmp_path):
@@ -104,6 +150,7 @@ def test_parquet_inputs_can_be_queried_and_stored(tieout, sample_dir):
     ("line", "reason"),
     [
         ("end-of-day @in @out --file gl_entries=ledger.csv", "gl_entries is missing"),
+        ("query @in @results --name row_counts --as-of 2025-01-01", "takes no as_of"),
         ("price-qa @nowhere @results", "no table vendor_prices"),
         ("price-qa @store @results --high-pct 50", "must not fall"),
     ],

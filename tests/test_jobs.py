@@ -10,6 +10,7 @@ from tieout.functions.periods import MonthOrder
 from tieout.plans import analyses, end_of_day
 from tieout.plans.end_of_day import ReportSettings, run_end_of_day
 from tieout.plans.loading import adopt_tables
+from tieout.plans.publishing import publish_in_place
 from tieout.schemas import BUDGET, INPUT_TABLES, INTERNAL, MASTER, POSTINGS, TRANSACTIONS, VENDOR
 from tieout.sources import files
 from tieout.sources.csv_files import CsvFolder, InputError
@@ -100,6 +101,16 @@ def test_a_stopped_run_leaves_the_last_report_and_a_rerun_replaces_it(
     assert contents(spark, report) == contents(spark, undisturbed) != published
 
 
+def test_other_programs_find_only_the_newest_edition_at_a_fixed_path(spark, tmp_path):
+    folder = tmp_path / "report"
+    for n_rows in (5, 0, 3):
+        publish_in_place(spark, str(folder), {"Some Rows": spark.range(n_rows)}, "parquet")
+        assert pq.read_table(folder / "Some Rows").num_rows == n_rows
+    assert pq.read_table(tmp_path / "report.earlier" / "000001" / "Some Rows").num_rows == 5
+    with pytest.raises(ValueError, match="other than a report"):
+        publish_in_place(spark, str(tmp_path), {"Some Rows": spark.range(1)}, "parquet")
+
+
 def test_nothing_is_written_if_an_input_is_missing(spark, inputs, tmp_path):
     incomplete = CsvFolder(spark, inputs.folder, {BUDGET.name: "absent.csv"})
     with pytest.raises(InputError, match="absent.csv"):

@@ -4,6 +4,7 @@ from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_rows
 from tests.support import bag, delivery, feed, values
@@ -87,6 +88,45 @@ def test_setup_keeps_each_keys_first_row(spark, inputs, store, tmp_path, configu
     assert counts == {table.name: [0, 0] for table in INPUT_TABLES} | {VENDOR.name: [4, 398]}
     assert sorted(values(store.read(VENDOR.name), "close_price")) == [1, 1, 499, 500]
     assert store.read("vendor_prices_refused").columns == VENDOR.columns
+    assert not store.folders(VENDOR.name)[0].startswith(tuple(store.superseded_folders()))
+
+
+def test_large_files_are_split_and_line_breaks_survive(inputs, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    records = {
+        VENDOR: '2025-03-03,"A,""1""",5,feed', POSTINGS: '1,2025-03-03,X,A,5,0,"one\n2,x\ntwo"'
+    }
+    for table, record in records.items():
+        (tmp_path / table.file_name).write_text(
+            "\n".join([",".join(table.columns), *[record] * 400])
+        )
+    loaded = inputs.read_all()
+    assert all(
+        len(bag(loaded[table.name].select(F.spark_partition_id()))) > 10 for table in records
+    )
+    assert bag(loaded[VENDOR.name], "security_id") == {'A,"1"': 400}
+    assert bag(loaded[POSTINGS.name], "description") == {"one\n2,x\ntwo": 400}
+
+
+@pytest.mark.parametrize("stray_quote", [False, True])
+def test_cutting_a_file_into_parts_keeps_its_records_and_their_order(
+    inputs, store, tmp_path, configure, stray_quote
+):
+    configure("spark.sql.files.maxPartitionBytes", 301)
+    texts = ["".join(mix) for mix in product('é,"\n\r', repeat=3)] + ["long\n" * 200]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    if stray_quote:
+        texts[3] = quoted[3] = 'a 5" pipe'
+    records = [f"{number % 100},,,,,,{field}" for number, field in enumerate(quoted)]
+    content = "\r\n".join(["\ufeff" + ",".join(POSTINGS.columns), *records])
+    (tmp_path / POSTINGS.file_name).write_bytes(content.encode())
+    # Where records end in CRLF, Spark reads a CRLF inside a text as LF, in a whole file as well.
+    texts = [text.replace("\r\n", "\n") for text in texts]
+
+    assert (len(inputs.read_typed(POSTINGS).inputFiles()) == 1) == stray_quote
+    loading.setup_tables(inputs, store)
+    assert values(store.read(POSTINGS.name).orderBy("gl_id"), "description") == texts[:100]
+    assert values(store.read("gl_entries_refused").orderBy("gl_id"), "description") == texts[100:]
 
 
 def test_inferred_types_lose_no_value(spark, odd, store, tmp_path):

@@ -32,6 +32,29 @@ def test_the_last_delivered_price_wins_and_merging_again_changes_nothing(make, s
     assert values(store.read(QUARANTINE), "file_id line_no line") == [(2, 5, "cut off")]
 
 
+def test_an_old_file_undoes_no_newer_correction_until_the_table_is_reloaded(make, store):
+    tables = {table.name: make(table) for table in (VENDOR, TRANSACTIONS, POSTINGS)}
+
+    def values_after(number):
+        received = str(day(number))
+        files = feed(
+            make,
+            delivery(number, VENDOR, f"2025-03-01,A,{number},", received_at=received),
+            delivery(-number, POSTINGS, f"1,2025-03-01,X,A,{number},0,", received_at=received),
+        )
+        merge_ledger_deliveries(files, store)
+        (price,) = values(merges.upsert_vendor_prices(files, store), "close_price origin")
+        return *price, *values(store.read(RECONCILIATION), "gl_flow")
+
+    refresh_tables(tables, store)
+    assert list(map(values_after, [7, 8, 7])) == [
+        (7, "INSERTED", 7), (8, "REPLACED", 8), (8, "KEPT", 8)
+    ]
+    assert bag(store.read(merges.MERGED_PRICES), "close_price") == {7: 1, 8: 1}
+    refresh_tables(tables, store)
+    assert values_after(7) == (7, "INSERTED", 7)
+
+
 def test_a_backfill_fills_only_holes_and_only_once(make, store):
     vendor = make(VENDOR, PRICE, *[(n, "A", 10) for n in (1, 2, 3)])
     internal = make(INTERNAL, PRICE, (1, "A", 99), (1, "A", None), (2, "A", None), (2, "A", None))

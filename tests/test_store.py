@@ -64,6 +64,26 @@ def test_superseded_folders_are_listed_but_left_alone(store, rows):
     assert store.read("t").count() == 2
 
 
+def test_a_keyed_read_tells_the_scan_where_to_look(spark, store, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    store.commit({"t": Replace(spark.range(100_000))})
+    found = store.read("t", keys=spark.createDataFrame([(7,), (9,), (90_000,), (None,)], "id long"))
+    assert sorted(values(found)) == [7, 9, 90_000]
+    found.explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "And(GreaterThanOrEqual(id,7),LessThanOrEqual(id,9))" in pushed
+
+
+def test_appends_are_merged_in_tiers(spark, store, rows):
+    n_folders = []
+    for number in range(10):
+        store.commit({"t": Append(rows(("a", number)))})
+        store.merge_appends(fan_in=3)
+        n_folders.append(len(store.folders("t")))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(values(Store(spark, store.root).read("t"), "n")) == list(range(10))
+
+
 def test_a_copied_store_stands_on_its_own(spark, store, rows, tmp_path):
     store.commit({"t": Replace(rows(("a", 1)))})
     copy = Store(spark, str(shutil.copytree(local_path(store.root), tmp_path / "copy")))

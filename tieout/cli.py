@@ -30,6 +30,10 @@ _COMMANDS = {
     "ledger-recon": (commands.ledger_recon, ["store", "results"], [LedgerLimits]),
     "budget-analysis": (commands.budget_analysis, ["store", "results"], [BudgetLimits]),
     "exception-queue": (commands.exception_queue, ["store", "results"], ALL_LIMITS),
+    "review-report": (commands.review_report, ["store", "results"], ALL_LIMITS),
+    "clear-items": (commands.clear_items, ["store", "results"], [LedgerLimits]),
+    "clean-folder": (commands.clean_folder, ["deliveries", "results"], []),
+    "catch-up": (commands.catch_up, ["deliveries", "store"], ALL_LIMITS),
     "screen-ledger": (commands.screen_ledger, ["store"], []),
     "load-deliveries": (commands.load_deliveries, ["deliveries", "staging"], []),
     "merge-prices": (commands.merge_prices, ["deliveries", "store"], []),
@@ -37,7 +41,7 @@ _COMMANDS = {
     "merge-ledger": (commands.merge_ledger, ["deliveries", "store"], [LedgerLimits]),
     "backfill": (commands.backfill, ["store"], []),
     "stream": (commands.stream, ["landing", "store"], ALL_LIMITS),
-    "query": (commands.query, ["data", "results"], []),
+    "query": (commands.query, ["data", "results"], ALL_LIMITS),
     "show": (commands.show, ["store"], []),
     "compact": (commands.compact, ["store"], []),
 }
@@ -82,7 +86,7 @@ def _add_folders(command: ArgumentParser, folders: Sequence[str]) -> None:
             help="read a table from a file of another name",
         )
         command.add_argument(
-            "--single-line", action="store_true", help="no text spans lines, so split large files"
+            "--single-line", action="store_true", help="no text spans lines, so skip that check"
         )
     if "output" in folders or "results" in folders:
         command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
@@ -104,15 +108,25 @@ def _add_own_options(parsers: dict[str, ArgumentParser]) -> None:
     parsers["end-of-day"].add_argument(
         "--flag-low-prices", action="store_true", help="grade price gaps in both directions"
     )
-    parsers["ledger-recon"].add_argument(
-        "--as-of", type=date.fromisoformat, required=True, help="the date to age breaks to"
+    for name in ("ledger-recon", "clear-items", "query"):
+        parsers[name].add_argument(
+            "--as-of", type=date.fromisoformat, required=name != "query", help="the date to age to"
+        )
+    parsers["review-report"].add_argument(
+        "--category-limits", metavar="FILE", help="CSV of category, notable_pct and material_pct"
     )
     parsers["budget-analysis"].add_argument(
         "--month-order", type=MonthOrder, choices=list(MonthOrder), default=MonthOrder.LABEL
     )
-    parsers["backfill"].add_argument(
-        "--run-time", type=datetime.fromisoformat, required=True, help="the load time to record"
-    )
+    for name in ("backfill", "query"):
+        parsers[name].add_argument(
+            "--run-time",
+            type=datetime.fromisoformat,
+            required=name != "query",
+            help="the load time to record",
+        )
+    parsers["query"].add_argument("--cutoff", type=date.fromisoformat, help="first day to predict")
+    parsers["query"].add_argument("--from-year", type=int, help="first year to forecast")
     parsers["stream"].add_argument("--job", choices=commands.STREAMS, required=True)
     parsers["stream"].add_argument("--interval", help="such as '1 minute'")
     parsers["query"].add_argument(
@@ -128,6 +142,9 @@ def build_parser() -> ArgumentParser:
     for name, (run, folders, limits) in _COMMANDS.items():
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(command=run)
+        command.add_argument(
+            "--rows", type=int, default=_SHOWN_ROWS, metavar="N", help="rows of a result to preview"
+        )
         _add_folders(command, folders)
         for kind in limits:
             _add_limits(command, kind)
@@ -136,11 +153,11 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and show the first rows of its result if it has one."""
+    """Run one command, and preview its result if it has one. ``show`` finds the stored whole."""
     args = build_parser().parse_args(argv)
     try:
         result = args.command(session_builder().getOrCreate(), args)
     except (ValueError, LookupError, SparkRuntimeException) as problem:
         sys.exit(f"tieout: {problem}")
     if result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(args.rows, truncate=False)

@@ -1,27 +1,39 @@
 """What each command of the command line does. A docstring here is that command's help."""
 
+import inspect
 from argparse import Namespace
 from dataclasses import fields
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.limits import BudgetLimits, LedgerLimits, PriceLimits
+from tieout.limits import BudgetLimits, LedgerLimits, Limits, PriceLimits
 from tieout.operators.quality import control_totals
-from tieout.plans import analyses, incremental_recon, loading, merges, screening
+from tieout.plans import analyses, cleaning, incremental_recon, loading, merges, reviews, screening
+from tieout.plans import catch_up as catching_up
 from tieout.plans import end_of_day as daily
 from tieout.queries.catalog import all_queries
-from tieout.schemas import BUDGET, FEED_FILES, INTERNAL, POSTINGS, TRANSACTIONS, VENDOR
+from tieout.schemas import (
+    BUDGET,
+    FEED_FILES,
+    INTERNAL,
+    POSTINGS,
+    TRANSACTIONS,
+    VARIANCE_LIMITS,
+    VENDOR,
+)
 from tieout.sources.csv_files import CsvFolder
-from tieout.sources.deliveries import read_delivery_folder
+from tieout.sources.delivery_folders import read_delivery_folder
+from tieout.sources.files import qualify
 from tieout.sources.parquet import read_inputs
 from tieout.sources.store import Replace, Store
 from tieout.streaming import budget, ingest, ledger, prices
 from tieout.streaming.feeds import watch_folder
 
-Limits = TypeVar("Limits", PriceLimits, LedgerLimits, BudgetLimits)
+Kind = TypeVar("Kind", PriceLimits, LedgerLimits, BudgetLimits)
 
 ALL_LIMITS = (PriceLimits, LedgerLimits, BudgetLimits)
+_QUERY_DATES = ("as_of", "run_time", "cutoff", "from_year")
 
 # Each stream's start function, the tables that it reads, and the limits that it takes.
 STREAMS = {
@@ -34,17 +46,22 @@ STREAMS = {
 }
 
 
-def _limits(args: Namespace, kind: type[Limits]) -> Limits:
+def _limits(args: Namespace, kind: type[Kind]) -> Kind:
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
 
 
+def _all_limits(args: Namespace) -> Limits:
+    return Limits(*[_limits(args, kind) for kind in ALL_LIMITS])
+
+
 def _report_settings(args: Namespace, signed: bool) -> daily.ReportSettings:
     limits = [_limits(args, kind) for kind in ALL_LIMITS]
     return daily.ReportSettings(*limits, signed=signed, file_format=args.format)
 
 
 def _csv_inputs(spark: SparkSession, args: Namespace) -> CsvFolder:
-    return CsvFolder(spark, args.input, dict(args.file), multiline=not args.single_line)
+    multiline = False if args.single_line else None
+    return CsvFolder(spark, args.input, dict(args.file), multiline)
 
 
 def _stores(spark: SparkSession, args: Namespace) -> tuple[Store, Store]:
@@ -99,6 +116,36 @@ def exception_queue(spark: SparkSession, args: Namespace) -> None:
     daily.write_exception_queue(*_stores(spark, args), _report_settings(args, signed=False))
 
 
+def review_report(spark: SparkSession, args: Namespace) -> None:
+    """Publish account balances, price gaps, side-by-side items and variances at fixed paths."""
+    category_limits = spark.createDataFrame([], VARIANCE_LIMITS.schema)
+    if args.category_limits:
+        folder, _, name = qualify(spark, args.category_limits).rpartition("/")
+        source = CsvFolder(spark, folder, {VARIANCE_LIMITS.name: name})
+        category_limits = source.read_typed(VARIANCE_LIMITS)
+    tables, limits = Store(spark, args.store), _all_limits(args)
+    report = reviews.run_review_report(tables, args.results, category_limits, limits, args.format)
+    _print_tables(report)
+
+
+def clear_items(spark: SparkSession, args: Namespace) -> None:
+    """Publish every ledger item with what cleared it, and the open ones with their age."""
+    tables, results = _stores(spark, args)
+    reviews.run_item_clearing(tables, results, args.as_of, _limits(args, LedgerLimits), args.format)
+    _print_tables(results)
+
+
+def clean_folder(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Diagnose CSV files into file_verdicts and failure_log, and write cleaned copies."""
+    return cleaning.clean_folder(spark, args.deliveries, args.results, args.format)
+
+
+def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge deliveries into all six tables, and keep each day's counts in daily_dashboards."""
+    files = read_delivery_folder(spark, args.deliveries)
+    return catching_up.catch_up(files, Store(spark, args.store), _all_limits(args))
+
+
 def screen_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split the stored transactions and postings into passed and quarantined rows."""
     return screening.screen_ledger(Store(spark, args.store))
@@ -111,7 +158,7 @@ def load_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def merge_prices(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge delivered vendor prices into the stored ones."""
+    """Merge delivered vendor prices into the stored ones, and list them in merged_prices."""
     files = read_delivery_folder(spark, args.deliveries)
     return merges.upsert_vendor_prices(files, Store(spark, args.store))
 
@@ -123,13 +170,13 @@ def merge_master(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def merge_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge delivered transactions and postings, and update the stored reconciliation."""
+    """Merge delivered items into the stored reconciliation, and list its changed_cells."""
     files, store = read_delivery_folder(spark, args.deliveries), Store(spark, args.store)
     return incremental_recon.merge_ledger_deliveries(files, store, _limits(args, LedgerLimits))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load the prices that the internal system missed from the vendor's."""
+    """Load missed internal prices from the vendor's, and list them in backfilled_prices."""
     return merges.backfill_missing_prices(Store(spark, args.store), args.run_time)
 
 
@@ -142,9 +189,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one query with its default limits, and publish its result."""
-    results = Store(spark, args.results)
-    results.commit({args.name: Replace(all_queries()[args.name](spark, args.data), args.format)})
+    """Run one query, under your own limits and dates if it takes any, and publish its result."""
+    run, results = all_queries()[args.name], Store(spark, args.results)
+    chosen = {name: value for name in _QUERY_DATES if (value := getattr(args, name)) is not None}
+    if _all_limits(args) != Limits():
+        chosen["limits"] = _all_limits(args)
+    if unused := chosen.keys() - inspect.signature(run).parameters.keys():
+        raise ValueError(f"{args.name} takes no {' or '.join(sorted(unused))}")
+    results.commit({args.name: Replace(run(spark, args.data, **chosen), args.format)})
     return results.read(args.name)
 
 

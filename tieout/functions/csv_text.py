@@ -30,6 +30,16 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def join_fields(fields: Column) -> Column:
+    """The line that ``split_fields`` takes apart into these fields."""
+
+    def quoted(field: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\r\n]'), enclosed).otherwise(field)
+
+    return F.array_join(F.transform(fields, quoted), ",")
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -51,3 +51,12 @@ class BudgetLimits:
     def __post_init__(self) -> None:
         _require_rising(self, "notable_pct", "material_pct")
         _require_rising(self, "overrun_pct")
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The limits of all three controls."""
+
+    prices: PriceLimits = PriceLimits()
+    ledger: LedgerLimits = LedgerLimits()
+    budget: BudgetLimits = BudgetLimits()

@@ -10,9 +10,9 @@ from tieout.scaling.groups import MAX, MIN, Groups
 from tieout.sources.deliveries import ARRIVAL
 
 
-def last_delivered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each complete key, the row that came last: by time of receipt, file, then line."""
-    latest = F.max_by(F.struct(*rows.columns), F.struct(*ARRIVAL))
+def last_delivered(rows: DataFrame, key: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+    """For each complete key, the row that came last: by receipt, file, line and ``ties``."""
+    latest = F.max_by(F.struct(*rows.columns), F.struct(*ARRIVAL, *ties))
     return rows.where(present(*key)).groupBy(*key).agg(latest.alias("row")).select("row.*")
 
 

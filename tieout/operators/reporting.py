@@ -43,10 +43,14 @@ def dashboard(
         ledger_report.agg(F.count_if(is_break).alias(GL_BREAKS)),
         budget_report.agg(F.count_if(F.col("materiality") == MATERIAL).alias(MATERIAL_VARIANCES)),
     ]
-    checks = stack(row.unpivot([], None, "check_name", "n_issues") for row in counts).withColumn(
-        "status", F.when(F.col("n_issues") > 0, NEEDS_REVIEW).otherwise(CLEAN)
-    )
-    return sorted_if(ordered, checks, label_rank(F.col("check_name"), CHECKS))
+    checks = stack(row.unpivot([], None, "check_name", "n_issues") for row in counts)
+    judged = checks.withColumn("status", check_status())
+    return sorted_if(ordered, judged, label_rank(F.col("check_name"), CHECKS))
+
+
+def check_status() -> Column:
+    """The dashboard's verdict on a count in ``n_issues``."""
+    return F.when(F.col("n_issues") > 0, NEEDS_REVIEW).otherwise(CLEAN)
 
 
 def run_totals(checks: DataFrame) -> DataFrame:

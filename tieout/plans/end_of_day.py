@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.frames import named, stack
-from tieout.limits import BudgetLimits, LedgerLimits, PriceLimits
+from tieout.limits import Limits
 from tieout.operators.budget import budget_report
 from tieout.operators.ledger import ledger_cells, ledger_report
 from tieout.operators.price_checks import price_detail, price_report_summary, with_severity
 from tieout.operators.price_pairs import pair_prices
 from tieout.operators.reporting import dashboard, exception_queue, run_totals, tag_highlights
 from tieout.plans.loading import refresh_tables, stored_tables
-from tieout.plans.publishing import publish
+from tieout.plans.publishing import publish_in_place
 from tieout.scaling.actions import persisted
 from tieout.schemas import BUDGET, INTERNAL, MASTER, POSTINGS, TRANSACTIONS, VENDOR
 from tieout.sources.csv_files import CsvFolder
@@ -38,16 +38,13 @@ EXCEPTION_QUEUE = "exception_queue"
 
 
 @dataclass(frozen=True)
-class ReportSettings:
+class ReportSettings(Limits):
     """Limits and format of the report.
 
     By default the price detail is graded on the signed gap, as the report always has been, and
     so flags only overpricing. Turn ``signed`` off to flag prices that are too low as well.
     """
 
-    prices: PriceLimits = PriceLimits()
-    ledger: LedgerLimits = LedgerLimits()
-    budget: BudgetLimits = BudgetLimits()
     signed: bool = True
     file_format: str = "parquet"
 
@@ -66,18 +63,18 @@ def run_end_of_day(
     """Load the inputs into ``output_dir/tables`` and publish the report in ``output_dir/report``.
 
     All six headers are checked before anything is written. Tables and report are each replaced
-    in one commit, so after a stop readers still see the last whole report.
+    as a whole, so after a stop readers never see a part of either.
     """
-    tables, report = (Store(inputs.spark, f"{output_dir}/{name}") for name in ("tables", "report"))
+    tables = Store(inputs.spark, f"{output_dir}/tables")
     refresh_tables(inputs.read_all(), tables)
-    write_report(tables, report, settings)
+    report = write_report(tables, f"{output_dir}/report", settings)
     totals = run_totals(report.read(DASHBOARD)).first().asDict()
     log.info("published the report in %s: %s", report.root, totals)
     return EndOfDay(tables, report, totals)
 
 
-def write_report(tables: Store, report: Store, settings: ReportSettings = ReportSettings()) -> None:
-    """Publish the report's five parts, sorted, with a colour beside every flagged value."""
+def write_report(tables: Store, folder: str, settings: ReportSettings = ReportSettings()) -> Store:
+    """Publish each of the five parts as ``folder/<name>``, sorted, with its flags' colours."""
     master, budget = stored_tables(tables, MASTER, BUDGET)
     pairs = pair_prices(*stored_tables(tables, VENDOR, INTERNAL)).where("in_vendor").drop("source")
     cells = ledger_cells(*stored_tables(tables, TRANSACTIONS, POSTINGS))
@@ -97,7 +94,7 @@ def write_report(tables: Store, report: Store, settings: ReportSettings = Report
             ),
         }
         tagged = {name: tag_highlights(parts[name], FLAG_COLUMNS.get(name, [])) for name in parts}
-        publish(report, tagged, settings.file_format)
+        return publish_in_place(tables.spark, folder, tagged, settings.file_format)
 
 
 def write_exception_queue(

@@ -8,19 +8,21 @@ without reading its other items, however many they are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import sum_totals, or_zero
+from tieout.functions.amounts import or_zero, sum_totals
 from tieout.functions.frames import named, present, stack
 from tieout.limits import LedgerLimits
-from tieout.operators.changes import last_delivered
 from tieout.operators.ledger import CELL, ledger_report
-from tieout.plans.merges import quarantine_change
-from tieout.scaling.actions import persisted
+from tieout.plans.change_log import prepare_merge
+from tieout.plans.loading import declare_types, stored_table
+from tieout.plans.merges import outcome_change, quarantine_change
+from tieout.scaling.actions import concurrently, persisted
 from tieout.schemas import MONEY_TOTAL, POSTINGS, TRANSACTIONS, Table
-from tieout.sources.deliveries import accepted_rows, files_for, parse_lines
+from tieout.sources.deliveries import files_for, parse_lines
 from tieout.sources.scratch import materialize
 from tieout.sources.store import Replace, Store, Upsert
 
 RECONCILIATION = "reconciliation"
+CHANGED_CELLS = "changed_cells"
 
 _SIDES = (TRANSACTIONS, POSTINGS)
 _AMOUNTS = ("amount", "debit", "credit")
@@ -55,7 +57,7 @@ def _graded(sums: DataFrame, limits: LedgerLimits) -> DataFrame:
 
 def rebuild_reconciliation(store: Store, limits: LedgerLimits = LedgerLimits()) -> None:
     """Reconcile the stored sides from scratch, as is needed after new limits are set."""
-    everything = stack(_contributions(store.read(table.name), table, 1) for table in _SIDES)
+    everything = stack(_contributions(stored_table(store, table), table, 1) for table in _SIDES)
     store.commit({RECONCILIATION: Replace(_graded(_add_up(everything), limits))})
 
 
@@ -70,25 +72,28 @@ def merge_ledger_deliveries(
 ) -> DataFrame:
     """Upsert delivered items by id and update their cells; return the cells that changed.
 
-    Both sides and the reconciliation change in one commit. Merging the same files again replaces
-    rows by themselves, which changes no sum.
+    Both sides and the reconciliation change in one commit, which also adds the result to
+    ``changed_cells``. Merging the same files again replaces rows by themselves, which changes no
+    sum, and a row that was received before one that an earlier run merged changes nothing.
     """
+    declare_types(store, *_SIDES)
     if not _is_current(store):
         rebuild_reconciliation(store, limits)
     with persisted(parse_lines(files_for(files, *_SIDES))) as lines:
         changes, movements = quarantine_change(lines), []
-        for table in _SIDES:
-            winners = materialize(last_delivered(accepted_rows(lines, table), table.key))
-            replaced = store.read(table.name, keys=winners.select(*table.key))
+        merges = concurrently(store.spark, lambda table: prepare_merge(lines, table, store), _SIDES)
+        for table, (winners, replaced, own_changes) in zip(_SIDES, merges):
             movements += [_contributions(winners, table, 1), _contributions(replaced, table, -1)]
-            changes[table.name] = Upsert(winners.select(table.columns), table.key)
+            changes |= own_changes
 
         deltas = materialize(_add_up(stack(movements)))
         old = materialize(store.read(RECONCILIATION, keys=deltas.select(*_STORED_KEY)))
         new = materialize(_graded(_add_up(stack([old, deltas])), limits))
         new = new.withColumn("vanished", F.col("n_rows") == 0)
-        store.commit(changes | {RECONCILIATION: Upsert(new, _STORED_KEY, delete_flag="vanished")})
-    return _differences(old, new.where(~F.col("vanished")))
+        differences = materialize(_differences(old, new.where(~F.col("vanished"))))
+        changes[RECONCILIATION] = Upsert(new, _STORED_KEY, delete_flag="vanished")
+        store.commit(changes | {CHANGED_CELLS: outcome_change(differences, store)})
+    return differences
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

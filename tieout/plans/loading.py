@@ -9,6 +9,7 @@ from tieout.functions.frames import named, present, stack
 from tieout.operators.quality import row_counts
 from tieout.scaling.actions import concurrently
 from tieout.schemas import INPUT_TABLES, Table
+from tieout.sources import files
 from tieout.sources.csv_files import CsvFolder
 from tieout.sources.parquet import table_path
 from tieout.sources.scratch import materialize
@@ -16,6 +17,8 @@ from tieout.sources.store import Adopt, Replace, Store
 
 REFUSED_SUFFIX = "_refused"
 
+_LAYOUT = {table.name: table.key[0] for table in INPUT_TABLES if table.date_column}
+
 
 def stored_table(store: Store, table: Table) -> DataFrame:
     """A stored input table under its declared types, also if it was loaded with inferred ones."""
@@ -43,8 +46,22 @@ def adopt_tables(data_dir: str, store: Store, *tables: Table) -> None:
 
 
 def refresh_tables(tables: Mapping[str, DataFrame], store: Store) -> None:
-    """Replace stored tables with these rows, keeping every one of them, in a single commit."""
-    store.commit({name: Replace(rows) for name, rows in tables.items()})
+    """Replace stored tables with these rows, keeping every one of them, in a single commit.
+
+    Each file is sorted by the first key column, without a shuffle, so that a merge can skip the
+    dates and ids that it does not touch.
+    """
+    laid_out = {
+        name: rows.sortWithinPartitions(_LAYOUT[name]) if name in _LAYOUT else rows
+        for name, rows in tables.items()
+    }
+    store.commit({name: Replace(rows) for name, rows in laid_out.items()})
+
+
+def declare_types(store: Store, *tables: Table) -> None:
+    """Rewrite those of the tables that were loaded with inferred types, so that changes fit."""
+    if inferred := [table for table in tables if store.read(table.name).schema != table.schema]:
+        refresh_tables({table.name: stored_table(store, table) for table in inferred}, store)
 
 
 def load_inferred(inputs: CsvFolder, store: Store) -> DataFrame:
@@ -73,14 +90,15 @@ def setup_tables(inputs: CsvFolder, store: Store) -> DataFrame:
     Of rows that share a key the first in the input loads; the others go to ``<table>_refused``.
     Rows with a null in their key all load.
     """
-    imports = concurrently(store.spark, lambda table: _import_keyed(inputs, table), INPUT_TABLES)
-    refresh_tables({name: rows for parts in imports for name, rows in parts.items()}, store)
+    imports = concurrently(store.spark, lambda one: _import_keyed(inputs, one, store), INPUT_TABLES)
+    store.commit({name: change for parts in imports for name, change in parts.items()})
     refused = {table.name: store.read(table.name + REFUSED_SUFFIX) for table in INPUT_TABLES}
     n_refused = row_counts(refused).withColumnRenamed("n_rows", "n_refused")
     return row_counts(stored_inputs(store)).join(n_refused, "tbl")
 
 
-def _import_keyed(inputs: CsvFolder, table: Table) -> dict[str, DataFrame]:
+def _import_keyed(inputs: CsvFolder, table: Table, store: Store) -> dict[str, Adopt]:
+    """Write the loaded and the refused rows in one pass, each to a subfolder of their own."""
     if table.key:
         # The counter rises within each piece of a file, which completes the order of the input.
         position = F.struct(
@@ -99,7 +117,13 @@ def _import_keyed(inputs: CsvFolder, table: Table) -> dict[str, DataFrame]:
         loads = F.col("first").isNull() | (F.col("position") == F.col("first"))
     else:
         rows, loads = inputs.read_typed(table), F.lit(True)
+    folder = store.new_folder(table.name)
+    routed = rows.select(*table.columns, loads.alias("loaded"))
+    laid_out = routed.sortWithinPartitions("loaded", *table.key[:1])
+    laid_out.write.partitionBy("loaded").parquet(folder)
+    parts = {table.name: "loaded=true", table.name + REFUSED_SUFFIX: "loaded=false"}
+    written = files.list_names(store.spark, folder)
     return {
-        table.name: rows.where(loads).select(table.columns),
-        table.name + REFUSED_SUFFIX: rows.where(~loads).select(table.columns),
+        name: Adopt([f"{folder}/{part}"] if part in written else [], table.schema)
+        for name, part in parts.items()
     }

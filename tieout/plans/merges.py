@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tieout.functions.frames import stack
 from tieout.operators.changes import last_delivered, to_versions
 from tieout.operators.price_loads import prices_to_backfill
+from tieout.plans.change_log import prepare_merge
+from tieout.plans.loading import declare_types, stored_table, stored_tables
 from tieout.plans.screening import QUARANTINE
 from tieout.scaling.actions import persisted
 from tieout.schemas import INTERNAL, MASTER, PRICE_KEY, TIMESTAMP, VENDOR
@@ -19,10 +21,12 @@ from tieout.sources.deliveries import (
     quarantined_lines,
 )
 from tieout.sources.scratch import materialize
-from tieout.sources.store import Replace, Store, Upsert
+from tieout.sources.store import Append, Replace, Store, Upsert
 
 MASTER_HISTORY = "securities_master_history"
 MASTER_UPDATES = "securities_master_updates"
+MERGED_PRICES = "merged_prices"
+BACKFILLED_PRICES = "backfilled_prices"
 
 
 def quarantine_change(lines: DataFrame) -> dict[str, Upsert]:
@@ -30,31 +34,39 @@ def quarantine_change(lines: DataFrame) -> dict[str, Upsert]:
     return {QUARANTINE: Upsert(quarantined_lines(lines), LINE_KEY)}
 
 
+def outcome_change(rows: DataFrame, store: Store) -> Append:
+    """Keep what a job did beside that of its earlier runs, under the number of its commit."""
+    return Append(rows.withColumn("commit_no", F.lit(store.next_commit)))
+
+
 def upsert_vendor_prices(files: DataFrame, store: Store) -> DataFrame:
     """Let the last delivered price of each key replace all stored rows of that key.
 
-    Files are ordered within a run; a later run always overrides an earlier one.
-    Returns the merged table with each row's ``origin``: ``INSERTED``, ``REPLACED`` or ``KEPT``.
+    A price that was received before one that an earlier run merged changes nothing. Returns the
+    merged table with each row's ``origin``: ``INSERTED``, ``REPLACED`` or ``KEPT``. The rows of
+    the first two kinds are also added to ``merged_prices``.
     """
     key = list(PRICE_KEY)
+    declare_types(store, VENDOR)
     with persisted(parse_lines(files_for(files, VENDOR))) as lines:
-        winners = materialize(last_delivered(accepted_rows(lines, VENDOR), key))
-        replaced = store.read(VENDOR.name, keys=winners.select(key))
-        change = Upsert(winners.select(VENDOR.columns), key)
-        store.commit({VENDOR.name: change, **quarantine_change(lines)})
-
-    sightings = stack([winners.select(key), replaced.select(*key, F.lit(True).alias("was_stored"))])
-    origin = F.when(F.bool_or("was_stored"), "REPLACED").otherwise("INSERTED").alias("origin")
-    origins = materialize(sightings.groupBy(key).agg(origin))
+        winners, replaced, changes = prepare_merge(lines, VENDOR, store)
+        stored_keys = replaced.select(*key, F.lit("REPLACED").alias("origin")).distinct()
+        merged = materialize(winners.join(stored_keys, key, "left").fillna({"origin": "INSERTED"}))
+        changes[MERGED_PRICES] = outcome_change(merged, store)
+        store.commit(changes | quarantine_change(lines))
+    origins = merged.select(*key, "origin")
     return store.read(VENDOR.name).join(origins, key, "left").fillna({"origin": "KEPT"})
 
 
 def backfill_missing_prices(store: Store, run_time: datetime) -> DataFrame:
-    """Store the vendor's close wherever the internal prices have none, and return those rows."""
-    filled = materialize(
-        prices_to_backfill(store.read(VENDOR.name), store.read(INTERNAL.name), run_time)
-    )
-    store.commit({INTERNAL.name: Upsert(filled.select(INTERNAL.columns), PRICE_KEY)})
+    """Store the vendor's close wherever the internal prices have none, and return those rows.
+
+    They are also added to ``backfilled_prices``.
+    """
+    declare_types(store, INTERNAL)
+    filled = materialize(prices_to_backfill(*stored_tables(store, VENDOR, INTERNAL), run_time))
+    prices = Upsert(filled.select(INTERNAL.columns), PRICE_KEY)
+    store.commit({INTERNAL.name: prices, BACKFILLED_PRICES: outcome_change(filled, store)})
     return filled
 
 
@@ -76,7 +88,7 @@ def merge_master_history(files: DataFrame, store: Store) -> DataFrame:
     that a delivery touches are rebuilt from their log, so files may come again or out of order.
     """
     if MASTER_HISTORY not in store:
-        store.commit({MASTER_HISTORY: Replace(_first_versions(store.read(MASTER.name)))})
+        store.commit({MASTER_HISTORY: Replace(_first_versions(stored_table(store, MASTER)))})
     update_key, version_key = ["security_id", "received_at"], ["security_id", "version_no"]
 
     with persisted(parse_lines(files_for(files, MASTER))) as lines:

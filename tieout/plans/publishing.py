@@ -1,11 +1,13 @@
 """Publishing a job's result datasets, and checking what was published."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.frames import named, stack
+from tieout.sources import files
 from tieout.sources.store import Replace, Store
 
 
@@ -17,16 +19,43 @@ def publish(results: Store, datasets: Mapping[str, DataFrame], file_format: str)
     results.commit({name: Replace(rows, file_format) for name, rows in datasets.items()})
 
 
+class _Edition(Store):
+    """A store that is committed only once, so that its folders can bear the datasets' names."""
+
+    def new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+
+def publish_in_place(
+    spark: SparkSession, folder: str, datasets: Mapping[str, DataFrame], file_format: str
+) -> Store:
+    """Make ``folder/<name>`` hold each dataset and nothing else, for other programs to read.
+
+    The datasets are written under ``folder.drafts``. Then the last edition is renamed into
+    ``folder.earlier``, where it stays, and the new one takes its name. A stop thus leaves the last
+    edition, the new one or, between the two renames, none; never a mix or a part of one.
+    """
+    folder, edition = files.qualify(spark, folder), uuid4().hex
+    if files.list_names(spark, folder) and not Store(spark, folder).names:
+        raise ValueError(f"{folder} holds something other than a report")
+    publish(_Edition(spark, f"{folder}.drafts/{edition}"), datasets, file_format)
+    if files.exists(spark, folder):
+        number = int(files.last_name(spark, f"{folder}.earlier", "[0-9]*") or 0) + 1
+        files.rename(spark, folder, f"{folder}.earlier/{number:06d}")
+    files.rename(spark, f"{folder}.drafts/{edition}", folder)
+    return Store(spark, folder)
+
+
 def label_totals(
-    results: Store, columns: Mapping[str, tuple[str | None, str]], scale: int
+    results: Store, columns: Mapping[str, tuple[Column | str | None, str]], scale: int
 ) -> DataFrame:
     """Control totals of published datasets: per label, the rows and the sum of one column.
 
-    ``columns`` names each dataset's label column, or none, and the column to sum.
+    ``columns`` names each dataset's label, if it has one, and the column to sum.
     """
 
-    def totals(dataset: str, label: str | None, summed: str) -> DataFrame:
-        value = F.col(label) if label else F.lit(None).cast("string")
+    def totals(dataset: str, label: Column | str | None, summed: str) -> DataFrame:
+        value = F.col(label) if isinstance(label, str) else F.lit(label).cast("string")
         return (
             results.read(dataset)
             .groupBy(*named(dataset=F.lit(dataset), label=value))

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.periods import MonthOrder
+from tieout.limits import Limits
 from tieout.operators import budget, budget_outlook
 from tieout.schemas import BUDGET, VARIANCE_LIMITS
 from tieout.sources.parquet import read_table, read_tables
 
 
-def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_variance(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Every line's variance and direction, and whether it needs an explanation."""
-    return budget.budget_variance(read_table(spark, data_dir, BUDGET))
+    return budget.budget_variance(read_table(spark, data_dir, BUDGET), limits.budget)
 
 
-def budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_report(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Every line's variance under the short labels of the end-of-day report."""
-    return budget.budget_report(read_table(spark, data_dir, BUDGET))
+    return budget.budget_report(read_table(spark, data_dir, BUDGET), limits.budget)
 
 
 def department_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +24,9 @@ def department_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.department_variance(read_table(spark, data_dir, BUDGET))
 
 
-def category_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_variance(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The variance of each spend category, over all months and departments."""
-    return budget.category_variance(read_table(spark, data_dir, BUDGET))
+    return budget.category_variance(read_table(spark, data_dir, BUDGET), limits.budget)
 
 
 def budget_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,12 @@ def variance_trend_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.variance_trend(read_table(spark, data_dir, BUDGET), MonthOrder.LABEL)
 
 
-def budget_custom_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_custom_limits(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Lines that exceed the limits that users set for their category."""
-    return budget.budget_custom_limits(*read_tables(spark, data_dir, BUDGET, VARIANCE_LIMITS))
+    tables = read_tables(spark, data_dir, BUDGET, VARIANCE_LIMITS)
+    return budget.budget_custom_limits(*tables, limits.budget)
 
 
 def budget_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.limits import PriceLimits
 from tieout.operators.ledger import ledger_cells
 from tieout.operators.ledger_items import ledger_items
 from tieout.operators.price_pairs import pair_prices, tally_prices
@@ -28,9 +29,11 @@ def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_prices(*read_tables(spark, data_dir, VENDOR, INTERNAL))
 
 
-def read_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_tallies(
+    spark: SparkSession, data_dir: str, limits: PriceLimits = PriceLimits()
+) -> DataFrame:
     """The two price feeds, paired for counting."""
-    return tally_prices(*read_tables(spark, data_dir, VENDOR, INTERNAL))
+    return tally_prices(*read_tables(spark, data_dir, VENDOR, INTERNAL), limits)
 
 
 def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.limits import Limits
 from tieout.operators import audit, breaks, ledger
 from tieout.queries.inputs import AGING_DATE, read_cells, read_items
 from tieout.schemas import POSTINGS, TRANSACTIONS
@@ -20,29 +21,31 @@ def gl_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.gl_daily_totals(read_table(spark, data_dir, POSTINGS))
 
 
-def ledger_recon(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_recon(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Each account's daily transaction flow against its ledger flow, with the break's status."""
-    return ledger.ledger_recon(read_cells(spark, data_dir))
+    return ledger.ledger_recon(read_cells(spark, data_dir), limits.ledger)
 
 
-def break_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def break_summary(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Each day's reconciled and broken accounts, and the total of the breaks."""
-    return ledger.break_summary(read_cells(spark, data_dir))
+    return ledger.break_summary(read_cells(spark, data_dir), limits.ledger)
 
 
-def break_aging(spark: SparkSession, data_dir: str, as_of: date = AGING_DATE) -> DataFrame:
+def break_aging(
+    spark: SparkSession, data_dir: str, as_of: date = AGING_DATE, limits: Limits = Limits()
+) -> DataFrame:
     """The breaks with their age on ``as_of``, so that old ones are escalated."""
-    return ledger.break_aging(read_cells(spark, data_dir), as_of)
+    return ledger.break_aging(read_cells(spark, data_dir), as_of, limits.ledger)
 
 
-def ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_report(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The reconciliation in which a missing side shows the full amount as its break."""
-    return ledger.ledger_report(read_cells(spark, data_dir))
+    return ledger.ledger_report(read_cells(spark, data_dir), limits.ledger)
 
 
-def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_balances(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Each account's total by transactions and by ledger, with its flagged days."""
-    return ledger.account_balances(read_cells(spark, data_dir))
+    return ledger.account_balances(read_cells(spark, data_dir), limits.ledger)
 
 
 def break_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +63,9 @@ def month_end_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaks.month_end_rollforward(read_items(spark, data_dir))
 
 
-def misposting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def misposting_clusters(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Groups of accounts whose breaks offset each other, to investigate together."""
-    return breaks.misposting_clusters(read_items(spark, data_dir))
+    return breaks.misposting_clusters(read_items(spark, data_dir), limits.ledger)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import quality
-from tieout.plans import loading, screening
+from tieout.plans import cleaning, loading, screening
 from tieout.queries.inputs import exported_csv, new_store, store_of
 from tieout.schemas import BUDGET, FEED_FILES, INTERNAL, POSTINGS, TRANSACTIONS, VENDOR
 from tieout.sources import deliveries
+from tieout.sources.delivery_folders import export_deliveries, exported_identity
 from tieout.sources.parquet import read_inputs, read_table, read_tables
+from tieout.sources.scratch import scratch_folder
 
 
 def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +82,11 @@ def repair_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected prices and amounts, recovered where only their formatting was wrong."""
     lines = deliveries.parse_lines(read_table(spark, data_dir, FEED_FILES))
     return deliveries.repair_amounts(lines)
+
+
+def clean_input_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnose the deliveries as real files, write cleaned copies, and give each file's verdict."""
+    with scratch_folder(spark) as folder:
+        export_deliveries(read_table(spark, data_dir, FEED_FILES), folder)
+        verdicts = cleaning.clean_folder(spark, folder, scratch_folder(spark).path)
+    return verdicts.withColumns(exported_identity()).drop("path", "cleaned_path")

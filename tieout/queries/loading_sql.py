@@ -230,3 +230,30 @@ FROM (
     FROM bad_values WHERE kind = 'decimal'
 )
 """
+
+CLEAN_INPUT_FOLDER = f"""
+WITH {PARSED_FEED}, repairs AS ({REPAIR_AMOUNTS}), mended AS (
+    SELECT file_id, line_no FROM bad_values LEFT JOIN repairs USING (file_id, line_no, column_name)
+    GROUP BY ALL HAVING count(repaired_value) = count(*)
+), kept_values AS (
+    SELECT file_id, line_no, column_name, try_cast(fields[column_no] AS DECIMAL(16,4)) AS as_sent
+    FROM records JOIN declared USING (file_name)
+    SEMI JOIN (SELECT file_id, line_no FROM accepted UNION ALL FROM mended) USING (file_id, line_no)
+    WHERE kind = 'decimal'
+), counted AS (
+    SELECT file_id, file_name, n_accepted AS n_sound,
+           (SELECT count(*) FROM mended m WHERE m.file_id = o.file_id) AS n_repaired, n_lines
+    FROM outcomes o
+)
+SELECT file_id, file_name,
+       CASE WHEN problem IS NOT NULL THEN 'REFUSED'
+            WHEN n_lines > n_sound + n_repaired THEN 'INCOMPLETE'
+            WHEN n_repaired > 0 THEN 'REPAIRED' ELSE 'CLEAN' END AS verdict,
+       problem, n_sound, n_repaired, n_lines - n_sound - n_repaired AS n_lost,
+       ifnull(total, 0)::DECIMAL(28,4) AS control_total
+FROM counted LEFT JOIN ({HEADER_CHECK}) USING (file_id, file_name)
+LEFT JOIN (
+    SELECT file_id, sum(coalesce(repaired_value, as_sent)) AS total
+    FROM kept_values LEFT JOIN repairs USING (file_id, line_no, column_name) GROUP BY file_id
+) USING (file_id)
+"""

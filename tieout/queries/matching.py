@@ -4,8 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.functions.frames import stack
+from tieout.limits import Limits
 from tieout.operators import matching, nearest_matching, open_items, set_matching
-from tieout.queries.inputs import AGING_DATE, read_items
+from tieout.operators.ledger_items import ITEM_COLUMNS
+from tieout.plans import reviews
+from tieout.queries.inputs import AGING_DATE, new_store, read_items, store_of
 from tieout.schemas import POSTINGS, TRANSACTIONS
 from tieout.sources.parquet import read_tables
 
@@ -52,6 +56,18 @@ def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_items.reversal_pairs(read_items(spark, data_dir))
 
 
-def open_item_aging(spark: SparkSession, data_dir: str, as_of: date = AGING_DATE) -> DataFrame:
+def open_item_aging(
+    spark: SparkSession, data_dir: str, as_of: date = AGING_DATE, limits: Limits = Limits()
+) -> DataFrame:
     """What each account still has open after all matching, by age on ``as_of``."""
-    return open_items.open_item_aging(read_items(spark, data_dir), as_of)
+    return open_items.open_item_aging(read_items(spark, data_dir), as_of, limits.ledger)
+
+
+def item_clearing_run(
+    spark: SparkSession, data_dir: str, as_of: date = AGING_DATE, limits: Limits = Limits()
+) -> DataFrame:
+    """Publish the cleared and the open items, and return each with its rule, set or age."""
+    tables, results = store_of(spark, data_dir, TRANSACTIONS, POSTINGS), new_store(spark)
+    reviews.run_item_clearing(tables, results, as_of, limits.ledger)
+    published = stack(map(results.read, results.names))
+    return published.select(*ITEM_COLUMNS, "rule", "set_id", "aging_status")

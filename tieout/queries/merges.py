@@ -4,9 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.plans import incremental_recon, merges
+from tieout.limits import Limits
+from tieout.plans import catch_up, incremental_recon, merges
 from tieout.queries.inputs import BACKFILL_TIME, store_of
-from tieout.schemas import FEED_FILES, INTERNAL, MASTER, POSTINGS, TRANSACTIONS, VENDOR
+from tieout.schemas import (
+    FEED_FILES,
+    INPUT_TABLES,
+    INTERNAL,
+    MASTER,
+    POSTINGS,
+    TRANSACTIONS,
+    VENDOR,
+)
 from tieout.sources.parquet import read_table
 
 
@@ -33,3 +42,11 @@ def ledger_recon_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered items into both ledger sides, and show the cells that changed."""
     store = store_of(spark, data_dir, TRANSACTIONS, POSTINGS)
     return incremental_recon.merge_ledger_deliveries(read_table(spark, data_dir, FEED_FILES), store)
+
+
+def delivery_catch_up_run(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
+    """Merge all deliveries into the six tables, and show the dashboard at the end of each day."""
+    store = store_of(spark, data_dir, *INPUT_TABLES)
+    return catch_up.catch_up(read_table(spark, data_dir, FEED_FILES), store, limits)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.limits import Limits
 from tieout.operators import price_checks, price_history, price_loads, valuation
 from tieout.queries.inputs import read_pairs, read_tallies
 from tieout.schemas import INTERNAL, MASTER, TRANSACTIONS, VENDOR
@@ -19,43 +20,51 @@ def missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_checks.missing_prices(read_pairs(spark, data_dir), master)
 
 
-def price_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_exceptions(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Internal closes over one percent away from the vendor's, graded by severity."""
     master = read_table(spark, data_dir, MASTER)
-    return price_checks.price_exceptions(read_pairs(spark, data_dir), master)
+    return price_checks.price_exceptions(read_pairs(spark, data_dir), master, limits.prices)
 
 
-def price_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_daily_summary(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Each day's missing, divergent and critical prices, with the error rate."""
-    return price_checks.price_daily_summary(read_tallies(spark, data_dir))
+    tallies = read_tallies(spark, data_dir, limits.prices)
+    return price_checks.price_daily_summary(tallies, limits.prices)
 
 
-def price_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_report_summary(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """The daily summary as the end-of-day report shows it."""
-    return price_checks.price_report_summary(read_tallies(spark, data_dir))
+    tallies = read_tallies(spark, data_dir, limits.prices)
+    return price_checks.price_report_summary(tallies, limits.prices)
 
 
-def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_moves(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Vendor closes that moved over five percent from the previous close."""
-    return price_checks.price_moves(*read_tables(spark, data_dir, VENDOR, MASTER))
+    return price_checks.price_moves(*read_tables(spark, data_dir, VENDOR, MASTER), limits.prices)
 
 
-def price_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_detail(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Every vendor price graded against the internal one, too low or too high."""
     master = read_table(spark, data_dir, MASTER)
-    return price_checks.price_detail(read_pairs(spark, data_dir), master)
+    return price_checks.price_detail(read_pairs(spark, data_dir), master, limits.prices)
 
 
-def price_detail_signed(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_detail_signed(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The price detail graded on the signed gap, so that only overpricing is flagged."""
     master = read_table(spark, data_dir, MASTER)
-    return price_checks.price_detail(read_pairs(spark, data_dir), master, signed=True)
+    pairs = read_pairs(spark, data_dir)
+    return price_checks.price_detail(pairs, master, limits.prices, signed=True)
 
 
-def price_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_quality_rollup(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Price issues by asset class and vendor source, with all subtotals."""
     master = read_table(spark, data_dir, MASTER)
-    return price_checks.price_quality_rollup(read_tallies(spark, data_dir), master)
+    tallies = read_tallies(spark, data_dir, limits.prices)
+    return price_checks.price_quality_rollup(tallies, master, limits.prices)
 
 
 def price_load_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +87,16 @@ def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history.vendor_feed_gaps(read_table(spark, data_dir, VENDOR))
 
 
-def price_issue_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_issue_streaks(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Securities whose internal price was missing or wrong for three or more closes running."""
-    return price_history.price_issue_streaks(*read_tables(spark, data_dir, VENDOR, INTERNAL))
+    feeds = read_tables(spark, data_dir, VENDOR, INTERNAL)
+    return price_history.price_issue_streaks(*feeds, limits.prices)
 
 
-def price_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_error_causes(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The likely cause of each wrong internal price."""
-    return price_history.price_error_causes(*read_tables(spark, data_dir, VENDOR, INTERNAL))
+    feeds = read_tables(spark, data_dir, VENDOR, INTERNAL)
+    return price_history.price_error_causes(*feeds, limits.prices)
 
 
 def price_rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

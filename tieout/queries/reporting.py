@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.frames import stack
 from tieout.functions.periods import MonthOrder
+from tieout.limits import Limits
 from tieout.operators import reporting
 from tieout.operators.price_checks import with_severity
-from tieout.plans import analyses
+from tieout.plans import analyses, reviews
 from tieout.plans import end_of_day as daily
 from tieout.plans.publishing import label_totals
 from tieout.queries.budget import budget_report
 from tieout.queries.inputs import AGING_DATE, exported_csv, new_store, read_tallies, store_of
 from tieout.queries.ledger import break_summary, ledger_report
 from tieout.queries.pricing import price_daily_summary
-from tieout.schemas import BUDGET, INPUT_TABLES, INTERNAL, MASTER, POSTINGS, TRANSACTIONS, VENDOR
+from tieout.schemas import (
+    BUDGET,
+    INPUT_TABLES,
+    INTERNAL,
+    MASTER,
+    POSTINGS,
+    TRANSACTIONS,
+    VARIANCE_LIMITS,
+    VENDOR,
+)
+from tieout.sources.parquet import read_table
 from tieout.sources.scratch import scratch_folder
 
 
@@ -28,10 +39,24 @@ def end_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report as CSV, flagging low prices too, and count what each part holds."""
-    report = new_store(spark)
+    tables = store_of(spark, data_dir, *INPUT_TABLES)
     settings = daily.ReportSettings(signed=False, file_format="csv")
-    daily.write_report(store_of(spark, data_dir, *INPUT_TABLES), report, settings)
-    return daily.report_contents(report)
+    return daily.report_contents(daily.write_report(tables, f"{tables.root}/report", settings))
+
+
+def review_report_run(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
+    """Publish the reviewers' four datasets at fixed paths, and return their control totals."""
+    tables, folder = store_of(spark, data_dir, *INPUT_TABLES), scratch_folder(spark).path
+    category_limits = read_table(spark, data_dir, VARIANCE_LIMITS)
+    report = reviews.run_review_report(tables, folder, category_limits, limits)
+    standing = F.when(F.col("flagged_items") > 0, "FLAGGED").otherwise("CLEAN")
+    columns = {
+        reviews.SUMMARY: (standing, "difference"),
+        reviews.PRICING: ("severity", "price_diff"),
+        reviews.RECONCILIATION: ("status", "amount"),
+        reviews.VARIANCE: ("materiality", "variance"),
+    }
+    return label_totals(report, columns, scale=4)
 
 
 def price_qa_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,21 +101,23 @@ def budget_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_totals(results, columns, scale=2)
 
 
-def dashboard(spark: SparkSession, data_dir: str, *, signed: bool = False) -> DataFrame:
+def dashboard(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits(), *, signed: bool = False
+) -> DataFrame:
     """Four headline counts, each clean or in need of review."""
-    prices = with_severity(read_tallies(spark, data_dir), signed=signed)
-    cells, lines = ledger_report(spark, data_dir), budget_report(spark, data_dir)
-    return reporting.dashboard(prices, cells, lines)
+    tallies = read_tallies(spark, data_dir, limits.prices)
+    cells, lines = ledger_report(spark, data_dir, limits), budget_report(spark, data_dir, limits)
+    return reporting.dashboard(with_severity(tallies, limits.prices, signed=signed), cells, lines)
 
 
-def dashboard_signed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_signed(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The end-of-day report's dashboard, on which a price that is too low is no issue."""
-    return dashboard(spark, data_dir, signed=True)
+    return dashboard(spark, data_dir, limits, signed=True)
 
 
-def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_totals(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The three counts that the end-of-day run announces, without publishing anything."""
-    return reporting.run_totals(dashboard_signed(spark, data_dir))
+    return reporting.run_totals(dashboard_signed(spark, data_dir, limits))
 
 
 def tag_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +141,9 @@ def exception_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read(daily.EXCEPTION_QUEUE)
 
 
-def daily_control_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_control_scorecard(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Each day's price issues and ledger breaks, with their totals over the last week."""
-    prices, cells = price_daily_summary(spark, data_dir), break_summary(spark, data_dir)
-    return reporting.daily_control_scorecard(prices, cells)
+    prices = price_daily_summary(spark, data_dir, limits)
+    return reporting.daily_control_scorecard(prices, break_summary(spark, data_dir, limits))

@@ -3,6 +3,7 @@
 from tieout.queries import budget_sql, ledger_sql, pricing_sql
 from tieout.queries.budget_sql import BUDGET_REPORT
 from tieout.queries.ledger_sql import BREAK_SUMMARY, LEDGER_REPORT
+from tieout.queries.matching_sql import MATCH_ITEMS
 from tieout.queries.pricing_sql import PRICE_DAILY_SUMMARY, PRICE_DETAIL, PRICE_DETAIL_SIGNED
 
 
@@ -71,6 +72,21 @@ BUDGET_ANALYSIS_RUN = _label_totals(
     variance_trend_label_order=(budget_sql.VARIANCE_TREND_LABEL_ORDER, "trend", "variance"),
 )
 
+_FLAGGED_BALANCES = f"""
+SELECT difference, EXISTS (
+    FROM ({MATCH_ITEMS}) items
+    WHERE status <> 'MATCHED' AND items.account_id IS NOT DISTINCT FROM balances.account_id
+) AS flagged
+FROM ({ledger_sql.ACCOUNT_BALANCES}) balances
+"""
+
+REVIEW_REPORT_RUN = _label_totals(
+    Summary=(_FLAGGED_BALANCES, "if(flagged, 'FLAGGED', 'CLEAN')", "difference"),
+    Pricing=(pricing_sql.PRICE_EXCEPTIONS, "severity", "price_diff"),
+    Reconciliation=(MATCH_ITEMS, "status", "amount"),
+    Variance=(budget_sql.BUDGET_CUSTOM_LIMITS, "materiality", "variance"),
+)
+
 DASHBOARD = _dashboard(PRICE_DETAIL)
 
 DASHBOARD_SIGNED = _dashboard(PRICE_DETAIL_SIGNED)

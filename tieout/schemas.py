@@ -26,12 +26,20 @@ PERCENT_LIMIT = DecimalType(5, 2)
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table. Its key is what the sender intends; the data may well violate it."""
+    """A declared table. Its key is what the sender intends; the data may well violate it.
+
+    A table without a key may name in ``corrected_by`` how a delivered row finds those it replaces.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     date_column: str | None = None
+    corrected_by: tuple[str, ...] = ()
+
+    @property
+    def merge_key(self) -> tuple[str, ...]:
+        return self.key or self.corrected_by
 
     @property
     def columns(self) -> list[str]:
@@ -97,6 +105,7 @@ POSTINGS = Table(
 BUDGET = Table(
     "budget_vs_actuals",
     _schema(month=TEXT, department=TEXT, budget_amount=MONEY, actual_amount=MONEY, category=TEXT),
+    corrected_by=("month", "department", "category", "budget_amount"),
 )
 INPUT_TABLES = (MASTER, VENDOR, INTERNAL, TRANSACTIONS, POSTINGS, BUDGET)
 

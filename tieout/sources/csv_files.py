@@ -11,6 +11,7 @@ from tieout.functions.csv_text import parse_value
 from tieout.scaling.actions import concurrently
 from tieout.schemas import INPUT_TABLES, TEXT, Table
 from tieout.sources import files
+from tieout.sources.csv_parts import split_into_parts
 
 # Spark substitutes its null marker for unquoted empty fields only. With a marker that no text
 # contains (two Unicode noncharacters), a quoted empty field stays an empty text.
@@ -51,15 +52,16 @@ def csv_reader(spark: SparkSession, *, multiline: bool = True) -> DataFrameReade
 class CsvFolder:
     """A folder with one ``<table>.csv`` per input table.
 
-    ``file_names`` maps a table's name to its file, for senders who use other names. A quoted
-    text may span lines, which makes each file one task; deliver a large table in parts, or set
-    ``multiline=False`` if it has no such texts, and Spark will split the file itself.
+    ``file_names`` maps a table's name to its file, for senders who use other names. Large files
+    are split over many tasks. A parallel scan first looks for quoted texts that span lines, and a
+    single file that has any is cut into parts at record ends. ``multiline`` skips all that: if it
+    is true each file is one task, and if it is false files are split at any line break.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    multiline: bool = True
+    multiline: bool | None = None
 
     def path(self, table: Table) -> str:
         """Where a table's input lies."""
@@ -94,13 +96,28 @@ class CsvFolder:
         path = self.path(table)
         if not files.exists(self.spark, path):
             raise InputError(f"the input for {table.name} is missing: {path}")
-        rows = csv_reader(self.spark, multiline=self.multiline).options(**options).load(path)
+        source, whole = path, self.multiline
+        if whole is None:
+            source, whole = _parallel_source(self.spark, path)
+        rows = csv_reader(self.spark, multiline=whole).options(**options).load(source)
         missing = [name for name in table.columns if name not in rows.columns]
         if missing:
             raise InputError(f"{path} lacks the columns {', '.join(missing)}")
         return rows
 
 
+def _parallel_source(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """Where to read an input in many tasks, and whether each file there must be read whole."""
+    lines = spark.read.text(path)
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty():
+        return path, True
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    if lines.where(n_quotes % 2 == 1).isEmpty():
+        return path, False
+    return split_into_parts(spark, path, task_bytes), True
+
+
 def _typed(column: StructField, path: str) -> Column:
     text = F.col(column.name)
     if column.dataType == TEXT:

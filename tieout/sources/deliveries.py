@@ -6,20 +6,22 @@ Validation is made of column expressions, and a long file's lines are spread ove
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tieout.functions.csv_text import parse_value, plain_amount, split_fields
+from tieout.functions.amounts import or_zero
+from tieout.functions.csv_text import join_fields, parse_value, plain_amount, split_fields
 from tieout.functions.frames import named
 from tieout.functions.grading import first_match
-from tieout.schemas import INPUT_TABLES, TEXT, TIMESTAMP, Table
+from tieout.schemas import INPUT_TABLES, TEXT, Table
 
 LOADED = "LOADED"
 UNKNOWN_FILE = "UNKNOWN FILE"
 BAD_HEADER = "BAD HEADER"
 BAD_LINE = "BAD LINE"
 BAD_VALUE = "BAD VALUE"
+NO_KEY = "NO KEY"
 
 ARRIVAL = ("received_at", "file_id", "line_no")
 LINE_KEY = ("file_id", "line_no")
@@ -27,24 +29,14 @@ LINE_KEY = ("file_id", "line_no")
 _LINES_PER_PIECE = 10_000
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as rows of ``feed_files``, received when they were last written.
-
-    Spark skips files of zero bytes. Bytes that are not UTF-8 become replacement characters.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast(TIMESTAMP).alias("received_at"),
-        F.make_valid_utf8(F.col("content").cast(TEXT)).alias("content"),
-    )
-
-
 def _text() -> Column:
     return F.replace("content", F.lit("\r\n"), F.lit("\n"))
 
 
+def _without_byte_order_mark(header: Column) -> Column:
+    return F.regexp_replace(header, "\\A\ufeff", "")
+
+
 def _per_table(value: Callable[[Table], Column]) -> Column:
     """An expression chosen by the table that the row's file is named after; null if none."""
     file_name = F.col("file_name")
@@ -52,7 +44,7 @@ def _per_table(value: Callable[[Table], Column]) -> Column:
 
 
 def _with_status(files: DataFrame) -> DataFrame:
-    header = F.regexp_replace(F.substring_index(_text(), "\n", 1), "\\A\ufeff", "")
+    header = _without_byte_order_mark(F.substring_index(_text(), "\n", 1))
     names, expected = F.col("names"), F.col("expected")
     return files.withColumns(
         {
@@ -137,6 +129,17 @@ def _is_accepted() -> Column:
     return _is_record() & F.col("reason").isNull()
 
 
+def require_keys(lines: DataFrame) -> DataFrame:
+    """Reject sound lines as ``NO KEY`` if a field of the key that merges go by is empty."""
+
+    def lacks_key(table: Table) -> Column:
+        parts = [F.col("fields")[table.columns.index(name)] for name in table.merge_key]
+        return F.array_contains(F.array(*parts), "")
+
+    keyless = F.when(_is_accepted(), F.when(_per_table(lacks_key), NO_KEY))
+    return lines.withColumn("reason", F.coalesce("reason", keyless))
+
+
 def files_for(files: DataFrame, *tables: Table) -> DataFrame:
     """The files that are named after one of the tables."""
     return files.where(F.col("file_name").isin([table.file_name for table in tables]))
@@ -207,3 +210,35 @@ def repair_amounts(lines: DataFrame) -> DataFrame:
             repaired.cast("decimal(16,4)").alias("repaired_value"),
         )
     )
+
+
+def with_cleaned_line(lines: DataFrame) -> DataFrame:
+    """Add each line's ``cleaned`` form, and the sum of its prices and amounts as ``line_total``.
+
+    A sound line stays as it is. Any other has null, unless all its bad values can be repaired.
+    """
+
+    def repaired_fields(table: Table) -> Column:
+        fields = []
+        for position, column in enumerate(table.schema):
+            text = F.col("fields")[position]
+            plain = plain_amount(text) if isinstance(column.dataType, DecimalType) else text
+            fits = (text == "") | parse_value(plain, column.dataType).isNotNull()
+            fields.append(F.when(fits, plain))
+        return F.array(*fields)
+
+    def total(table: Table) -> Column:
+        types = enumerate(column.dataType for column in table.schema)
+        amounts = [usable[at].try_cast(kind) for at, kind in types if isinstance(kind, DecimalType)]
+        return sum(map(or_zero, amounts), F.lit(0)).cast("decimal(18,4)")
+
+    reason, usable = F.col("reason"), F.col("usable")
+    repaired = F.when(reason == BAD_VALUE, _per_table(repaired_fields))
+    whole = F.forall(usable, lambda field: field.isNotNull())
+    sound = F.when(_is_record(), F.col("line")).otherwise(_without_byte_order_mark(F.col("line")))
+    cleaned = F.when(reason.isNull(), sound).when(whole, join_fields(usable))
+    return (
+        lines.withColumn("usable", F.when(_is_accepted(), F.col("fields")).otherwise(repaired))
+        .withColumns({"cleaned": cleaned, "line_total": F.when(whole, _per_table(total))})
+        .drop("usable")
+    )

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -31,6 +32,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last name in a folder that fits a glob pattern. Only that one name leaves the JVM."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """A file's length in bytes; 0 for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since the epoch."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

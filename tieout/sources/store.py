@@ -7,11 +7,13 @@ deleted; ``Store.superseded_folders`` tells a retention job what is no longer in
 """
 
 import json
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,8 @@ from tieout.sources.csv_files import csv_reader, write_csv
 
 FILE_FORMATS = ("parquet", "csv")
 
+_KEY_RANGES = 32
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -70,7 +74,10 @@ Change = Replace | Adopt | Append | Upsert
 
 @dataclass(frozen=True)
 class _Listing:
-    """What a commit records about one table."""
+    """What a commit records about one table.
+
+    ``tiers`` says for each of the last ``folders`` how often its appended rows have been merged.
+    """
 
     schema: dict
     file_format: str = "parquet"
@@ -79,6 +86,8 @@ class _Listing:
     key: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     version: int = 0
+    replaced: int = 0
+    tiers: list[int] = field(default_factory=list)
 
 
 class Store:
@@ -93,10 +102,8 @@ class Store:
         self._version = 0
         self._tables: dict[str, _Listing] = {}
         self._batches: dict[str, int] = {}
-        names = files.list_names(spark, f"{self.root}/_commits")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if versions:
-            self._version = max(versions)
+        if newest := files.last_name(spark, f"{self.root}/_commits", "*.json"):
+            self._version = int(newest.removesuffix(".json"))
             commit = json.loads(files.read_text(spark, self._commit_path(self._version)))
             self._tables = {name: _Listing(**table) for name, table in commit["tables"].items()}
             self._batches = commit["batches"]
@@ -104,6 +111,11 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    @property
+    def next_commit(self) -> int:
+        """The number that the next commit will have."""
+        return self._version + 1
+
     @property
     def names(self) -> list[str]:
         """The tables, in the order in which they were first committed."""
@@ -118,15 +130,27 @@ class Store:
         """The number of the commit that last changed a table's rows."""
         return self._listing(name).version
 
+    def replaced_at(self, name: str) -> int:
+        """The number of the commit that last replaced a whole table; 0 if none has."""
+        return self._listing(name).replaced
+
+    def new_folder(self, name: str) -> str:
+        """An unused path inside the store, for files that the next commit will refer to."""
+        return f"{self.root}/{name}/{self.next_commit:010d}-{uuid4().hex[:8]}"
+
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """A table's current rows. Later commits do not affect the DataFrame.
 
         ``keys`` holds some or all key columns. Only the rows that it lists are then read, and
-        they are picked out before any upserts are merged in.
+        they are picked out before any upserts are merged in. If its first column is a date or a
+        whole number, the scan skips the parts of files that hold no value near those.
         """
+        near = None if keys is None else _near_keys(keys)
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else join_null_safe(rows, keys, keys.columns, "left_semi")
+            if keys is None:
+                return rows
+            return join_null_safe(rows.where(near), keys, keys.columns, "left_semi")
 
         table = self._listing(name)
         schema = StructType.fromJson(table.schema)
@@ -157,8 +181,7 @@ class Store:
         self, changes: Mapping[str, Change], batches: Mapping[str, int] | None = None
     ) -> None:
         """Apply one change per table atomically, and record the streams' batches along with it."""
-        version = self._version + 1
-        written = self._write_all(changes)
+        version, written = self.next_commit, self._write_all(changes)
         self._record({name: replace(written[name], version=version) for name in written}, batches)
 
     def compact(self, min_upserts: int = 0) -> None:
@@ -175,12 +198,39 @@ class Store:
             return
         written = self._write_all({name: Replace(self.read(name)) for name in scattered})
         self._record(
-            {name: replace(written[name], version=self.changed_at(name)) for name in written}
+            {
+                name: replace(table, version=self.changed_at(name), replaced=self.replaced_at(name))
+                for name, table in written.items()
+            }
         )
 
+    def merge_appends(self, fan_in: int) -> None:
+        """Merge a table's last ``fan_in`` appended folders whenever they are of one tier.
+
+        Both the folders of a table and the rewrites of a row then grow only with the logarithm
+        of the number of appends.
+        """
+
+        def merged(name: str) -> _Listing:
+            table, path = self._tables[name], self.new_folder(name)
+            reader = self.spark.read.schema(StructType.fromJson(table.schema))
+            reader.parquet(*self._locate(table.folders[-fan_in:])).write.parquet(path)
+            return replace(
+                table,
+                folders=[*table.folders[:-fan_in], self._relative(path)],
+                tiers=[*table.tiers[:-fan_in], table.tiers[-1] + 1],
+            )
+
+        def is_due(tiers: list[int]) -> bool:
+            return len(tiers) >= fan_in and tiers[-fan_in] <= tiers[-1]
+
+        while due := [name for name, table in self._tables.items() if is_due(table.tiers)]:
+            self._record(dict(zip(due, concurrently(self.spark, merged, due))))
+
     def superseded_folders(self) -> list[str]:
         """Folders of earlier commits and of stopped jobs, which no current table uses."""
-        in_use = {folder for name in self.names for folder in self.folders(name)}
+        listed = [folder for name in self.names for folder in self.folders(name)]
+        in_use = {*listed, *(folder.rpartition("/")[0] for folder in listed)}
         settled = [
             f"{self.root}/{name}/{child}"
             for name in self.names
@@ -195,31 +245,31 @@ class Store:
         tables, all_batches = self._tables | changed, {**self._batches, **(batches or {})}
         listings = {name: asdict(table) for name, table in tables.items()}
         commit = json.dumps({"tables": listings, "batches": all_batches})
-        files.create_text(self.spark, self._commit_path(self._version + 1), commit)
-        self._version, self._tables, self._batches = self._version + 1, tables, all_batches
+        files.create_text(self.spark, self._commit_path(self.next_commit), commit)
+        self._version, self._tables, self._batches = self.next_commit, tables, all_batches
 
     def _write_all(self, changes: Mapping[str, Change]) -> dict[str, _Listing]:
         written = concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
         return dict(zip(changes, written))
 
     def _write(self, name: str, change: Change) -> _Listing:
-        version = self._version + 1
-        folder = f"{name}/{version:010d}-{uuid4().hex[:8]}"
-        path = f"{self.root}/{folder}"
+        version, path = self.next_commit, self.new_folder(name)
+        folder = self._relative(path)
         match change:
             case Adopt(paths, schema):
-                adopted = [files.qualify(self.spark, source) for source in paths]
-                return _Listing(schema.jsonValue(), folders=adopted)
+                adopted = [self._relative(files.qualify(self.spark, source)) for source in paths]
+                return _Listing(schema.jsonValue(), folders=adopted, replaced=version)
             case Replace(rows, file_format, partition_by):
                 if file_format == "csv":
                     write_csv(rows, path, partition_by)
                 else:
                     rows.write.partitionBy(*partition_by).parquet(path)
-                return _Listing(rows.schema.jsonValue(), file_format, [folder], bool(partition_by))
+                schema = rows.schema.jsonValue()
+                return _Listing(schema, file_format, [folder], bool(partition_by), replaced=version)
             case Append(rows):
                 table = self._extensible(name, rows.schema, key=[])
                 rows.write.parquet(path)
-                return replace(table, folders=[*table.folders, folder])
+                return replace(table, folders=[*table.folders, folder], tiers=[*table.tiers, 0])
             case Upsert(rows, key, flag):
                 columns = [column for column in rows.columns if column != flag]
                 table = self._extensible(name, rows.select(columns).schema, list(key))
@@ -249,5 +299,26 @@ class Store:
         """Own folders are listed relative to the root, so a store can be moved or copied."""
         return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
 
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.root}/")
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
+
+
+def _near_keys(keys: DataFrame) -> Column:
+    """A filter of a few ranges that every value of the first key column passes.
+
+    Parquet checks it against the bounds of each page, which a join with the keys cannot use.
+    """
+    name, data_type = keys.dtypes[0]
+    if data_type not in ("date", "bigint"):
+        return F.lit(True)
+    value = F.col(name)
+    number = (F.unix_date(value) if data_type == "date" else value).cast("double")
+    lowest, highest = map(F.lit, keys.agg(F.min(number), F.max(number)).first())
+    stretch = F.floor(F.try_divide(number - lowest, highest - lowest) * _KEY_RANGES)
+    ranges = keys.groupBy(stretch, value.isNull()).agg(F.min(value), F.max(value)).collect()
+    tests = [value.between(low, high) for *_, low, high in ranges if low is not None]
+    wants_null = len(tests) < len(ranges)
+    return reduce(operator.or_, tests, value.isNull() if wants_null else F.lit(False))
