@@ -20,6 +20,7 @@ from tieout.schemas import (
     TRANSACTIONS,
     VENDOR,
 )
+from tieout.session import STATE_SETTINGS
 from tieout.sources import files
 from tieout.sources.parquet import read_table
 from tieout.sources.store import Store
@@ -141,3 +142,30 @@ def test_a_replay_comes_in_batches_that_are_compacted(
     assert store.last_batch(budget.BUDGET_MONITOR) == 3
     assert len(store.folders(budget.BUDGET_MONITOR)) == 2
     assert_matches_sql(store.read(budget.BUDGET_MONITOR), sample_dir, sql.STREAM_BUDGET_MONITOR)
+
+
+@pytest.mark.parametrize("name", [ledger.DISTINCT_TRANSACTIONS, ingest.DELIVERIES])
+def test_many_batches_leave_few_folders(landing, store, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(sinks, "APPENDS_PER_MERGE", 3)
+    (start, (table,), statement), rows = JOBS[name], odd_rows()
+    for number in range(10):
+        landing.drop(table, " ".join(table.columns), *rows[table.name][number::10])
+    start(watch_folder(store.spark, str(landing.folder(table)), table, 1), store).awaitTermination()
+
+    assert store.last_batch(name) == 9
+    assert {len(store.folders(own)) for own in store.names if own != ingest.DELIVERIES} == {2}
+    result = ingest.ingest_summary(store) if name == ingest.DELIVERIES else store.read(name)
+    assert_matches_sql(result, write_tables(tmp_path, rows), statement)
+
+
+def test_state_stays_off_the_heap_on_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    for setting in STATE_SETTINGS:
+        plain.conf.unset(setting)
+    landing = Landing(plain, tmp_path / "landing")
+    landing.drop(TRANSACTIONS, "txn_id", (1,))
+    query = ledger.start_transaction_dedup(
+        *landing.streams(TRANSACTIONS), Store(plain, str(tmp_path))
+    )
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics

@@ -19,10 +19,9 @@ _LOG_COLUMNS = [*_DELIVERY_KEY, "file_id", "status", "n_accepted", "n_rejected",
 def _distinct_deliveries(files: DataFrame) -> DataFrame:
     first_copy = F.min(F.struct("received_at", "file_id"))
     return (
-        files.groupBy("file_name", "content")
-        .agg(*named(first_copy=first_copy, n_copies=F.count("*")))
-        .select("file_name", "content", "first_copy.*", "n_copies")
-        .withColumn("sha256", F.sha2("content", 256))
+        files.groupBy("file_name", F.sha2("content", 256).alias("sha256"))
+        .agg(*named(content=F.first("content"), first_copy=first_copy, n_copies=F.count("*")))
+        .select(*_DELIVERY_KEY, "content", "first_copy.*", "n_copies")
     )
 
 

@@ -30,7 +30,14 @@ def start_price_alerts(
     graded = with_severity(standing_closes(vendor, internal), limits)
 
     def change_of(closes: DataFrame) -> Upsert:
-        return Upsert(closes.withColumn("cleared", F.col("severity") == OK), PRICE_KEY, "cleared")
+        # Most closes are fine and never had an alert, so nothing is written for them.
+        alerted = store.read(PRICE_ALERTS).select(*PRICE_KEY, F.lit(True).alias("alerted"))
+        news = (
+            closes.withColumn("cleared", F.col("severity") == OK)
+            .join(alerted, list(PRICE_KEY), "left")
+            .where(F.col("alerted") | ~F.col("cleared"))
+        )
+        return Upsert(news.select(*closes.columns, "cleared"), PRICE_KEY, "cleared")
 
     return maintain_table(graded, store, PRICE_ALERTS, change_of, interval)
 

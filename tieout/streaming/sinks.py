@@ -13,12 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.session import STATE_SETTINGS
 from tieout.sources.store import Adopt, Change, Store
 
 Commit = Callable[[Mapping[str, Change]], None]
 
 # Readers merge all of a table's upserts, so a stream must not let them pile up for ever.
 UPSERTS_BEFORE_COMPACTION = 100
+APPENDS_PER_MERGE = 8
 
 
 def write_batches(
@@ -28,12 +30,19 @@ def write_batches(
     process: Callable[[DataFrame, Commit], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch of new or updated rows to ``process``, which must commit exactly once."""
+    """Hand each batch of new or updated rows to ``process``, which must commit exactly once.
+
+    Unless the session has chosen a state store itself, it is set to keep state in RocksDB.
+    """
+    settings = stream.sparkSession.conf
+    for setting, value in STATE_SETTINGS.items():
+        settings.set(setting, settings.get(setting, value))
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if number > store.last_batch(name):
             process(batch, partial(store.commit, batches={name: number}))
             store.compact(min_upserts=UPSERTS_BEFORE_COMPACTION)
+            store.merge_appends(APPENDS_PER_MERGE)
         else:
             # The store has this batch already, but Spark's own state advances only if it is read.
             batch.write.format("noop").mode("append").save()
