@@ -4,14 +4,16 @@ Word-based tokenizers never let a token reach from one word into the next, and m
 corpus are repeats. So texts are cut between words, and only new pieces go to the tokenizer.
 """
 
+import os
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID_LISTS = pa.list_(pa.int32())
 
@@ -19,6 +21,7 @@ _MAX_TOKENIZER_BYTES = 128 * 2**20
 _BATCH_BYTES = 4 * 2**20
 _CACHE_BYTES = 24 * 2**20
 _NEW_PIECES_AT_ONCE = 20_000
+_PIECES_PER_TEXT = 250
 _PROBE = "It's  a test, of 12 345 cuts.\n\nOne of the  é . Two,.. <b>x</b> \t\u00a0 e\u0301 . \n end "
 
 
@@ -113,6 +116,48 @@ class PieceEncoder:
         return self._known_ids.take(coded.indices[n_known:])
 
 
+class LibraryEncoder:
+    """Encodes pieces with the tokenizers library, for which a call costs as much as a word.
+
+    So pieces that can be strung together and cut apart again are encoded as one text. That takes
+    a plain byte-level tokenizer, whose tokens' lengths tell where each piece ends.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        # Spark gives a task one core, so the library must not start a thread for every other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer
+        self._token_bytes = None
+        plain = tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+        if plain and splits_between_words(tokenizer):
+            tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+            self._token_bytes = np.array([len(token or "") for token in tokens])
+
+    def encode(self, pieces: list[str]) -> pa.Array:
+        """Each piece's ids."""
+        if self._token_bytes is None:
+            return self._one_by_one(pieces)
+        fits = np.array([piece[0] == " " and not piece[-1].isspace() for piece in pieces])
+        words, others = list(compress(pieces, fits)), list(compress(pieces, ~fits))
+        strung = [words[at : at + _PIECES_PER_TEXT] for at in range(0, len(words), _PIECES_PER_TEXT)]
+        ids = pa.concat_arrays([self._one_by_one(others), *map(self._as_one_text, strung)])
+        return ids.take(fits.argsort(kind="stable").argsort())
+
+    def _one_by_one(self, pieces: list[str]) -> pa.Array:
+        encode = self._tokenizer.encode
+        return pa.array([encode(piece, add_special_tokens=False).ids for piece in pieces], ID_LISTS)
+
+    def _as_one_text(self, pieces: list[str]) -> pa.Array:
+        (whole,) = self._tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)
+        ids = np.array(whole.ids, np.int32)
+        token_edges = offsets_of(self._token_bytes.take(ids, mode="clip"))
+        piece_edges = offsets_of([len(piece.encode()) for piece in pieces])
+        offsets = token_edges.searchsorted(piece_edges)
+        if offsets[-1] != len(ids) or (token_edges[offsets] != piece_edges).any():
+            return self._one_by_one(pieces)
+        return id_lists(offsets, ids)
+
+
 def _ends_word(byte: np.ndarray, following: np.ndarray) -> np.ndarray:
     """A visible character before a space, or an ASCII letter before a full stop or comma.
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tieout.llm.expressions import or_empty
 from tieout.llm.pieces import (
-    ID_LISTS,
+    LibraryEncoder,
     PieceEncoder,
     id_lists,
     read_tokenizer,
@@ -53,12 +53,8 @@ def write_token_files(
     cut = splits_between_words(tokenizer)
     shared = spark.sparkContext.broadcast(tokenizer)
 
-    def encode_pieces(pieces: list[str]) -> pa.Array:
-        encode = shared.value.encode
-        return pa.array([encode(one, add_special_tokens=False).ids for one in pieces], ID_LISTS)
-
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-        encoder = PieceEncoder(encode_pieces, cut)
+        encoder = PieceEncoder(LibraryEncoder(shared.value).encode, cut)
         for batch in batches:
             doc_ids = batch["doc_id"]
             for ids in encoder.encode(batch["text"]):
