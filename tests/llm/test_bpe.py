@@ -48,6 +48,12 @@ def test_any_text_encodes_as_in_the_library(encoder, library, texts):
     assert through_cache(encoder, texts) == expected_ids(library, texts)
 
 
+@settings(max_examples=100, deadline=None, derandomize=True)
+@given(texts=st.lists(TEXTS, max_size=20))
+def test_stringing_pieces_together_changes_no_id(library, texts):
+    assert through_cache(pieces.LibraryEncoder(library), texts) == expected_ids(library, texts)
+
+
 def test_cuts_fall_at_the_byte_pairs_that_no_token_holds():
     path = tokenizer_path(BYTE_BPE)
     inside = {pair for token in Tokenizer.from_file(path).get_vocab(False) for pair in pairwise(token)}

@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 ID_LISTS = pa.list_(pa.int32())
 
 _MAX_TOKENIZER_BYTES = 128 * 2**20
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
 _CACHE_BYTES = 24 * 2**20
 _NEW_PIECES_AT_ONCE = 20_000
 _PIECES_PER_TEXT = 250
@@ -64,6 +64,13 @@ def id_lists(offsets: np.ndarray, ids: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
 
+def raw_ids(lists: pa.Array) -> pa.Array:
+    """Each list of ids as the bytes of little-endian 32-bit integers."""
+    edges, ids = 4 * np.asarray(lists.offsets, np.int64), np.asarray(lists.values, "<i4")
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+
+
 class PieceEncoder:
     """Encodes texts through a cache of bounded size, calling ``encode_new`` for unseen pieces.
 
@@ -81,6 +88,8 @@ class PieceEncoder:
             pieces, first_pieces = self._pieces(some.cast(pa.large_string()))
             ids = self._look_up(pieces)
             yield id_lists(ids.offsets.to_numpy()[first_pieces], ids.values)
+        # Arrow would keep what it has freed, in a worker that may now lie idle beside others.
+        pa.default_memory_pool().release_unused()
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())

@@ -4,9 +4,6 @@ They return counts and digests where the operators return texts, ids and spans,
 can be compared cheaply.
 """
 
-from itertools import pairwise
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +12,7 @@ from tieout.functions.frames import named
 from tieout.llm import bpe, language, secret_scan, sharding, simhash, token_files, url_filter
 from tieout.llm.decontamination import find_leaks
 from tieout.llm.expressions import or_empty
+from tieout.llm.pieces import raw_ids
 from tieout.llm.tables import BYTE_BPE, WORD_BPE, read_corpus_table, tokenizer_path
 from tieout.sources.scratch import scratch_folder
 
@@ -67,11 +65,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = tokenizer_path(WORD_BPE)
     decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
+    id_bytes = F.arrow_udf(raw_ids, "binary")
     return decoded.select(
         "doc_id",
         *named(
             n_tokens=F.size("token_ids").cast("long"),
-            ids_sha256=F.sha2(_as_uint32_bytes("token_ids"), 256),
+            ids_sha256=F.sha2(id_bytes("token_ids"), 256),
             decoded_sha256=F.sha2("decoded", 256),
         ),
     )
@@ -96,12 +95,12 @@ def packed_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as packed token files, and report each document as they hold it."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark).path
     token_files.write_token_files(docs, folder, tokenizer_path(BYTE_BPE), END_OF_DOCUMENT_ID)
-    return token_files.read_token_files(spark, folder).select(
+    return token_files.read_token_files(spark, folder, raw=True).select(
         "doc_id",
         "start",
         *named(
-            n_tokens=F.size("token_ids").cast("long"),
-            ids_crc32=F.crc32(_as_uint32_bytes("token_ids")),
+            n_tokens=(F.length("token_ids") / 4).cast("long"),
+            ids_crc32=F.crc32("token_ids"),
         ),
     )
 
@@ -128,14 +127,3 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
-
-
-def _as_uint32_bytes(ids: str) -> Column:
-    """A list of ids as little-endian 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def id_bytes(lists: pa.Array) -> pa.Array:
-        flat, edges = np.asarray(lists.values, "<i4"), pairwise(lists.offsets.to_numpy())
-        return pa.array((flat[start:end].tobytes() for start, end in edges), pa.binary())
-
-    return id_bytes(ids)

@@ -20,6 +20,7 @@ from tieout.llm.pieces import (
     LibraryEncoder,
     PieceEncoder,
     id_lists,
+    raw_ids,
     read_tokenizer,
     slices,
     splits_between_words,
@@ -30,7 +31,7 @@ from tieout.sources.task_files import locate, whole_file
 
 _MANIFEST_FIELDS = ("part", "first_doc_id", "last_doc_id", "n_documents", "n_tokens")
 _MANIFEST_TYPE = ", ".join(f"{name} long" for name in _MANIFEST_FIELDS)
-_IDS_READ_AT_ONCE = 2**21
+_IDS_READ_AT_ONCE = 2**19
 
 
 def write_token_files(
@@ -92,12 +93,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, between: tuple[int, int] | None = None
+    spark: SparkSession, folder: str, between: tuple[int, int] | None = None, raw: bool = False
 ) -> DataFrame:
     """Each document's ``doc_id``, its ``start`` in the whole stream, and its ``token_ids``.
 
     With ``between``, only the documents from the first id to the second are returned, and only
-    their files and blocks are read.
+    their files and blocks are read. With ``raw``, the ids come as the bytes of little-endian
+    32-bit integers, which a training loader can use as they are, instead of as an array.
     """
     folder = files.qualify(spark, folder)
     manifest = read_manifest(spark, folder)
@@ -109,10 +111,11 @@ def read_token_files(
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             file_system, path = locate(_part_path(folder, entry["part"]))
             with file_system.open_input_file(path) as source:
-                yield from _documents(TokenFile(source), entry["start"], between)
+                yield from _documents(TokenFile(source), entry["start"], between, raw)
 
     one_file_per_task = manifest.repartition(max(1, manifest.count()))
-    return one_file_per_task.mapInArrow(read_parts, "doc_id long, start long, token_ids array<int>")
+    id_type = "binary" if raw else "array<int>"
+    return one_file_per_task.mapInArrow(read_parts, f"doc_id long, start long, token_ids {id_type}")
 
 
 def _part_path(folder: str, part: int) -> str:
@@ -120,7 +123,7 @@ def _part_path(folder: str, part: int) -> str:
 
 
 def _documents(
-    file: TokenFile, file_start: int, between: tuple[int, int] | None
+    file: TokenFile, file_start: int, between: tuple[int, int] | None, raw: bool
 ) -> Iterator[pa.RecordBatch]:
     rows = np.arange(len(file.doc_ids))
     if between:
@@ -129,10 +132,11 @@ def _documents(
         rows = np.flatnonzero(wanted.fill_null(False))
     for some in slices(rows, np.diff(file.edges)[rows], _IDS_READ_AT_ONCE):
         edges = file.edges[some[0] : some[-1] + 2]
+        ids = id_lists(edges - edges[0], file.read(edges[0], edges[-1]))
         yield pa.record_batch(
             {
                 "doc_id": file.doc_ids.take(some),
                 "start": file_start + edges[:-1],
-                "token_ids": id_lists(edges - edges[0], file.read(edges[0], edges[-1])),
+                "token_ids": raw_ids(ids) if raw else ids,
             }
         )
