@@ -14,12 +14,12 @@ other columns and empty tables need no care.
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
@@ -30,6 +30,7 @@ from tieout.llm.pieces import (
     PieceEncoder,
     id_lists,
     offsets_of,
+    raw_ids,
     read_tokenizer,
     slices,
     splits_between_words,
@@ -47,17 +48,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -
     A null or empty text has no ids, and no text is too long. The string of a special token
     encodes to that token. Raises ``ValueError`` unless the file holds a plain byte-level BPE.
     """
-    definition = read_tokenizer(tokenizer_file)
-    _require_byte_level_bpe(json.loads(definition))
-    cut = splits_between_words(Tokenizer.from_str(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encode = _encoder(docs.sparkSession, tokenizer_file)
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or PieceEncoder(ForcedBoundaryBpe(shared.value).encode, cut)
-            yield from encoder.encode(texts)
+        return encode(batches)
 
     return docs.withColumn("token_ids", bpe_encode(or_empty(text)))
 
@@ -68,18 +63,56 @@ def decode_documents(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids
     Special tokens are kept. Ids that are null or not in the vocabulary are skipped, and a null
     list decodes to null. A tokenizer that defines no decoder has its tokens joined by spaces.
     """
-    tokenizer = Tokenizer.from_str(read_tokenizer(tokenizer_file))
-    spellings = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
-    shared = rows.sparkSession.sparkContext.broadcast((pa.array(spellings), tokenizer.decoder))
+    decode = _decoder(rows.sparkSession, tokenizer_file)
 
     @F.arrow_udf("string")
-    def bpe_decode(lists: pa.Array) -> pa.Array:
-        portions = slices(lists, np.diff(lists.offsets), _IDS_DECODED_AT_ONCE)
-        return pa.concat_arrays([_decode(some, *shared.value) for some in portions])
+    def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield from map(decode, slices(lists, np.diff(lists.offsets), _IDS_DECODED_AT_ONCE))
 
     return rows.withColumn("decoded", bpe_decode(F.col(ids).cast("array<int>")))
 
 
+def round_trip(spark: SparkSession, tokenizer_file: str, text: str = "text") -> Column:
+    """Encode and decode in one pass, to see what a tokenizer makes of a text and keeps of it.
+
+    The struct has the ``ids``, as the bytes of little-endian 32-bit integers, and ``decoded``.
+    Doing both at once needs one Python worker per task instead of two.
+    """
+    encode, decode = _encoder(spark, tokenizer_file), _decoder(spark, tokenizer_file)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode(batches):
+            yield pa.StructArray.from_arrays([raw_ids(ids), decode(ids)], ["ids", "decoded"])
+
+    return bpe_round_trip(or_empty(text))
+
+
+def _encoder(
+    spark: SparkSession, tokenizer_file: str
+) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    definition = read_tokenizer(tokenizer_file)
+    _require_byte_level_bpe(json.loads(definition))
+    cut = splits_between_words(Tokenizer.from_str(definition))
+    shared = spark.sparkContext.broadcast(definition)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = None
+        for texts in batches:
+            encoder = encoder or PieceEncoder(ForcedBoundaryBpe(shared.value).encode, cut)
+            yield from encoder.encode(texts)
+
+    return encode
+
+
+def _decoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = Tokenizer.from_str(read_tokenizer(tokenizer_file))
+    spellings = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+    shared = spark.sparkContext.broadcast((pa.array(spellings), tokenizer.decoder))
+    return lambda lists: _decode(lists, *shared.value)
+
+
 class ForcedBoundaryBpe:
     """The encoder that each task builds from a tokenizer's JSON.
 

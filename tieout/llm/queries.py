@@ -62,16 +62,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its BPE ids, and digests of them and of their decoded text."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    vocabulary = tokenizer_path(WORD_BPE)
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
-    id_bytes = F.arrow_udf(raw_ids, "binary")
-    return decoded.select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    coded = docs.select("doc_id", bpe.round_trip(spark, tokenizer_path(WORD_BPE)).alias("coded"))
+    return coded.select(
         "doc_id",
         *named(
-            n_tokens=F.size("token_ids").cast("long"),
-            ids_sha256=F.sha2(id_bytes("token_ids"), 256),
-            decoded_sha256=F.sha2("decoded", 256),
+            n_tokens=(F.length("coded.ids") / 4).cast("long"),
+            ids_sha256=F.sha2("coded.ids", 256),
+            decoded_sha256=F.sha2("coded.decoded", 256),
         ),
     )
 
