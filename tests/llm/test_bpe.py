@@ -56,7 +56,9 @@ def test_stringing_pieces_together_changes_no_id(library, texts):
 
 def test_cuts_fall_at_the_byte_pairs_that_no_token_holds():
     path = tokenizer_path(BYTE_BPE)
-    inside = {pair for token in Tokenizer.from_file(path).get_vocab(False) for pair in pairwise(token)}
+    inside = {
+        pair for token in Tokenizer.from_file(path).get_vocab(False) for pair in pairwise(token)
+    }
     word = "".join(random.Random(4).choices("aeqxzjQXZ", k=500))
     _, starts, _ = bpe.ForcedBoundaryBpe(pieces.read_tokenizer(path)).fragments([word])
     assert starts[1:].tolist() == [pair not in inside for pair in pairwise(word)]
@@ -64,7 +66,9 @@ def test_cuts_fall_at_the_byte_pairs_that_no_token_holds():
 
 
 def test_a_small_cache_and_small_batches_change_nothing(encoder, library, monkeypatch):
-    for name, value in {"_CACHE_BYTES": 2_000, "_BATCH_BYTES": 700, "_NEW_PIECES_AT_ONCE": 9}.items():
+    for name, value in {
+        "_CACHE_BYTES": 2_000, "_BATCH_BYTES": 700, "_NEW_PIECES_AT_ONCE": 9
+    }.items():
         monkeypatch.setattr(pieces, name, value)
     texts = [prose(seed, 60) for seed in range(30)]
     assert through_cache(encoder, texts) == expected_ids(library, texts)
@@ -76,11 +80,15 @@ def test_documents_encode_and_decode_as_in_the_library(numbered, path, library):
     rows = sorted(bpe.decode_documents(bpe.encode_documents(numbered(texts), path), path).collect())
     expected = expected_ids(library, texts)
     assert [row.token_ids for row in rows] == expected
-    assert [row.decoded for row in rows] == library.decode_batch(expected, skip_special_tokens=False)
+    assert [row.decoded for row in rows] == library.decode_batch(
+        expected, skip_special_tokens=False
+    )
 
 
 def test_decoding_skips_ids_that_name_no_token(frame, path, library):
-    rows = frame("doc_id long, token_ids array<int>", (0, [64, None, -1, 10**6, 65]), (1, None), (2, []))
+    rows = frame(
+        "doc_id long, token_ids array<int>", (0, [64, None, -1, 10**6, 65]), (1, None), (2, [])
+    )
     decoded = in_id_order(bpe.decode_documents(rows, path), "decoded")
     assert decoded == [library.decode([64, 65]), None, ""]
 
@@ -89,7 +97,9 @@ def test_clashing_columns_and_empty_tables(frame):
     path, columns = tokenizer_path(BYTE_BPE), "doc_id long, text string, token_ids int, decoded int"
 
     def round_trip(*rows):
-        return bpe.decode_documents(bpe.encode_documents(frame(columns, *rows), path), path).collect()
+        return bpe.decode_documents(
+            bpe.encode_documents(frame(columns, *rows), path), path
+        ).collect()
 
     assert list(map(tuple, round_trip((None, "a", 5, None)))) == [(None, "a", [64], "a")]
     assert round_trip() == []

@@ -16,7 +16,9 @@ def read_back(formatted):
     """Each conversation's turns and masked texts, from its segments in order."""
     text, conversations = F.col("text"), {}
     parsed = [chat.parse_turns(text), chat.texts_under_loss(text, F.col("loss_spans"))]
-    for conv_id, turns, trained in formatted.orderBy("segment").select("conv_id", *parsed).collect():
+    for conv_id, turns, trained in formatted.orderBy("segment").select(
+        "conv_id", *parsed
+    ).collect():
         all_turns, all_trained = conversations.setdefault(conv_id, ([], []))
         all_turns += map(tuple, turns)
         all_trained += trained
@@ -39,7 +41,9 @@ def test_the_template_merges_adjacent_turns_and_masks_only_answers(frame):
 @pytest.mark.usefixtures("either_plan")
 def test_any_turns_come_back_exactly(frame):
     chance = random.Random(11)
-    bits = [chat.START, chat.END, chat.SEPARATOR, "<|line|>", "<", "|", "\\", "<\\|", "\n", "é", "$1"]
+    bits = [
+        chat.START, chat.END, chat.SEPARATOR, "<|line|>", "<", "|", "\\", "<\\|", "\n", "é", "$1"
+    ]
 
     def hostile():
         return "".join(chance.choices(bits, k=chance.randint(0, 6)))

@@ -19,7 +19,9 @@ def naive_match(pattern, text):
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            column.append(
+                min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1)
+            )
         best = min(best, (column[-1], end))
     return best
 
@@ -33,7 +35,9 @@ def edited(words, n_edits, chance):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=90), st.lists(st.integers(0, 4), max_size=90))
+@given(
+    st.lists(st.integers(0, 3), min_size=1, max_size=90), st.lists(st.integers(0, 4), max_size=90)
+)
 def test_bit_parallel_distance_equals_the_matrix(pattern, text):
     assert best_match(pattern, text) == naive_match(pattern, text)
 
@@ -57,14 +61,18 @@ def test_every_passage_within_the_budget_is_found_and_no_other(frame, numbered,
     docs, benchmark = numbered(map(" ".join, texts)), frame(ITEMS, *enumerate(map(" ".join, items)))
     assert bag(find_leaks(docs, benchmark, block_chars=block_chars)) == expected
     clean = set(range(len(texts))) - {leak[0] for leak in expected}
-    assert bag(drop_contaminated(docs, benchmark, block_chars=block_chars), "doc_id") == Counter(clean)
+    assert bag(
+        drop_contaminated(docs, benchmark, block_chars=block_chars), "doc_id"
+    ) == Counter(clean)
     assert clean and any(leak[3] > 5 for leak in expected)
 
 
 def test_case_punctuation_and_position_hide_nothing(frame, numbered):
     item, unspaced = prose(1, 30, "cc"), "日本の首都はどこですか答えは東京です"
     texts = [item.upper().replace(" ", " ***\n"), f"{prose(2, 200_000)} {item}", f"問{unspaced}ね"]
-    leaks = find_leaks(numbered([*texts, prose(3, 500, "cc")]), frame(ITEMS, (7, item), (8, unspaced)))
+    leaks = find_leaks(
+        numbered([*texts, prose(3, 500, "cc")]), frame(ITEMS, (7, item), (8, unspaced))
+    )
     assert sorted(bag(leaks)) == [(0, 7, 30, 0, 30), (1, 7, 30, 0, 200_030), (2, 8, 18, 0, 19)]
     assert "Exchange" not in plan_of(leaks) and plan_of(leaks).count("ArrowEvalPython") == 1
 

@@ -11,9 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.test_secret_scan import naive_spans
-from tests.llm.test_sharding import naive_shard
-from tests.llm.test_simhash import all_close_pairs, naive_fingerprint, smallest_reachable
+from tests.llm.naive import (
+    all_close_pairs,
+    naive_fingerprint,
+    naive_shard,
+    naive_spans,
+    smallest_reachable,
+)
 from tests.support import bag, values
 from tieout.llm import queries
 from tieout.llm.queries_sql import URL_VERDICTS
@@ -86,7 +90,9 @@ def test_url_verdicts_match_their_sql(spark, sample_dir):
 def test_packed_token_index(spark, sample_dir, docs):
     ended = [np.array([*ids, 2], "<u4") for ids in encoded(BYTE_BPE, docs["text"])[1]]
     sizes = list(map(len, ended))
-    expected = list(zip(docs["doc_id"], accumulate(sizes, initial=0), sizes, map(zlib.crc32, ended)))
+    expected = list(
+        zip(docs["doc_id"], accumulate(sizes, initial=0), sizes, map(zlib.crc32, ended))
+    )
     assert sorted(values(queries.packed_token_index(spark, sample_dir))) == expected
 
 
@@ -94,7 +100,9 @@ def test_shard_assignments(spark, sample_dir, docs):
     filled, expected = Counter(), []
     for doc_id, data in zip(docs["doc_id"], map(str.encode, docs["text"])):
         shard, grown = naive_shard(doc_id, 8), naive_shard(doc_id, 9)
-        expected.append((doc_id, len(data) + 1, zlib.crc32(data), "key", shard, filled[shard], grown))
+        expected.append(
+            (doc_id, len(data) + 1, zlib.crc32(data), "key", shard, filled[shard], grown)
+        )
         filled[shard] += 1
     assert sorted(values(queries.shard_assignments(spark, sample_dir))) == expected
 

@@ -4,24 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
+from tests.llm.naive import naive_jump, naive_shard
 from tests.support import bag, values
 from tieout.llm import sharding
 
 
-def naive_jump(key, n_shards):
-    shard, target = -1, 0
-    while target < n_shards:
-        shard, key = target, (key * 2862933555777941757 + 1) % 2**64
-        target = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
-    return shard
-
-
-def naive_shard(doc_id, n_shards):
-    return naive_jump(42 if doc_id is None else xxh64_intdigest(str(doc_id).encode(), 42), n_shards)
-
-
 @pytest.mark.parametrize("n_shards", [1, 2, 8, 1000, 2**31 - 1])
 def test_all_keys_at_once_jump_as_each_would_alone(n_shards):
     keys = np.random.default_rng(7).integers(0, 2**64, 500, np.uint64)
@@ -64,4 +52,6 @@ def test_written_shards_and_the_rows_that_growth_moves(spark, tmp_path):
     sharding.write_shards(rows, folder := str(tmp_path / "shards"), 4)
     homes = [(doc_id, naive_shard(doc_id, 4), naive_shard(doc_id, 6)) for doc_id in range(300)]
     assert sorted(values(spark.read.parquet(folder))) == [home[:2] for home in homes]
-    assert sorted(values(sharding.moved_rows(rows, 4, 6))) == [home for home in homes if home[2] > 3]
+    assert sorted(values(sharding.moved_rows(rows, 4, 6))) == [
+        home for home in homes if home[2] > 3
+    ]

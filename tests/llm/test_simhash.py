@@ -1,47 +1,22 @@
 """SimHash groups against comparing every pair."""
 
 import random
-import re
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
+from tests.llm.naive import all_close_pairs, naive_fingerprint, smallest_reachable
 from tests.llm.support import AWKWARD_TEXTS, prose
 from tests.support import bag, values
 from tieout.llm import pivots, simhash
 from tieout.llm.simhash import SimHashSettings
 
 
-def naive_fingerprint(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall("[^\x20\x09-\x0d]+", lowered)
-    shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
-    hashes = Counter(xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles)
-    votes = [sum(n for one, n in hashes.items() if one >> bit & 1) for bit in range(64)]
-    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(shingles))
-
-
 def signed(number):
     return number - (number >> 63 << 64)
 
 
-def smallest_reachable(nodes, links):
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            joined = groups[one] | groups[other]
-            groups.update(dict.fromkeys(joined, joined))
-    return {node: min(group) for node, group in groups.items()}
-
-
-def all_close_pairs(numbers, max_bits):
-    pairs = combinations(range(len(numbers)), 2)
-    return {(a, b) for a, b in pairs if (numbers[a] ^ numbers[b]).bit_count() <= max_bits}
-
-
 def planted_fingerprints():
     """Scattered ones, a dense cloud, and a chain whose steps are sometimes a bit too long."""
     chance = random.Random(9)

@@ -46,7 +46,9 @@ def test_the_longest_fitting_rule_decides(spark, frame, tmp_path):
     urls = list(product(hosts, paths))
     pages = frame(PAGES, *enumerate(f"http://{host}{path}?q=/x" for host, path in urls))
     found = sorted(url_filter.judge_urls(pages, reopened).collect())
-    assert [tuple(row[2:]) for row in found] == [(*url, *naive_verdict(*url, rules)) for url in urls]
+    assert [tuple(row[2:]) for row in found] == [
+        (*url, *naive_verdict(*url, rules)) for url in urls
+    ]
     assert len(reopened.file_names) == 4
 
 
@@ -71,7 +73,9 @@ def test_odd_urls(frame, index):
 def test_stored_strings_overrule_colliding_digests(tmp_path):
     # Made-up collisions: other keys are stored under the digests of "a" and "b".
     a, b = (np.uint64(xxh64_intdigest(key, 42)).view(np.int64) for key in (b"a", b"b"))
-    entries = pa.table({"digest": [a, a, a, b], "key": ["x", "a", "y", "z"], "blocks": [1, 2, 3, 4]})
+    entries = pa.table(
+        {"digest": [a, a, a, b], "key": ["x", "a", "y", "z"], "blocks": [1, 2, 3, 4]}
+    )
     with pa.ipc.new_file(path := str(tmp_path / "segment"), entries.schema) as out:
         out.write_table(entries.sort_by("digest"))
     assert list(url_filter.SortedDigests({0: path}, 1).find(["b", "a", "c"], "blocks")) == [(1, 2)]

@@ -188,8 +188,8 @@ class _MergeTable:
         self._rank_of = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
         self._product = np.array([product for _, _, product in merges], np.int32)
         pairs = np.array([*self._rank_of, np.iinfo(np.int64).max])
-        order = pairs.argsort()
-        self._pairs, self._ranks = pairs[order], np.array([*self._rank_of.values(), _NO_MERGE])[order]
+        ranks, order = np.array([*self._rank_of.values(), _NO_MERGE]), pairs.argsort()
+        self._pairs, self._ranks = pairs[order], ranks[order]
 
     def apply(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all fragments, and the position of each token's first symbol."""

@@ -165,7 +165,9 @@ def _run_hashes(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.
         hashes = hashes[:-1] * _HASH_FACTOR + words[length:]
 
 
-def _index(items: list[tuple[int | None, str]], error_rate: float, table: np.ndarray) -> _PieceIndex:
+def _index(
+    items: list[tuple[int | None, str]], error_rate: float, table: np.ndarray
+) -> _PieceIndex:
     item_words = [_word_hashes(text, table) for _, text in items]
     budgets = [int(len(words) * error_rate + 1e-9) for words in item_words]
     lengths, hashes, places = set(), [], []
@@ -210,7 +212,7 @@ def _leaks(words: np.ndarray, index: _PieceIndex) -> Iterator[tuple[int | None,
                 windows[-1][1] = end
             else:
                 windows.append([first, end])
-        matches = [(best_match(pattern, words[first:end].tolist()), first) for first, end in windows]
-        distance, end = min((distance, first + end) for (distance, end), first in matches)
+        best = [(best_match(pattern, words[first:end].tolist()), first) for first, end in windows]
+        distance, end = min((distance, first + end) for (distance, end), first in best)
         if distance <= budget:
             yield index.item_ids[item], len(pattern), distance, end

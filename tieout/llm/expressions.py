@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.amounts import or_zero
 from tieout.functions.frames import named
 
 _BLOCK_CHARS = 1024
@@ -39,7 +40,7 @@ def running_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + or_zero(F.get(sums, at - reach)))
 
     def scan(values: Column) -> Column:
         last_step = F.floor(F.log2(F.greatest(F.size(values), F.lit(1))))

@@ -26,6 +26,8 @@ _MAX_MODEL_BYTES = 256 * 2**20
 _MIN_TEXTS_PER_CENTROID = 20
 _CLUSTERING_PASSES = 8
 _HASH_FACTOR = np.uint32(0x9E3779B1)
+_VECTORS = "language string, rank int, features array<int>, weights array<float>, n_grams long"
+_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -90,9 +92,8 @@ def fit_language_model(
         shared = {"language": rows["language"][0], "scatter": scatter}
         return pa.Table.from_pylist([shared | {"centroid": one.tobytes()} for one in centroids.T])
 
-    vector_type = "language string, rank int, features array<int>, weights array<float>, n_grams long"
     fitted = sorted(
-        sample.mapInArrow(vectorize, vector_type)
+        sample.mapInArrow(vectorize, _VECTORS)
         .groupBy("language")
         .applyInArrow(cluster, "language string, scatter double, centroid binary")
         .collect()
@@ -117,7 +118,6 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
     """
     settings, *learned = model
     shared = spark.sparkContext.broadcast(learned)
-    verdict_type = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
     def judge(one: str | None, counter: _NgramCounter) -> tuple[str, float, bool]:
         idf, centroids, languages, scatter = shared.value
@@ -137,7 +137,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
         counter = None
         for texts in batches:
             counter = counter or _NgramCounter(settings)
-            yield pa.array([judge(one.as_py(), counter) for one in texts], verdict_type)
+            yield pa.array([judge(one.as_py(), counter) for one in texts], _VERDICT)
 
     return nearest_centroid(F.col(text).cast("string"))
 
@@ -145,7 +145,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Every row with the fields of ``language_of``, which replace columns of the same names."""
     verdict = language_of(docs.sparkSession, model, text)
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
+    return docs.withColumns({name: verdict[name] for name in _VERDICT.names})
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -214,7 +214,8 @@ def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
     bytes_per_language = 4 * 2**settings.feature_bits * settings.centroids_per_language
     max_languages = _MAX_MODEL_BYTES // bytes_per_language
     digest = F.xxhash64("text")
-    sizes = labelled.groupBy("language").agg(F.approx_count_distinct(digest)).head(max_languages + 1)
+    counted = labelled.groupBy("language").agg(F.approx_count_distinct(digest))
+    sizes = counted.head(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"these settings allow for at most {max_languages} languages")
     n_texts = F.map_from_arrays(
@@ -236,7 +237,8 @@ def _cosines(vectors: list[Vector], centroids: np.ndarray) -> np.ndarray:
 
 def _spherical_k_means(vectors: list[Vector], settings: LanguageSettings) -> np.ndarray:
     """Unit centroids as columns. Clusters too small to be more than a few odd texts dissolve."""
-    n_clusters = np.clip(len(vectors) // _MIN_TEXTS_PER_CENTROID, 1, settings.centroids_per_language)
+    affordable = max(1, len(vectors) // _MIN_TEXTS_PER_CENTROID)
+    n_clusters = min(affordable, settings.centroids_per_language)
     clusters = np.arange(len(vectors)) % n_clusters
     for _ in range(_CLUSTERING_PASSES):
         sums = np.zeros((n_clusters, 2**settings.feature_bits), np.float32)

@@ -22,7 +22,7 @@ _BATCH_BYTES = 2 * 2**20
 _CACHE_BYTES = 24 * 2**20
 _NEW_PIECES_AT_ONCE = 20_000
 _PIECES_PER_TEXT = 250
-_PROBE = "It's  a test, of 12 345 cuts.\n\nOne of the  é . Two,.. <b>x</b> \t\u00a0 e\u0301 . \n end "
+_PROBE = "It's  a test, of 12 345 cuts.\n\nOf the  é . Two,.. <b>x</b> \t\u00a0 e\u0301 . \n end "
 
 
 def read_tokenizer(path: str) -> str:
@@ -148,8 +148,9 @@ class LibraryEncoder:
             return self._one_by_one(pieces)
         fits = np.array([piece[0] == " " and not piece[-1].isspace() for piece in pieces])
         words, others = list(compress(pieces, fits)), list(compress(pieces, ~fits))
-        strung = [words[at : at + _PIECES_PER_TEXT] for at in range(0, len(words), _PIECES_PER_TEXT)]
-        ids = pa.concat_arrays([self._one_by_one(others), *map(self._as_one_text, strung)])
+        starts = range(0, len(words), _PIECES_PER_TEXT)
+        strung = [self._as_one_text(words[start : start + _PIECES_PER_TEXT]) for start in starts]
+        ids = pa.concat_arrays([self._one_by_one(others), *strung])
         return ids.take(fits.argsort(kind="stable").argsort())
 
     def _one_by_one(self, pieces: list[str]) -> pa.Array:

@@ -12,7 +12,6 @@ from tieout.functions.frames import named
 from tieout.llm import bpe, language, secret_scan, sharding, simhash, token_files, url_filter
 from tieout.llm.decontamination import find_leaks
 from tieout.llm.expressions import or_empty
-from tieout.llm.pieces import raw_ids
 from tieout.llm.tables import BYTE_BPE, WORD_BPE, read_corpus_table, tokenizer_path
 from tieout.sources.scratch import scratch_folder
 

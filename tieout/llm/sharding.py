@@ -60,10 +60,10 @@ def assign_shards(
     of rows and adds the number of rows in the ranges before it.
     """
     place, stretch, shift = (unused_name(rows, name) for name in ("place", "stretch", "shift"))
+    in_order = _in_shard_order(rows, n_shards, key, ties)
     # Written out because Spark would draw new range bounds for each of the two readers.
-    placed = materialize(
-        _in_shard_order(rows, n_shards, key, ties).withColumn(place, F.monotonically_increasing_id())
-    ).withColumn(stretch, F.shiftright(place, _ROW_BITS))
+    placed = materialize(in_order.withColumn(place, F.monotonically_increasing_id()))
+    placed = placed.withColumn(stretch, F.shiftright(place, _ROW_BITS))
     before = F.sum("n_rows").over(Window.partitionBy("shard").orderBy(stretch)) - F.col("n_rows")
     shifts = (
         placed.groupBy("shard", stretch)

@@ -93,7 +93,7 @@ def fingerprint_links(fingerprints: DataFrame, settings: SimHashSettings) -> Dat
         cells, values = rows["cell"].to_numpy(), rows["fingerprint"].to_numpy()
         pairs = close_pairs(cells, values.view(np.uint64), settings.max_bits, settings.n_pivots)
         roots = values[linked_roots(len(values), pairs)]
-        return pa.record_batch({"node": values[roots != values], "neighbour": roots[roots != values]})
+        return pa.record_batch({"node": values, "neighbour": roots}).filter(roots != values)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(link_cells, _whole_cells(batches))

@@ -82,7 +82,7 @@ def build_rule_index(
         segment = entries["segment"][0].as_py()
         name = f"rules-{build}-{segment:05d}.arrow"
         ordered = entries.drop_columns("segment").sort_by("digest").combine_chunks()
-        with whole_file(f"{folder}/{name}") as stream, pa.ipc.new_file(stream, ordered.schema) as out:
+        with whole_file(f"{folder}/{name}") as file, pa.ipc.new_file(file, ordered.schema) as out:
             out.write_table(ordered, max_chunksize=len(ordered))
         return pa.table({"segment": [segment], "name": [name], "n_bytes": [ordered.nbytes]})
 
@@ -206,7 +206,7 @@ def _local_paths(spark: SparkSession, index: RuleIndex) -> Callable[[str], str]:
         _, mounted = locate(index.folder)
         return lambda name: f"{mounted}/{name}"
     if index.n_bytes > _MAX_COPIED_BYTES:
-        raise ValueError("this index is too large to copy: keep it in a folder that executors mount")
+        raise ValueError("this index is too large to copy: keep it in a mounted folder")
     for name in index.file_names.values():
         spark.sparkContext.addFile(f"{index.folder}/{name}")
     return SparkFiles.get
