@@ -4,12 +4,12 @@ A text is a unit vector of TF-IDF weights over hashed character n-grams. Each la
 are clustered, so that its scripts and styles get centroids of their own. A text takes the language
 of the centroid with the highest cosine, and is rejected if even that one is too far away.
 
-Short texts lie further from every centroid through chance alone: with ``n`` n-grams, the squared
-tangent of the angle falls like ``scatter / n``. Fitting measures each language's ``scatter``, so a
-text is held against the cosine that is usual for its own length.
+Short texts lie further from every centroid through chance alone: with ``n`` distinct n-grams, the
+squared tangent of the angle falls like ``scatter / n``. Fitting measures each language's
+``scatter``, so a text is held against the cosine that is usual for its own length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.llm.expressions import bind, record, unused_name
 from tieout.llm.folding import fold, folding_table
 
 UNDETERMINED = "und"
@@ -26,8 +27,8 @@ _MAX_MODEL_BYTES = 256 * 2**20
 _MIN_TEXTS_PER_CENTROID = 20
 _CLUSTERING_PASSES = 8
 _HASH_FACTOR = np.uint32(0x9E3779B1)
-_VECTORS = "language string, rank int, features array<int>, weights array<float>, n_grams long"
-_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
+_VECTORS = "language string, rank int, features array<int>, weights array<float>"
+_NEAREST = pa.struct({"language": pa.string(), "cosine": pa.float64(), "n_grams": pa.int64()})
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -36,9 +37,9 @@ Vector = tuple[np.ndarray, np.ndarray]
 class LanguageSettings:
     """How a model is fitted and how strictly it rejects.
 
-    Document frequencies come from all labelled texts. Centroids are fitted on at most
-    ``sample_per_language`` distinct ones, chosen by their hash. A text is rejected if its cosine
-    is under ``min_closeness`` times the usual one.
+    Centroids are fitted on at most ``sample_per_language`` distinct texts, chosen by their hash.
+    Document frequencies and the usual cosines come from all labelled texts. A text is rejected if
+    its cosine is under ``min_closeness`` times the usual one.
     """
 
     ngram_sizes: tuple[int, ...] = (2, 3, 4)
@@ -49,13 +50,13 @@ class LanguageSettings:
 
 
 class LanguageModel(NamedTuple):
-    """``centroids`` has a column per centroid; ``languages`` and ``scatter`` an entry for each."""
+    """``centroids`` has a column per centroid, and ``languages`` names the language of each."""
 
     settings: LanguageSettings
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    scatter: list[float]
+    scatter: dict[str, float]
 
 
 def fit_language_model(
@@ -78,34 +79,28 @@ def fit_language_model(
         counter = None
         for batch in batches:
             counter = counter or _NgramCounter(settings)
-            vectors = [_weigh(counter.count(one), idf) for one in batch["text"].to_pylist()]
-            features, weights, n_grams = (list(part) for part in zip(*vectors))
-            columns = {"features": features, "weights": weights, "n_grams": n_grams}
+            vectors = [counter.vector(one, idf) for one in batch["text"].to_pylist()]
+            columns = dict(zip(("features", "weights"), map(list, zip(*vectors))))
             yield pa.record_batch({"language": batch["language"], "rank": batch["rank"]} | columns)
 
     def cluster(group: pa.Table) -> pa.Table:
         rows = group.sort_by("rank").to_pandas()
-        vectors = list(zip(rows["features"], rows["weights"]))
-        centroids = _spherical_k_means(vectors, settings)
-        cosines = _cosines(vectors, centroids).max(axis=1).clip(1e-6, 1)
-        scatter = float(np.median(rows["n_grams"] * (cosines**-2 - 1)))
-        shared = {"language": rows["language"][0], "scatter": scatter}
-        return pa.Table.from_pylist([shared | {"centroid": one.tobytes()} for one in centroids.T])
+        centroids = _spherical_k_means(list(zip(rows["features"], rows["weights"])), settings)
+        language = rows["language"][0]
+        return pa.Table.from_pylist(
+            [{"language": language, "centroid": one.tobytes()} for one in centroids.T]
+        )
 
     fitted = sorted(
         sample.mapInArrow(vectorize, _VECTORS)
         .groupBy("language")
-        .applyInArrow(cluster, "language string, scatter double, centroid binary")
+        .applyInArrow(cluster, "language string, centroid binary")
         .collect()
     )
     centroids = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32)
-    return LanguageModel(
-        settings,
-        idf,
-        np.ascontiguousarray(centroids.reshape(len(fitted), len(idf)).T),
-        [row.language for row in fitted],
-        [row.scatter for row in fitted],
-    )
+    centroids = np.ascontiguousarray(centroids.reshape(len(fitted), len(idf)).T)
+    model = LanguageModel(settings, idf, centroids, [row.language for row in fitted], scatter={})
+    return model._replace(scatter=_scatter(labelled, model))
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
@@ -116,36 +111,26 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
     scores 0 and is rejected. A model that knows no language calls every other text ``und`` too,
     but has no ground to reject it.
     """
-    settings, *learned = model
-    shared = spark.sparkContext.broadcast(learned)
 
-    def judge(one: str | None, counter: _NgramCounter) -> tuple[str, float, bool]:
-        idf, centroids, languages, scatter = shared.value
-        if not any(map(str.isalpha, one or "")):
-            return UNDETERMINED, 0.0, True
-        if not languages:
-            return UNDETERMINED, 0.0, False
-        features, weights, n_grams = _weigh(counter.count(one), idf)
-        cosines = weights @ centroids.take(features, axis=0)
-        nearest = cosines.argmax()
-        score = min(float(cosines[nearest]), 1.0)
-        usual = (1 + scatter[nearest] / max(n_grams, 1)) ** -0.5
-        return languages[nearest], score, score < settings.min_closeness * usual
-
-    @F.arrow_udf("lang_pred string, score double, rejected boolean")
-    def nearest_centroid(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = None
-        for texts in batches:
-            counter = counter or _NgramCounter(settings)
-            yield pa.array([judge(one.as_py(), counter) for one in texts], _VERDICT)
+    def verdict(nearest: Column) -> Column:
+        language, cosine, n_grams = (nearest[name] for name in _NEAREST.names)
+        usual = (1 + F.try_divide(_looked_up(model.scatter, language), n_grams)) ** -0.5
+        too_far = (cosine < model.settings.min_closeness * usual).eqNullSafe(True)
+        return record(
+            lang_pred=F.coalesce(language, F.lit(UNDETERMINED)),
+            score=cosine,
+            rejected=too_far | (n_grams == 0),
+        )
 
-    return nearest_centroid(F.col(text).cast("string"))
+    return bind(_nearest_centroid(spark, model, text), verdict)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Every row with the fields of ``language_of``, which replace columns of the same names."""
-    verdict = language_of(docs.sparkSession, model, text)
-    return docs.withColumns({name: verdict[name] for name in _VERDICT.names})
+    verdict = unused_name(docs, "verdict")
+    fields = {name: F.col(verdict)[name] for name in ("lang_pred", "score", "rejected")}
+    judged = docs.withColumn(verdict, language_of(docs.sparkSession, model, text))
+    return judged.withColumns(fields).drop(verdict)
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -169,19 +154,59 @@ class _NgramCounter:
                 chosen.append(hashes)
         return (np.concatenate(chosen) >> (32 - self._settings.feature_bits)).view(np.int32)
 
-    def count(self, text: str) -> Vector:
-        return np.unique(self.features(text), return_counts=True)
+    def vector(self, text: str, idf: np.ndarray) -> Vector:
+        """Features and unit weights. Square roots keep frequent n-grams from drowning the rest."""
+        features, counts = np.unique(self.features(text), return_counts=True)
+        weights = np.sqrt(counts, dtype=np.float32) * idf.take(features)
+        return features, weights / np.sqrt(weights @ weights)
+
+
+def _nearest_centroid(spark: SparkSession, model: LanguageModel, text: str) -> Column:
+    """The nearest centroid's ``language`` and ``cosine``, and the text's distinct ``n_grams``."""
+    settings, languages = model.settings, model.languages
+    shared = spark.sparkContext.broadcast((model.idf, model.centroids))
+
+    def nearest(one: str | None, counter: _NgramCounter) -> tuple[str | None, float, int]:
+        if not any(map(str.isalpha, one or "")):
+            return None, 0.0, 0
+        idf, centroids = shared.value
+        features, weights = counter.vector(one, idf)
+        if not languages:
+            return None, 0.0, len(features)
+        cosines = weights @ centroids.take(features, axis=0)
+        return languages[cosines.argmax()], min(float(cosines.max()), 1.0), len(features)
+
+    @F.arrow_udf("language string, cosine double, n_grams long")
+    def nearest_centroid(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = None
+        for texts in batches:
+            counter = counter or _NgramCounter(settings)
+            yield pa.array([nearest(one.as_py(), counter) for one in texts], _NEAREST)
+
+    return nearest_centroid(F.col(text).cast("string"))
 
 
-def _weigh(counted: Vector, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Features, their unit-length weights, and the number of n-grams that say something new.
+def _scatter(labelled: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """Each language's median over all the different texts that are nearest to it.
 
-    Square roots keep frequent n-grams from drowning the others. A text that repeats itself is no
-    surer evidence than one copy of it, so only distinct n-grams count toward its length.
+    Values are rounded to a percent, so the exact median needs at most a few thousand counters.
     """
-    features, counts = counted
-    weights = np.sqrt(counts, dtype=np.float32) * idf.take(features)
-    return features, weights / np.sqrt(weights @ weights), len(features)
+    nearest = _nearest_centroid(labelled.sparkSession, model, "text").alias("nearest")
+    scatter = F.col("n_grams") * (F.greatest("cosine", F.lit(1e-6)) ** -2 - 1)
+    medians = (
+        labelled.select(F.xxhash64("text").alias("digest"), nearest)
+        .select("digest", "nearest.*")
+        .select("digest", "language", F.round(F.log1p(scatter), 2).alias("level"))
+        .distinct()
+        .groupBy("language")
+        .agg(F.expm1(F.median("level")))
+    )
+    return dict(medians.collect())
+
+
+def _looked_up(numbers: Mapping[str, float], language: Column) -> Column:
+    keys = F.lit(list(numbers)).cast("array<string>")
+    return F.map_from_arrays(keys, F.lit(list(numbers.values())).cast("array<double>"))[language]
 
 
 def _inverse_document_frequencies(labelled: DataFrame, settings: LanguageSettings) -> np.ndarray:
@@ -218,10 +243,7 @@ def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
     sizes = counted.head(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"these settings allow for at most {max_languages} languages")
-    n_texts = F.map_from_arrays(
-        F.lit([language for language, _ in sizes]).cast("array<string>"),
-        F.lit([size for _, size in sizes]).cast("array<bigint>"),
-    )[F.col("language")]
+    n_texts = _looked_up(dict(sizes), F.col("language"))
     draw = F.shiftrightunsigned(digest, 11) / 2**53
     return (
         labelled.where(draw * n_texts < 2 * settings.sample_per_language + 30)
