@@ -8,11 +8,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, values
+from tests.support import bag, local_path, values
 from tieout.scaling.actions import concurrently
 from tieout.scaling.components import connected_components
 from tieout.scaling.groups import MAX, MIN, SUM, TASK_ROWS_SETTING, Groups
-from tieout.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from tieout.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_step,
+    scratch_folder,
+)
 
 
 @pytest.fixture
@@ -107,6 +112,18 @@ def test_a_scratch_folder_takes_only_itself_away(spark):
     assert not Path(folder).exists() and kept.count() == 5
 
 
+def test_a_step_leaves_only_its_input_and_its_result(spark):
+    source, intermediate = materialize(spark.range(5)), []
+
+    def doubled(rows):
+        intermediate.append(materialize(rows))
+        return intermediate[0].union(rows)
+
+    result = materialize_step(doubled, source)
+    assert not local_path(intermediate[0].inputFiles()[0]).exists()
+    assert (source.count(), result.count()) == (5, 10)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

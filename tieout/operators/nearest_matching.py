@@ -16,7 +16,7 @@ from tieout.functions.kernels import pair_by_distance
 from tieout.operators.ledger_items import MATCH_KEY, is_posting, is_transaction, ledger_items
 from tieout.scaling.groups import Groups, explode_range, rows_per_task
 from tieout.schemas import MONEY
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, materialize_step
 
 _PAIRS = "array<struct<txn_id: long, txn_day: int, gl_id: long, gl_day: int>>"
 
@@ -87,7 +87,7 @@ def pair_nearest(items: DataFrame, groups: Groups, max_days: int) -> DataFrame:
         if large.isEmpty():
             break
         # Large groups are paired one distance at a time, which may leave them small enough.
-        found = materialize(_pair_at_distance(large, groups.keys, distance))
+        found = materialize_step(_pair_at_distance, large, groups.keys, distance)
         pairs.append(found)
         items = materialize(_unpaired(large, found, groups.keys))
         groups = Groups.measure(items, groups.keys)

@@ -19,7 +19,7 @@ from tieout.operators.clearing_rules import BALANCE, CANCEL, PAIR, SIDES, SPLIT,
 from tieout.operators.ledger_items import POSTING, TRANSACTION, is_posting, is_transaction
 from tieout.operators.nearest_matching import pair_nearest
 from tieout.scaling.groups import Groups
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, materialize_step
 
 # From the ``first`` of its equal items on, an amount gives ``per_set`` items to each of some sets.
 _USES = "array<struct<first: long, per_set: long, kind: string>>"
@@ -31,8 +31,8 @@ def clear_in_stages(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     cleared = []
     for rule in rules:
         scope = ["account_id", "security_id"] if rule.by_security else ["account_id"]
-        with_match = methods[rule.method]
-        tried = materialize(with_match(items, scope, rule).select(*items.columns, "match"))
+        tried = materialize_step(methods[rule.method], items, scope, rule)
+        tried = tried.select(*items.columns, "match")
         matched = tried.where(present("match"))
         sets = matched.groupBy("match").agg(*named(lead=F.min("number"), rule=F.lit(rule.name)))
         cleared.append(matched.join(materialize(sets), "match").drop("match"))
@@ -111,7 +111,7 @@ def _parts_of_lots(items: DataFrame, scope: list[str], rule: Rule) -> DataFrame:
     return (
         materialize(Groups.measure(members, equal).with_row_number(members, ["number"], "turn"))
         .join(materialize(amounts.where("used > 0")), equal, "left")
-        .withColumn("match", match)
+        .select(*items.columns, match.alias("match"))
     )
 
 

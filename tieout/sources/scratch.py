@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from tieout.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_running_step: ContextVar[ExitStack | None] = ContextVar("running_step", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,6 +36,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     them only if they are small, and is otherwise a plain shuffle join whose skew it can split.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark).path}/rows"
+    folder = scratch_folder(spark)
+    if step := _running_step.get():
+        step.push(folder)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """``materialize(step(*arguments))``, after which all that the step itself materialized goes.
+
+    Without this, a loop would keep every pass's tables until the application ends.
+    """
+    with ExitStack() as intermediate:
+        outer = _running_step.set(intermediate)
+        try:
+            rows = step(*arguments)
+        finally:
+            _running_step.reset(outer)
+        return materialize(rows)
