@@ -25,7 +25,7 @@ from tieout.functions.frames import named, stack
 from tieout.llm.expressions import bind, or_empty, record, unused_name
 from tieout.llm.pivots import close_pairs, linked_roots
 from tieout.scaling.components import connected_components
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, materialize_step
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 60_000
@@ -121,7 +121,7 @@ def _with_leaders(docs: DataFrame, member: Column, settings: SimHashSettings) ->
     distinct = materialize(
         rows.groupBy("fingerprint").agg(*named(leader=F.min("member"), n_rows=F.count("*")))
     )
-    links = materialize(fingerprint_links(distinct, settings))
+    links = materialize_step(fingerprint_links, distinct, settings)
     components = connected_components(links).toDF("fingerprint", "component")
     shared = materialize(
         distinct.join(components, "fingerprint", "left")
