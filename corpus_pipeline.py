@@ -15,7 +15,7 @@ from tieout.llm import bpe, decontamination, language, secret_scan, simhash
 from tieout.llm.expressions import unused_name
 from tieout.llm.tables import WORD_BPE, read_corpus_table, tokenizer_path
 from tieout.session import session_builder
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize_step
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``.
 
     Each result is written to the shared folder and read back, so a lost executor costs at most
-    a part of one stage.
+    a part of one stage. It is removed as soon as the next one has been written.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+
+    def result_of(number: int) -> DataFrame:
+        _, stage = STAGES[number]
+        if number == 0:
+            return stage(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+        return stage(spark, materialize_step(result_of, number - 1), sf_dir)
+
+    return materialize_step(result_of, len(STAGES) - 1)
 
 
 def main() -> None:
