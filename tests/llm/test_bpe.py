@@ -33,6 +33,11 @@ def encoder(path):
     return bpe.ForcedBoundaryBpe(pieces.read_tokenizer(path))
 
 
+@pytest.fixture(scope="module")
+def library_encoder(path):
+    return pieces.LibraryEncoder(pieces.read_tokenizer(path))
+
+
 def expected_ids(library, texts):
     return [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
@@ -50,8 +55,8 @@ def test_any_text_encodes_as_in_the_library(encoder, library, texts):
 
 @settings(max_examples=100, deadline=None, derandomize=True)
 @given(texts=st.lists(TEXTS, max_size=20))
-def test_stringing_pieces_together_changes_no_id(library, texts):
-    assert through_cache(pieces.LibraryEncoder(library), texts) == expected_ids(library, texts)
+def test_stringing_pieces_together_changes_no_id(library_encoder, library, texts):
+    assert through_cache(library_encoder, texts) == expected_ids(library, texts)
 
 
 def test_cuts_fall_at_the_byte_pairs_that_no_token_holds():

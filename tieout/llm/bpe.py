@@ -15,6 +15,7 @@ import heapq
 import json
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,7 @@ from tokenizers.decoders import Decoder
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tieout.llm.expressions import or_empty
-from tieout.llm.pieces import (
-    PieceEncoder,
-    id_lists,
-    offsets_of,
-    raw_ids,
-    read_tokenizer,
-    slices,
-    splits_between_words,
-)
+from tieout.llm.pieces import id_lists, offsets_of, raw_ids, read_tokenizer, slices, worker_encoder
 
 _NO_MERGE = np.iinfo(np.int32).max
 # Longer fragments would keep the joint merge steps going for too long, and use a heap instead.
@@ -52,7 +45,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return encode(batches)
+        return chain.from_iterable(map(encode, batches))
 
     return docs.withColumn("token_ids", bpe_encode(or_empty(text)))
 
@@ -83,27 +76,16 @@ def round_trip(spark: SparkSession, tokenizer_file: str, text: str = "text") ->
 
     @F.arrow_udf("ids binary, decoded string")
     def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in encode(batches):
+        for ids in chain.from_iterable(map(encode, batches)):
             yield pa.StructArray.from_arrays([raw_ids(ids), decode(ids)], ["ids", "decoded"])
 
     return bpe_round_trip(or_empty(text))
 
 
-def _encoder(
-    spark: SparkSession, tokenizer_file: str
-) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+def _encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], Iterator[pa.Array]]:
     definition = read_tokenizer(tokenizer_file)
     _require_byte_level_bpe(json.loads(definition))
-    cut = splits_between_words(Tokenizer.from_str(definition))
-    shared = spark.sparkContext.broadcast(definition)
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or PieceEncoder(ForcedBoundaryBpe(shared.value).encode, cut)
-            yield from encoder.encode(texts)
-
-    return encode
+    return worker_encoder(spark, definition, ForcedBoundaryBpe)
 
 
 def _decoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], pa.Array]:
@@ -114,7 +96,7 @@ def _decoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], p
 
 
 class ForcedBoundaryBpe:
-    """The encoder that each task builds from a tokenizer's JSON.
+    """The encoder that each worker builds from a tokenizer's JSON.
 
     A symbol is the id of a single byte. Where the vocabulary marks word ends, a word's last byte
     is a symbol of its own, which makes more cuts certain.

@@ -6,12 +6,13 @@ corpus are repeats. So texts are cut between words, and only new pieces go to th
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import compress, pairwise
+from itertools import compress, count, islice, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -19,7 +20,9 @@ ID_LISTS = pa.list_(pa.int32())
 
 _MAX_TOKENIZER_BYTES = 128 * 2**20
 _BATCH_BYTES = 2 * 2**20
-_CACHE_BYTES = 24 * 2**20
+_CACHE_BYTES = 128 * 2**20
+# What Python needs for a cached piece besides its characters and ids.
+_ENTRY_BYTES = 110
 _NEW_PIECES_AT_ONCE = 20_000
 _PIECES_PER_TEXT = 250
 _PROBE = "It's  a test, of 12 345 cuts.\n\nOf the  é . Two,.. <b>x</b> \t\u00a0 e\u0301 . \n end "
@@ -80,7 +83,9 @@ class PieceEncoder:
     def __init__(self, encode_new: Callable[[list[str]], pa.Array], cut: bool = True) -> None:
         self._encode_new = encode_new
         self._cut = cut
-        self._forget()
+        self._known: dict[str, int] = {}
+        self._known_ids = pa.array([], ID_LISTS)
+        self._n_chars = 0
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """Each text's ids, a few megabytes of text at a time. No text may be null."""
@@ -91,10 +96,6 @@ class PieceEncoder:
         # Arrow would keep what it has freed, in a worker that may now lie idle beside others.
         pa.default_memory_pool().release_unused()
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], ID_LISTS)
-
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         _, offset_buffer, data_buffer = texts.buffers()
         edges = np.frombuffer(offset_buffer, np.int64)[texts.offset :][: len(texts) + 1]
@@ -111,18 +112,49 @@ class PieceEncoder:
         return pieces, np.searchsorted(cuts, edges)
 
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
-        if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
-            self._forget()
-        n_known = len(self._known)
-        # Dictionary codes follow first appearance, so the known pieces keep theirs.
-        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        self._known = coded.dictionary
-        new_ids = [
-            self._encode_new(self._known.slice(start, _NEW_PIECES_AT_ONCE).to_pylist())
-            for start in range(n_known, len(self._known), _NEW_PIECES_AT_ONCE)
-        ]
+        self._make_room()
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._known.get, distinct, repeat(-1)), np.int64)
+        new = distinct[places < 0].tolist()
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        starts = range(0, len(new), _NEW_PIECES_AT_ONCE)
+        new_ids = [self._encode_new(new[start : start + _NEW_PIECES_AT_ONCE]) for start in starts]
+
         self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        return self._known_ids.take(coded.indices[n_known:])
+        self._known.update(zip(new, count(len(self._known))))
+        self._n_chars += sum(map(len, new))
+        return self._known_ids.take(places).take(coded.indices)
+
+    def _cached_bytes(self) -> int:
+        return len(self._known) * _ENTRY_BYTES + self._n_chars + self._known_ids.nbytes
+
+    def _make_room(self) -> None:
+        """Forget the later half of a full cache. Frequent pieces tend to be met early."""
+        while self._known and self._cached_bytes() > _CACHE_BYTES:
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_ids = self._known_ids[: len(self._known)]
+            self._n_chars = sum(map(len, self._known))
+
+
+def worker_encoder(
+    spark: SparkSession, definition: str, encoder_class: type
+) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+    """``PieceEncoder.encode`` for tasks, over an ``encoder_class`` made from a tokenizer's JSON.
+
+    A Python worker keeps a broadcast value from one task of a stage to the next. The encoder is
+    kept in that value, so it is built once per worker and its cache stays warm.
+    """
+    cut = splits_between_words(Tokenizer.from_str(definition))
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encode(texts: pa.Array) -> Iterator[pa.ListArray]:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = PieceEncoder(encoder_class(kept["definition"]).encode, cut)
+        return kept["encoder"].encode(texts)
+
+    return encode
 
 
 class LibraryEncoder:
@@ -132,10 +164,10 @@ class LibraryEncoder:
     a plain byte-level tokenizer, whose tokens' lengths tell where each piece ends.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, definition: str) -> None:
         # Spark gives a task one core, so the library must not start a thread for every other.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         self._token_bytes = None
         plain = tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel)
         if plain and splits_between_words(tokenizer):

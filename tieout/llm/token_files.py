@@ -18,12 +18,11 @@ from tokenizers import Tokenizer
 from tieout.llm.expressions import or_empty
 from tieout.llm.pieces import (
     LibraryEncoder,
-    PieceEncoder,
     id_lists,
     raw_ids,
     read_tokenizer,
     slices,
-    splits_between_words,
+    worker_encoder,
 )
 from tieout.llm.token_format import TokenFile, bits_per_id, write_token_file
 from tieout.sources import files
@@ -49,16 +48,13 @@ def write_token_files(
     if files.list_names(spark, folder):
         raise FileExistsError(folder)
     definition = read_tokenizer(tokenizer_file)
-    tokenizer = Tokenizer.from_str(definition)
-    bits = bits_per_id(max(end_id, *tokenizer.get_vocab().values()) + 1)
-    cut = splits_between_words(tokenizer)
-    shared = spark.sparkContext.broadcast(tokenizer)
+    bits = bits_per_id(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
+    encode = worker_encoder(spark, definition, LibraryEncoder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-        encoder = PieceEncoder(LibraryEncoder(shared.value).encode, cut)
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for ids in encoder.encode(batch["text"]):
+            for ids in encode(batch["text"]):
                 edges = ids.offsets.to_numpy()
                 ended = np.insert(ids.values.to_numpy(), edges[1:], end_id)
                 yield doc_ids[: len(ids)], id_lists(edges + np.arange(len(edges)), ended)
