@@ -13,7 +13,7 @@ from tieout.llm import bpe, language, secret_scan, sharding, simhash, token_file
 from tieout.llm.decontamination import find_leaks
 from tieout.llm.expressions import or_empty
 from tieout.llm.tables import BYTE_BPE, WORD_BPE, read_corpus_table, tokenizer_path
-from tieout.sources.scratch import scratch_folder
+from tieout.sources.scratch import materialize, scratch_folder
 
 END_OF_DOCUMENT_ID = 2
 N_SHARDS = 8
@@ -111,6 +111,8 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", *named(size=F.length(text).cast("long") + 1, text_crc32=F.crc32(text))
     )
+    # Sorting into ranges reads its input twice, so the few columns that it needs are written out.
+    docs = materialize(docs)
     return sharding.assign_shards(docs, N_SHARDS, ties=["size", "text_crc32"]).select(
         *docs.columns,
         F.lit("key").alias("law"),
