@@ -102,7 +102,7 @@ def test_changed_cells_outlast_their_preview_and_a_rerun(tieout, stored, tmp_pat
     assert tieout("show @store changed_cells --rows 100").count("NO TRANSACTIONS") == 60
 
 
-def test_reviewers_get_their_report_and_open_items(tieout, stored, tmp_path):
+def test_the_review_report_and_the_open_items_follow_the_users_limits(tieout, stored, tmp_path):
     def published(dataset, columns):
         rows = pq.read_table(tmp_path / "report" / "current" / dataset, columns=columns.split())
         return [tuple(row.values()) for row in rows.to_pylist()]

@@ -1,4 +1,4 @@
-"""What reviewers work from: the review report, and every ledger item cleared or aged."""
+"""What the control team works from: the review report, and every ledger item cleared or aged."""
 
 from datetime import date
 

@@ -46,7 +46,7 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_report_run(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
-    """Publish the reviewers' four datasets at fixed paths, and return their control totals."""
+    """Publish the review report's four datasets at fixed paths, and return their totals."""
     tables, folder = store_of(spark, data_dir, *INPUT_TABLES), scratch_folder(spark).path
     category_limits = read_table(spark, data_dir, VARIANCE_LIMITS)
     report = reviews.run_review_report(tables, folder, category_limits, limits)

@@ -39,12 +39,12 @@ def split_into_parts(spark: SparkSession, path: str, part_bytes: int) -> str:
         return path
 
     @F.arrow_udf("n_quotes long, first_end array<long>, well_quoted array<boolean>")
-    def survey(starts: pa.Array) -> pa.Array:
-        return pa.array([_survey(source, start, part_bytes) for start in starts.to_pylist()])
+    def scan_blocks(starts: pa.Array) -> pa.Array:
+        return pa.array([_scan_block(source, start, part_bytes) for start in starts.to_pylist()])
 
     blocks = spark.range(0, size, part_bytes, numPartitions=-(-size // part_bytes))
     cuts, n_quotes = {size}, 0
-    for _, block in sorted(blocks.select("id", survey("id")).collect()):
+    for _, block in sorted(blocks.select("id", scan_blocks("id")).collect()):
         if not block.well_quoted[n_quotes % 2]:
             return path
         cuts.add(block.first_end[n_quotes % 2] or size)
@@ -58,7 +58,7 @@ def _read(source: str, start: int, end: int) -> bytes:
         return file.read_at(min(end, file.size()) - start, start)
 
 
-def _survey(source: str, start: int, n_bytes: int) -> dict:
+def _scan_block(source: str, start: int, n_bytes: int) -> dict:
     """What a block looks like if it starts outside quotes, and if inside. 0 means no record end."""
     before = _read(source, start - 1, start) if start else b"\n"
     data = np.frombuffer(before + _read(source, start, start + n_bytes), np.uint8)
