@@ -92,6 +92,13 @@ def test_repeats_clashing_columns_and_empty_tables(frame, index, tmp_path):
     assert bag(url_filter.judge_urls(pages, no_rules), "rule verdict") == {(None, "allow"): 2}
 
 
+def test_an_index_in_remote_storage_is_copied_to_the_executors(spark, frame, index):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./rules", index.folder)
+    remote = url_filter.open_rule_index(spark, "viewfs://far/rules")
+    judged = url_filter.judge_urls(frame(PAGES, (1, "x://a.net/")), remote)
+    assert bag(judged, "verdict") == {"block": 1}
+
+
 def test_a_bad_verdict_or_a_used_folder_is_refused(frame, index, tmp_path):
     with pytest.raises(ValueError, match="maybe"):
         url_filter.build_rule_index(frame(RULES, ("net", "/", "maybe")), str(tmp_path))
