@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 from statistics import mean, pvariance
+from unittest.mock import patch
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from tieout.functions.kernels import balance_days, clip_outliers, pair_by_distan
 
 thorough = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 dated_items = st.dictionaries(st.integers(0, 60), st.integers(0, 12), max_size=15)
+small_amounts = st.lists(st.integers(-5, 12) | st.integers(20, 45), max_size=12)
 daily_totals = st.dictionaries(st.integers(0, 12), st.integers(-4, 9), max_size=6)
 
 
@@ -60,10 +62,12 @@ def test_balanced_days_are_sound_and_leave_nothing_to_find(booked, posted):
 
 
 @thorough
-@given(st.lists(st.integers(-5, 25), max_size=9), st.lists(st.integers(-5, 12), max_size=12))
-def test_splits_are_sound_and_leave_nothing_to_find(booked, posted):
+@given(small_amounts, small_amounts, st.sampled_from([1, 25, 10**6]))
+def test_splits_are_sound_and_leave_nothing_to_find(booked, posted, pairs_at_once):
     left, taken = (Counter(booked), Counter(posted)), ([], [])
-    for *amounts, times in split_amounts(*left):
+    with patch("tieout.functions.kernels._PAIRS_AT_ONCE", pairs_at_once):
+        splits = list(split_amounts(*left))
+    for *amounts, times in splits:
         sides = [list(own.elements()) for own in amounts]
         assert sum(sides[0]) == sum(sides[1]) and sorted(map(len, sides)) in (
             [1, 2], [1, 3], [1, 4]

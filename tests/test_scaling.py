@@ -18,6 +18,7 @@ from tieout.sources.scratch import (
     materialize_step,
     scratch_folder,
 )
+from tieout.sources.task_files import whole_file
 
 
 @pytest.fixture
@@ -124,6 +125,17 @@ def test_a_step_leaves_only_its_input_and_its_result(spark):
     assert (source.count(), result.count()) == (5, 10)
 
 
+def test_a_lost_attempt_leaves_no_file_and_the_next_one_a_whole_file(tmp_path):
+    path = tmp_path / "part"
+    with pytest.raises(KeyboardInterrupt), whole_file(f"file:{path}") as stream:
+        stream.write(b"half")
+        raise KeyboardInterrupt
+    assert not path.exists()
+    with whole_file(f"file:{path}") as stream:
+        stream.write(b"whole")
+    assert path.read_bytes() == b"whole"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

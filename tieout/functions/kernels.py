@@ -6,15 +6,18 @@ Each works on one small group that Spark has already formed, from inside a vecto
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations, combinations_with_replacement, islice
+from itertools import combinations
 
+import numpy as np
 from pyspark import cloudpickle
 
 # Send these functions along with the tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_SIZES = (2, 3, 4)
-_PAIRS_AT_ONCE = 500_000
+_PAIRS_AT_ONCE = 2_000_000
+
+_Sums = tuple[np.ndarray, np.ndarray]
 
 
 def clip_outliers(values: Sequence[int], deviations: int) -> tuple[int, int, int, int]:
@@ -78,25 +81,48 @@ def split_amounts(booked: Counter, posted: Counter) -> Iterator[tuple[Counter, C
 
 
 def _splits(singles: Counter, parts: Counter, size: int) -> Iterator[tuple[Counter, Counter, int]]:
-    """Two of the parts are looked up by their sum, so only the others have to be tried."""
-    if parts.total() < size or not singles.total():
+    """Meet in the middle: sums of half the parts are looked up among sums of the other half."""
+    if parts.total() < size:
         return
-    pairs = combinations_with_replacement(sorted(+parts), 2)
-    while some_pairs := list(islice(pairs, _PAIRS_AT_ONCE)):
-        by_sum = defaultdict(list)
-        for pair in some_pairs:
-            by_sum[sum(pair)].append(pair)
-        for target in sorted(+singles):
-            for others in combinations_with_replacement(sorted(+parts), size - 2):
-                for pair in by_sum.get(target - sum(others), ()):
-                    needed = Counter(others + pair)
+    amounts = np.array(sorted(+parts))
+    targets = [one for one in sorted(+singles) if size * amounts[0] <= one <= size * amounts[-1]]
+    for lower in _sorted_sums(amounts, size // 2) if targets else ():
+        for upper in _sorted_sums(amounts, size - size // 2):
+            for target in filter(singles.get, targets):
+                for needed in _adding_up_to(target, lower, upper, parts):
                     n_sets = min(parts[one] // n for one, n in needed.items())
                     if times := min(singles[target], n_sets):
                         singles[target] -= times
                         parts.subtract({one: n * times for one, n in needed.items()})
                         yield Counter([target]), needed, times
-                if not singles[target]:
-                    break
+                    if not singles[target]:
+                        break
+
+
+def _sorted_sums(amounts: np.ndarray, size: int) -> Iterator[_Sums]:
+    """All choices of one amount or of two, by their sum, in blocks of bounded size."""
+    if size == 1:
+        yield amounts, amounts[:, None]
+        return
+    step = max(1, _PAIRS_AT_ONCE // len(amounts))
+    for start in range(0, len(amounts), step):
+        first, second = np.triu_indices(min(step, len(amounts) - start), start, len(amounts))
+        pairs = np.column_stack([amounts[start + first], amounts[second]])
+        sums = pairs[:, 0] + pairs[:, 1]
+        order = sums.argsort(kind="stable")
+        yield sums[order], pairs[order]
+
+
+def _adding_up_to(target: int, lower: _Sums, upper: _Sums, left: Counter) -> Iterator[Counter]:
+    (low_sums, lows), (high_sums, highs) = lower, upper
+    first, end = low_sums.searchsorted([target - high_sums[-1], target - high_sums[0] + 1])
+    wanted = target - low_sums[first:end]
+    found = high_sums.searchsorted(wanted)
+    for hit in np.flatnonzero(high_sums[found] == wanted):
+        low = lows[first + hit].tolist()
+        if all(map(left.get, low)):
+            fitting = highs[found[hit] : high_sums.searchsorted(wanted[hit], "right")].tolist()
+            yield from (Counter(low + high) for high in fitting if all(map(left.get, high)))
 
 
 def balance_days(
