@@ -34,14 +34,13 @@ def _unambiguous(transactions: DataFrame, postings: DataFrame) -> DataFrame:
     items = ledger_items(
         digested(transactions, "txn_type"), digested(postings, "description"), with_text=True
     )
-    # Two versions decide an id, and Spark keeps no more of them in a task before it shuffles.
-    versions = Window.partitionBy("side", "item_id").orderBy("text")
     return (
-        items.distinct()
-        .withColumn("version", F.row_number().over(versions))
-        .where(F.col("version") <= 2)
-        .withColumn("rival", F.lead("version").over(versions))
-        .where((F.col("version") == 1) & F.col("rival").isNull())
+        items.groupBy("side", "item_id")
+        .agg(
+            *[F.first(name).alias(name) for name in MATCH_KEY],
+            (F.min("text") == F.max("text")).alias("all_copies"),
+        )
+        .where("all_copies")
     )
 
 
