@@ -11,6 +11,9 @@ from tieout.session import session_builder
 from tieout.sources.scratch import SHARED_FOLDER_SETTING
 from tieout.sources.store import Store
 
+# Tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
