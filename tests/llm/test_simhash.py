@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.naive import all_close_pairs, naive_fingerprint, smallest_reachable
-from tests.llm.support import AWKWARD_TEXTS, prose
+from tests.llm.support import AWKWARD_TEXTS, plan_of, prose
 from tests.support import bag, values
 from tieout.llm import pivots, simhash
 from tieout.llm.simhash import SimHashSettings
@@ -78,5 +78,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(frame):
     assert groups == {(2, 2): 4, (3, 2): 1, (None, 2): 1, (None, None): 4, (5, 5): 2, (6, 5): 1}
 
 
+def test_dropping_shuffles_the_texts_and_the_keys_once_each(numbered, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(simhash.drop_near_duplicates(numbered(["a", "b"])))
+    assert plan.count("Exchange hashpartitioning(identity") == 2
+
+
 def test_an_empty_table(numbered):
     assert simhash.near_duplicate_groups(numbered([])).collect() == []

@@ -76,10 +76,10 @@ def drop_near_duplicates(
     doc_id, name = F.col("doc_id"), unused_name(docs, "identity")
     identity = record(no_id=doc_id.isNull(), doc_id=doc_id, digest=F.xxhash64("text"))
     leaders = _with_leaders(docs, identity, settings).where(F.col("member") == F.col("leader"))
-    # Copies of a row collapse before the shuffle, and the join reuses that shuffle.
-    once_each = docs.withColumn(name, identity).dropDuplicates([name])
-    kept = once_each.join(leaders.select(F.col("leader").alias(name)).distinct(), name, "left_semi")
-    return kept.drop(name)
+    kept = leaders.select(F.to_json("leader").alias(name)).distinct()
+    # Copies of a row collapse before the shuffle. The join reuses that shuffle only for a flat key.
+    once_each = docs.withColumn(name, F.to_json(identity)).dropDuplicates([name])
+    return once_each.join(kept, name, "left_semi").drop(name)
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
