@@ -18,8 +18,9 @@ from tieout.models.evidence import item_traits
 from tieout.models.segments import account_segments
 from tieout.models.spend import spend_forecast
 from tieout.models.suggestions import LIKENESSES, match_suggestions
-from tieout.operators.estimates import QUANTILES, active_counts_approx
+from tieout.operators.estimates import QUANTILES, active_counts_approx, price_gap_quantiles
 from tieout.operators.ledger_items import is_posting, is_transaction, ledger_items
+from tieout.operators.price_pairs import weigh_prices
 from tieout.operators.set_matching import leftovers
 from tieout.queries import insights
 from tieout.queries.common_sql import ITEMS
@@ -27,7 +28,7 @@ from tieout.queries.inputs import RISK_CUTOFF, read_items
 from tieout.queries.ledger_sql import LEDGER_RECON
 from tieout.queries.matching import many_to_many_match
 from tieout.queries.pricing_sql import COMPARISONS
-from tieout.schemas import BUDGET, POSTINGS, TRANSACTIONS
+from tieout.schemas import BUDGET, MASTER, POSTINGS, PRICE, TRANSACTIONS
 from tieout.sources.parquet import read_table
 
 BOOKED_CELLS = f"""
@@ -63,6 +64,38 @@ def test_gap_quantiles_lie_at_their_ranks(spark, any_dir):
         assert_quantiles_fit(row, gaps[row.asset_class])
 
 
+def test_gap_quantiles_weigh_billions_of_pairs_without_listing_them(spark, make):
+    def feed(copies):
+        counted = spark.createDataFrame(
+            [(*quote, n) for quote, n in copies.items()], "security_id string, price long, n long"
+        )
+        return counted.select(
+            "security_id",
+            F.lit(day(1)).alias("price_date"),
+            F.col("price").cast(PRICE).alias("close_price"),
+            F.lit("feed").alias("source"),
+            F.explode(F.sequence(F.lit(1), "n")),
+        )
+
+    draw = random.Random(5)
+    vendor = {("A", price): draw.randrange(1, 20_000) for price in range(100, 130)}
+    internal = {("A", price): draw.randrange(1, 20_000) for price in range(110, 150)}
+    vendor["B", 100], internal["B", 103] = 1, 2
+    weights = Counter()
+    for quote, load in product(vendor, internal):
+        if quote[0] == load[0] and quote != load:
+            weights[abs(load[1] - quote[1]) * 100 / quote[1]] += vendor[quote] * internal[load]
+
+    pairs = weigh_prices(feed(vendor), feed(internal))
+    assert pairs.count() == 30 * 40 + 2
+    (row,) = price_gap_quantiles(pairs, make(MASTER, "security_id")).collect()
+    assert row.n_gaps == weights.total() > 10**10
+    for name, quantile in QUANTILES.items():
+        below = sum(n for gap, n in weights.items() if gap < row[name])
+        assert below / row.n_gaps <= quantile + 0.001
+        assert (below + weights[row[name]]) / row.n_gaps >= quantile - 0.001
+
+
 def test_break_quantiles_lie_at_their_ranks(spark, any_dir):
     statement = f"""
         SELECT date_trunc('month', recon_date)::DATE, list_sort(list(abs(break_amount)))

@@ -1,6 +1,6 @@
 """Sketches of the data's shape, for calibrating limits and sizing the work."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.frames import map_of, named, present
@@ -13,6 +13,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # and beyond that has a standard error of 0.8%.
 _QUANTILE_ACCURACY = 2000
 _SKETCH_BITS = 14
+# Reading a sketch at so many evenly spaced ranks adds as much error again.
+_POINTS_PER_SKETCH = 1000
 
 
 def _quantiles(value: str) -> dict[str, Column]:
@@ -20,17 +22,50 @@ def _quantiles(value: str) -> dict[str, Column]:
     return {name: estimates[position] for position, name in enumerate(QUANTILES)}
 
 
+def _weighted_quantiles(rows: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    """Per key, the sum of ``weight``, and the quantiles if each value were repeated so often.
+
+    Spark's sketch takes no weights. So a weight is written as a sum of powers of two, and the
+    value enters one sketch for each of them. A key's sketches, 63 at most, are then merged
+    through evenly spaced points.
+    """
+    copies, bit = F.col(weight), F.col("bit")
+    up_to_highest = F.sequence(F.lit(0), F.length(F.bin(copies)) - 1)
+    set_bits = F.filter(up_to_highest, lambda at: F.getbit(copies, at) == 1)
+    ranks = (f"{(point + 0.5) / _POINTS_PER_SKETCH}D" for point in range(_POINTS_PER_SKETCH))
+    points = F.percentile_approx(value, F.expr(f"array({', '.join(ranks)})"), _QUANTILE_ACCURACY)
+
+    of_key = Window.partitionBy(key)
+    share = F.sum("mass").over(of_key.orderBy(value)) / F.sum("mass").over(of_key)
+    estimates = {
+        name: F.min(F.when(F.col("share") >= quantile, F.col(value)))
+        for name, quantile in QUANTILES.items()
+    }
+    return (
+        rows.select(key, value, F.explode(set_bits).alias("bit"))
+        .groupBy(key, bit)
+        .agg(F.call_function("shiftleft", F.count("*"), bit).alias(weight), points.alias("points"))
+        .select(key, weight, F.posexplode("points").alias("point", value))
+        .withColumn("mass", copies.cast("double"))
+        .withColumn("share", share)
+        .groupBy(key)
+        .agg(F.sum(F.when(F.col("point") == 0, copies)).alias(weight), *named(**estimates))
+    )
+
+
 def price_gap_quantiles(pairs: DataFrame, master: DataFrame) -> DataFrame:
-    """How large the non-zero gaps between the feeds are, in percent, for each asset class."""
+    """How large the non-zero gaps between the feeds are, in percent, for each asset class.
+
+    A row of ``pairs`` counts ``n_pairs`` times, without being repeated.
+    """
     vendor_price = F.col("vendor_price")
     gap_pct = F.abs(price_gap()).cast("double") * 100 / vendor_price.cast("double")
-    return (
+    gaps = (
         pairs.where((vendor_price > 0) & (price_gap() != 0))
-        .withColumn("gap_pct", gap_pct)
+        .select("security_id", *named(gap_pct=gap_pct, n_gaps=F.col("n_pairs")))
         .join(master, "security_id", "left")
-        .groupBy("asset_class")
-        .agg(*named(n_gaps=F.count("*"), **_quantiles("gap_pct")))
     )
+    return _weighted_quantiles(gaps, "asset_class", "gap_pct", "n_gaps")
 
 
 def break_size_quantiles(cells: DataFrame) -> DataFrame:

@@ -46,6 +46,15 @@ def pair_prices(vendor: DataFrame, internal: DataFrame) -> DataFrame:
     return keys.full_join(quotes, loads).withColumn("n_pairs", F.lit(1).cast("long"))
 
 
+def weigh_prices(vendor: DataFrame, internal: DataFrame) -> DataFrame:
+    """The pairs that have both prices, for statistics. A row stands for ``n_pairs`` equal ones."""
+    priced = present(*PRICE_KEY, "close_price")
+    quotes, loads = _sides(vendor.where(priced), internal.where(priced))
+    quotes = quotes.select(*PRICE_KEY, "vendor_price")
+    # Rows multiply only if their key is crowded in both feeds, so measuring one is enough.
+    return _crowded_keys(loads).weighted_join(quotes, loads, "n_pairs")
+
+
 def tally_prices(
     vendor: DataFrame, internal: DataFrame, limits: PriceLimits = PriceLimits()
 ) -> DataFrame:

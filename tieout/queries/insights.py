@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.models import anomalies, break_risk, market, segments, spend, suggestions
 from tieout.operators import estimates
-from tieout.queries.inputs import FORECAST_YEAR, RISK_CUTOFF, read_cells, read_items, read_pairs
-from tieout.schemas import BUDGET, MASTER, POSTINGS, TRANSACTIONS, VENDOR
+from tieout.operators.price_pairs import weigh_prices
+from tieout.queries.inputs import FORECAST_YEAR, RISK_CUTOFF, read_cells, read_items
+from tieout.schemas import BUDGET, INTERNAL, MASTER, POSTINGS, TRANSACTIONS, VENDOR
 from tieout.sources.parquet import read_table, read_tables
 
 
 def price_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the price gaps in each asset class."""
-    master = read_table(spark, data_dir, MASTER)
-    return estimates.price_gap_quantiles(read_pairs(spark, data_dir), master)
+    vendor, internal, master = read_tables(spark, data_dir, VENDOR, INTERNAL, MASTER)
+    return estimates.price_gap_quantiles(weigh_prices(vendor, internal), master)
 
 
 def break_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

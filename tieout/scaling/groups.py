@@ -194,15 +194,28 @@ class Groups:
             return left.join(right, keys, "full")
         left, hot_left = self.split(left)
         right, hot_right = self.split(right)
-        distinct = _merge_copies(hot_left, "_left").join(_merge_copies(hot_right, "_right"), keys)
-        copies = explode_range(distinct, F.lit(1), F.col("_left") * F.col("_right"), "_copy")
+        distinct = _distinct_pairs(hot_left, hot_right, keys, "_copies")
+        copies = explode_range(distinct, F.lit(1), F.col("_copies"), "_copy")
         unmatched = [
             own.join(self.broadcast_if_few(other.select(keys).distinct()), keys, "left_anti")
             for own, other in ((hot_left, hot_right), (hot_right, hot_left))
         ]
-        matched = copies.drop("_left", "_right", "_copy")
+        matched = copies.drop("_copies", "_copy")
         return stack([left.join(right, keys, "full"), matched, *unmatched])
 
+    def weighted_join(self, left: DataFrame, right: DataFrame, weight: str) -> DataFrame:
+        """An inner join on the keys, each of whose rows stands for ``weight`` equal pairs.
+
+        Exact copies under a hot key join as one row and are never multiplied out.
+        """
+        keys, once = list(self.keys), F.lit(1).cast("long")
+        if not self.hot:
+            return left.join(right, keys).withColumn(weight, once)
+        left, hot_left = self.split(left)
+        right, hot_right = self.split(right)
+        distinct = _distinct_pairs(hot_left, hot_right, keys, weight)
+        return stack([left.join(right, keys).withColumn(weight, once), distinct])
+
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """One row per number from ``first`` to ``last``. Long ranges are dealt out to many tasks."""
@@ -220,6 +233,11 @@ def _merge_copies(rows: DataFrame, counter: str) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias(counter))
 
 
+def _distinct_pairs(left: DataFrame, right: DataFrame, keys: list[str], counter: str) -> DataFrame:
+    pairs = _merge_copies(left, "_left").join(_merge_copies(right, "_right"), keys)
+    return pairs.withColumn(counter, F.col("_left") * F.col("_right")).drop("_left", "_right")
+
+
 def _counts_above(rows: DataFrame, value: Column, limit: int) -> DataFrame:
     return rows.groupBy(value).count().where(F.col("count") > limit)
 
