@@ -141,6 +141,26 @@ def test_a_stream_catches_up_and_ends(tieout, stored, tmp_path):
     assert stored("store", "budget_monitor", "materiality") == ["NOTABLE"]
 
 
+def test_a_watched_folder_loads_each_file_once_and_refuses_empty_ones(tieout, stored, tmp_path):
+    prices = {"vendor_prices": "2025-03-05,A,101,feed\n2025-03-06,A,N/A,feed"}
+    write_files(tmp_path / "new" / "monday", prices)
+    (tmp_path / "new" / "monday" / "gl_entries.csv").touch()
+    assert "vendor_prices.csv" in tieout("watch-deliveries @new @staging")
+    write_files(tmp_path / "new" / "sent again", prices)
+    tieout("watch-deliveries @new @staging")
+    (tmp_path / "new" / "sent again" / "internal_prices.csv").touch()
+    tieout("watch-deliveries @new @staging")
+
+    assert stored("staging", "vendor_prices", "close_price") == [101]
+    assert sorted(stored("staging", "deliveries", "file_name status n_copies")) == [
+        ("gl_entries.csv", "BAD HEADER", 1),
+        ("internal_prices.csv", "BAD HEADER", 1),
+        ("vendor_prices.csv", "LOADED", 2),
+    ]
+    reasons = sorted(stored("staging", "quarantined_lines", "reason"))
+    assert reasons == ["BAD HEADER", "BAD HEADER", "BAD VALUE"]
+
+
 def test_parquet_inputs_can_be_queried_and_stored(tieout, sample_dir):
     assert "gl_entries" in tieout(f"query {sample_dir} @results --name row_counts")
     assert "control_total" in tieout(f"refresh-tables {sample_dir} @store")
@@ -151,6 +171,8 @@ def test_parquet_inputs_can_be_queried_and_stored(tieout, sample_dir):
     [
         ("end-of-day @in @out --file gl_entries=ledger.csv", "gl_entries is missing"),
         ("query @in @results --name row_counts --as-of 2025-01-01", "takes no as_of"),
+        ("load-deliveries @nowhere @staging", "no folder of deliveries"),
+        ("watch-deliveries @nowhere @staging", "no folder of deliveries"),
         ("price-qa @nowhere @results", "no table vendor_prices"),
         ("price-qa @store @results --high-pct 50", "must not fall"),
     ],

@@ -36,6 +36,7 @@ _COMMANDS = {
     "catch-up": (commands.catch_up, ["deliveries", "store"], ALL_LIMITS),
     "screen-ledger": (commands.screen_ledger, ["store"], []),
     "load-deliveries": (commands.load_deliveries, ["deliveries", "staging"], []),
+    "watch-deliveries": (commands.watch_deliveries, ["deliveries", "staging"], []),
     "merge-prices": (commands.merge_prices, ["deliveries", "store"], []),
     "merge-master": (commands.merge_master, ["deliveries", "store"], []),
     "merge-ledger": (commands.merge_ledger, ["deliveries", "store"], [LedgerLimits]),
@@ -128,7 +129,8 @@ def _add_own_options(parsers: dict[str, ArgumentParser]) -> None:
     parsers["query"].add_argument("--cutoff", type=date.fromisoformat, help="first day to predict")
     parsers["query"].add_argument("--from-year", type=int, help="first year to forecast")
     parsers["stream"].add_argument("--job", choices=commands.STREAMS, required=True)
-    parsers["stream"].add_argument("--interval", help="such as '1 minute'")
+    for name in ("stream", "watch-deliveries"):
+        parsers[name].add_argument("--interval", help="such as '1 minute'")
     parsers["query"].add_argument(
         "--name", choices=all_queries(), metavar="QUERY", required=True, help="one of %(choices)s"
     )
@@ -157,7 +159,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         result = args.command(session_builder().getOrCreate(), args)
-    except (ValueError, LookupError, SparkRuntimeException) as problem:
+    except (ValueError, LookupError, FileNotFoundError, SparkRuntimeException) as problem:
         sys.exit(f"tieout: {problem}")
     if result is not None:
         result.show(args.rows, truncate=False)

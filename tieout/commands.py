@@ -157,6 +157,13 @@ def load_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     return screening.load_deliveries(files, Store(spark, args.staging))
 
 
+def watch_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Validate only the files that are new since the last run, or for good with --interval."""
+    staging = Store(spark, args.staging)
+    ingest.start_folder_ingest(spark, args.deliveries, staging, args.interval).awaitTermination()
+    return ingest.ingest_summary(staging)
+
+
 def merge_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge delivered vendor prices into the stored ones, and list them in merged_prices."""
     files = read_delivery_folder(spark, args.deliveries)

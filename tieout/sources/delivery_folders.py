@@ -13,6 +13,7 @@ from tieout.sources.task_files import write_text_files
 
 # Spark lists this many subfolders with one task each, and all below them within those tasks.
 _EXPORT_SUBFOLDERS = 64
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,14 +23,30 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     whose names start with a dot or an underscore, are not. Bytes that are not UTF-8 become
     replacement characters.
     """
+    _require_folder(spark, folder)
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return stack([found, _empty_files(found)]).select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast(TIMESTAMP).alias("received_at"),
-        F.make_valid_utf8(F.col("content").cast(TEXT)).alias("content"),
-        F.substr("path", F.lit(len(files.qualify(spark, folder)) + 2)).alias("path"),
-    )
+    return _as_deliveries(stack([found, _empty_files(found)]), folder)
+
+
+def watch_delivery_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The rows of ``read_delivery_folder`` as a stream. Each path is read once.
+
+    A file must be complete when it appears. One of zero bytes starts a batch but has no row in
+    it, so it has to be fetched with ``read_empty_deliveries``.
+    """
+    _require_folder(spark, folder)
+    reader = spark.readStream.schema(_BINARY_FILE).option("maxFilesPerTrigger", files_per_batch)
+    # Spark would otherwise ignore a late file that was written over a week before the newest.
+    found = reader.load(folder, "binaryFile", recursiveFileLookup=True, maxFileAge="36500d")
+    return _as_deliveries(found, folder)
+
+
+def read_empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_delivery_folder`` for files of zero bytes. No content is read."""
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return _as_deliveries(_empty_files(found), folder)
 
 
 def export_deliveries(feed_files: DataFrame, folder: str) -> None:
@@ -52,6 +69,22 @@ def exported_identity() -> dict[str, Column]:
     return {"file_id": parts[1].cast("long"), "file_name": name}
 
 
+def _require_folder(spark: SparkSession, folder: str) -> None:
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder of deliveries at {folder}")
+
+
+def _as_deliveries(found: DataFrame, folder: str) -> DataFrame:
+    n_folder_chars = len(files.qualify(found.sparkSession, folder))
+    return found.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast(TIMESTAMP).alias("received_at"),
+        F.make_valid_utf8(F.col("content").cast(TEXT)).alias("content"),
+        F.substr("path", F.lit(n_folder_chars + 2)).alias("path"),
+    )
+
+
 def _empty_files(found: DataFrame) -> DataFrame:
     """The files of zero bytes, which Spark lists but gives no row."""
     spark = found.sparkSession

@@ -1,6 +1,8 @@
 """Loading delivered CSV files as they arrive, each only once even if it is sent again."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,10 +10,13 @@ from tieout.functions.frames import named, stack
 from tieout.plans.screening import route_lines
 from tieout.scaling.actions import persisted
 from tieout.sources.deliveries import LOADED, file_outcomes, parse_lines
+from tieout.sources.delivery_folders import read_empty_deliveries, watch_delivery_folder
 from tieout.sources.store import Append, Store, Upsert
 from tieout.streaming.sinks import Commit, ensure_tables, write_batches
 
 DELIVERIES = "deliveries"
+EMPTY_FILES = "empty_files"
+_FOLDER_STREAM = "delivery_folder"
 _DELIVERY_KEY = ["file_name", "sha256"]
 _LOG_COLUMNS = [*_DELIVERY_KEY, "file_id", "status", "n_accepted", "n_rejected", "n_copies"]
 
@@ -29,6 +34,27 @@ def _log_entries(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     return deliveries.join(file_outcomes(lines), ["file_id", "file_name"]).select(_LOG_COLUMNS)
 
 
+def _ingest(store: Store, batch: DataFrame, commit: Commit) -> None:
+    known = store.read(DELIVERIES)
+    with (
+        persisted(_distinct_deliveries(batch)) as arrived,
+        persisted(arrived.join(known, _DELIVERY_KEY, "left_anti")) as new,
+        persisted(parse_lines(new)) as lines,
+    ):
+        copies = arrived.select(*_DELIVERY_KEY, F.col("n_copies").alias("n_more"))
+        resent = known.join(copies, _DELIVERY_KEY).withColumn(
+            "n_copies", F.col("n_copies") + F.col("n_more")
+        )
+        logged = stack([_log_entries(new, lines), resent.select(_LOG_COLUMNS)])
+        appends = {name: Append(rows) for name, rows in route_lines(lines).items()}
+        commit({**appends, DELIVERIES: Upsert(logged, _DELIVERY_KEY)})
+
+
+def _table_shapes(files: DataFrame) -> dict[str, DataFrame]:
+    lines = parse_lines(files)
+    return {**route_lines(lines), DELIVERIES: _log_entries(_distinct_deliveries(files), lines)}
+
+
 def start_file_ingest(
     files: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
@@ -37,26 +63,28 @@ def start_file_ingest(
     Files with the same name and content are one delivery. The table ``deliveries`` remembers
     each by a digest, with its outcome and its number of copies, and changes in the same commit.
     """
+    ensure_tables(store, _table_shapes(files))
+    return write_batches(files, store, DELIVERIES, partial(_ingest, store), interval)
+
+
+def start_folder_ingest(
+    spark: SparkSession, folder: str, store: Store, interval: str | None = None
+) -> StreamingQuery:
+    """``start_file_ingest`` for the CSV files that are moved into a folder or its subfolders.
+
+    Files of zero bytes are refused like any other without a header. Spark's stream leaves them
+    out, so each batch adds those that the table ``empty_files`` does not list yet.
+    """
 
     def process(batch: DataFrame, commit: Commit) -> None:
-        known = store.read(DELIVERIES)
-        with (
-            persisted(_distinct_deliveries(batch)) as arrived,
-            persisted(arrived.join(known, _DELIVERY_KEY, "left_anti")) as new,
-            persisted(parse_lines(new)) as lines,
-        ):
-            copies = arrived.select(*_DELIVERY_KEY, F.col("n_copies").alias("n_more"))
-            resent = known.join(copies, _DELIVERY_KEY).withColumn(
-                "n_copies", F.col("n_copies") + F.col("n_more")
-            )
-            logged = stack([_log_entries(new, lines), resent.select(_LOG_COLUMNS)])
-            appends = {name: Append(rows) for name, rows in route_lines(lines).items()}
-            commit({**appends, DELIVERIES: Upsert(logged, _DELIVERY_KEY)})
-
-    shape = parse_lines(files)
-    log_shape = _log_entries(_distinct_deliveries(files), shape)
-    ensure_tables(store, {**route_lines(shape), DELIVERIES: log_shape})
-    return write_batches(files, store, DELIVERIES, process, interval)
+        seen = store.read(EMPTY_FILES)
+        empty = read_empty_deliveries(spark, folder).join(seen, "path", "left_anti")
+        listed = {EMPTY_FILES: Append(empty.select("path"))}
+        _ingest(store, stack([batch, empty]), lambda changes: commit({**changes, **listed}))
+
+    files = watch_delivery_folder(spark, folder)
+    ensure_tables(store, {**_table_shapes(files.drop("path")), EMPTY_FILES: files.select("path")})
+    return write_batches(files, store, _FOLDER_STREAM, process, interval)
 
 
 def ingest_summary(store: Store) -> DataFrame:
