@@ -28,7 +28,7 @@ def naive_spans(text):
     assigned = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
     candidates = re.finditer("[A-Za-z0-9+/_-]{20,}", text)
     spans = [
-        *[("assign", *one.span(2)) for one in assigned if len(one[2]) >= 6],
+        *[("assign", *one.span()) for one in assigned if len(one[2]) >= 6],
         *[
             ("access", *one.span())
             for one in re.finditer("AKIA[A-Z0-9]+", text)
