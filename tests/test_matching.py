@@ -9,13 +9,14 @@ import pytest
 from tests.odd_tables import odd_rows
 from tests.support import GL, TXN, bag, day, values
 from tieout.functions.frames import stack
-from tieout.operators import matching
+from tieout.operators import matching, set_matching
 from tieout.operators.clearing_rules import clearing_rules
 from tieout.operators.ledger_items import ITEM_COLUMNS, ledger_items
 from tieout.operators.matching import UNMATCHED
 from tieout.operators.nearest_matching import match_items_nearest
 from tieout.operators.open_items import clear_items, open_item_aging, reversal_pairs
 from tieout.operators.set_matching import clear_leftovers, many_to_many_match
+from tieout.operators.staged_clearing import clear_in_stages
 from tieout.scaling.groups import TASK_ROWS_SETTING
 from tieout.schemas import POSTINGS, TRANSACTIONS
 from tieout.sources.parquet import read_tables
@@ -199,6 +200,40 @@ def test_accounts_too_large_for_a_task_clear_the_same_sets(make, configure):
     assert {row[-2] for row in in_one_task} == {UNMATCHED, "REVERSED", *PLANTED_SETS}
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """The securities whose items go through a plan for each rule that works within a security."""
+    securities = set()
+
+    def record(items, rules):
+        if any(rule.by_security for rule in rules):
+            securities.update(values(items, "security_id"))
+        return clear_in_stages(items, rules)
+
+    monkeypatch.setattr(set_matching, "clear_in_stages", record)
+    return securities
+
+
+def many_small_holdings(make):
+    """One account with 30 securities, each with a split posting and a stray one."""
+    booked = [(n, 1, f"S{n}", 700) for n in range(30)]
+    posted = [(n, 3, f"S{n}", amount) for n in range(30) for amount in (300, 400, 55)]
+    return items_of(make, booked, posted)
+
+
+def test_only_the_large_holdings_of_a_large_account_take_a_plan_per_rule(make, configure, staged):
+    booked, posted = [(7, 200, "A", 9)] * 20, [(7, 201, "A", 3)] * 50
+    posted += [(8, 220, "A", 6), (9, 228, "A", -6)]
+    for offset, planted in enumerate(PLANTED_SETS.values(), 1):
+        for own, more in zip((booked, posted), planted):
+            own += [(item_id, number + 20 * offset, *rest) for item_id, number, *rest in more]
+    items = stack([many_small_holdings(make), items_of(make, booked, posted)])
+    in_one_task = bag(many_to_many_match(items))
+    configure(TASK_ROWS_SETTING, 50)
+    assert bag(many_to_many_match(items)) == in_one_task
+    assert staged == {"A"}
+
+
 def test_a_reversal_cancels_the_double_and_not_the_matched_posting(make):
     posted = [(1, 1, "A", 5), (2, 1, "A", 5), (3, 4, "A", -5), (4, 5, "A", -5), (5, 16, "A", 5)]
     pairs = reversal_pairs(items_of(make, [(9, 1, "A", 5)], posted))

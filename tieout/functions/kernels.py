@@ -134,8 +134,14 @@ def balance_days(
     matches are taken first, then smaller ones, until there is none left to find.
     """
     booked, posted = dict(booked), dict(posted)
+    # Taking days out never makes a match, so a start without one at the widest span never has any.
+    starts = [
+        first
+        for first in sorted(booked.keys() | posted.keys())
+        if _can_balance(booked, posted, range(first, first + max_days + 1))
+    ]
     for span in range(max_days + 1):
-        for first in sorted(booked.keys() | posted.keys()):
+        for first in [day for day in starts if day in booked or day in posted]:
             days = range(first, first + span + 1)
             if days[-1] not in booked and days[-1] not in posted:
                 continue
@@ -146,6 +152,14 @@ def balance_days(
                 yield match
 
 
+def _can_balance(booked: dict[int, int], posted: dict[int, int], days: range) -> bool:
+    sums = [[0], [0]]
+    for own, totals in zip(sums, (booked, posted)):
+        for total in filter(None, map(totals.get, days)):
+            own += [earlier + total for earlier in own]
+    return any(set(sums[0]).intersection(sums[1]))
+
+
 def _smallest_balance(
     booked: dict[int, int], posted: dict[int, int], days: range
 ) -> tuple[tuple[int, ...], tuple[int, ...]] | None:

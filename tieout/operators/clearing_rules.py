@@ -41,6 +41,11 @@ class Rule(NamedTuple):
     max_days: int
     single: tuple[str, ...] = ()
 
+    @property
+    def scope(self) -> list[str]:
+        """The columns in which all items of one set agree."""
+        return ["account_id", "security_id"] if self.by_security else ["account_id"]
+
 
 class Item(NamedTuple):
     """A leftover item. ``number`` is unique in its account and follows the ids."""

@@ -1,6 +1,7 @@
 """Clearing what same-day matching leaves: late postings, reversals, then sets with equal totals."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from tieout.operators.ledger_items import ACCOUNT_DAY
 from tieout.operators.matching import UNMATCHED, match_waterfall
 from tieout.operators.staged_clearing import clear_in_stages
 from tieout.scaling.groups import Groups
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, materialize_step
 
 
 def many_to_many_match(items: DataFrame, max_days: int = 5) -> DataFrame:
@@ -38,7 +39,7 @@ def clear_leftovers(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     An item without a date, account or amount stays ``UNMATCHED``. Every row is an item of its
     own, also if its id repeats. The items are shuffled once, by account, and all rules run there.
-    Only accounts too large for a task take a plan for each rule, which gives the same rows.
+    Accounts too large for a task are taken apart by security, which gives the same rows.
     """
     complete = present(*ACCOUNT_DAY, "amount")
     order = ["item_id", *(name for name in items.columns if name != "item_id")]
@@ -46,8 +47,8 @@ def clear_leftovers(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     def clear(rows: DataFrame, accounts: Groups) -> DataFrame:
         numbered = accounts.with_row_number(rows, order, "number")
         if accounts.colocated:
-            return _clear_in_tasks(numbered, rules)
-        return clear_in_stages(materialize(numbered), rules)
+            return _clear_in_tasks(numbered, accounts.keys, rules)
+        return _clear_large_accounts(materialize(numbered), rules)
 
     eligible = items.where(complete)
     cleared = Groups.measure(eligible, ["account_id"]).apply(eligible, clear)
@@ -57,7 +58,28 @@ def clear_leftovers(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _clear_in_tasks(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _clear_large_accounts(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Rules that follow each other within one scope share a shuffle by that scope."""
+    cleared = []
+    for scope, own in groupby(rules, lambda rule: rule.scope):
+        tried = materialize_step(_clear_scopes, items, scope, list(own))
+        cleared.append(tried.where(present("rule")))
+        items = tried.where(~present("rule")).select(items.columns)
+    return stack([*cleared, items])
+
+
+def _clear_scopes(items: DataFrame, scope: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    """Only a scope that is still too large for a task takes a plan for each rule."""
+
+    def clear(rows: DataFrame, scopes: Groups) -> DataFrame:
+        if scopes.colocated:
+            return _clear_in_tasks(rows, scope, rules)
+        return clear_in_stages(rows, rules)
+
+    return Groups.measure(items, scope).apply(items, clear)
+
+
+def _clear_in_tasks(items: DataFrame, scope: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     outcome_lists = pa.list_(pa.struct({"rule": pa.string(), "lead": pa.int64()}))
 
     def outcomes(account: pa.ListScalar) -> list[tuple[str, int] | None]:
@@ -75,7 +97,7 @@ def _clear_in_tasks(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         return F.struct(*kept, *derived)
 
     return (
-        items.groupBy("account_id")
+        items.groupBy(*scope)
         .agg(F.collect_list(F.struct(*items.columns)).alias("item"))
         .withColumn("outcome", clear_accounts(F.transform("item", essentials)))
         .select(F.inline(F.arrays_zip("item", "outcome")))

@@ -1,4 +1,4 @@
-"""The rules of ``clearing_rules`` as one Spark plan each, for accounts too large for a task.
+"""The rules of ``clearing_rules`` as one Spark plan each, for scopes too large for a task.
 
 They clear the same sets. Lots are summed and equal amounts counted before any search, so a task
 sees one row per day, or the different amounts that one security has on two days.
@@ -30,8 +30,7 @@ def clear_in_stages(items: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     methods = {PAIR: _equal_lots, CANCEL: _reversals, SPLIT: _parts_of_lots, BALANCE: _balances}
     cleared = []
     for rule in rules:
-        scope = ["account_id", "security_id"] if rule.by_security else ["account_id"]
-        tried = materialize_step(methods[rule.method], items, scope, rule)
+        tried = materialize_step(methods[rule.method], items, rule.scope, rule)
         tried = tried.select(*items.columns, "match")
         matched = tried.where(present("match"))
         sets = matched.groupBy("match").agg(*named(lead=F.min("number"), rule=F.lit(rule.name)))
