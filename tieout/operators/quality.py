@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import exact, or_zero
@@ -11,6 +11,7 @@ from tieout.functions.frames import named, present, stack
 from tieout.functions.grading import all_matches
 from tieout.functions.periods import month_start
 from tieout.operators.ledger_items import SELL, TRANSACTION_TYPES, posted_amount
+from tieout.scaling.groups import Groups, partitions_for
 from tieout.schemas import (
     BUDGET,
     DATE,
@@ -61,16 +62,27 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every declared key value that repeats or has a null part.
 
     ``n_versions`` counts the different rows among them, so 1 means harmless exact copies.
+    A table is dealt by key into as many tasks as its size calls for, and whole rows are compared
+    only under the keys at fault. Keys too large for a task are summed up before their shuffle.
     """
 
     def violations(table: Table) -> DataFrame:
+        rows = tables[table.name]
+        ordinary, hot = Groups.measure(rows, table.key).split(rows)
+        dealt = ordinary.repartition(partitions_for(rows), *table.key)
+        counted = Groups(table.key).with_totals(dealt, n_rows=F.count("*"))
+        return stack(versions(table, own) for own in (counted.where(at_fault(table)), hot))
+
+    def at_fault(table: Table) -> Column:
+        return (F.col("n_rows") > 1) | ~present(*table.key)
+
+    def versions(table: Table, rows: DataFrame) -> DataFrame:
         return (
-            tables[table.name]
-            .groupBy(table.columns)
+            rows.groupBy(table.columns)
             .count()
             .groupBy(*table.key)
             .agg(*named(tbl=F.lit(table.name), n_rows=F.sum("count"), n_versions=F.count("*")))
-            .where((F.col("n_rows") > 1) | ~present(*table.key))
+            .where(at_fault(table))
             .withColumnsRenamed({"txn_id": "row_id", "gl_id": "row_id"})
         )
 

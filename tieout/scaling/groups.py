@@ -25,6 +25,8 @@ MAX_LISTED_GROUPS = 4096
 _COUNTERS = 4 * MAX_LISTED_GROUPS
 # Where sizes are estimated, a group that is just hot is expected to be drawn so many times.
 _DRAWS_PER_HOT_GROUP = 64
+# A partition has room for so many of the largest groups that are left to a single task.
+_GROUPS_PER_PARTITION = 4
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -32,6 +34,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions keep a task's share of the rows bounded. This counts the rows."""
+    return rows.count() // (_GROUPS_PER_PARTITION * rows_per_task(rows.sparkSession)) + 1
+
+
 class Fold(NamedTuple):
     """An aggregate, and how to combine two of its partial results of which either may be null."""
 
