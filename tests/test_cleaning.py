@@ -65,3 +65,21 @@ def test_exported_files_read_back_unchanged_and_their_copies_are_clean(spark, ma
     second = clean_folder(spark, str(copies), str(tmp_path / "again"))
     expected = first.selectExpr("path", "'CLEAN'", "n_sound + n_repaired", "control_total")
     assert bag(second, "path verdict n_sound control_total") == bag(expected)
+
+
+def test_tasks_list_and_read_the_files_that_spark_would(spark, tmp_path):
+    visible = ["top.csv", "a/b/c/d/e/deep.csv.gz", "_day=1/ü %20.csv"]
+    for path in [*visible, "_SUCCESS", "a/.draft", ".git/x.csv", "a/b/c/_tmp/x", "x._COPYING_"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(path.encode() + b"\xff")
+    (tmp_path / "a" / "empty.csv").touch()
+
+    found = read_delivery_folder(spark, str(tmp_path))
+    assert found.inputFiles() == []
+    assert dict(values(found, "path content")) == {"a/empty.csv": ""} | {
+        path: f"{path}\ufffd" for path in visible
+    }
+    by_spark = spark.read.load(str(tmp_path), "binaryFile", recursiveFileLookup=True).selectExpr(
+        "xxhash64(path, modificationTime)", "CAST(modificationTime AS timestamp_ntz)"
+    )
+    assert bag(found.where("content != ''"), "file_id received_at") == bag(by_spark)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tieout.functions.frames import named, stack
 from tieout.schemas import TEXT, TIMESTAMP
 from tieout.sources import files
-from tieout.sources.task_files import write_text_files
+from tieout.sources.task_files import read_mounted_files, write_text_files
 
-# Spark lists this many subfolders with one task each, and all below them within those tasks.
+# Subfolders let several tasks share the listing.
 _EXPORT_SUBFOLDERS = 64
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -21,9 +21,12 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A file counts as received when it was last written. Empty files are included, and hidden ones,
     whose names start with a dot or an underscore, are not. Bytes that are not UTF-8 become
-    replacement characters.
+    replacement characters. A mounted folder is listed and read by the tasks alone; other storage
+    goes through Spark's reader, which has its connectors and credentials.
     """
     _require_folder(spark, folder)
+    if files.qualify(spark, folder).startswith("file:"):
+        return _as_deliveries(read_mounted_files(spark, folder), folder)
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return _as_deliveries(stack([found, _empty_files(found)]), folder)
 

@@ -3,13 +3,15 @@
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import chain, groupby
+from functools import partial
+from itertools import chain, groupby, islice
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.sources.files import qualify
 
@@ -17,6 +19,11 @@ from tieout.sources.files import qualify
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 2**16
+_BATCH_BYTES = 2**24
+_BATCH_ENTRIES = 10_000
+
+_ENTRY = pa.schema({"path": pa.string(), "is_file": pa.bool_()})
+_FILE = pa.schema({"path": pa.string(), "millis": pa.int64(), "content": pa.binary()})
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -58,3 +65,59 @@ def write_text_files(parts: DataFrame, folder: str) -> None:
 
     in_order = parts.repartition("path").sortWithinPartitions("path", "position")
     in_order.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+
+
+def read_mounted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``content`` of all visible files under a mount.
+
+    Unlike Spark's reader, this gives empty files a row, and no process holds the whole listing:
+    tasks list the folders, and the names are dealt out anew after each of the upper levels.
+    """
+    entries = spark.range(1).select(
+        F.lit(qualify(spark, folder)).alias("path"), F.lit(False).alias("is_file")
+    )
+    for depth in (1, 1, sys.maxsize):
+        listed = entries.mapInArrow(partial(_list_folders, depth=depth), entries.schema)
+        entries = listed.repartition(spark.sparkContext.defaultParallelism, "path")
+    return entries.mapInArrow(_read_files, "path string, millis long, content binary").select(
+        "path", F.timestamp_millis("millis").alias("modificationTime"), "content"
+    )
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    is_marker = name.startswith("_") and "=" not in name
+    return is_marker or name.startswith(".") or name.endswith("._COPYING_")
+
+
+def _below(path: str, is_file: bool, depth: int) -> Iterator[dict]:
+    if is_file or not depth:
+        yield {"path": path, "is_file": is_file}
+        return
+    file_system, folder = locate(path)
+    for entry in file_system.get_file_info(fs.FileSelector(folder)):
+        name = entry.base_name
+        if entry.type in (fs.FileType.File, fs.FileType.Directory) and not _is_hidden(name):
+            yield from _below(f"{path}/{name}", entry.is_file, depth - 1)
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    entries = chain.from_iterable(_below(**row, depth=depth) for row in rows)
+    while some := list(islice(entries, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, n_bytes = [], 0
+        for uri in batch["path"].to_pylist():
+            file_system, path = locate(uri)
+            info = file_system.get_file_info(path)
+            if rows and n_bytes + info.size > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _FILE)
+                rows, n_bytes = [], 0
+            with file_system.open_input_file(path) as file:
+                rows.append({"path": uri, "millis": info.mtime_ns // 10**6, "content": file.read()})
+            n_bytes += info.size
+        yield pa.RecordBatch.from_pylist(rows, _FILE)
