@@ -9,6 +9,7 @@ import pytest
 from tests.odd_tables import odd_rows
 from tests.support import GL, TXN, bag, day, values
 from tieout.functions.frames import stack
+from tieout.models.suggestions import match_suggestions
 from tieout.operators import matching, set_matching
 from tieout.operators.clearing_rules import clearing_rules
 from tieout.operators.ledger_items import ITEM_COLUMNS, ledger_items
@@ -234,6 +235,15 @@ def test_only_the_large_holdings_of_a_large_account_take_a_plan_per_rule(make, c
     assert staged == {"A"}
 
 
+def test_suggestions_in_a_large_account_need_no_plan_per_rule(make, configure, staged):
+    booked = [(n, 1, "X", f"S{n}", 700) for n in range(30)]
+    posted = [(100 + n, 2, "X", f"S{n}", 70, 0) for n in range(30)]
+    configure(TASK_ROWS_SETTING, 50)
+    suggested = match_suggestions(make(TRANSACTIONS, TXN, *booked), make(POSTINGS, GL, *posted))
+    assert bag(suggested, "txn_id place gl_id") == {(n, 1, 100 + n): 1 for n in range(30)}
+    assert not staged
+
+
 def test_a_reversal_cancels_the_double_and_not_the_matched_posting(make):
     posted = [(1, 1, "A", 5), (2, 1, "A", 5), (3, 4, "A", -5), (4, 5, "A", -5), (5, 16, "A", 5)]
     pairs = reversal_pairs(items_of(make, [(9, 1, "A", 5)], posted))

@@ -41,12 +41,13 @@ def item_traits() -> dict[str, Column]:
 
 
 def with_rarity(transactions: DataFrame, matched: DataFrame) -> DataFrame:
-    """Add the map ``rarity``: for each trait, how rare a transaction's value is among matches.
+    """Add the struct ``rarity``: for each trait, how rare a transaction's value is among matches.
 
     A value that never occurred is taken to be as rare as a repeat is in its trait, so an unseen
     exact amount counts for far more than an unseen account.
     """
-    trait_values = F.explode(map_of(item_traits())).alias("trait", "value")
+    hashes = item_traits()
+    trait_values = F.posexplode(F.array(*hashes.values())).alias("trait", "value")
     seen = materialize(
         matched.where(is_transaction()).select(trait_values).groupBy("trait", "value").count()
     )
@@ -57,13 +58,14 @@ def with_rarity(transactions: DataFrame, matched: DataFrame) -> DataFrame:
     n_examples = or_zero("n_examples") + 2
     unseen = F.least((or_zero("n_repeats") + 1) / n_examples, F.lit(1.0))
     bits = F.log2(n_examples / (or_zero(count) + unseen))
+    rarity = {name: F.max(F.when(F.col("trait") == at, bits)) for at, name in enumerate(hashes)}
     # The broadcast has one row for each of the five traits.
     return (
         transactions.select("*", trait_values)
         .join(seen, ["trait", "value"], "left")
         .join(F.broadcast(traits), "trait", "left")
         .groupBy(transactions.columns)
-        .agg(F.map_from_entries(F.collect_list(F.struct("trait", bits))).alias("rarity"))
+        .agg(F.struct(*named(**rarity)).alias("rarity"))
     )
 
 

@@ -45,17 +45,18 @@ _TRANSACTION = ("txn_id", *MATCH_KEY)
 def _in_blocks(items: DataFrame) -> DataFrame:
     """Each dated item once per ``likeness``, with the ``block`` of items that are alike in it."""
     traits = F.col("traits")
-    blocks = {
-        likeness: F.when(
+    blocks = [
+        F.when(
             present(*[f"traits.{name}" for name in shared]),
             F.xxhash64(F.lit(likeness), *[traits[name] for name in shared]),
         )
         for likeness, shared in LIKENESSES.items()
-    }
+    ]
     return (
         items.withColumn("traits", F.struct(*named(**item_traits())))
-        .select("*", F.posexplode(map_of(blocks)).alias("precedence", "likeness", "block"))
+        .select("*", F.posexplode(F.array(*blocks)).alias("precedence", "block"))
         .where(present("item_date", "block"))
+        .withColumn("likeness", F.lit(list(LIKENESSES))[F.col("precedence")])
         .drop("traits")
     )
 
@@ -116,7 +117,7 @@ def match_suggestions(
     matched, is_open = items.where(F.col("rule") == ONE_TO_ONE), F.col("rule") == UNMATCHED
     cleared = clear_leftovers(items.where(is_open).drop("turn", "rule"), rules)
     left = materialize(cleared.where(is_open))
-    sought = (
+    sought = materialize(
         left.where(is_transaction())
         .groupBy(F.col("item_id").alias("txn_id"), *MATCH_KEY)
         .agg(F.min(transaction_kind()).alias("kind"))
