@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tests.support import GL, TXN, day, values
+from tieout.operators.ledger_items import ledger_items
+from tieout.operators.open_items import clear_items
 from tieout.queries.catalog import all_queries
+from tieout.schemas import POSTINGS, TRANSACTIONS
 
 
 @pytest.fixture
@@ -67,3 +71,12 @@ def test_filters_reach_the_scan(plan_of):
 
 def test_a_top_list_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_overspenders"))
+
+
+def test_cleared_items_can_be_read_again_without_clearing_again(make, capsys):
+    booked, posted = (1, 1, "X", "A", 5), (2, 2, "X", "A", 5, 0)
+    items = ledger_items(make(TRANSACTIONS, TXN, booked), make(POSTINGS, GL, posted))
+    outcomes = clear_items(items, day(20))
+    outcomes.explain()
+    assert not re.search("Exchange|Python|InMemoryTableScan", capsys.readouterr().out)
+    assert values(outcomes, "rule") == ["LATE", "LATE"]

@@ -74,7 +74,8 @@ def clear_items(items: DataFrame, as_of: date, limits: LedgerLimits = LedgerLimi
 
     ``rule`` is that of the waterfall, ``LATE``, ``REVERSED``, or ``LEFTOVER`` for the rest. The two
     items of a late or reversed pair share a ``pair_id``. Leftovers that clear together share a
-    ``set_id``, and ``set_rule`` says how they were found.
+    ``set_id``, and ``set_rule`` says how they were found. The result comes from written tables, so
+    it can be read several times without a cache.
     """
     ruled, rule = materialize(match_waterfall(items).drop("turn")), F.col("rule")
     left = clear_leftovers(ruled.where(rule == UNMATCHED).drop("rule"), clearing_rules())
@@ -86,7 +87,8 @@ def clear_items(items: DataFrame, as_of: date, limits: LedgerLimits = LedgerLimi
         set_rule=F.when(~paired & (rule != UNMATCHED), rule),
         aging_status=F.when(rule == UNMATCHED, _item_aging(as_of, limits)),
     )
-    return stack([ruled.where(rule != UNMATCHED), left.select(*items.columns, *outcome)])
+    settled = materialize(left.select(*items.columns, *outcome))
+    return stack([ruled.where(rule != UNMATCHED), settled])
 
 
 def _item_aging(as_of: date, limits: LedgerLimits) -> Column:

@@ -67,10 +67,9 @@ def run_item_clearing(
 ) -> None:
     """Publish ``cleared_items``, with what cleared each, and ``open_items``, aged to ``as_of``."""
     items = ledger_items(*stored_tables(tables, TRANSACTIONS, POSTINGS))
-    is_open = present("aging_status")
-    with persisted(clear_items(items, as_of, limits)) as outcomes:
-        datasets = {
-            CLEARED_ITEMS: outcomes.where(~is_open).drop("aging_status"),
-            OPEN_ITEMS: outcomes.where(is_open).select(*ITEM_COLUMNS, "rule", "aging_status"),
-        }
-        publish(results, datasets, file_format)
+    outcomes, is_open = clear_items(items, as_of, limits), present("aging_status")
+    datasets = {
+        CLEARED_ITEMS: outcomes.where(~is_open).drop("aging_status"),
+        OPEN_ITEMS: outcomes.where(is_open).select(*ITEM_COLUMNS, "rule", "aging_status"),
+    }
+    publish(results, datasets, file_format)
