@@ -244,6 +244,13 @@ def test_suggestions_in_a_large_account_need_no_plan_per_rule(make, configure, s
     assert not staged
 
 
+def test_aging_a_large_account_needs_no_plan_per_rule(make, configure, staged):
+    configure(TASK_ROWS_SETTING, 50)
+    aged = open_item_aging(many_small_holdings(make), day(20))
+    assert values(aged) == [("X", "AGED — ESCALATE", 0, 30, -1650, 1650, day(3))]
+    assert not staged
+
+
 def test_a_reversal_cancels_the_double_and_not_the_matched_posting(make):
     posted = [(1, 1, "A", 5), (2, 1, "A", 5), (3, 4, "A", -5), (4, 5, "A", -5), (5, 16, "A", 5)]
     pairs = reversal_pairs(items_of(make, [(9, 1, "A", 5)], posted))
