@@ -61,6 +61,12 @@ def test_balanced_days_are_sound_and_leave_nothing_to_find(booked, posted):
     assert not any(balances(*match) for match in product(*subsets))
 
 
+def test_a_few_amounts_without_a_split_build_no_arrays():
+    with patch("tieout.functions.kernels._sorted_sums") as sorted_sums:
+        assert not list(split_amounts(Counter([70, 95]), Counter([3, 10, 21, 50, 90])))
+    sorted_sums.assert_not_called()
+
+
 @thorough
 @given(small_amounts, small_amounts, st.sampled_from([1, 25, 10**6]))
 def test_splits_are_sound_and_leave_nothing_to_find(booked, posted, pairs_at_once):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
@@ -10,8 +11,8 @@ from tests.odd_tables import odd_rows
 from tests.support import GL, TXN, bag, day, values
 from tieout.functions.frames import stack
 from tieout.models.suggestions import match_suggestions
-from tieout.operators import matching, set_matching
-from tieout.operators.clearing_rules import clearing_rules
+from tieout.operators import matching, set_matching, staged_clearing
+from tieout.operators.clearing_rules import Item, clear_account, clearing_rules
 from tieout.operators.ledger_items import ITEM_COLUMNS, ledger_items
 from tieout.operators.matching import UNMATCHED
 from tieout.operators.nearest_matching import match_items_nearest
@@ -21,6 +22,7 @@ from tieout.operators.staged_clearing import clear_in_stages
 from tieout.scaling.groups import TASK_ROWS_SETTING
 from tieout.schemas import POSTINGS, TRANSACTIONS
 from tieout.sources.parquet import read_tables
+from tieout.sources.scratch import materialize
 
 
 @pytest.fixture(params=["realistic", "odd", "empty"])
@@ -251,6 +253,37 @@ def test_aging_a_large_account_needs_no_plan_per_rule(make, configure, staged):
     assert not staged
 
 
+def test_the_days_of_a_large_holding_are_searched_in_several_tasks(make, configure, monkeypatch):
+    n_tasks = []
+
+    def record(rows):
+        written = materialize(rows)
+        if "uses" in rows.columns:
+            n_tasks.append(len(written.inputFiles()))
+        return written
+
+    monkeypatch.setattr(staged_clearing, "materialize", record)
+    configure(TASK_ROWS_SETTING, 50)
+    booked = [(n, 20 * n, "A", 700) for n in range(1, 16)]
+    posted = [(n, 20 * n + 1, "A", amount) for n in range(1, 16) for amount in (300, 400, 55)]
+    rules = [rule for rule in clearing_rules() if rule.name == "PART OF DAY"]
+    cleared = clear_leftovers(items_of(make, booked, posted), rules)
+    assert bag(cleared, "rule") == {"PART OF DAY": 45, UNMATCHED: 15}
+    assert min(n_tasks) > 1
+
+
+def test_items_far_from_the_other_side_are_only_tried_as_reversals():
+    items = [
+        Item(1, "TRANSACTION", 1, "A", 7),
+        Item(2, "GL", 7, "A", 7),
+        Item(3, "GL", 8, "A", 4),
+        Item(4, "GL", 18, "A", -4),
+    ]
+    with patch("tieout.operators.clearing_rules._parts_of_lots") as search:
+        assert clear_account(items, clearing_rules()) == {3: ("REVERSED", 3), 4: ("REVERSED", 3)}
+    search.assert_not_called()
+
+
 def test_a_reversal_cancels_the_double_and_not_the_matched_posting(make):
     posted = [(1, 1, "A", 5), (2, 1, "A", 5), (3, 4, "A", -5), (4, 5, "A", -5), (5, 16, "A", 5)]
     pairs = reversal_pairs(items_of(make, [(9, 1, "A", 5)], posted))

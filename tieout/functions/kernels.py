@@ -7,6 +7,7 @@ import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
+from math import comb
 
 import numpy as np
 from pyspark import cloudpickle
@@ -16,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_SIZES = (2, 3, 4)
 _PAIRS_AT_ONCE = 2_000_000
+# Up to so many choices of parts are added up faster than their arrays are built.
+_FEW_CHOICES = 500
 
 _Sums = tuple[np.ndarray, np.ndarray]
 
@@ -64,7 +67,7 @@ def pair_by_distance(
 
 def lags_nearest_first(max_days: int) -> list[int]:
     """Days by which postings may trail their transactions: 0, 1, -1, 2, -2 and so on."""
-    return sorted(range(-max_days, max_days + 1), key=lambda lag: (abs(lag), -lag))
+    return sorted(range(max_days, -max_days - 1, -1), key=abs)
 
 
 def split_amounts(booked: Counter, posted: Counter) -> Iterator[tuple[Counter, Counter, int]]:
@@ -74,7 +77,10 @@ def split_amounts(booked: Counter, posted: Counter) -> Iterator[tuple[Counter, C
     Yields the booked and the posted amounts of one set, and how many such sets were taken.
     Smaller sets go first, then those with a single transaction, then lower amounts.
     """
+    most = max(booked.total(), posted.total())
     for size in SPLIT_SIZES:
+        if size > most:
+            break
         yield from _splits(booked, posted, size)
         for single, parts, times in _splits(posted, booked, size):
             yield parts, single, times
@@ -82,8 +88,13 @@ def split_amounts(booked: Counter, posted: Counter) -> Iterator[tuple[Counter, C
 
 def _splits(singles: Counter, parts: Counter, size: int) -> Iterator[tuple[Counter, Counter, int]]:
     """Meet in the middle: sums of half the parts are looked up among sums of the other half."""
-    if parts.total() < size:
+    n_choices = comb(parts.total(), size)
+    if n_choices == 0:
         return
+    if n_choices <= _FEW_CHOICES:
+        totals = map(sum, combinations(parts.elements(), size))
+        if not any(map(singles.get, totals)):
+            return
     amounts = np.array(sorted(+parts))
     targets = [one for one in sorted(+singles) if size * amounts[0] <= one <= size * amounts[-1]]
     for lower in _sorted_sums(amounts, size // 2) if targets else ():

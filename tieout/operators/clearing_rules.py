@@ -9,6 +9,7 @@ four items of a security's lot, and from whole lots of any size.
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -94,22 +95,49 @@ def clearing_rules(max_days: int = 5, reversal_days: int = 10) -> list[Rule]:
 
 def clear_account(items: Sequence[Item], rules: Sequence[Rule]) -> dict[int, tuple[str, int]]:
     """For the number of each item that clears, its rule and the lowest number in its set."""
+    cleared = {}
+    for by_security, consecutive in groupby(rules, lambda rule: rule.by_security):
+        own = list(consecutive)
+        reach = max((rule.max_days for rule in own if rule.method != CANCEL), default=0)
+        left = sorted(item for item in items if item.number not in cleared)
+        scopes = _grouped(left, lambda item: item.security_id) if by_security else {"": left}
+        for security_id, scope in scopes.items():
+            if len(scope) > 1:
+                facing = [] if security_id is None else _facing(scope, reach)
+                cleared.update(_clear_scope(scope, facing, own))
+    return cleared
+
+
+def _clear_scope(
+    items: list[Item], facing: list[Item], rules: Sequence[Rule]
+) -> dict[int, tuple[str, int]]:
+    """Any postings can cancel. Other sets have both sides, so they are among those ``facing``."""
     methods = {PAIR: _equal_lots, CANCEL: _reversals, SPLIT: _parts_of_lots, BALANCE: _balances}
     cleared = {}
     for rule in rules:
-        left = [item for item in items if item.number not in cleared]
-        scopes = _grouped(left, lambda item: item.security_id if rule.by_security else "")
-        for security_id, scope in scopes.items():
-            if len(scope) > 1 and (security_id is not None or rule.method == CANCEL):
-                for members in methods[rule.method](scope, rule):
-                    numbers = [member.number for member in members]
-                    cleared.update(dict.fromkeys(numbers, (rule.name, min(numbers))))
+        candidates = items if rule.method == CANCEL else facing
+        left = [item for item in candidates if item.number not in cleared]
+        for members in methods[rule.method](left, rule) if len(left) > 1 else ():
+            numbers = [member.number for member in members]
+            cleared.update(dict.fromkeys(numbers, (rule.name, min(numbers))))
     return cleared
 
 
+def _facing(items: list[Item], max_days: int) -> list[Item]:
+    """The items within ``max_days`` of one of the other side. A lot stays or goes as a whole."""
+    days = [{item.day for item in items if item.side == side} for side in SIDES]
+    if not all(days):
+        return []
+    alone = {
+        side: {day for day in own if other.isdisjoint(range(day - max_days, day + max_days + 1))}
+        for side, own, other in zip(SIDES, days, reversed(days))
+    }
+    return [item for item in items if item.day not in alone[item.side]]
+
+
 def _grouped(items: Iterable[Item], key: Callable[[Item], Hashable]) -> dict[Hashable, list[Item]]:
     groups = defaultdict(list)
-    for item in sorted(items):
+    for item in items:
         groups[key(item)].append(item)
     return groups
 
@@ -151,11 +179,12 @@ def _parts_of_lots(items: list[Item], rule: Rule) -> Iterator[list[Item]]:
     for (side, day, cents), equal in equals.items():
         lots[side, day][cents] = len(equal)
     queues = {key: iter(equal) for key, equal in equals.items()}
+    booked_days = [day for side, day in lots if side == TRANSACTION]
     for lag in lags_nearest_first(rule.max_days):
-        for side, day in lots:
-            facing = ((TRANSACTION, day), (POSTING, day + lag))
-            if side == POSTING or facing[1] not in lots:
+        for day in booked_days:
+            if (POSTING, day + lag) not in lots:
                 continue
+            facing = ((TRANSACTION, day), (POSTING, day + lag))
             for *amounts, times in split_amounts(*(lots[lot] for lot in facing)):
                 keys = [(*lot, one) for lot, own in zip(facing, amounts) for one in own.elements()]
                 yield from ([next(queues[key]) for key in keys] for _ in range(times))

@@ -1,7 +1,7 @@
 """Clearing what same-day matching leaves: late postings, reversals, then sets with equal totals."""
 
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -82,14 +82,19 @@ def _clear_scopes(items: DataFrame, scope: Sequence[str], rules: Sequence[Rule])
 def _clear_in_tasks(items: DataFrame, scope: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     outcome_lists = pa.list_(pa.struct({"rule": pa.string(), "lead": pa.int64()}))
 
-    def outcomes(account: pa.ListScalar) -> list[tuple[str, int] | None]:
-        own = [Item(**item) for item in account.as_py()]
+    def outcomes(*fields: list) -> list[tuple[str, int] | None]:
+        own = list(map(Item, *fields))
         cleared = clear_account(own, rules)
         return [cleared.get(item.number) for item in own]
 
     @F.arrow_udf("array<struct<rule: string, lead: long>>")
     def clear_accounts(accounts: pa.Array) -> pa.Array:
-        return pa.array([outcomes(account) for account in accounts], outcome_lists)
+        # Arrow converts whole columns many times faster than it converts rows.
+        rows = accounts.flatten()
+        fields = [rows.field(name).to_numpy(zero_copy_only=False) for name in Item._fields]
+        bounds = pairwise(accumulate(accounts.value_lengths().to_pylist(), initial=0))
+        found = [outcomes(*(one[start:end].tolist() for one in fields)) for start, end in bounds]
+        return pa.array(found, outcome_lists)
 
     def essentials(row: Column) -> Column:
         derived = named(day=F.unix_date(row["item_date"]), cents=to_cents(row["amount"]))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tieout.functions.kernels import balance_days, lags_nearest_first, split_amo
 from tieout.operators.clearing_rules import BALANCE, CANCEL, PAIR, SIDES, SPLIT, Rule
 from tieout.operators.ledger_items import POSTING, TRANSACTION, is_posting, is_transaction
 from tieout.operators.nearest_matching import pair_nearest
-from tieout.scaling.groups import Groups
+from tieout.scaling.groups import Groups, partitions_for
 from tieout.sources.scratch import materialize, materialize_step
 
 # From the ``first`` of its equal items on, an amount gives ``per_set`` items to each of some sets.
@@ -80,7 +81,9 @@ def _parts_of_lots(items: DataFrame, scope: list[str], rule: Rule) -> DataFrame:
     """At one lag, each day's transactions face one day's postings, so all days run in parallel."""
 
     def search(facing: pa.Table) -> pa.Table:
-        rows = {(row["side"], row["cents"]): row for row in facing.to_pylist()}
+        spent = pc.equal(facing["used"], facing["count"])
+        on_offer = facing.filter(pc.invert(spent))
+        rows = {(row["side"], row["cents"]): row for row in on_offer.to_pylist()}
         days = sorted({(row["side"], row["day"]) for row in rows.values()})
         lots = {side: Counter() for side in SIDES}
         for (side, cents), row in rows.items():
@@ -91,16 +94,21 @@ def _parts_of_lots(items: DataFrame, scope: list[str], rule: Rule) -> DataFrame:
                     row = rows[side, cents]
                     use = {"first": row["used"] + 1, "per_set": per_set, "kind": f"{days} {number}"}
                     row.update(used=row["used"] + per_set * times, uses=[*row["uses"], use])
-        return pa.Table.from_pylist(list(rows.values()), facing.schema)
+        searched = pa.Table.from_pylist(list(rows.values()), facing.schema)
+        return pa.concat_tables([facing.filter(spent), searched]).combine_chunks()
 
     equal = [*scope, "side", "day", "cents"]
     day, cents = F.unix_date("item_date"), to_cents(F.col("amount"))
     members = items.withColumns({"day": day, "cents": cents})
     unused = {"used": F.lit(0).cast("long"), "uses": F.array().cast(_USES)}
     amounts = members.where(present(*scope)).groupBy(equal).count().withColumns(unused)
+    # The amounts are few bytes but much work, so adaptive execution would merge them into a task
+    # or two unless the count is fixed.
+    n_tasks = max(2 * items.sparkSession.sparkContext.defaultParallelism, partitions_for(items))
     for lag in lags_nearest_first(rule.max_days):
         booked_on = F.when(is_posting(), F.col("day") - lag).otherwise(F.col("day"))
         amounts = amounts.withColumn("booked_on", booked_on)
+        amounts = amounts.repartition(n_tasks, *scope, "booked_on")
         amounts = amounts.groupBy(*scope, "booked_on").applyInArrow(search, amounts.schema)
 
     turn = F.col("turn")
