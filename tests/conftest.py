@@ -2,10 +2,11 @@
 
 import os
 from functools import partial
+from uuid import uuid4
 
 import pytest
 
-from tests.support import build_table
+from tests.support import Cost, build_table
 from tieout.scaling.groups import TASK_ROWS_SETTING
 from tieout.session import session_builder
 from tieout.sources.scratch import SHARED_FOLDER_SETTING
@@ -69,6 +70,29 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def cost_of(spark):
+    """``cost_of(job)`` runs a job, and tells its number of stages and the rows that they read."""
+    context = spark.sparkContext
+
+    def run(job):
+        group = uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        planned = {number for job in jobs for number in job.stageIds}
+        known = filter(None, map(tracker.getStageInfo, planned))
+        ran = [status.lastStageAttempt(stage.stageId) for stage in known if stage.numCompletedTasks]
+        return Cost(len(ran), sum(stage.inputRecords() for stage in ran))
+
+    return run
+
+
 @pytest.fixture
 def tiny_tasks(configure):
     """Treat groups of over six rows as too large for a task, to exercise the plans for hot keys."""

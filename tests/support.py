@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -23,6 +24,13 @@ GL = "gl_id entry_date account_id security_id debit credit"
 LINE = "month department category budget_amount actual_amount"
 
 
+class Cost(NamedTuple):
+    """What Spark did for a job."""
+
+    stages: int
+    rows_read: int
+
+
 def day(number):
     """A day of March 2025. Numbers outside the month run on into its neighbours."""
     return date(2025, 3, 1) + timedelta(number - 1)

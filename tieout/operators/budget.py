@@ -54,7 +54,11 @@ def _line_percent() -> Column:
 
 
 def _graded_lines(
-    budget: DataFrame, limits: BudgetLimits, labels: Sequence[str], ordered: bool
+    budget: DataFrame,
+    limits: BudgetLimits,
+    labels: Sequence[str],
+    ordered: bool,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     planned = F.col("budget_amount")
     grade = materiality(line_variance(), planned, limits.notable_pct, limits.material_pct, labels)
@@ -64,15 +68,23 @@ def _graded_lines(
         *named(variance=line_variance(), variance_pct=_line_percent()),
         F.when(line_variance() <= 0, FAVORABLE).otherwise(UNFAVORABLE).alias("type"),
         grade.alias("materiality"),
+        *keep,
     )
     return sorted_if(ordered, lines, F.abs("variance").desc(), *LINE)
 
 
 def budget_report(
-    budget: DataFrame, limits: BudgetLimits = BudgetLimits(), *, ordered: bool = False
+    budget: DataFrame,
+    limits: BudgetLimits = BudgetLimits(),
+    *,
+    ordered: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Every line with its variance, direction and grade, worded for the end-of-day report."""
-    return _graded_lines(budget, limits, (MATERIAL, NOTABLE, OK), ordered)
+    """Every line with its variance, direction and grade, worded for the end-of-day report.
+
+    ``keep`` names further columns of ``budget`` to pass on.
+    """
+    return _graded_lines(budget, limits, (MATERIAL, NOTABLE, OK), ordered, keep)
 
 
 def budget_variance(

@@ -11,6 +11,7 @@ serve different readers, and differ on purpose in how they treat a cell with onl
 =================  ===========================================================
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -83,17 +84,24 @@ def gl_daily_totals(postings: DataFrame, *, ordered: bool = False) -> DataFrame:
     return sorted_if(ordered, totals, "entry_date", "account_id")
 
 
-def ledger_cells(transactions: DataFrame, postings: DataFrame) -> DataFrame:
+def ledger_cells(
+    transactions: DataFrame,
+    postings: DataFrame,
+    *,
+    per: Sequence[str] = (),
+    assign: Callable[[DataFrame], DataFrame] = lambda items: items,
+) -> DataFrame:
     """``txn_flow`` and ``gl_flow`` of every cell of either side. Null keys never meet.
 
     Both sides go into a single aggregation. That needs one shuffle and no join, makes a busy
-    account as cheap as a quiet one, and also runs on streams.
+    account as cheap as a quiet one, and also runs on streams. ``per`` names further columns that
+    keep cells apart, and ``assign`` can add them to the rows of both sides in one step.
     """
     booked = transactions.withColumns({"recon_date": F.col("txn_date"), "booked": F.lit(True)})
     posted = postings.withColumns({"recon_date": F.col("entry_date"), "booked": F.lit(False)})
     return (
-        stack([booked, posted])
-        .groupBy(*CELL, (F.col("booked") & ~present(*CELL)).alias("kept_apart"))
+        assign(stack([booked, posted]))
+        .groupBy(*CELL, *per, (F.col("booked") & ~present(*CELL)).alias("kept_apart"))
         .agg(*named(txn_flow=sum_amounts("amount"), gl_flow=_net_gl_flow()))
         .drop("kept_apart")
     )

@@ -5,6 +5,7 @@ repeated in both feeds stands for every combination of its rows.
 """
 
 import math
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +23,13 @@ _TICK = Decimal(1).scaleb(-PRICE.scale)
 _HIGHEST_PRICE = 10 ** (PRICE.precision - PRICE.scale) - _TICK
 
 
-def _sides(vendor: DataFrame, internal: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sides(
+    vendor: DataFrame, internal: DataFrame, key: Sequence[str] = PRICE_KEY
+) -> tuple[DataFrame, DataFrame]:
     close = F.col("close_price")
     return (
-        vendor.select(*PRICE_KEY, "source", *named(vendor_price=close, in_vendor=F.lit(True))),
-        internal.select(*PRICE_KEY, close.alias("internal_price")),
+        vendor.select(*key, "source", *named(vendor_price=close, in_vendor=F.lit(True))),
+        internal.select(*key, close.alias("internal_price")),
     )
 
 
@@ -55,48 +58,62 @@ def weigh_prices(vendor: DataFrame, internal: DataFrame) -> DataFrame:
     return _crowded_keys(loads).weighted_join(quotes, loads, "n_pairs")
 
 
+def crowded_loads(internal: DataFrame) -> Groups:
+    """The keys whose pairs ``tally_prices`` counts without forming them."""
+    # A key that is busy only in the vendor's feed is left to Spark, which can split that side.
+    return _crowded_keys(internal.where(present(*PRICE_KEY)))
+
+
 def tally_prices(
-    vendor: DataFrame, internal: DataFrame, limits: PriceLimits = PriceLimits()
+    vendor: DataFrame,
+    internal: DataFrame,
+    limits: PriceLimits = PriceLimits(),
+    *,
+    per: Sequence[str] = (),
+    crowded: Groups | None = None,
 ) -> DataFrame:
     """The vendor's side of ``pair_prices`` in short, for checks that only count.
 
     A key with thousands of rows in each feed has millions of pairs. They are not listed here:
     one row stands for the ``n_pairs`` pairs of a vendor price that ``limits`` grade alike.
+
+    Rows pair only if they also agree in the columns ``per``. Where ``internal`` is costly to
+    compute twice, pass the ``crowded_loads`` of the rows that it comes from as ``crowded``.
     """
-    quotes, loads = _sides(vendor, internal.where(present(*PRICE_KEY)))
-    # A key that is busy only in the vendor's feed is left to Spark, which can split that side.
-    keys = _crowded_keys(loads)
+    key = [*PRICE_KEY, *per]
+    quotes, loads = _sides(vendor, internal.where(present(*PRICE_KEY)), key)
+    keys = crowded or crowded_loads(internal)
     tallies = []
     if keys.hot:
-        quotes, crowded_quotes = keys.split(quotes)
-        loads, crowded_loads = keys.split(loads)
-        tallies = _tally_crowded_keys(crowded_quotes, crowded_loads, keys, limits)
-    pairs = quotes.join(loads, list(PRICE_KEY), "left")
+        quotes, hot_quotes = keys.split(quotes)
+        loads, hot_loads = keys.split(loads)
+        tallies = _tally_crowded_keys(hot_quotes, hot_loads, key, keys, limits)
+    pairs = quotes.join(loads, key, "left")
     return stack([pairs.withColumn("n_pairs", F.lit(1).cast("long")), *tallies])
 
 
 def _tally_crowded_keys(
-    quotes: DataFrame, loads: DataFrame, keys: Groups, limits: PriceLimits
+    quotes: DataFrame, loads: DataFrame, key: list[str], keys: Groups, limits: PriceLimits
 ) -> list[DataFrame]:
     """Count pairs by sorting: how many internal prices lie up to each band's upper end."""
     quote_columns = quotes.columns
     price, copies = F.col("internal_price"), F.col("copies")
     quotes = quotes.groupBy(quote_columns).agg(F.count("*").alias("copies"))
 
-    unpriced = loads.groupBy(*PRICE_KEY).agg(F.count_if(price.isNull()).alias("n_unpriced"))
-    missing = quotes.join(keys.broadcast_if_few(unpriced), list(PRICE_KEY), "left").select(
+    unpriced = loads.groupBy(*key).agg(F.count_if(price.isNull()).alias("n_unpriced"))
+    missing = quotes.join(keys.broadcast_if_few(unpriced), key, "left").select(
         *quote_columns, (copies * F.coalesce("n_unpriced", F.lit(1))).alias("n_pairs")
     )
 
     ladder = stack(
         [
-            loads.where(price.isNotNull()).groupBy(*PRICE_KEY, price).count(),
+            loads.where(price.isNotNull()).groupBy(*key, price).count(),
             quotes.withColumn("internal_price", F.explode(_band_ends(limits))),
         ]
     )
     loads_first = [price, "in_vendor", "vendor_price", "source"]
     ends = (
-        Groups.measure(ladder, PRICE_KEY)
+        Groups.measure(ladder, key)
         .with_preceding(ladder, loads_first, "up_to_end", SUM, F.col("count"))
         .where("in_vendor")
     )

@@ -1,30 +1,39 @@
 """Bringing all six tables up to date from several days' deliveries, with a dashboard for each day.
 
-The whole tables are graded once, however many days there are. An earlier day differs from them
-only in the price keys, ledger cells and budget lines that changed since, so only those are graded
-again for each day.
+All days are graded in one pass over the tables. A price key, ledger cell or budget line is graded
+once for each period in which it stayed the same, and its issues count on every day of that period.
+Most never change, and so have a single period.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.frames import stack
+from tieout.functions.frames import join_null_safe, stack
 from tieout.limits import Limits
 from tieout.operators.budget import budget_report
-from tieout.operators.ledger import ledger_cells, ledger_report
+from tieout.operators.ledger import CELL, ledger_cells, ledger_report
 from tieout.operators.price_checks import with_severity
-from tieout.operators.price_pairs import tally_prices
+from tieout.operators.price_pairs import crowded_loads, tally_prices
 from tieout.operators.reporting import CHECKS, check_status, dashboard
 from tieout.plans.change_log import prepare_merge, versions_since
 from tieout.plans.loading import declare_types
 from tieout.plans.merges import quarantine_change
 from tieout.scaling.actions import concurrently, persisted
-from tieout.schemas import BUDGET, INPUT_TABLES, INTERNAL, POSTINGS, TRANSACTIONS, VENDOR, Table
+from tieout.schemas import (
+    BUDGET,
+    INPUT_TABLES,
+    INTERNAL,
+    POSTINGS,
+    PRICE_KEY,
+    TRANSACTIONS,
+    VENDOR,
+    Table,
+)
 from tieout.sources.deliveries import parse_lines, require_keys
 from tieout.sources.scratch import materialize
 from tieout.sources.store import Replace, Store, Upsert
@@ -34,6 +43,7 @@ PENDING_DATES = "pending_run_dates"
 
 _PRICES, _LEDGER = (VENDOR, INTERNAL), (TRANSACTIONS, POSTINGS)
 _GRADED = (*_PRICES, *_LEDGER, BUDGET)
+_PERIOD = ("first_day", "last_day")
 _COUNTS = pa.schema(
     {"run_date": "date32", "check_name": "string", "n_issues": "int64", "issue_change": "int64"}
 )
@@ -50,6 +60,8 @@ def catch_up(files: DataFrame, store: Store, limits: Limits = Limits()) -> DataF
     second. Whatever a stop leaves undone, the next run completes.
     """
     declare_types(store, *INPUT_TABLES)
+    # Opened before the merge, these give the unchanged rows without a join with its upserts.
+    stored = {table.name: store.read(table.name) for table in _GRADED}
     received = files.select(F.to_date("received_at").alias("run_date")).distinct()
     with persisted(require_keys(parse_lines(files))) as lines:
         changes = quarantine_change(lines) | {PENDING_DATES: Upsert(received, ["run_date"])}
@@ -58,7 +70,7 @@ def catch_up(files: DataFrame, store: Store, limits: Limits = Limits()) -> DataF
             changes |= merge.changes
         store.commit(changes)
 
-    graded = _dashboards(store, _days_to_grade(store), limits)
+    graded = _dashboards(store, stored, _days_to_grade(store), limits)
     dashboards = Upsert(graded, ["run_date", "check_name"])
     store.commit({DAILY_DASHBOARDS: dashboards, PENDING_DATES: Replace(received.limit(0))})
     return store.read(DAILY_DASHBOARDS)
@@ -75,8 +87,10 @@ def _days_to_grade(store: Store) -> list[date]:
     return sorted(day for day in pending | graded if day >= min(pending, default=date.max))
 
 
-def _dashboards(store: Store, days: list[date], limits: Limits) -> DataFrame:
-    counts = _counts_on(store, [days[0] - timedelta(1), *days], limits) if days else []
+def _dashboards(
+    store: Store, stored: Mapping[str, DataFrame], days: list[date], limits: Limits
+) -> DataFrame:
+    counts = _counts_on(store, stored, [days[0] - timedelta(1), *days], limits) if days else []
     rows = [
         dict(zip(_COUNTS.names, (day, check, own[check], own[check] - before[check])))
         for day, before, own in zip(days, counts, counts[1:])
@@ -87,48 +101,87 @@ def _dashboards(store: Store, days: list[date], limits: Limits) -> DataFrame:
     )
 
 
-def _counts_on(store: Store, days: list[date], limits: Limits) -> list[dict[str, int]]:
-    """The dashboard's counts at the end of each of the sorted days."""
+def _counts_on(
+    store: Store, stored: Mapping[str, DataFrame], days: list[date], limits: Limits
+) -> list[dict[str, int]]:
+    """The dashboard's counts at the end of each of the sorted days.
+
+    The change log tells the keys that changed on these days or later, and ``stored`` all others.
+    """
+    changed = concurrently(store.spark, partial(versions_since, store, since=days[0]), _GRADED)
+    versions = {table.name: rows for table, rows in zip(_GRADED, changed)}
+    daily = (
+        _count_issues(stored, versions, days, limits)
+        .withColumn("day", F.explode(F.lit(days)))
+        .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
+        .groupBy("day", "check_name")
+        .sum("n_issues")
+    )
+    counts = {(day, check): n_issues for day, check, n_issues in daily.collect()}
+    return [{check: counts.get((day, check), 0) for check in CHECKS} for day in days]
 
-    def per_table(compute: Callable[[Table], DataFrame]) -> dict[str, DataFrame]:
-        results = concurrently(store.spark, compute, _GRADED)
-        return {table.name: rows for table, rows in zip(_GRADED, results)}
 
-    def stored_near_changes(table: Table) -> DataFrame:
-        graded_with = next(group for group in (_PRICES, _LEDGER, [BUDGET]) if table in group)
-        units = [versions[one.name].select(_unit(one)).toDF(*_unit(table)) for one in graded_with]
-        return materialize(store.read(table.name).join(stack(units), _unit(table), "left_semi"))
+def _count_issues(
+    stored: Mapping[str, DataFrame],
+    versions: Mapping[str, DataFrame],
+    days: list[date],
+    limits: Limits,
+) -> DataFrame:
+    """The dashboard's counts by the period for which the issues stood."""
 
-    def with_unchanged_rows(table: Table) -> DataFrame:
+    def timeline(table: Table) -> DataFrame:
         own = versions[table.name]
-        unchanged = affected[table.name].join(own, list(table.merge_key), "left_anti")
-        return materialize(stack([own, unchanged]))
-
-    def affected_on(day: date) -> dict[str, DataFrame]:
-        return {name: rows.where(_stands_on(day)) for name, rows in timelines.items()}
+        return stack([own, stored[table.name].join(own, list(table.merge_key), "left_anti")])
+
+    def in_periods(rows: DataFrame, periods: DataFrame, unit: Sequence[str]) -> DataFrame:
+        return (
+            join_null_safe(rows, periods, unit, "left")
+            .withColumns(_period("start", "end", days))
+            .where(_stands_on(F.col("first_day")))
+        )
+
+    price_periods = _periods(_PRICES, PRICE_KEY, versions, days[0])
+    prices = [in_periods(timeline(feed), price_periods, PRICE_KEY) for feed in _PRICES]
+    crowded = crowded_loads(stack([stored[INTERNAL.name], versions[INTERNAL.name]]))
+    tallies = tally_prices(*prices, limits.prices, per=_PERIOD, crowded=crowded)
+
+    by_cell = partial(in_periods, periods=_periods(_LEDGER, CELL, versions, days[0]), unit=CELL)
+    cells = ledger_cells(*map(timeline, _LEDGER), per=_PERIOD, assign=by_cell)
+
+    budget = timeline(BUDGET).withColumns(_period("valid_from", "valid_to", days))
+    return dashboard(
+        with_severity(tallies, limits.prices),
+        ledger_report(cells, limits.ledger),
+        budget_report(budget, limits.budget, keep=_PERIOD),
+        per=_PERIOD,
+    )
 
-    versions = per_table(lambda table: versions_since(store, table, days[0]))
-    affected = per_table(stored_near_changes)
-    timelines = per_table(with_unchanged_rows)
-    states = [{name: store.read(name) for name in versions}, affected, *map(affected_on, days)]
-    whole, now, *then = concurrently(store.spark, partial(_count_issues, limits=limits), states)
-    return [{check: whole[check] - now[check] + own[check] for check in CHECKS} for own in then]
 
+def _periods(
+    sides: Sequence[Table], unit: Sequence[str], versions: Mapping[str, DataFrame], since: date
+) -> DataFrame:
+    """Each changed unit's time from ``since`` on, cut wherever a row of either side came or went.
 
-def _unit(table: Table) -> list[str]:
-    """The columns whose rows are graded together."""
-    return [table.date_column, "account_id"] if table in _LEDGER else list(table.merge_key)
+    A ``unit`` is a date and an id whose rows are graded together. A period lasts from ``start``
+    until before ``end``, which is null for the last one.
+    """
+    cuts = F.explode(F.array(F.lit(since), "valid_from", "valid_to"))
+    starts = stack(
+        versions[side.name].select(side.date_column, *unit[1:], cuts).toDF(*unit, "start")
+        for side in sides
+    )
+    following = F.lead("start").over(Window.partitionBy(*unit).orderBy("start"))
+    distinct = starts.where(F.col("start") >= since).distinct()
+    return materialize(distinct.withColumn("end", following))
 
 
-def _stands_on(day: date) -> Column:
-    return ~((F.col("valid_from") > day) | (F.col("valid_to") <= day)).eqNullSafe(True)
+def _period(start: str, end: str, days: list[date]) -> dict[str, Column]:
+    """The first and last day from ``start`` until before ``end``; never null, so they can join."""
+    return {
+        "first_day": F.greatest(start, F.lit(days[0])),
+        "last_day": F.least(F.date_sub(end, 1), F.lit(days[-1])),
+    }
 
 
-def _count_issues(tables: Mapping[str, DataFrame], limits: Limits) -> dict[str, int]:
-    vendor, internal, transactions, postings, budget = (tables[table.name] for table in _GRADED)
-    checks = dashboard(
-        with_severity(tally_prices(vendor, internal, limits.prices), limits.prices),
-        ledger_report(ledger_cells(transactions, postings), limits.ledger),
-        budget_report(budget, limits.budget),
-    )
-    return dict(checks.select("check_name", "n_issues").collect())
+def _stands_on(day: Column) -> Column:
+    return ~((F.col("valid_from") > day) | (F.col("valid_to") <= day)).eqNullSafe(True)

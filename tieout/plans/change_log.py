@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.frames import stack
+from tieout.functions.frames import named, stack
 from tieout.operators.changes import last_delivered
 from tieout.schemas import Table
 from tieout.sources.deliveries import accepted_rows
@@ -55,21 +55,25 @@ def prepare_merge(lines: DataFrame, table: Table, store: Store) -> Merge:
 
 
 def versions_since(store: Store, table: Table, since: date) -> DataFrame:
-    """Every version of the keys that changed on ``since`` or later.
+    """Every version of a row that began or ended on ``since`` or later.
 
     A version stands at the end of each day from ``valid_from`` until before ``valid_to``. Null
     means no bound.
     """
     key = list(table.merge_key)
     log, originals = map(store.read, _names(table))
-    history = Window.partitionBy(key).orderBy("valid_from")
+    history = Window.partitionBy(key).orderBy("received_on")
+    recent = F.coalesce("valid_to", "valid_from") >= since
     changes = materialize(
-        log.join(log.where(F.col("received_on") >= since), key, "left_semi")
-        .select(*table.columns, F.col("received_on").alias("valid_from"))
-        .withColumn("valid_to", F.lead("valid_from").over(history))
+        log.select(
+            *table.columns,
+            *named(valid_from=F.col("received_on"), valid_to=F.lead("received_on").over(history)),
+            F.lag("received_on").over(history).isNull().alias("is_first"),
+        ).where(recent)
     )
-    first_changes = changes.groupBy(key).agg(F.min("valid_from").alias("valid_to"))
-    return materialize(stack([changes, originals.join(first_changes, key)]))
+    first_changes = changes.where("is_first").select(*key, F.col("valid_from").alias("valid_to"))
+    versions = stack([changes.drop("is_first"), originals.join(first_changes, key)])
+    return materialize(versions.where(recent))
 
 
 def _names(table: Table) -> tuple[str, str]:
