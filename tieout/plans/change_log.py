delivery_catch_up_run: write merged rows once, straight to the store

Symptom: A merge wrote each table's changes, winning rows and replaced rows to scratch, then read them again to copy them into the store.
Evidence: On 613,567 table rows, 18 of the run's 127 stages only made these copies.
Fix: Store.stage writes rows where the next commit will point and reads them back from there. A first merge does so for all three sets, a later one for the winning rows. The commit stays atomic.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1973 -> 1379 s, shuffle 3.41 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 10.04 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 428 MB; at 6 GB of input CPU 9026 -> 6430 s, shuffle 67.58 -> 37.85 GB, spill 0.00 -> 0.00 GB, read 79.09 -> 60.14 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 843 -> 675 MB; with hot keys, at 1 GB of input CPU 2503 -> 1519 s, shuffle 3.30 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 14.39 -> 10.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 340 -> 428 MB.

@@ -17,7 +17,7 @@ from tieout.operators.changes import last_delivered
 from tieout.schemas import Table
 from tieout.sources.deliveries import accepted_rows
 from tieout.sources.scratch import materialize
-from tieout.sources.store import Append, Change, Replace, Store, Upsert
+from tieout.sources.store import Append, Change, Store, Upsert
 
 
 class Merge(NamedTuple):
@@ -34,24 +34,37 @@ def prepare_merge(lines: DataFrame, table: Table, store: Store) -> Merge:
     daily_key = [*key, "received_on"]
     log, originals = _names(table)
     accepted = accepted_rows(lines, table).withColumn("received_on", F.to_date("received_at"))
-    delivered = materialize(last_delivered(accepted, daily_key))
+    daily = last_delivered(accepted, daily_key)
+    if log not in store or store.changed_at(log) < store.replaced_at(table.name):
+        return _first_merge(daily, table, store)
 
-    continues = log in store and store.changed_at(log) >= store.replaced_at(table.name)
-    logged = store.read(log, keys=delivered.select(key)) if continues else delivered.limit(0)
+    delivered = materialize(daily)
+    logged = store.read(log, keys=delivered.select(key))
     known = stack([delivered.withColumn("is_new", F.lit(True)), logged])
 
     def newest(by: list[str]) -> DataFrame:
         return last_delivered(known, by, ties=["is_new"]).where("is_new").drop("is_new")
 
-    winners = materialize(newest(key).select(table.columns))
-    replaced = materialize(store.read(table.name, keys=winners.select(key)))
+    winners = store.stage(table.name, newest(key).select(table.columns), key)
+    replaced = materialize(store.read(table.name, keys=winners.rows.select(key)))
     first_replaced = replaced.join(logged, key, "left_anti").select(table.columns)
     changes = {
-        table.name: Upsert(winners, key),
-        log: Upsert(newest(daily_key), daily_key) if continues else Replace(delivered),
-        originals: Append(first_replaced) if continues else Replace(first_replaced),
+        table.name: winners,
+        log: Upsert(newest(daily_key), daily_key),
+        originals: Append(first_replaced),
     }
-    return Merge(winners, replaced, changes)
+    return Merge(winners.rows, replaced, changes)
+
+
+def _first_merge(daily: DataFrame, table: Table, store: Store) -> Merge:
+    """With nothing logged yet, all changes are the log and all replaced rows are originals."""
+    key = list(table.merge_key)
+    log, originals = _names(table)
+    logged = store.stage(log, daily)
+    winners = store.stage(table.name, last_delivered(logged.rows, key).select(table.columns), key)
+    replaced = store.stage(originals, store.read(table.name, keys=winners.rows.select(key)))
+    changes = {table.name: winners, log: logged, originals: replaced}
+    return Merge(winners.rows, replaced.rows, changes)
 
 
 def versions_since(store: Store, table: Table, since: date) -> DataFrame:

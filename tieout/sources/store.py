@@ -69,7 +69,16 @@ class Upsert:
     delete_flag: str | None = None
 
 
-Change = Replace | Adopt | Append | Upsert
+@dataclass(frozen=True)
+class Staged:
+    """A change that ``Store.stage`` has written for commit ``version``; ``rows`` reads it back."""
+
+    rows: DataFrame
+    listing: "_Listing"
+    version: int
+
+
+Change = Replace | Adopt | Append | Upsert | Staged
 
 
 @dataclass(frozen=True)
@@ -177,6 +186,16 @@ class Store:
         """The last micro-batch that a stream has committed here; -1 if none."""
         return self._batches.get(stream, -1)
 
+    def stage(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> Staged:
+        """Write rows for the next commit now, so that a job can read them without a second copy.
+
+        Once committed they replace the table, or with a ``key`` are upserted into it.
+        """
+        listing = self._write(name, Upsert(rows, key) if key else Replace(rows))
+        written = self._locate(listing.upserts if key else listing.folders)[-1]
+        reader = self.spark.read.schema(rows.schema)
+        return Staged(reader.parquet(written), listing, self.next_commit)
+
     def commit(
         self, changes: Mapping[str, Change], batches: Mapping[str, int] | None = None
     ) -> None:
@@ -256,6 +275,10 @@ class Store:
         version, path = self.next_commit, self.new_folder(name)
         folder = self._relative(path)
         match change:
+            case Staged(_, listing, staged_for):
+                if staged_for != version:
+                    raise ValueError(f"the store has changed since the rows of {name} were staged")
+                return listing
             case Adopt(paths, schema):
                 adopted = [self._relative(files.qualify(self.spark, source)) for source in paths]
                 return _Listing(schema.jsonValue(), folders=adopted, replaced=version)
