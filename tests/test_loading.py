@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_rows
 from tests.support import bag, delivery, feed, values
+from tieout.operators.quality import row_counts
 from tieout.plans import loading, screening
 from tieout.queries import loading as queries
 from tieout.schemas import BUDGET, INPUT_TABLES, MASTER, POSTINGS, TEXT, TRANSACTIONS, VENDOR
@@ -184,3 +185,11 @@ def test_screening_keeps_every_ledger_row_on_one_side(odd, store):
         passed, failed = (store.read(f"{table.name}_{part}") for part in ("passed", "quarantined"))
         assert bag(passed) + bag(failed.drop("failed_rules")) == bag(odd[table.name])
         assert not passed.isEmpty() and all(values(failed, "failed_rules"))
+
+
+def test_any_number_of_tables_is_counted_in_two_stages(make, odd, store, cost_of):
+    loading.refresh_tables(odd | {"empty": make(MASTER)}, store)
+    counts = row_counts({name: store.read(name) for name in store.names})
+    assert cost_of(counts.collect).stages == 2
+    expected = [(name, len(odd_rows()[name])) for name in odd]
+    assert values(counts, "tbl n_rows") == [*expected, ("empty", 0)]

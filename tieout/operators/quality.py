@@ -29,10 +29,12 @@ KEYED_TABLES = tuple(table for table in INPUT_TABLES if table.key)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows in each table, also in an empty one."""
-    return stack(
-        rows.agg(*named(tbl=F.lit(name), n_rows=F.count("*"))) for name, rows in tables.items()
+    """The number of rows in each table, also in an empty one, from a single aggregation."""
+    origins = stack(
+        rows.select(F.lit(number).alias("origin")) for number, rows in enumerate(tables.values())
     )
+    counts = {name: F.count_if(F.col("origin") == number) for number, name in enumerate(tables)}
+    return origins.agg(*named(**counts)).unpivot([], None, "tbl", "n_rows")
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
