@@ -156,3 +156,25 @@ def test_the_work_list_has_a_folder_per_area(spark, sample_dir, store):
     folder = local_path(store.folders(end_of_day.EXCEPTION_QUEUE)[0])
     areas = {path.name for path in folder.glob("area=*")}
     assert areas == {"area=PRICE", "area=LEDGER", "area=BUDGET"}
+
+
+def test_the_five_parts_are_counted_in_two_stages(spark, tmp_path, cost_of):
+    parts = {
+        end_of_day.PRICING_SUMMARY: "VALUES (1), (1) AS part(total_securities)",
+        end_of_day.PRICING_DETAIL: "VALUES ('OK'), ('OK'), (NULL) AS part(severity)",
+        end_of_day.GL_RECONCILIATION: "SELECT 'BREAK' AS status LIMIT 0",
+        end_of_day.BUDGET_VARIANCE: "SELECT 'OK' AS materiality",
+        end_of_day.DASHBOARD: "VALUES ('A', 0L), ('B', 7L) AS part(check_name, n_issues)",
+    }
+    datasets = {name: spark.sql(rows) for name, rows in parts.items()}
+    report = publish_in_place(spark, str(tmp_path / "report"), datasets, "parquet")
+    counts = end_of_day.report_contents(report)
+    assert cost_of(counts.collect).stages == 2
+    assert set(values(counts)) == {
+        ("Pricing Summary", None, 2),
+        ("Pricing Detail", "OK", 2),
+        ("Pricing Detail", None, 1),
+        ("Budget Variance", "OK", 1),
+        ("Dashboard", "A", 0),
+        ("Dashboard", "B", 7),
+    }

@@ -114,15 +114,16 @@ def write_exception_queue(
 
 def report_contents(report: Store) -> DataFrame:
     """The published report's rows per dataset and grade; for the dashboard, its issue counts."""
-    n_rows = F.count("*")
+    once = F.lit(1).cast("long")
     counted = {
-        PRICING_SUMMARY: (F.lit(None).cast("string"), n_rows),
-        PRICING_DETAIL: (F.col("severity"), n_rows),
-        GL_RECONCILIATION: (F.col("status"), n_rows),
-        BUDGET_VARIANCE: (F.col("materiality"), n_rows),
-        DASHBOARD: (F.col("check_name"), F.sum("n_issues")),
+        PRICING_SUMMARY: (F.lit(None).cast("string"), once),
+        PRICING_DETAIL: (F.col("severity"), once),
+        GL_RECONCILIATION: (F.col("status"), once),
+        BUDGET_VARIANCE: (F.col("materiality"), once),
+        DASHBOARD: (F.col("check_name"), F.col("n_issues")),
     }
-    return stack(
-        report.read(name).groupBy(*named(dataset=F.lit(name), label=label)).agg(n.alias("n"))
+    labelled = stack(
+        report.read(name).select(*named(dataset=F.lit(name), label=label, n=n))
         for name, (label, n) in counted.items()
     )
+    return labelled.groupBy("dataset", "label").agg(F.sum("n").alias("n"))
